@@ -27,9 +27,9 @@ def is_hidden(path: Column | str) -> Column:
     return F.substring(file_name(path), 1, 1).isin("_", ".")
 
 
-def within_depth(path: Column | str, segments: int) -> Column:
+def within_depth(path: Column, segments: int) -> Column:
     """Whether the path has at most that many segments."""
-    return F.substring_index(path, "/", segments) == (F.col(path) if isinstance(path, str) else path)
+    return F.substring_index(path, "/", segments) == path
 
 
 def parent_folders(path: Column | str) -> Column:

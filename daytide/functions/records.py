@@ -50,8 +50,9 @@ def _one_object(line: Column, shape: DataType, options: Mapping[str, str] | None
 def json_object(line: Column, schema: StructType, options: Mapping[str, str] | None = None) -> Column:
     """A struct for a line that is exactly one JSON object (single quotes allowed), else null.
 
-    A field of the wrong type is null and leaves the others intact. Top-level timestamps stay text
-    here; :func:`json_columns` reads them.
+    A field of the wrong type is null and leaves the others intact. A text field takes any other
+    value as JSON in its usual spelling, so 12.50 gives "12.5". Top-level timestamps stay text here;
+    :func:`json_columns` reads them.
     """
     as_text = [
         StructField(field.name, StringType()) if field.dataType == TimestampType() else field

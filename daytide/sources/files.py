@@ -79,10 +79,17 @@ class FileSource:
         """What Spark is told to list at ``at``. It changes exactly when the window moves."""
         return globs.source_glob(Folder(spark, self.root), self.scheme.patterns(at))
 
-    def file_depth(self) -> int | None:
-        """The most segments that the path of a listed file has, if there is such a limit."""
-        depth = self.scheme.depth()
-        return None if depth is None or self.options.flag("recursiveFileLookup") else depth + 1
+    def admits(self, path: Column, skip: int = 0) -> Column:
+        """Drop what Spark lists but a pattern does not: hidden files, and subfolders unless asked for.
+
+        ``skip`` is the number of segments that ``path`` has before its part below the root.
+        """
+        depth, keep = self.scheme.depth(), F.lit(True)
+        if self.options.text("pathGlobFilter"):
+            keep = ~is_hidden(path)
+        if depth is not None and self.options.flag("recursiveFileLookup"):
+            return keep & ~path.rlike(rf"\A(?:[^/]*+/){{{skip + depth},}}[_.]")
+        return keep if depth is None else keep & within_depth(path, skip + depth + 1)
 
     def read(self, spark: SparkSession, at: Moment | None = None, hints: str | None = None) -> DataFrame:
         """The window's rows as they are stored now. A window without files gives no rows.
@@ -93,16 +100,16 @@ class FileSource:
         root, targets = Folder(spark, self.root).uri, [self.glob(spark, at or utc_now())]
         schema = self._inferred(spark, targets, hints) if self.schema is None else self.schema
         # A recursive lookup, pruned by depth, keeps subfolders like hour=5 from being taken for partitions.
-        descend = self.file_depth() is not None and not self.options.text("basePath")
+        descend = self.scheme.depth() is not None and not self.options.text("basePath")
         load = self._batch_loader(spark, targets, _DESCEND if descend else {})
-        return self._decode(root, as_schema(schema), load, self.file_depth())
+        return self._decode(root, as_schema(schema), load)
 
     def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The rows of particular files, named literally and relative to the root. All must exist."""
         root = Folder(spark, self.root).uri
         literal = (f"{root}/{path}" for path in paths)
         targets = [target if templates.is_literal(target) else templates.escape(target) for target in literal]
-        return self._decode(root, self.declared_schema(), self._batch_loader(spark, targets, {}, must_exist=True))
+        return self._decode(root, self.declared_schema(), self._batch_loader(spark, targets, {}, True), False)
 
     def stream(self, spark: SparkSession, at: Moment | None = None) -> DataFrame:
         """A stream of the new files in the window of ``at``. An ``IngestJob`` moves the window.
@@ -132,13 +139,13 @@ class FileSource:
             scans = [scan.select("*", _file_info()) for scan in (plain, *odd)]
             return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
-        return self._decode(root.uri, schema, load, self.file_depth())
+        return self._decode(root.uri, schema, load)
 
     def files(self, spark: SparkSession, at: Moment | None = None) -> DataFrame:
         """``path, depth, modified_at, size_bytes`` and the scheme's columns, reading no content."""
         patterns = self.scheme.patterns(at or utc_now())
         found = listing.list_patterns(
-            listing.pattern_frame(spark, patterns),
+            listing.text_frame(spark, "pattern", patterns),
             Folder(spark, self.root).uri,
             recursive=self.options.flag("recursiveFileLookup"),
             name_filter=self.options.text("pathGlobFilter"),
@@ -173,13 +180,11 @@ class FileSource:
     def _strict_json(self) -> bool:
         return self.format.lower() == "json" and self.options.flag(ONE_OBJECT_PER_LINE)
 
-    def _decode(self, root: str, schema: StructType, load: Loader, depth: int | None = None) -> DataFrame:
-        """Scan the visible files no deeper than ``depth``, and put the file columns beside the data."""
+    def _decode(self, root: str, schema: StructType, load: Loader, listed: bool = True) -> DataFrame:
+        """Scan the files, and put the file columns beside the data."""
         scan = load("text", as_schema(_LINE_SCHEMA)) if self._strict_json else load(self.format, schema)
-        if depth is not None:
-            scan = scan.where(within_depth("_file.uri", root.count("/") + 1 + depth))
-        if self.options.text("pathGlobFilter"):
-            scan = scan.where(~is_hidden("_file.uri"))
+        if listed:
+            scan = scan.where(self.admits(F.col("_file.uri"), skip=root.count("/") + 1))
         about_file, reserved = {}, set()
         if self.file_columns:
             path = relative_path(F.col("_file.uri"), root)

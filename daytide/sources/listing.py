@@ -42,8 +42,8 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_slots(rows.sparkSession))
 
 
-def pattern_frame(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"pattern": pa.array(patterns, pa.string())}))
+def text_frame(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({column: pa.array(texts, pa.string())}))
 
 
 def list_patterns(

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import io
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 from itertools import zip_longest
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.functions.paths import is_hidden, logged_path, within_depth
+from daytide.functions.paths import logged_path
 from daytide.plans import templates
 from daytide.session import empty_frame
 from daytide.sources.files import FileSource
+from daytide.sources.listing import text_frame, visit_store
 from daytide.sources.storage import Folder
 
 SINK_LOG = "_spark_metadata"
 
-_ANY_DEPTH = 2**31 - 1
+_LOG_NAME = re.compile(r"(\d+)(?:\.compact)?")
 _ENTRY = "path string, timestamp long, batchId long"
 
 
@@ -36,7 +40,7 @@ class Checkpoint:
         entry = logged_path(F.col("path"), Folder(spark, source.root).uri).alias("path")
         self._columns = entry, F.timestamp_millis("timestamp").alias("modified_at")
         # A stream may have recorded files that it then pruned unread.
-        self._was_read = ~is_hidden("path") & within_depth("path", source.file_depth() or _ANY_DEPTH)
+        self._was_read = source.admits(F.col("path"))
 
     def position_after(self, batch_id: int) -> list[int]:
         """How far the batches up to and including ``batch_id`` reach."""
@@ -58,7 +62,7 @@ class Checkpoint:
         return recorded.select(*self._columns).where(self._was_read)
 
     def _entries(self, log: str, after: int, through: int) -> DataFrame:
-        names = {int(name.partition(".")[0]): name for name in self._folder.names(log) if name[0].isdigit()}
+        names = {int(match[1]): name for name in self._folder.names(log) if (match := _LOG_NAME.fullmatch(name))}
         # A compacted log repeats all entries before it, and those logs may be gone.
         compacted = [offset for offset, name in names.items() if name.endswith(".compact")]
         first = max([after + 1, *(offset for offset in compacted if offset <= through)])
@@ -73,10 +77,19 @@ def sink_log_folders(spark: SparkSession, source: FileSource, at: datetime) -> l
 
 
 def sink_log_paths(spark: SparkSession, source: FileSource, at: datetime) -> DataFrame:
-    """The ``path`` of each file that those sinks have committed; it may repeat."""
-    root = Folder(spark, source.root).uri
-    folders = [templates.escape(f"{root}/{folder}") for folder in sink_log_folders(spark, source, at)]
-    if not folders:
-        return empty_frame(spark, "path string")
-    entries = spark.read.schema("path string, action string").json([f"{folder}/[0-9]*" for folder in folders])
-    return entries.where(F.col("action") == "add").select(logged_path(F.col("path"), root).alias("path"))
+    """The ``path`` of each file that those sinks have committed.
+
+    Spark's readers refuse to look inside a sink's log, so tasks read it themselves.
+    """
+
+    def committed(store: FileSystem, base: str, folder: str) -> Iterator[tuple]:
+        entries = store.get_file_info(FileSelector(f"{base}/{folder}"))
+        logs = {int(match[1]): entry for entry in entries if (match := _LOG_NAME.fullmatch(entry.base_name))}
+        since = max((number for number, entry in logs.items() if entry.extension == "compact"), default=0)
+        for entry in (entry for number, entry in logs.items() if number >= since):
+            with io.TextIOWrapper(store.open_input_stream(entry.path), encoding="utf-8") as lines:
+                records = (json.loads(line) for line in lines if line.startswith("{"))
+                yield from ((record["path"],) for record in records if record["action"] == "add")
+
+    root, folders = Folder(spark, source.root).uri, text_frame(spark, "folder", sink_log_folders(spark, source, at))
+    return visit_store(folders, root, committed, "uri string").select(logged_path(F.col("uri"), root).alias("path"))

@@ -112,9 +112,11 @@ class IngestJob:
 
     def output(self, name: str = ROWS) -> DataFrame:
         """What the sink holds; for a :class:`TableSink`, one of its tables."""
-        if isinstance(self.sink, TableSink):
-            return self.sink.read(self.spark, name)
-        return self.sink.read(self.spark, self._plan(F.current_timestamp()).schema)
+        if isinstance(self.sink, FolderSink):
+            return self.sink.read(self.spark, self._plan(F.current_timestamp()).schema)
+        if name not in self.sink.tables(self.spark):
+            self._prepare(self._plan(F.current_timestamp()))
+        return self.sink.read(self.spark, name)
 
     def ledger(self) -> DataFrame:
         return self.output(LEDGER)
@@ -150,11 +152,14 @@ class IngestJob:
         writer = rows.writeStream.format(sink.format).options(**sink.all_options()).option("path", sink.path)
         return writer.partitionBy(*sink.partition_by) if sink.partition_by else writer
 
-    def _batch_writer(self, stream: DataFrame, clock: Clock) -> Callable[[DataFrame, int], None]:
+    def _prepare(self, rows: DataFrame) -> None:
         if not self._prepared:
-            self.sink.prepare(self.spark, stream.schema, self._batch_files(None).schema)
+            self.sink.prepare(self.spark, rows.schema, self._batch_files(None).schema)
             self._prepared = True
 
+    def _batch_writer(self, stream: DataFrame, clock: Clock) -> Callable[[DataFrame, int], None]:
+        self._prepare(stream)
+
         def write(rows: DataFrame, batch_id: int) -> None:
             at = clock()
             rows = rows.withColumn("run_at", F.lit(at)) if "run_at" in rows.columns else rows

@@ -8,7 +8,7 @@ age limits must hold exactly, or when the paths taken are too many for one machi
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from daytide.clock import Clock, utc_now
 from daytide.functions.paths import file_name
-from daytide.session import materialize
+from daytide.session import empty_frame, materialize
 from daytide.sinks.writers import LEDGER, ROWS, TableSink
 from daytide.sources.files import FileSource
 from daytide.sources.logs import sink_log_paths
@@ -26,6 +26,8 @@ from daytide.streaming.picked import FILES_PER_BATCH, PickedWriter
 
 CommitLog = Callable[[datetime], DataFrame]
 
+_ENTRY = "path string, modified_at timestamp, size_bytes long"
+
 
 def unread_files(
     listing: DataFrame, ledger: DataFrame, max_age: timedelta | None = None, name_only: bool = False
@@ -56,7 +58,6 @@ class LedgerIngest:
     sink: TableSink
     commit_log: CommitLog | None = None
     clock: Clock = utc_now
-    _writer: PickedWriter | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
         self.source.declared_schema()
@@ -65,6 +66,8 @@ class LedgerIngest:
             raise ValueError(f"cleanSource cannot be used on this source: {why}.")
         self.source.options.warn_of_losses(self.source.scheme.span())
         self.sink = replace(self.sink, ledger=True)
+        entries = empty_frame(self.spark, _ENTRY).withColumns(self.source.scheme.columns(F.col("path")))
+        self._writer = PickedWriter(self.spark, self.source, self.sink, entries.schema)
 
     def step(self) -> int:
         """Take one batch of new files, and return how many there were. None makes no batch."""
@@ -94,7 +97,6 @@ class LedgerIngest:
 
     def _listing(self, at: datetime) -> DataFrame:
         listed = self.source.files(self.spark, at).drop("depth")
-        self._writer = self._writer or PickedWriter(self.spark, self.source, self.sink, listed.schema)
         return listed.join(self.commit_log(at), "path", "left_semi") if self.commit_log else listed
 
     def _take(self, listing: DataFrame, at: datetime) -> tuple[int, bool]:
