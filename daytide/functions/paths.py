@@ -44,6 +44,23 @@ def path_date(path: Column | str, template: str, descend: bool = False) -> Colum
     return F.regexp_replace(path, regex, replacement).try_cast("date")
 
 
+def listed_date(path: Column, template: str) -> Column:
+    """:func:`path_date` of a path that the template is known to list.
+
+    This runs for every row of every file, so it cuts the digits out where their place is fixed,
+    which takes a fraction of the time that matching the whole path does.
+    """
+    places = templates.token_places(template)
+    if len(places) < len(templates.DATE_TOKENS):
+        return path_date(path, template, descend=True)
+
+    def digits(token: str) -> Column:
+        segment, offset = places[token]
+        return F.substring(file_name(F.substring_index(path, "/", segment + 1)), offset + 1, templates.token_width(token))
+
+    return F.concat_ws("-", *map(digits, templates.DATE_TOKENS)).try_cast("date")
+
+
 def path_hour(path: Column | str, template: str) -> Column:
     """The start of the hour that the path names, read as UTC."""
     regex, replacement = templates.date_reader(template, templates.HOUR_TOKENS, descend=True)
@@ -56,7 +73,7 @@ def render_pattern(template: Column, day: Column) -> Column:
     """The template with every date token replaced for ``day``."""
     parts = (F.year(day), F.month(day), F.dayofmonth(day))
     for token, part in zip(templates.DATE_TOKENS, parts):
-        digits = F.lpad(part.cast("string"), len(token.strip("{}")), "0")
+        digits = F.lpad(part.cast("string"), templates.token_width(token), "0")
         template = F.replace(template, F.lit(token), digits)
     return template
 

@@ -49,7 +49,7 @@ def render(template: str, moment: date | datetime) -> str:
 def any_day(template: str) -> str:
     """A pattern that covers every day of the template."""
     for token in DATE_TOKENS:
-        template = template.replace(token, "[0-9]" * len(token.strip("{}")))
+        template = template.replace(token, "[0-9]" * token_width(token))
     return template
 
 
@@ -102,6 +102,23 @@ def common_depth(patterns: Sequence[str]) -> int | None:
     return depths.pop() if len(depths) == 1 else None
 
 
+def token_places(template: str) -> dict[str, tuple[int, int]]:
+    """The segment and offset of each date token, for those that always stand in the same place."""
+    places = {}
+    if len(variants := spell_out(template)) == 1:
+        for segment, glob in enumerate(filter(None, variants[0].split("/"))):
+            offset = 0
+            for piece in takewhile(lambda piece: piece[0] != "*" and piece not in ("{", "{HH}"), pieces(glob)):
+                if piece in DATE_TOKENS:
+                    places.setdefault(piece, (segment, offset))
+                offset += token_width(piece) if piece in DATE_TOKENS else 1
+    return places
+
+
+def token_width(token: str) -> int:
+    return len(token.strip("{}"))
+
+
 def protect_commas(pattern: str) -> str:
     """Escape the commas outside any choice, so that the pattern can itself be an alternative."""
     depth, parts = 0, []

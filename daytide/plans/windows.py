@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytide.clock import Moment, date_in_zone, in_zone, parse_zone
-from daytide.functions.paths import path_date, path_hour
+from daytide.functions.paths import listed_date, path_hour
 from daytide.plans import templates
 
 DEFAULT_DAYS = 2
@@ -45,7 +45,7 @@ class DatedScheme(PathScheme):
     template: str
 
     def columns(self, path: Column) -> dict[str, Column]:
-        return {"path_date": path_date(path, self.template, descend=True)}
+        return {"path_date": listed_date(path, self.template)}
 
     def depth(self) -> int | None:
         return templates.common_depth([self.template])

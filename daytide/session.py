@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_OPEN_COST = 512 * 1024
 _MIN_CLUSTER_TASKS = 200
 _settings_lock = threading.RLock()
 
@@ -69,13 +69,19 @@ def settings(
                     spark.conf.set(key, value)
 
 
-def tune_listing(spark: SparkSession) -> None:
-    """List paths in one wave of tasks, unless the user chose otherwise. Spark starts a task for each.
+def tune_for_small_files(spark: SparkSession) -> None:
+    """Put many paths and many small files into each task, unless the user has chosen otherwise.
 
-    This stays set, because a running stream reads it from the session that defined the stream.
+    Spark would start a task to look up each path, and write an output file for every 32 small ones.
+    These two stay set, because a running stream reads them from the session that defined it.
     """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, str(task_slots(spark)))
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark),
+        "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
+    }
+    for key, value in wanted.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, str(value))
 
 
 def stream_defaults(spark: SparkSession) -> dict[str, object]:
@@ -83,6 +89,7 @@ def stream_defaults(spark: SparkSession) -> dict[str, object]:
     defaults: dict[str, object] = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if on_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = task_slots(spark)

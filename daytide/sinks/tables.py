@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from daytide.plans.templates import escape
-from daytide.session import empty_frame, quoted, tune_listing
+from daytide.session import empty_frame, quoted, tune_for_small_files
 from daytide.sources.storage import Folder, attempt_id
 
 TableWriter = Callable[..., DataFrame]
@@ -160,6 +160,6 @@ def _read_folders(
 ) -> DataFrame:
     if not folders:
         return empty_frame(spark, StructType([*schema]).add("data_file", "string") if with_file else schema)
-    tune_listing(spark)
+    tune_for_small_files(spark)
     rows = spark.read.schema(schema).option("basePath", base).parquet(*[escape(f"{base}/{name}") for name in folders])
     return rows.selectExpr(*map(quoted, schema.names), *(["_metadata.file_path AS data_file"] if with_file else []))

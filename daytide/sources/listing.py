@@ -38,8 +38,12 @@ def visit_store(rows: DataFrame, root: str, visit: StoreVisitor, schema: str) ->
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a few bytes per row of slow storage calls out over all task slots."""
-    return rows.repartition(task_slots(rows.sparkSession))
+    """Deal rows that each cost a slow storage call out over all task slots.
+
+    They go by their hash, not in turn: a listing that is redone after an executor is lost may have
+    changed, and must still send each row to the same task.
+    """
+    return rows.repartition(task_slots(rows.sparkSession), *rows.columns)
 
 
 def text_frame(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFrame:

@@ -121,7 +121,7 @@ class CleaningIngest:
             yield (path,)
 
         ingested = recorded.files(done, committed).join(self.copy.paths, "path", "left_semi")
-        files = listing.spread(ingested.select("path", F.unix_millis("modified_at")))
+        files = listing.spread(ingested.select("path", F.unix_millis("modified_at").alias("logged_ms")))
         cleaned = listing.visit_store(files, self.copy.root, remove, "path string").count()
         checkpoint.publish(_PROGRESS, {"position": committed})
         return cleaned

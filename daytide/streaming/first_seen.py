@@ -1,7 +1,8 @@
 """Alert on a known account's first sign-in from a new address.
 
-Known addresses are rows of a table, not a set in each account's state: a service account with
-millions of them is then spread over the cluster like any other.
+The state is keyed by account and address, not a set for each account: a service account with
+millions of addresses is then spread over the cluster like any other, and a batch touches only the
+pairs that it holds.
 """
 
 from __future__ import annotations
@@ -15,26 +16,32 @@ from daytide.sources.files import FileSource
 from daytide.streaming.ingest import IngestJob
 
 ALERTS = "alerts"
-KNOWN = "known_addresses"
+LEARNED = "learned"
 
 _PAIR = ["account", "src_ip"]
 
 
-def _successes(signins: DataFrame) -> DataFrame:
-    return signins.where(F.col("outcome") == "success").select(_PAIR).dropna()
+def _new_pairs(signins: DataFrame) -> DataFrame:
+    """In update mode, the pairs that occur in this batch and in no other, with their rows."""
+    # In a stream, the current timestamp is that of the batch, and stays so if the batch is redone.
+    successes = signins.where(F.col("outcome") == "success").select(*_PAIR, F.current_timestamp().alias("batch")).dropna()
+    pairs = successes.groupBy(_PAIR).agg(
+        F.count("*").alias("n_rows"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")
+    )
+    return pairs.where(F.col("first_batch") == F.col("last_batch")).select(*_PAIR, "n_rows")
 
 
 def _learn_and_alert(batch: Batch) -> dict[str, DataFrame]:
-    pairs = batch.rows.groupBy(_PAIR).agg(F.count("*").alias("n_rows"))
-    known = batch.earlier(KNOWN, like=pairs.select(_PAIR))
-    new = batch.reuse(pairs.join(known, _PAIR, "left_anti"))
-    known_counts = known.groupBy("account").agg(F.count("*").alias("n_known"))
-    alerts = new.join(known_counts, "account").select(*_PAIR, F.lit(batch.at).alias("run_at"), "n_rows", "n_known")
-    return {KNOWN: new.select(_PAIR), ALERTS: alerts}
+    new = batch.reuse(batch.rows)
+    learned = new.groupBy("account").agg(F.count("*").alias("n_addresses"))
+    known = batch.earlier(LEARNED, like=learned).groupBy("account").agg(F.sum("n_addresses").alias("n_known"))
+    alerts = new.join(known, "account").select(*_PAIR, F.lit(batch.at).alias("run_at"), "n_rows", "n_known")
+    return {LEARNED: learned, ALERTS: alerts}
 
 
 def new_address_job(
     spark: SparkSession, source: FileSource, output: str, checkpoint: str, clock: Clock = utc_now
 ) -> IngestJob:
     """Append to ``alerts``. The first batch in which an account appears only teaches its addresses."""
-    return IngestJob(spark, source, TableSink(output, _learn_and_alert), checkpoint, _successes, clock)
+    sink = TableSink(output, _learn_and_alert, output_mode="update")
+    return IngestJob(spark, source, sink, checkpoint, _new_pairs, clock)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from daytide.clock import Clock, utc_now
 from daytide.functions.paths import file_name
+from daytide.plans import templates
+from daytide.plans.windows import DayWindow
 from daytide.session import empty_frame, materialize
 from daytide.sinks.writers import LEDGER, ROWS, TableSink
 from daytide.sources.files import FileSource
@@ -99,11 +101,20 @@ class LedgerIngest:
         listed = self.source.files(self.spark, at).drop("depth")
         return listed.join(self.commit_log(at), "path", "left_semi") if self.commit_log else listed
 
+    def _comparable_ledger(self, at: datetime) -> DataFrame:
+        """Unless names or ages are compared, only entries of the window's own days can matter."""
+        scheme, options = self.source.scheme, self.source.options
+        if not isinstance(scheme, DayWindow) or options.age_limit or options.flag("fileNameOnly"):
+            return self.ledger()
+        if len(templates.token_places(scheme.template)) < len(templates.DATE_TOKENS):
+            return self.ledger()
+        return self.ledger().where(F.col("path_date") >= scheme.dates(at)[0])
+
     def _take(self, listing: DataFrame, at: datetime) -> tuple[int, bool]:
         """Write the next batch. Returns its number of files, and whether others are waiting."""
         options = self.source.options
         cap = int(options.text("maxFilesPerTrigger", str(FILES_PER_BATCH)))
-        unread = unread_files(listing, self.ledger(), options.age_limit, options.flag("fileNameOnly"))
+        unread = unread_files(listing, self._comparable_ledger(at), options.age_limit, options.flag("fileNameOnly"))
         waiting = unread.orderBy(["modified_at", "path"], ascending=not options.flag("latestFirst")).limit(cap + 1).toArrow()
         batch = _within_bytes(waiting.slice(0, cap), options.text("maxBytesPerTrigger"))
         if batch:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daytide import CustomPaths, DayWindow, HourWindow, dated_files, rule_paths, utc
 from daytide.clock import parse_zone
-from daytide.functions.paths import path_date
+from daytide.functions.paths import listed_date, path_date
 from daytide.plans.feeds import window_days
 from daytide.plans.templates import DATE_TOKENS, literal_folder, spell_out
 from daytide.sources.catalog import SCHEMAS
@@ -135,12 +135,16 @@ def test_a_rule_is_active_from_its_start_until_before_its_end(spark):
         ("s/{YYYY}/x.{YYYY}{MM}{DD}-*", {"s/2024/x.20240301-a": date(2024, 3, 1), "s/2023/x.20240301-a": None}),
         ("{new/{YYYY}-{MM},old/{MM}.{YYYY}}/{DD}", {"new/2024-03/01/f": date(2024, 3, 1), "old/03.2024/02/f": date(2024, 3, 2)}),
         ("o[!0-4]?,(x)/{DD}{MM}{YYYY}", {"o5a,(x)/01032024/f": date(2024, 3, 1), "o4a,(x)/01032024/f": None}),
+        ("é?[a-c]\\*{DD}{MM}/*-{YYYY}", {"éxb*0103/1999-2024/f": date(2024, 3, 1)}),
+        ("é?[a-c]\\*{DD}{MM}/{YYYY}-*", {"éxb*0103/2024-1999/f": date(2024, 3, 1)}),
         ("{broken/{YYYY}{MM}{DD}", {"broken/20240301/f": None}),
     ],
 )
 def test_a_path_gives_the_day_that_lists_it(spark, template, dates):
     paths = frame(spark, "path string", [(path,) for path in dates])
     assert dict(tuples(paths.select("path", path_date("path", template)))) == dates
+    cut_out = dict(tuples(paths.select("path", listed_date(F.col("path"), template))))
+    assert all(cut_out[path] == day for path, day in dates.items() if day)
 
 
 def test_windows_from_a_table_agree_with_single_windows(spark, far_session_zone):
