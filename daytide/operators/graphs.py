@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daytide.session import materialize
 
 _LEVELS_PER_UNION = 16
+_MAX_BROADCAST_NODES = 200_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -54,15 +55,17 @@ def shortest_reach(links: DataFrame, starts: DataFrame) -> DataFrame:
     """``node, hops, start`` for all that directed ``links`` reach from ``starts``, at any distance.
 
     ``start`` is the least of the nearest starts. The search is breadth first: each step joins only
-    the nodes found in the step before, so a node's links are followed once.
+    the nodes found in the step before. While those are few they are broadcast, so that the links
+    are not shuffled again for every step.
     """
     links = materialize(links.toDF("node", "target").distinct())
-    frontier = materialize(starts.toDF("node").distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("start")))
+    starts = starts.toDF("node").distinct()
+    frontier = materialize(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("start")))
     reached, level = frontier, 0
-    while not frontier.isEmpty():
+    while size := frontier.count():
         level += 1
         frontier = materialize(
-            links.join(frontier, "node")
+            links.join(F.broadcast(frontier) if size <= _MAX_BROADCAST_NODES else frontier, "node")
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("start").alias("start"))
             .join(reached.select("node"), "node", "left_anti")

@@ -49,7 +49,7 @@ def replay_batches(source: FileSource, entries: DataFrame, output: str, start: i
         log.warning("%d logged files are gone and cannot be replayed.", n_gone)
     sink = TableSink(output)
     writer = PickedWriter(spark, source, sink, present.schema, tags)
-    for batch in in_batches(present):
-        writer.write(batch, at)
+    for number, batch in enumerate(in_batches(present)):
+        writer.write(number, batch, at)
     rows = sink.read(spark).drop("batch_id", "run_at")
     return Replay(*(frame.withColumnRenamed("logged_batch_id", "batch_id") for frame in (rows, gone)))

@@ -20,6 +20,10 @@ from daytide.sources.storage import Folder, attempt_id
 TableWriter = Callable[..., DataFrame]
 
 
+class ConcurrentWriterError(RuntimeError):
+    """Two jobs are writing the same tables. The one that raises this has committed nothing twice."""
+
+
 class BatchTables:
     """Tables that grow together, one batch at a time.
 
@@ -55,10 +59,11 @@ class BatchTables:
         return max(self.commits(), default=-1) + 1
 
     @contextmanager
-    def attempt(self, batch_id: int) -> Iterator[TableWriter]:
+    def attempt(self, batch_id: int, first_time: bool = False) -> Iterator[TableWriter]:
         """Give ``write(name, rows, partition_by=())``, and commit if the block ends without error.
 
-        ``write`` returns the rows as they were stored.
+        ``write`` returns the rows as they were stored. With ``first_time``, the batch is no redo, so
+        finding it committed means that another writer is at work.
         """
         attempt = attempt_id()
 
@@ -68,12 +73,14 @@ class BatchTables:
             return rows.sparkSession.read.schema(rows.schema).parquet(escape(path))
 
         yield write
+        if first_time and batch_id < self.next_batch_id():
+            raise ConcurrentWriterError(f"Another job has committed batch {batch_id} of {self._folder.uri}.")
         self._folder.create(f"_commits/{batch_id:012d}-{attempt}")
 
     def append(self, **tables: DataFrame) -> None:
         """Commit the given tables as the next batch."""
         self.declare({name: rows.schema for name, rows in tables.items()})
-        with self.attempt(self.next_batch_id()) as write:
+        with self.attempt(self.next_batch_id(), first_time=True) as write:
             for name, rows in tables.items():
                 write(name, rows)
 

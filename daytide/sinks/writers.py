@@ -102,11 +102,13 @@ class TableSink:
             outputs[LEDGER] = _ledger(empty_frame(spark, files), outputs.get(ROWS, batch.rows), batch.at)
         batch.tables.declare({name: frame.schema for name, frame in outputs.items()})
 
-    def write(self, batch_id: int, at: datetime, rows: DataFrame, files: DataFrame | None) -> None:
+    def write(
+        self, batch_id: int, at: datetime, rows: DataFrame, files: DataFrame | None, first_time: bool = False
+    ) -> None:
         """Write and commit one batch. The ledger is counted from the rows as they were stored."""
         batch = Batch(batch_id, at, rows, self.tables(rows.sparkSession))
         try:
-            with batch.tables.attempt(batch_id) as write:
+            with batch.tables.attempt(batch_id, first_time) as write:
                 stored = {name: write(name, frame) for name, frame in self.split(batch).items()}
                 if self.ledger:
                     write(LEDGER, _ledger(files, stored.get(ROWS, rows), at))

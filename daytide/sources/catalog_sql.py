@@ -86,15 +86,6 @@ def whole_number(text: str, data_type: str = "BIGINT") -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {data_type}) END"
 
 
-def json_number(name: str, data_type: str = "BIGINT") -> str:
-    return f"CASE WHEN json_type(object, '$.{name}') IN ('BIGINT', 'UBIGINT') THEN try_cast(object->>'{name}' AS {data_type}) END"
-
-
-def json_time(name: str) -> str:
-    iso = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
-    return f"CASE WHEN regexp_full_match(object->>'{name}', '{iso}') THEN try_cast(object->>'{name}' AS TIMESTAMPTZ) END"
-
-
 def lists(pattern: str) -> str:
     """Whether a pattern lists ``path``."""
     regex = f"rtrim({pattern}, '/')"

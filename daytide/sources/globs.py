@@ -17,6 +17,7 @@ _NO_FILE = ".none/.none"
 
 def source_glob(root: Folder, patterns: Iterable[str]) -> str:
     """One glob that lists each file of the patterns once. Absent folders are no error in it."""
+    root.warn_of_unreadable_names()
     simple = sorted({plain for pattern in patterns for plain in templates.spell_out(pattern) if plain})
     if may_overlap([pattern.split("/") for pattern in simple]):
         simple = _without_overlap(root, simple)

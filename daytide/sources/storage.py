@@ -10,6 +10,7 @@ import json
 import re
 import time
 import uuid
+import warnings
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -25,6 +26,12 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(given).toString().rstrip("/")
 
+    def warn_of_unreadable_names(self) -> None:
+        """In an ASCII locale, a JVM passes over local files with other letters in their names."""
+        encoding = getattr(self._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+        if self.uri.startswith("file:") and encoding.upper() != "UTF-8":
+            warnings.warn(f"The JVM reads file names as {encoding}; start it with LC_ALL=C.UTF-8.")
+
     def _at(self, name: str):
         return self._path_type(f"{self.uri}/{name}")
 

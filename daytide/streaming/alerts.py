@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daytide.clock import Clock, utc_now
 from daytide.functions.paths import tenant_of
 from daytide.functions.records import address
-from daytide.operators.indicators import watch_periods
+from daytide.operators.indicators import block_of, watch_periods
 from daytide.session import save_table, work_folder
 from daytide.sinks.writers import FolderSink
 from daytide.sources.files import FileSource
@@ -16,11 +16,24 @@ from daytide.streaming.ingest import IngestJob
 
 
 def match_periods(signins: DataFrame, periods: DataFrame) -> DataFrame:
-    """The sign-ins that fall in a period of :func:`watch_periods`; each matches at most one."""
+    """The sign-ins that fall in a period of :func:`watch_periods`; each matches at most one.
+
+    A period is filed under the aligned blocks of time that it touches, with blocks just longer
+    than itself. Periods never overlap, so a block holds only a few, and a row is compared with
+    those few for each block length, however many periods its address has.
+    """
+    level = F.ceil(F.log2((F.col("end").cast("decimal(20, 0)") - F.col("start")).cast("double"))).cast("int")
+    touched = F.sequence(block_of(F.col("start")), block_of(F.col("end") - 1))
+    index = periods.withColumn("level", level).withColumn("block", F.explode(touched))
+    levels = index.groupBy("ip").agg(F.collect_set("level").alias("levels"))
+
     time = F.unix_micros("event_time")
-    inside = (address("src_ip") == F.col("ip")) & (F.col("start") <= time) & (time < F.col("end"))
-    return signins.join(periods, inside).select(
-        "run_at", tenant_of("path").alias("tenant"), "event_id", "account", "indicator_id", "severity"
+    suspect = signins.select("run_at", "path", "event_id", "account", "event_time", address("src_ip").alias("ip"))
+    probes = suspect.join(levels, "ip").withColumn("level", F.explode("levels")).withColumn("block", block_of(time))
+    return (
+        probes.join(index, ["ip", "level", "block"])
+        .where((F.col("start") <= time) & (time < F.col("end")))
+        .select("run_at", tenant_of("path").alias("tenant"), "event_id", "account", "indicator_id", "severity")
     )
 
 

@@ -35,11 +35,20 @@ _LEDGER_SCHEMA = (
     "feed_id long, path string, path_date date, modified_at timestamp, size_bytes long, n_rows long, run_at timestamp"
 )
 _ENTRY = ["feed_id", "path"]
+_SHAPE = ["file_format", "schema_ddl"]
 _SHAPES_AT_ONCE = 8
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Unread:
+    """Entries that no ledger held, and the batch that came next in each ledger at that moment."""
+
+    entries: DataFrame
+    next_batch_ids: Mapping[str, int]
+
+
 @dataclass
 class FeedIngest:
     """Templates are relative to ``root``. ``reader_options`` maps a file format to its options.
@@ -57,69 +66,78 @@ class FeedIngest:
     def run(self) -> None:
         """Take each usable feed's new files. A feed that cannot be read stops no other."""
         at = self.clock()
-        new = materialize(self._listed(at).join(self.ledger(), _ENTRY, "left_anti"))
-        shapes = new.groupBy("file_format", "schema_ddl").agg(F.collect_set("feed_id")).collect()
+        unread = self._unread(self._listed(at))
+        shapes = unread.entries.groupBy(*_SHAPE).agg(F.collect_set("feed_id")).collect()
         with ThreadPoolExecutor(_SHAPES_AT_ONCE) as pool:
-            outcomes = pool.map(lambda shape: self._ingest(new, *shape, at), shapes)
+            outcomes = pool.map(lambda shape: self._ingest(unread, *shape, at), shapes)
             failures = {feed_id: reason for outcome in outcomes for feed_id, reason in outcome.items()}
         self._report(failures, at)
 
     def ledger(self) -> DataFrame:
         """Which feed has read which file, and how many records it gave."""
         none = empty_frame(self.spark, _LEDGER_SCHEMA)
-        folder = Folder(self.spark, self.output)
-        stores = (BatchTables(self.spark, f"{folder.uri}/records/{name}") for name in folder.names("records"))
-        ledgers = [store.read(LEDGER).select(none.columns) for store in stores if LEDGER in store]
+        ledgers = [tables.read(LEDGER).select(none.columns) for tables in self._tables().values() if LEDGER in tables]
         return reduce(DataFrame.unionAll, ledgers, none)
 
     def records(self, feed_id: int) -> DataFrame:
         """What one feed has ingested under its present format and schema."""
-        feed = self.feeds.where(F.col("feed_id") == feed_id).first()
-        if feed is None:
+        own = F.col("feed_id") == feed_id
+        shape = self.feeds.where(own).select(*_SHAPE).first()
+        if shape is None:
             raise KeyError(f"There is no feed {feed_id}.")
-        return self._sink(feed.file_format, feed.schema_ddl).read(self.spark).where(F.col("feed_id") == feed_id)
+        return self._sink(_shape_name(*shape)).read(self.spark).where(own)
 
     def skipped(self) -> DataFrame:
         """``feed_id, reason, run_at`` of the feeds that the last run could not ingest."""
         return BatchTables(self.spark, f"{self.output}/runs").read("skipped", last_only=True).drop("batch_id")
 
+    def _sink(self, shape_name: str) -> TableSink:
+        return TableSink(f"{self.output}/records/{shape_name}", ledger=True)
+
+    def _tables(self) -> dict[str, BatchTables]:
+        return {name: self._sink(name).tables(self.spark) for name in Folder(self.spark, self.output).names("records")}
+
     def _listed(self, at: datetime) -> DataFrame:
         days = window_days(usable_feeds(self.feeds), F.lit(at))
         found = list_patterns(spread(days.select("pattern").distinct()), Folder(self.spark, self.root).uri)
         return (
             found.join(days, "pattern")
-            .groupBy(*_ENTRY, "file_format", "schema_ddl")
+            .groupBy(*_ENTRY, *_SHAPE)
             .agg(*[F.min(name).alias(name) for name in ("path_date", "modified_at", "size_bytes")])
         )
 
-    def _sink(self, file_format: str, schema: str) -> TableSink:
-        name = hashlib.sha256(f"{file_format}\n{schema}".encode()).hexdigest()[:16]
-        return TableSink(f"{self.output}/records/{name}", ledger=True)
+    def _unread(self, entries: DataFrame) -> _Unread:
+        next_batch_ids = {name: tables.next_batch_id() for name, tables in self._tables().items()}
+        return _Unread(materialize(entries.join(self.ledger(), _ENTRY, "left_anti")), next_batch_ids)
 
     def _ingest(
-        self, new: DataFrame, file_format: str, schema: str, feed_ids: Sequence[int], at: datetime
+        self, unread: _Unread, file_format: str, schema: str, feed_ids: Sequence[int], at: datetime
     ) -> dict[int, str]:
         """Ingest feeds of one shape together. On an error, halve them until its cause stands alone."""
-        files = new.where(F.col("feed_id").isin(*feed_ids)).drop("file_format", "schema_ddl")
+        entries, name = unread.entries.where(F.col("feed_id").isin(*feed_ids)), _shape_name(file_format, schema)
         try:
-            options = self.reader_options.get(file_format.lower(), {})
-            source, sink = FileSource(self.root, FixedPaths(), file_format, schema, options), self._sink(file_format, schema)
-            writer = PickedWriter(self.spark, source, sink, files.schema, tags=["feed_id"])
-            for entries in in_batches(files):
-                writer.write(entries, at)
+            options, files = self.reader_options.get(file_format.lower(), {}), entries.drop(*_SHAPE)
+            source = FileSource(self.root, FixedPaths(), file_format, schema, options)
+            writer = PickedWriter(self.spark, source, self._sink(name), files.schema, tags=["feed_id"])
+            for batch_id, batch in enumerate(in_batches(files), unread.next_batch_ids.get(name, 0)):
+                writer.write(batch_id, batch, at)
             return {}
         except (PySparkException, Py4JJavaError, ValueError) as error:
             if len(feed_ids) == 1:
                 log.warning("Feed %d could not be read: %s", feed_ids[0], error)
                 return {feed_ids[0]: f"unreadable: {error}"}
-        rest = materialize(new.where(F.col("feed_id").isin(*feed_ids)).join(self.ledger(), _ENTRY, "left_anti"))
-        half = len(feed_ids) // 2
-        first, second = (self._ingest(rest, file_format, schema, ids, at) for ids in (feed_ids[:half], feed_ids[half:]))
-        return first | second
+        failures, half = {}, len(feed_ids) // 2
+        for some in (feed_ids[:half], feed_ids[half:]):
+            failures |= self._ingest(self._unread(entries), file_format, schema, some, at)
+        return failures
 
     def _report(self, failures: Mapping[int, str], at: datetime) -> None:
-        skipped = check_feeds(self.feeds).where(~is_usable())
-        skipped = skipped.select("feed_id", F.array_join("problems", ", ").alias("reason"))
+        unusable = check_feeds(self.feeds).where(~is_usable())
+        skipped = unusable.select("feed_id", F.array_join("problems", ", ").alias("reason"))
         if failures:
-            skipped = skipped.unionAll(self.spark.createDataFrame(list(failures.items()), "feed_id long, reason string"))
+            skipped = skipped.unionAll(self.spark.createDataFrame(list(failures.items()), skipped.schema))
         BatchTables(self.spark, f"{self.output}/runs").append(skipped=skipped.withColumn("run_at", F.lit(at)))
+
+
+def _shape_name(file_format: str, schema: str) -> str:
+    return hashlib.sha256(f"{file_format}\n{schema}".encode()).hexdigest()[:16]

@@ -112,13 +112,14 @@ class LedgerIngest:
 
     def _take(self, listing: DataFrame, at: datetime) -> tuple[int, bool]:
         """Write the next batch. Returns its number of files, and whether others are waiting."""
-        options = self.source.options
+        options, batch_id = self.source.options, self.sink.tables(self.spark).next_batch_id()
         cap = int(options.text("maxFilesPerTrigger", str(FILES_PER_BATCH)))
         unread = unread_files(listing, self._comparable_ledger(at), options.age_limit, options.flag("fileNameOnly"))
-        waiting = unread.orderBy(["modified_at", "path"], ascending=not options.flag("latestFirst")).limit(cap + 1).toArrow()
+        in_order = unread.orderBy(["modified_at", "path"], ascending=not options.flag("latestFirst"))
+        waiting = in_order.limit(cap + 1).toArrow()
         batch = _within_bytes(waiting.slice(0, cap), options.text("maxBytesPerTrigger"))
         if batch:
-            self._writer.write(batch, at)
+            self._writer.write(batch_id, batch, at)
         return len(batch), len(waiting) > len(batch)
 
 
@@ -135,7 +136,11 @@ def commit_table(commits: DataFrame) -> CommitLog:
 
 
 def committed_ingest(
-    spark: SparkSession, source: FileSource, sink: TableSink, commit_log: CommitLog | None = None, clock: Clock = utc_now
+    spark: SparkSession,
+    source: FileSource,
+    sink: TableSink,
+    commit_log: CommitLog | None = None,
+    clock: Clock = utc_now,
 ) -> LedgerIngest:
     """Follow day folders that another streaming job writes, by default through their own sink logs.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -13,7 +14,7 @@ from daytide.functions.times import utc_midnight
 from daytide.plans.windows import FixedPaths
 from daytide.sinks.tables import BatchTables
 from daytide.sources.storage import Folder
-from daytide.streaming.ingest import IngestJob
+from daytide.streaming.ingest import SLOW_LISTING_MS, BatchProgress, IngestJob
 from daytide.streaming.ledger import LedgerIngest
 
 
@@ -27,6 +28,15 @@ def batch_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def batch_metrics(ledger: DataFrame, progress: Sequence[BatchProgress]) -> DataFrame:
+    """:func:`batch_summary` of the batches that a run reported, with their listing time."""
+    timings = ledger.sparkSession.createDataFrame(
+        [(batch.batch_id, batch.listing_ms, batch.listing_ms > SLOW_LISTING_MS) for batch in progress],
+        "batch_id long, listing_ms long, slow boolean",
+    )
+    return timings.join(batch_summary(ledger), "batch_id", "left").fillna(0, ["n_files", "n_rows"])
+
+
 def arrival_report(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Whether each file came ``on_time``, ``late`` (after its UTC day ended), or was ``missed``.
 
@@ -34,9 +44,8 @@ def arrival_report(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     on_time = F.col("first_landed_at") < utc_midnight(F.date_add("path_date", 1))
     status = F.when(F.col("run_at").isNull(), "missed").when(on_time, "on_time").otherwise("late")
-    return files.join(ledger.select("path", "run_at", "n_rows"), "path", "left").select(
-        "path", "path_date", "first_landed_at", "run_at", status.alias("status"), F.coalesce("n_rows", F.lit(0)).alias("n_rows")
-    )
+    outcomes = files.join(ledger.select("path", "run_at", "n_rows"), "path", "left").fillna(0, "n_rows")
+    return outcomes.select("path", "path_date", "first_landed_at", "run_at", status.alias("status"), "n_rows")
 
 
 @dataclass

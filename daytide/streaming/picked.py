@@ -42,11 +42,11 @@ class PickedWriter:
         no_rows = self._tagged(source.read_files(spark, []), empty_frame(spark, schema))
         sink.prepare(spark, no_rows.withColumn("run_at", F.current_timestamp()).schema, schema)
 
-    def write(self, entries: pa.Table, at: datetime) -> None:
+    def write(self, batch_id: int, entries: pa.Table, at: datetime) -> None:
+        """``batch_id`` must have been the next one when the entries were picked; a rival's commit fails it."""
         files = self._spark.createDataFrame(entries, self._schema)
         rows = self._tagged(self._source.read_files(self._spark, entries["path"].unique().to_pylist()), files)
-        batch_id = self._sink.tables(self._spark).next_batch_id()
-        self._sink.write(batch_id, at, rows.withColumn("run_at", F.lit(at)), files)
+        self._sink.write(batch_id, at, rows.withColumn("run_at", F.lit(at)), files, first_time=True)
 
     def _tagged(self, rows: DataFrame, files: DataFrame) -> DataFrame:
         if not self._tags:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytide import IngestJob, TableSink, dated_files, utc
+from daytide.sinks.tables import ConcurrentWriterError
 from daytide.sources.catalog import SCHEMAS
 from daytide.streaming.ledger import LedgerIngest, commit_table, committed_ingest
 from daytide.streaming.monitor import CappedIngest, WatchedIngest, arrival_report, batch_summary
@@ -100,6 +101,19 @@ def test_a_ledger_job_caps_odd_and_plain_names_together(spark, landing):
     assert batches(job) == [[0, 1], [2]]
 
 
+def test_a_second_writer_of_a_ledger_commits_nothing(spark, landing):
+    def let_a_rival_finish(batch):
+        if not batch.rows.isEmpty():
+            rival.run()
+        return {"rows": batch.rows}
+
+    landing.put_ids("03/01", "f", 1)
+    rival = LedgerIngest(spark, landing.source(), TableSink(landing.output), clock=landing.clock)
+    with pytest.raises(ConcurrentWriterError):
+        LedgerIngest(spark, landing.source(), TableSink(landing.output, let_a_rival_finish), clock=landing.clock).run()
+    assert values(rival.output()) == [1]
+
+
 def test_backlog_that_expires_with_its_day_is_reported(make_job, landing):
     paths = [landing.put_ids("02/29", f"f{number}", number, modified=at(number)) for number in range(2)]
     paths += [landing.put_ids("03/01", f"g{number}", number, modified=at(number)) for number in (2, 3)]

@@ -1,10 +1,13 @@
 """Ingesting all feeds of a settings table."""
 
+from daytide.operators.backlog import find_pending
+from daytide.plans.feeds import usable_feeds
 from daytide.sources.catalog import SCHEMAS
+from daytide.sources.listing import list_everything
 from daytide.streaming.fleet import FeedIngest
 from daytide.streaming.picked import in_batches
 from tests.compare import bag, tuples
-from tests.stores import TEMPLATE, frame, table, values
+from tests.stores import NOON, TEMPLATE, frame, table, values
 
 
 def make_job(spark, landing, feeds):
@@ -37,6 +40,15 @@ def test_each_feed_has_its_own_window_format_and_progress(spark, landing):
     assert bag(later.ledger().select("feed_id", "path", "n_rows")) == bag([*taken, (6, today, 2)])
 
 
+def test_the_backlog_report_works_on_a_listing_and_the_jobs_own_ledger(spark, landing):
+    landing.put_ids("03/01", "taken", 1)
+    job = make_job(spark, landing, [(1, TEMPLATE, "json", "id long")])
+    job.run()
+    waiting = landing.put_ids("02/29", "waiting", 2)
+    pending = find_pending(usable_feeds(job.feeds), list_everything(spark, f"file:{landing.root}"), job.ledger(), NOON)
+    assert tuples(pending.select("feed_id", "path")) == [(1, waiting)]
+
+
 def test_a_feed_that_cannot_be_read_stops_no_other(spark, landing):
     landing.put("good/20240301/f", table("id long", [(1,)]))
     # Made-up damage: this is not a Parquet file.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from daytide import CustomPaths, FolderSink, HourWindow, IngestJob, TableSink, dated_files, utc
 from daytide.clock import utc_now
 from daytide.streaming import ingest
+from daytide.streaming.monitor import batch_metrics
 from tests.compare import bag, tuples
 from tests.stores import NOON, TEMPLATE, values
 
@@ -146,7 +147,9 @@ def test_the_ledger_holds_empty_files_and_survives_log_compaction(spark, landing
     paths = [landing.put_ids("03/01", f"f{n}", *range(n % 3), modified=NOON + timedelta(seconds=n)) for n in range(12)]
     job = make_job(spark, landing, landing.source(maxFilesPerTrigger=1), TableSink(landing.output, ledger=True))
     assert len(job.step()) == 1
-    job.run()
+    second = job.step()
+    assert tuples(batch_metrics(job.ledger(), second).select("batch_id", "n_files", "n_rows")) == [(1, 1, 1)]
+    assert len(job.run()) == 10
     expected = [(n, path, f"f{n}", date(2024, 3, 1), NOON + timedelta(seconds=n), n % 3) for n, path in enumerate(paths)]
     assert bag(job.ledger().select("batch_id", "path", "file_name", "path_date", "modified_at", "n_rows")) == bag(expected)
     assert values(job.recorded.files([], job.recorded.committed_position()), "path") == sorted(paths)

@@ -7,9 +7,8 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from daytide import utc
+from daytide import TableSink, utc
 from daytide.operators.indicators import search_signins, watch_periods
-from daytide.sinks.tables import BatchTables
 from daytide.sources.catalog import SCHEMAS
 from daytide.sources.zones import ASSETS, FLOWS, SIGNIN
 from daytide.streaming.alerts import indicator_alert_job, match_periods
@@ -171,22 +170,15 @@ def test_late_changes_neither_overwrite_nor_revive_an_asset(spark, landing):
 
 
 def test_a_batch_that_dies_between_its_commit_and_the_checkpoint_is_not_counted_twice(run, landing, monkeypatch):
-    attempt = BatchTables.attempt
+    write = TableSink.write
 
-    class DiesAfterCommit:
-        def __init__(self, tables, batch_id):
-            self.inner = attempt(tables, batch_id)
-
-        def __enter__(self):
-            return self.inner.__enter__()
-
-        def __exit__(self, *error):
-            self.inner.__exit__(*error)
-            raise RuntimeError("lost power")
+    def write_and_die(*arguments):
+        write(*arguments)
+        raise RuntimeError("lost power")
 
     known, new = ({"account": "a", "src_ip": ip, "outcome": "success"} for ip in "12")
     run(new_address_job, [known])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost power"):
-        patch.setattr(BatchTables, "attempt", lambda tables, batch_id: DiesAfterCommit(tables, batch_id))
+        patch.setattr(TableSink, "write", write_and_die)
         run(new_address_job, [new])
     assert values(run(new_address_job, [known]).output(ALERTS), "src_ip") == ["2"]
