@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,8 +72,6 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     )
 }
 
-_TIME_PARAMETERS = ("at", "end", "day", "first_scored_day")
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -149,13 +149,12 @@ def _feeds(args: argparse.Namespace) -> None:
 
 
 def _report(args: argparse.Namespace) -> None:
-    report, moment = REPORTS[args.name], {}
-    if args.at:
-        accepted = [name for name in _TIME_PARAMETERS if name in report.__annotations__]
-        if not accepted:
-            raise ValueError(f"{args.name} covers all of the catalog and takes no time.")
-        moment = {accepted[0]: args.at if accepted[0] == "at" else args.at.date()}
-    _emit(report(_session(), args.catalog, **moment), args.output)
+    report, now = REPORTS[args.name], _clock(args)()
+    times = {"at": now, "end": now.date(), "day": now.date(), "first_scored_day": now.date() - timedelta(days=2)}
+    accepted = {name: value for name, value in times.items() if name in inspect.signature(report).parameters}
+    if args.at and not accepted:
+        raise ValueError(f"{args.name} covers all of the catalog and takes no time.")
+    _emit(report(_session(), args.catalog, **accepted), args.output)
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -56,7 +56,8 @@ def listed_date(path: Column, template: str) -> Column:
 
     def digits(token: str) -> Column:
         segment, offset = places[token]
-        return F.substring(file_name(F.substring_index(path, "/", segment + 1)), offset + 1, templates.token_width(token))
+        name = file_name(F.substring_index(path, "/", segment + 1))
+        return F.substring(name, offset + 1, templates.token_width(token))
 
     return F.concat_ws("-", *map(digits, templates.DATE_TOKENS)).try_cast("date")
 

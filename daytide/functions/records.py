@@ -63,10 +63,9 @@ def json_object(line: Column, schema: StructType, options: Mapping[str, str] | N
 
 def json_columns(record: Column, schema: StructType) -> list[Column]:
     """The typed columns of a :func:`json_object`. Times must carry ``Z`` or an offset."""
-    return [
-        (iso_instant(record[field.name]) if field.dataType == TimestampType() else record[field.name]).alias(field.name)
-        for field in schema
-    ]
+    values = {field.name: record[field.name] for field in schema}
+    values |= {field.name: iso_instant(values[field.name]) for field in schema if field.dataType == TimestampType()}
+    return [value.alias(name) for name, value in values.items()]
 
 
 def json_field_types(line: Column) -> Column:
@@ -85,7 +84,10 @@ def json_field_types(line: Column) -> Column:
 
     def last_of_each_name(found: Column) -> Column:
         keys = found["key"]
-        is_last = lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), found).otherwise(F.filter(found, is_last))
 
     return F.transform(F.transform(F.array(entries), last_of_each_name)[0], describe)

@@ -28,10 +28,11 @@ _SCORE_DIGITS = 3
 def describe_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``delay_s``, ``n_rows`` (non-blank lines) and ``bad_share`` (those that are no JSON object)."""
     line = F.col("line")
+    is_bad = records.json_object(line, as_schema("id long")).isNull()
     counts = (
         lines.where(~records.is_blank(line))
         .groupBy("file_id")
-        .agg(F.count("*").alias("n_rows"), F.avg(records.json_object(line, as_schema("id long")).isNull().cast("double")).alias("bad_share"))
+        .agg(F.count("*").alias("n_rows"), F.avg(is_bad.cast("double")).alias("bad_share"))
     )
     described = files.join(counts, "file_id", "left").fillna(0, ["n_rows", "bad_share"])
     delay = seconds_between("modified_at", "landed_at").alias("delay_s")
@@ -69,8 +70,9 @@ def rank_by_strangeness(files: DataFrame, norms: DataFrame) -> DataFrame:
         departure = F.abs(value - median) / F.greatest((high - low) / _DECILE_RANGE, F.lit(_LEAST_SPREAD[name]))
         departures[name] = F.coalesce(departure, F.lit(0.0))
     score = F.round(F.sqrt(sum(departure**2 for departure in departures.values())), _SCORE_DIGITS)
-    worst = F.greatest(*[F.struct(departure.alias("by"), F.lit(name).alias("trait")) for name, departure in departures.items()])
-    scored = materialize(normed.select(*files.columns, score.alias("score"), F.when(score > 0, worst["trait"]).alias("reason")))
+    worst = F.greatest(*[F.struct(by.alias("by"), F.lit(name).alias("trait")) for name, by in departures.items()])
+    reason = F.when(score > 0, worst["trait"])
+    scored = materialize(normed.select(*files.columns, score.alias("score"), reason.alias("reason")))
 
     ties = scored.groupBy("score").agg(F.count("*").alias("n"))
     rank = F.sum("n").over(Window.orderBy(F.desc("score"))) - F.col("n") + 1

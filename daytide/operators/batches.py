@@ -83,9 +83,9 @@ def find_rewrites(source_log: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def reconcile_sink(files: DataFrame, commits: DataFrame, uploads: DataFrame) -> DataFrame:
     """A sink's ``orphan`` files, which no commit names, and its commits of ``missing`` files."""
-    orphans = files.join(commits, "path", "left_anti").select("path", F.lit("orphan").alias("finding"), "size_bytes", "n_rows")
+    orphans = files.join(commits, "path", "left_anti").withColumn("finding", F.lit("orphan"))
     missing = commits.join(uploads, "path", "left_anti").select("path", F.lit("missing").alias("finding")).distinct()
-    return orphans.unionByName(missing, allowMissingColumns=True)
+    return orphans.select("path", "finding", "size_bytes", "n_rows").unionByName(missing, allowMissingColumns=True)
 
 
 def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytide.functions.paths import zone_of
 from daytide.functions.times import SECONDS_PER_HOUR, time_slot
-from daytide.session import materialize
+from daytide.session import save_table, work_folder
 from daytide.sources.catalog import REPORT_DAY, Catalog
+from daytide.sources.storage import Folder
 from daytide.sources.zones import ZONES
 
 HISTORY_DAYS = 7
@@ -51,10 +52,11 @@ def forecast_landings(uploads: DataFrame, day: date, zones: Sequence[str]) -> Da
     mostly noise, so the forecast pulls it towards the zone's daily volume spread over the hours in
     the way all zones' files are. Nothing from ``day`` on enters either.
     """
-    first_hour = (day - date(1970, 1, 1)) // timedelta(hours=1)
+    midnight = datetime.combine(day, time(), UTC)
+    first_hour = int(midnight.timestamp()) // SECONDS_PER_HOUR
     offset = time_slot("landed_at", SECONDS_PER_HOUR) - first_hour
-    start, end = (F.timestamp_seconds(F.lit((first_hour + hours) * SECONDS_PER_HOUR)) for hours in (-_HOURS * HISTORY_DAYS, _HOURS))
-    landings = uploads.where((F.col("landed_at") >= start) & (F.col("landed_at") < end)).select(
+    start, end = midnight - timedelta(days=HISTORY_DAYS), midnight + timedelta(days=1)
+    landings = uploads.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end))).select(
         zone_of("path").alias("zone"), F.pmod(offset, F.lit(_HOURS)).alias("hour"), (offset >= 0).alias("on_day")
     )
     every_hour = uploads.sparkSession.range(_HOURS, numPartitions=1).select(
@@ -92,8 +94,15 @@ def backlog_rows_model(spark: SparkSession, folder: str) -> DataFrame:
     return fit_rows_to_size(catalog.with_row_counts(catalog.dated()))
 
 
-def landing_forecast(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
-    """Forecast the files that land in each hour of ``day``, and log the error beside the baseline's."""
-    forecasts = materialize(forecast_landings(Catalog(spark, folder)["uploads"], day, [zone.name for zone in ZONES]))
-    log.info("Mean absolute error: %(forecast).3f files an hour; baseline %(baseline).3f.", forecast_errors(forecasts))
+def landing_forecast(spark: SparkSession, folder: str, day: date = REPORT_DAY, output: str | None = None) -> DataFrame:
+    """Forecast the files that land in each hour of ``day``.
+
+    The forecasts, and their error beside the baseline's, are saved under ``output``.
+    """
+    output = output or work_folder(spark, "landing-forecast")
+    forecasts = forecast_landings(Catalog(spark, folder)["uploads"], day, [zone.name for zone in ZONES])
+    forecasts = save_table(forecasts, f"{output}/forecasts")
+    errors = forecast_errors(forecasts)
+    Folder(spark, output).publish("quality", errors)
+    log.info("Mean absolute error: %(forecast).3f files an hour; baseline %(baseline).3f.", errors)
     return forecasts.drop("baseline")

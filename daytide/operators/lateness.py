@@ -58,7 +58,8 @@ def train_lateness(files: DataFrame) -> PipelineModel | None:
     n_cells, n_files = cells.agg(F.count("*"), F.sum("weight")).first()
     if not n_cells:
         return None
-    ordered = cells.repartition(math.ceil(n_cells / _CELLS_PER_TASK), *_FEATURES).sortWithinPartitions(*_FEATURES, "label")
+    tasks = math.ceil(n_cells / _CELLS_PER_TASK)
+    ordered = cells.repartition(tasks, *_FEATURES).sortWithinPartitions(*_FEATURES, "label")
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
     regression = LogisticRegression(weightCol="weight", regParam=1 / n_files, standardization=False, family="binomial", tol=1e-5)
     return PipelineModel([hasher, regression.fit(hasher.transform(ordered))])
@@ -77,7 +78,8 @@ def with_baseline(training: DataFrame, files: DataFrame) -> DataFrame:
     late_share = F.avg(F.col("is_late").cast("double"))
     overall = F.coalesce(training.agg(late_share).scalar(), F.lit(_NO_OPINION))
     shares = training.groupBy("tenant").agg(late_share.alias("baseline"))
-    return files.join(shares, "tenant", "left").withColumn("baseline", F.round(F.coalesce("baseline", overall), _SCORE_DIGITS))
+    baseline = F.round(F.coalesce("baseline", overall), _SCORE_DIGITS)
+    return files.join(shares, "tenant", "left").withColumn("baseline", baseline)
 
 
 def areas_under_curve(scored: DataFrame, *columns: str) -> dict[str, float | None]:

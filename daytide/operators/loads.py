@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
@@ -13,6 +14,7 @@ from daytide.clock import Moment
 from daytide.functions.paths import path_date
 from daytide.plans import templates
 from daytide.plans.windows import ChosenDays, FixedPaths
+from daytide.session import quoted, task_slots
 from daytide.sinks.tables import DayTable
 from daytide.sources.files import FileSource
 
@@ -34,13 +36,21 @@ class ClosedDay:
     stamp: str
 
 
-def closed_days(spark: SparkSession, source: FileSource, at: Moment) -> dict[date, ClosedDay]:
-    """The days with files before the window. A day's stamp changes whenever one of its files does."""
-    template = source.scheme.template
-    history = replace(source, scheme=FixedPaths((templates.any_day(template),))).files(spark, at)
-    dated = history.withColumn("path_date", path_date("path", template, descend=True))
+def closed_days(
+    spark: SparkSession, source: FileSource, at: Moment, lookback: int | None = None
+) -> dict[date, ClosedDay]:
+    """The days with files before the window: all of them, or those of the last ``lookback`` days.
+
+    A day's stamp changes whenever one of its files does.
+    """
+    window = source.scheme
+    if lookback is None:
+        history = replace(source, scheme=FixedPaths((templates.any_day(window.template),)))
+    else:
+        history = source.with_window(days=window.days + lookback)
+    dated = history.files(spark, at).withColumn("path_date", path_date("path", window.template, descend=True))
     summaries = (
-        dated.where(F.col("path_date") < source.scheme.dates(at)[0])
+        dated.where(F.col("path_date") < window.dates(at)[0])
         .groupBy("path_date")
         .agg(F.count("*"), F.sum("size_bytes"), F.bit_xor(F.xxhash64("path", "modified_at", "size_bytes")))
     )
@@ -48,46 +58,59 @@ def closed_days(spark: SparkSession, source: FileSource, at: Moment) -> dict[dat
 
 
 def compact_closed_days(
-    spark: SparkSession, source: FileSource, table: DayTable, at: Moment, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    source: FileSource,
+    table: DayTable,
+    at: Moment,
+    lookback: int | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
 ) -> dict[date, ClosedDay]:
-    """Copy the days before the window into few large files, and return those days.
+    """Copy the days of :func:`closed_days` into few large files, and return those days.
 
     Only days that are new or have changed are rewritten. They become visible together, and only
     if their row counts equal the source's. The source is left as it is.
     """
-    days, stamps = closed_days(spark, source, at), table.stamps()
+    days, stamps = closed_days(spark, source, at, lookback), table.stamps()
     due = {day: summary for day, summary in days.items() if stamps.get(day) != summary.stamp}
-    if stamps and not due:
-        return days
-    rows = replace(source, scheme=ChosenDays(source.scheme.template, tuple(due))).read(spark, at).drop("modified_at")
-
-    # A big day is dealt out to as many tasks as it needs files; a small one stays together.
-    shards = {day: min(summary.n_files, math.ceil(summary.n_bytes / target_bytes)) for day, summary in due.items()}
-    several = [F.lit(value) for day, count in shards.items() if count > 1 for value in (day, count)]
-    n_shards = F.coalesce(F.try_element_at(F.create_map(*several), "path_date"), F.lit(1)) if several else F.lit(1)
-    hashable = [rows[name] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    tasks = max(sum(summary.n_bytes for summary in due.values()) // target_bytes, spark.sparkContext.defaultParallelism)
-    arranged = rows.repartition(2 * tasks, "path_date", F.pmod(F.xxhash64(*hashable), n_shards))
-
-    def verify(stored: DataFrame) -> None:
-        signed = rows.select("path_date", F.lit(1).alias("n")).unionAll(stored.select("path_date", F.lit(-1)))
-        if uneven := signed.groupBy("path_date").agg(F.sum("n").alias("lost")).where(F.col("lost") != 0).collect():
-            raise RuntimeError(f"Compaction was not published; row counts differ from the source: {uneven}.")
-
-    table.replace(arranged, due, {day: summary.stamp for day, summary in due.items()}, verify)
+    if due or not stamps:
+        rows = replace(source, scheme=ChosenDays(source.scheme.template, tuple(due))).read(spark, at)
+        table.replace(
+            _one_task_for_each_file(rows.drop("modified_at"), due, target_bytes),
+            due,
+            stamps={day: summary.stamp for day, summary in due.items()},
+            verify=lambda stored: _check_row_counts(rows, stored),
+        )
     return days
 
 
-def compaction_report(spark: SparkSession, table: DayTable, days: dict[date, ClosedDay]) -> DataFrame:
+def _one_task_for_each_file(rows: DataFrame, days: Mapping[date, ClosedDay], target_bytes: int) -> DataFrame:
+    """Deal a big day out to as many tasks as it needs files, and keep a small one together."""
+    wanted = {day: min(summary.n_files, math.ceil(summary.n_bytes / target_bytes)) for day, summary in days.items()}
+    split = {day: count for day, count in wanted.items() if count > 1}
+    shard = F.lit(0)
+    if split:
+        counts = F.create_map(*[F.lit(value) for pair in split.items() for value in pair])
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        shard = F.pmod(F.xxhash64(*hashable), F.coalesce(F.try_element_at(counts, "path_date"), F.lit(1)))
+    # Twice as many tasks as shards keeps most shards from sharing a task, and so a file.
+    return rows.repartition(2 * sum(split.values()) + task_slots(rows.sparkSession), "path_date", shard)
+
+
+def _check_row_counts(source: DataFrame, stored: DataFrame) -> None:
+    signed = source.select("path_date", F.lit(1).alias("n")).unionAll(stored.select("path_date", F.lit(-1)))
+    if uneven := signed.groupBy("path_date").agg(F.sum("n").alias("lost")).where(F.col("lost") != 0).collect():
+        raise RuntimeError(f"Compaction was not published; row counts differ from the source: {uneven}.")
+
+
+def compaction_report(spark: SparkSession, table: DayTable, days: Mapping[date, ClosedDay]) -> DataFrame:
     """For each closed day of sign-ins, its source files and what the compacted table holds."""
     stored = table.read(with_file=True)
     events = stored.groupBy("path_date").agg(F.count_distinct("event_id").alias("n_events"))
-    totals = (
-        stored.groupBy("path_date", "data_file")
-        .agg(F.count("*").alias("n_rows"), F.sum("latency_ms").alias("latency"))
-        .groupBy("path_date")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("latency").alias("total_latency_ms"), F.count("*").alias("n_output_files"))
+    by_file = stored.groupBy("path_date", "data_file").agg(F.count("*").alias("n"), F.sum("latency_ms").alias("ms"))
+    totals = by_file.groupBy("path_date").agg(
+        F.sum("n").alias("n_rows"), F.sum("ms").alias("total_latency_ms"), F.count("*").alias("n_output_files")
     )
-    sources = spark.createDataFrame([(day, summary.n_files) for day, summary in days.items()], "path_date date, n_source_files long")
+    n_files = [(day, summary.n_files) for day, summary in days.items()]
+    sources = spark.createDataFrame(n_files, "path_date date, n_source_files long")
     report = sources.join(totals, "path_date", "left").join(events, "path_date", "left").fillna(0)
     return report.select("path_date", "n_source_files", "n_rows", "n_events", "total_latency_ms", "n_output_files")

@@ -53,13 +53,14 @@ def group_by_shared_events(files: DataFrame, rows: DataFrame) -> DataFrame:
 
     The files of an event are each linked to the lowest of them, never to one another.
     """
-    sightings = rows.where(F.col("event_id").isNotNull()).select("event_id", "file_id").join(files, "file_id", "left_semi")
+    sightings = rows.select("event_id", "file_id").dropna().join(files, "file_id", "left_semi")
     resent = (
         sightings.groupBy("event_id")
         .agg(F.min("file_id").alias("anchor"), F.max("file_id").alias("last"))
         .where(F.col("anchor") < F.col("last"))
     )
-    members = connected_components(sightings.join(resent, "event_id").select("file_id", "anchor")).toDF("file_id", "group_id")
+    links = sightings.join(resent, "event_id").select("file_id", "anchor")
+    members = connected_components(links).toDF("file_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("n_files"))
     return members.join(sizes, "group_id").join(files, "file_id").select("path", "group_id", "n_files")
 

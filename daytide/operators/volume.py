@@ -33,8 +33,8 @@ def zone_volumes(spark: SparkSession, source: FileSource, at: Moment, time_zones
 
 def calendar(spark: SparkSession, end: date, days: int) -> DataFrame:
     """``path_date`` and ``days_back`` (0 for ``end``) of each day of a window."""
-    back = F.col("id").cast("int")
-    return spark.range(days, numPartitions=1).select(F.date_sub(F.lit(end), back).alias("path_date"), back.alias("days_back"))
+    back = spark.range(days, numPartitions=1).select(F.col("id").cast("int").alias("days_back"))
+    return back.withColumn("path_date", F.date_sub(F.lit(end), F.col("days_back")))
 
 
 def daily_volumes(spark: SparkSession, source: FileSource, at: Moment, lengths: Sequence[int]) -> DataFrame:

@@ -134,8 +134,7 @@ class FileSource:
                 for path, options in parts
             )
             if not recursive:
-                refusal = "A folder name has glob characters, for which Spark would repeat the batch's rows."
-                plain = plain.where(F.assert_true(~odd_names.is_odd_uri(F.col("_metadata.file_path")), refusal).isNull())
+                plain = odd_names.refuse_odd_folders(plain)
             scans = [scan.select("*", _file_info()) for scan in (plain, *odd)]
             return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
@@ -172,7 +171,7 @@ class FileSource:
 
     def _inferred(self, spark: SparkSession, targets: list[str], hints: str | None) -> StructType:
         fixed = as_schema(hints) if hints else StructType()
-        left_out = {"_file", *(name.lower() for name in fixed.names), *(["_corrupt_record"] if self._strict_json else [])}
+        left_out = {"_file", *map(str.lower, fixed.names)} | ({"_corrupt_record"} if self._strict_json else set())
         found = self._batch_loader(spark, targets, {})(self.format, None).schema
         return StructType([*(column for column in found if column.name.lower() not in left_out), *fixed])
 

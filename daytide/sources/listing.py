@@ -18,7 +18,8 @@ from daytide.sources.storage import open_store
 
 _ROWS_PER_BATCH = 10_000
 _READ_BYTES = 1 << 20
-_HIDDEN = ("_", ".")
+_FOLDERS = "pattern string, folder string, name string"
+_FILES = "pattern string, path string, depth int, modified_at long, size_bytes long"
 
 StoreVisitor = Callable[..., Iterable[tuple]]
 
@@ -73,18 +74,15 @@ def list_patterns(
 
     def list_folder(store: FileSystem, base: str, pattern: str, folder: str, name: str) -> Iterator[tuple]:
         for match in _matching_entries(store, folder, name):
-            entries = [match] if match.is_file else _entries(store, match.path, recursive)
-            for entry in entries:
-                below = entry.path[len(match.path) + 1 :].split("/") if entry is not match else [entry.base_name]
-                visible = hidden or not any(part.startswith(_HIDDEN) for part in below)
-                if entry.is_file and visible and wanted_name.fullmatch(below[-1]):
+            top = folder if match.is_file else match.path
+            for entry in [match] if match.is_file else _entries(store, top, recursive):
+                below = entry.path[len(top) + 1 :].split("/")
+                if entry.is_file and (hidden or _is_visible(below)) and wanted_name.fullmatch(entry.base_name):
                     yield pattern, entry.path[len(base) + 1 :], len(below) - 1, modified_ms(entry), entry.size
 
-    folders = visit_store(patterns.select("pattern"), root, resolve_folders, "pattern string, folder string, name string")
-    files = visit_store(
-        spread(folders), root, list_folder, "pattern string, path string, depth int, modified_ms long, size_bytes long"
-    )
-    return files.select("pattern", "path", "depth", F.timestamp_millis("modified_ms").alias("modified_at"), "size_bytes")
+    folders = visit_store(patterns.select("pattern"), root, resolve_folders, _FOLDERS)
+    files = visit_store(spread(folders), root, list_folder, _FILES)
+    return files.withColumn("modified_at", F.timestamp_millis("modified_at"))
 
 
 def list_everything(spark: SparkSession, root: str) -> DataFrame:
@@ -126,6 +124,11 @@ def modified_ms(entry: FileInfo) -> int:
     return entry.mtime_ns // 1_000_000
 
 
+def _is_visible(segments: list[str]) -> bool:
+    """Spark passes over hidden names, and over files that Hadoop is still copying."""
+    return not any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in segments)
+
+
 def _entries(store: FileSystem, folder: str, recursive: bool = False) -> list[FileInfo]:
     try:
         return store.get_file_info(FileSelector(folder or "/", allow_not_found=True, recursive=recursive))

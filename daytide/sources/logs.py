@@ -49,7 +49,8 @@ class Checkpoint:
 
     def committed_position(self) -> list[int]:
         """How far the rows are safely in the output."""
-        return self.position_after(max((int(name) for name in self._folder.names("commits") if name.isdigit()), default=-1))
+        committed = (int(name) for name in self._folder.names("commits") if name.isdigit())
+        return self.position_after(max(committed, default=-1))
 
     def batch_files(self, batch_id: int) -> DataFrame:
         return self.files(self.position_after(batch_id - 1), self.position_after(batch_id))
@@ -66,7 +67,7 @@ class Checkpoint:
         # A compacted log repeats all entries before it, and those logs may be gone.
         compacted = [offset for offset, name in names.items() if name.endswith(".compact")]
         first = max([after + 1, *(offset for offset in compacted if offset <= through)])
-        needed = range(first, through + 1) if first in names else [min(offset for offset in compacted if offset > through)]
+        needed = range(first, through + 1) if first in names else [max(compacted)]
         paths = [templates.escape(f"{self._folder.uri}/{log}/{names[offset]}") for offset in needed]
         return self._spark.read.schema(_ENTRY).json(paths).where(f"batchId > {after} AND batchId <= {through}")
 

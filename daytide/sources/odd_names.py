@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daytide.plans import templates
 
@@ -64,6 +65,9 @@ def odd_files(patterns: Iterable[str]) -> list[str]:
     return sorted(set(found))
 
 
-def is_odd_uri(uri: Column) -> Column:
-    """Whether a percent-encoded file URI has a glob character anywhere."""
-    return uri.contains("*") | (uri.contains("%") & uri.rlike("%(3F|5B|5C|5D|7B|7D)"))
+def refuse_odd_folders(scan: DataFrame) -> DataFrame:
+    """Fail a scan of plain names on a file below an odd folder, which no name filter can keep out."""
+    uri = F.col("_metadata.file_path")
+    is_odd = uri.contains("*") | (uri.contains("%") & uri.rlike("%(3F|5B|5C|5D|7B|7D)"))
+    refusal = F.concat(F.lit("Spark would repeat this batch, as a folder name has glob characters: "), uri)
+    return scan.where(F.assert_true(~is_odd, refusal).isNull())

@@ -98,12 +98,12 @@ class CleaningIngest:
 
     def clean(self) -> int:
         """Clean up after the committed batches, and return the number of files. It is safe to repeat."""
-        checkpoint, recorded, archive_root = Folder(self.job.spark, self.job.checkpoint), self.job.recorded, self.archive_root
+        checkpoint, recorded = Folder(self.job.spark, self.job.checkpoint), self.job.recorded
         done = (checkpoint.latest(_PROGRESS) or {"position": []})["position"]
         committed = recorded.committed_position()
         if committed == done:
             return 0
-        archive = open_store(archive_root)[1] if archive_root else None
+        archive = open_store(self.archive_root)[1] if self.archive_root else None
 
         def remove(store: FileSystem, base: str, path: str, logged_ms: int) -> Iterator[tuple]:
             entry = store.get_file_info(f"{base}/{path}")

@@ -24,8 +24,8 @@ _PAIR = ["account", "src_ip"]
 def _new_pairs(signins: DataFrame) -> DataFrame:
     """In update mode, the pairs that occur in this batch and in no other, with their rows."""
     # In a stream, the current timestamp is that of the batch, and stays so if the batch is redone.
-    successes = signins.where(F.col("outcome") == "success").select(*_PAIR, F.current_timestamp().alias("batch")).dropna()
-    pairs = successes.groupBy(_PAIR).agg(
+    successes = signins.where(F.col("outcome") == "success").select(_PAIR).dropna()
+    pairs = successes.withColumn("batch", F.current_timestamp()).groupBy(_PAIR).agg(
         F.count("*").alias("n_rows"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")
     )
     return pairs.where(F.col("first_batch") == F.col("last_batch")).select(*_PAIR, "n_rows")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,8 @@ def json_quarantine_job(
 ) -> IngestJob:
     """Validate JSON lines against the source's schema; see :func:`judge_json`."""
     schema = source.declared_schema()
-    sink = TableSink(output, route_by_reason)
-    return IngestJob(spark, source.as_lines(), sink, checkpoint, lambda lines: judge_json(lines, schema, required, typed), clock)
+    judge = partial(judge_json, schema=schema, required=required, typed=typed)
+    return IngestJob(spark, source.as_lines(), TableSink(output, route_by_reason), checkpoint, judge, clock)
 
 
 def csv_quarantine_job(
@@ -76,10 +77,10 @@ def csv_quarantine_job(
 ) -> IngestJob:
     """Type CSV lines with the source's reader options. A wrong field count or type rejects a line."""
     schema = StructType([*source.declared_schema(), StructField(_RAW_LINE, StringType())])
-    keeping_misfits = replace(source, schema=schema).with_options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW_LINE)
+    lenient = replace(source, schema=schema).with_options(mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW_LINE)
 
     def judge(rows: DataFrame) -> DataFrame:
         rows = rows.withColumnRenamed("reason", "record_reason")
         return rows.withColumn("reason", F.when(F.col(_RAW_LINE).isNotNull(), "malformed"))
 
-    return IngestJob(spark, keeping_misfits, TableSink(output, route_by_reason), checkpoint, judge, clock)
+    return IngestJob(spark, lenient, TableSink(output, route_by_reason), checkpoint, judge, clock)

@@ -60,9 +60,10 @@ def session_job(
     def summarize(batch: Batch) -> dict[str, DataFrame]:
         return {PIECES: session_pieces(batch.rows, gap_seconds)}
 
-    return IngestJob(
-        spark, source, TableSink(output, summarize), checkpoint, lambda rows: rows.select("account", "event_time"), clock
-    )
+    def narrow(signins: DataFrame) -> DataFrame:
+        return signins.select("account", "event_time")
+
+    return IngestJob(spark, source, TableSink(output, summarize), checkpoint, narrow, clock)
 
 
 def current_sessions(job: IngestJob, gap_seconds: int = GAP_SECONDS) -> DataFrame:

@@ -20,7 +20,7 @@ _VALUES = ("changed_at", "host", "owner", "tier")
 def merge_changes(batch: Batch) -> dict[str, DataFrame]:
     """Each asset's winning change so far. A winning delete stays, so no older put can revive the asset."""
     changes, op = batch.reuse(batch.rows), F.lower("op")
-    valid = F.col("asset_id").isNotNull() & F.col("version").isNotNull() & F.coalesce(op.isin("put", "delete"), F.lit(False))
+    valid = F.col("asset_id").isNotNull() & F.col("version").isNotNull() & op.isNotNull() & op.isin("put", "delete")
     accepted = changes.where(valid).select("asset_id", *_PRECEDENCE, op.alias("op"), *_VALUES)
     winners = (
         accepted.unionAll(batch.earlier(WINNERS, like=accepted, last_only=True))

@@ -88,13 +88,16 @@ def test_a_line_is_fitted_only_where_there_is_one(spark):
     assert bag(estimate_backlog_rows(listing, model)) == bag([("line/a", 100, 19.0), ("line/b", 0, 0.0), ("point/a", 5, None)])
 
 
-def test_the_forecast_is_no_worse_than_last_weeks_mean(spark, sample, far_session_zone):
+def test_the_forecast_is_no_worse_than_last_weeks_mean(spark, sample, tmp_path, far_session_zone):
     expected = {(zone, hour): rest for zone, hour, *rest in tuples(duck(sample, HOURLY_LANDINGS))}
-    found = tuples(landing_forecast(spark, sample))
+    found = tuples(landing_forecast(spark, sample, output=str(tmp_path)))
     assert {(zone, hour): actual for zone, hour, actual, _ in found} == {key: actual for key, (actual, _) in expected.items()}
     assert len(found) == 120 and all(math.isfinite(forecast) and forecast >= 0 for *_, forecast in found)
     error = sum(abs(actual - forecast) for *_, actual, forecast in found)
-    assert error <= 1.1 * sum(abs(actual - baseline) for actual, baseline in expected.values())
+    baseline_error = sum(abs(actual - baseline) for actual, baseline in expected.values())
+    assert error <= 1.1 * baseline_error
+    reported = Folder(spark, str(tmp_path)).latest("quality")
+    assert reported == pytest.approx({"forecast": error / 120, "baseline": baseline_error / 120})
 
 
 def test_the_forecast_never_looks_at_its_own_day(spark, tmp_path):

@@ -84,6 +84,7 @@ def test_compaction_keeps_every_row_and_redoes_only_changed_days(spark, landing)
     assert landing.paths(landing.output) == written and landing.paths() == before
 
     put("t0/2024/02/27/straggler", 7)
+    assert list(compact_closed_days(spark, source, days, NOON, lookback=1)) == [FEB_28]
     closed = compact_closed_days(spark, source, days, NOON)
     assert bag(compaction_report(spark, days, closed)) == bag([(FEB_27, 2, 1, 1, 7, 1), (FEB_28, 6, 18, 6, 30, 1)])
     assert days.leftovers() == []

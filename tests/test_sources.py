@@ -14,7 +14,7 @@ from tests.compare import bag, tuples
 from tests.stores import NOON, TEMPLATE, frame, table, values
 
 NAMES = ("plain", "with space", "100%", "%41", "a+b", "a[1]", "b[2]", "{x,y}", "why?", "st*r", "k=v", "größe-接続", "n" * 200)
-DECOYS = ("_hidden", ".hidden", "_k=v", "_h[1]", "05/nested", "05/nested[1]", "05/retry/deep", "sub[1]/nested")
+DECOYS = ("_hidden", ".hidden", "_k=v", "_h[1]", "half._COPYING_", "05/nested", "05/nested[1]", "05/retry/deep", "sub[1]/nested")
 
 
 def streamed(spark, landing, source):

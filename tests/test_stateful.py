@@ -130,8 +130,10 @@ def test_watch_periods_agree_with_trying_every_indicator(spark):
     chance = random.Random(7)
     origin = utc("1970-01-01 00:00")
     times = [origin + timedelta(microseconds=micros) for micros in (*range(-9, 9), 2**36, 2**36 + 1, 10**15, -(10**15))]
-    bound = lambda: chance.choice([None, *times])
-    indicators = [(number, chance.choice("aab"), bound(), bound(), chance.choice([None, 1, 2, 3])) for number in range(-5, 60)]
+    indicators = [
+        (number, chance.choice("aab"), *chance.choices([None, *times], k=2), chance.choice([None, 1, 2, 3]))
+        for number in range(-5, 60)
+    ]
     signins = [(number, "t/t", ip, time, "x", NOON) for number, (ip, time) in enumerate((ip, time) for ip in "abc" for time in times)]
 
     expected = []
