@@ -43,7 +43,12 @@ def _traits() -> dict[str, Column]:
     def signed_log(name: str) -> Column:
         return F.signum(name) * F.log1p(F.abs(name))
 
-    return {"size": signed_log("size_bytes"), "delay": signed_log("delay_s"), "rows": signed_log("n_rows"), "bad_lines": F.col("bad_share")}
+    return {
+        "size": signed_log("size_bytes"),
+        "delay": signed_log("delay_s"),
+        "rows": signed_log("n_rows"),
+        "bad_lines": F.col("bad_share"),
+    }
 
 
 def learn_norms(history: DataFrame) -> DataFrame:

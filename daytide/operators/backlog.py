@@ -77,7 +77,9 @@ def pending_files(spark: SparkSession, folder: str, at: datetime = BACKLOG_TIME)
     return find_pending(usable_feeds(catalog["feeds"]), catalog.stored(at), entries, at)
 
 
-def missed_files(spark: SparkSession, folder: str, at: datetime = AUDIT_TIME, since: date = FIRST_POLL_DAY) -> DataFrame:
+def missed_files(
+    spark: SparkSession, folder: str, at: datetime = AUDIT_TIME, since: date = FIRST_POLL_DAY
+) -> DataFrame:
     """The files, of days from ``since`` on, that a feed will no longer read, and why."""
     catalog = Catalog(spark, folder)
     return find_missed(usable_feeds(catalog["feeds"]), catalog.stored(at), catalog["source_log"], at, since)

@@ -7,7 +7,8 @@ _NOON, _AUDIT = "2024-03-03 12:00", "2024-03-05 00:00"
 
 PENDING_FILES = f"""
 WITH entries AS (
-    SELECT * FROM source_log SEMI JOIN (SELECT * FROM poll_log WHERE polled_at <= {instant(_NOON)}) USING (feed_id, batch_id)
+    SELECT * FROM source_log
+    SEMI JOIN (SELECT * FROM poll_log WHERE polled_at <= {instant(_NOON)}) USING (feed_id, batch_id)
 )
 SELECT feed_id, path, path_date, modified_at, size_bytes FROM {feed_files(stored(at=_NOON))} f
 WHERE {local_date(instant(_NOON))} - path_date BETWEEN 0 AND days - 1

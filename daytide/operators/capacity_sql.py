@@ -7,7 +7,8 @@ SELECT zone, count(*) AS n_files,
     CASE WHEN count(DISTINCT x) > 1 THEN regr_slope(y, x) END AS slope,
     CASE WHEN count(DISTINCT x) > 1 THEN regr_intercept(y, x) END AS intercept,
     CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y) > 1 THEN regr_r2(y, x) END AS r2
-FROM (SELECT zone, size_bytes AS x, coalesce(n_rows, 0) AS y FROM {stored(DATED_UPLOADS)} LEFT JOIN {ROW_COUNTS} USING (zone, file_id))
+FROM (SELECT zone, size_bytes AS x, coalesce(n_rows, 0) AS y FROM {stored(DATED_UPLOADS)}
+LEFT JOIN {ROW_COUNTS} USING (zone, file_id))
 GROUP BY zone"""
 
 HOURLY_LANDINGS = f"""

@@ -13,24 +13,29 @@ WHERE {VISIBLE} GROUP BY path, size_bytes HAVING count(feed_id) <> 1"""
 
 FEED_FRESHNESS = f"""
 WITH listed AS (
-    SELECT feed_id, path, size_bytes, landed_at, {local_date(instant(_NOON))} - path_date BETWEEN 0 AND days - 1 AS current
+    SELECT feed_id, path, size_bytes, landed_at, {local_date(instant(_NOON))} - path_date BETWEEN 0
+        AND days - 1 AS current
     FROM {feed_files(stored(at=_NOON))}
 )
 SELECT feed_id, count(path) AS all_files, count(path) FILTER (current) AS window_files,
-    coalesce(sum(size_bytes) FILTER (current), 0)::BIGINT AS window_bytes, max(landed_at) FILTER (current) AS last_landed_at,
+    coalesce(sum(size_bytes) FILTER (current), 0)::BIGINT AS window_bytes,
+        max(landed_at) FILTER (current) AS last_landed_at,
     coalesce(last_landed_at < {instant(_NOON)} - INTERVAL 12 HOUR, true) AS silent
 FROM {USABLE_FEEDS} LEFT JOIN listed USING (feed_id) GROUP BY feed_id"""
 
 OUTAGE_SKIPPED_DAYS = f"""
 WITH feed AS MATERIALIZED {USABLE_FEEDS},
 polls AS (SELECT feed_id, days, polled_at, {local_date("polled_at")} AS day FROM poll_log JOIN feed USING (feed_id)),
-calendar AS (SELECT feed_id, min(day) + unnest(range(max(day) - min(day) + 1))::INT AS path_date FROM polls GROUP BY feed_id),
+calendar AS (SELECT feed_id, min(day) + unnest(range(max(day) - min(day) + 1))::INT AS path_date FROM polls
+GROUP BY feed_id),
 skipped AS (
-    SELECT c.feed_id, path_date, min(polled_at) AS resumed_at, (arg_min(day, polled_at) - path_date + 1)::INT AS days_needed
+    SELECT c.feed_id, path_date, min(polled_at) AS resumed_at,
+        (arg_min(day, polled_at) - path_date + 1)::INT AS days_needed
     FROM calendar c JOIN polls p ON p.feed_id = c.feed_id AND day >= path_date
     GROUP BY c.feed_id, path_date HAVING NOT bool_or(day - path_date < days)
 )
-SELECT feed_id, path_date, resumed_at, days_needed, count(path) AS n_files, coalesce(sum(size_bytes), 0)::BIGINT AS n_bytes
+SELECT feed_id, path_date, resumed_at, days_needed, count(path) AS n_files,
+    coalesce(sum(size_bytes), 0)::BIGINT AS n_bytes
 FROM skipped LEFT JOIN {feed_files(stored())} USING (feed_id, path_date) GROUP BY ALL"""
 
 WINDOW_SIZE_ADVICE = f"""

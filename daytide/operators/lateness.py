@@ -61,7 +61,9 @@ def train_lateness(files: DataFrame) -> PipelineModel | None:
     tasks = math.ceil(n_cells / _CELLS_PER_TASK)
     ordered = cells.repartition(tasks, *_FEATURES).sortWithinPartitions(*_FEATURES, "label")
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(weightCol="weight", regParam=1 / n_files, standardization=False, family="binomial", tol=1e-5)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=1 / n_files, standardization=False, family="binomial", tol=1e-5
+    )
     return PipelineModel([hasher, regression.fit(hasher.transform(ordered))])
 
 

@@ -4,7 +4,8 @@ from daytide.sources.catalog_sql import zone_files
 
 HOST_REACH = f"""
 WITH RECURSIVE successes AS MATERIALIZED (
-    SELECT src_ip, host, from_host FROM {zone_files("signin", "2024-02-03", "2024-03-03")} JOIN signin_rows USING (file_id)
+    SELECT src_ip, host, from_host FROM {zone_files("signin", "2024-02-03", "2024-03-03")}
+    JOIN signin_rows USING (file_id)
     WHERE outcome = 'success' AND host IS NOT NULL
 ),
 reach(host, hops, entry_host) USING KEY (host) AS (

@@ -33,7 +33,9 @@ def account_sketches(signins: DataFrame) -> DataFrame:
     """``n_rows`` and a HyperLogLog ``sketch`` of the accounts of each ``path_date``."""
     # The sketch would skip empty text, which is an account like any other.
     account = F.concat(F.lit("@"), "account")
-    return signins.groupBy("path_date").agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(account, _HLL_BITS).alias("sketch"))
+    return signins.groupBy("path_date").agg(
+        F.count("*").alias("n_rows"), F.hll_sketch_agg(account, _HLL_BITS).alias("sketch")
+    )
 
 
 def estimate_accounts(sketches: DataFrame, end: date, days: int) -> DataFrame:

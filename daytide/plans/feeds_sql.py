@@ -24,7 +24,8 @@ _CHECKED_FEEDS = r"""(
     ], lambda code: code IS NOT NULL) AS problems, good_days AS days, good_zone AS time_zone
     FROM (
         SELECT *,
-            CASE WHEN days IS NULL THEN 2 WHEN regexp_full_match(days, '0*[1-9][0-9]*') THEN try_cast(days AS INT) END AS good_days,
+            CASE WHEN days IS NULL THEN 2 WHEN regexp_full_match(days, '0*[1-9][0-9]*')
+                THEN try_cast(days AS INT) END AS good_days,
             CASE WHEN time_zone IS NULL THEN 'UTC'
                 WHEN regexp_full_match(time_zone, '[+-]((0\d|1[0-7]):[0-5]\d|18:00)')
                     OR time_zone IN (SELECT name FROM pg_timezone_names()) THEN time_zone END AS good_zone
@@ -55,7 +56,12 @@ def rendered(day: str) -> str:
 
 def feed_files(files: str) -> str:
     """Each usable feed with the files that it lists, found by trying every date that a path spells."""
-    spellings = ((r"\d{4}/\d\d/\d\d", "%Y/%m/%d"), (r"\d{4}-\d\d-\d\d", "%Y-%m-%d"), (r"\d\d-\d\d-\d{4}", "%d-%m-%Y"), (r"\d{8}", "%Y%m%d"))
+    spellings = (
+        (r"\d{4}/\d\d/\d\d", "%Y/%m/%d"),
+        (r"\d{4}-\d\d-\d\d", "%Y-%m-%d"),
+        (r"\d\d-\d\d-\d{4}", "%d-%m-%Y"),
+        (r"\d{8}", "%Y%m%d"),
+    )
     dates = ", ".join(f"try_strptime(regexp_extract(path, '{regex}'), '{layout}')::DATE" for regex, layout in spellings)
     return f"""(
     WITH feed AS MATERIALIZED (SELECT *, regexp_extract(template, '^[^*?{{]*') AS head FROM {USABLE_FEEDS}),

@@ -18,8 +18,10 @@ DATED_UPLOADS = rf"""(
             try_strptime(regexp_extract(path, '^(?:signin|audit)/[^/]*/(\d{{4}}/\d\d/\d\d){_BELOW}', 1), '%Y/%m/%d'),
             try_strptime(regexp_extract(path, '^flows/[^/]*/dt=(\d{{8}}){_BELOW}', 1), '%Y%m%d'),
             try_strptime(regexp_extract(path, '^assets/(\d\d-\d\d-\d{{4}}){_BELOW}', 1), '%d-%m-%Y'),
-            CASE WHEN starts_with(split_part(path, '/', 4), 'sys-' || split_part(path, '/', 3) || '-') THEN try_strptime(
-                regexp_extract(path, '^syslog/[^/]*/\d{{4}}/sys-(\d{{4}}-\d\d-\d\d)-[^/]*\.log{_BELOW}', 1), '%Y-%m-%d') END
+            CASE WHEN starts_with(split_part(path, '/', 4), 'sys-' || split_part(path, '/', 3) || '-')
+                THEN try_strptime(
+                regexp_extract(path, '^syslog/[^/]*/\d{{4}}/sys-(\d{{4}}-\d\d-\d\d)-[^/]*\.log{_BELOW}', 1),
+                    '%Y-%m-%d') END
         )::DATE AS path_date
         FROM uploads WHERE {VISIBLE}
     ) WHERE path_date IS NOT NULL
@@ -41,7 +43,8 @@ AUDIT_OBJECTS = f"""(
 )"""
 
 FLOW_BODY = f"""(
-    SELECT * FROM (SELECT * FROM flow_lines QUALIFY line_no > min(line_no) OVER (PARTITION BY file_id)) WHERE {NOT_BLANK}
+    SELECT * FROM (SELECT * FROM flow_lines QUALIFY line_no > min(line_no) OVER (PARTITION BY file_id))
+    WHERE {NOT_BLANK}
 )"""
 
 
@@ -72,7 +75,8 @@ def flow_records(lines: str) -> str:
     """The lines with exactly seven fields, split into text columns."""
     pattern = ";".join([_CSV_FIELD] * len(_FLOW_FIELDS))
     columns = ", ".join(
-        f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}""" for name in _FLOW_FIELDS
+        f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
+        for name in _FLOW_FIELDS
     )
     return f"""(
     SELECT file_id, {columns} FROM (

@@ -4,7 +4,8 @@ from daytide.sources.catalog_sql import flow_records, whole_number
 
 SIGNIN_FLOW_PAIRS = f"""
 SELECT event_id, event_time, s.src_ip, flow_at, dst_ip, bytes
-FROM (SELECT DISTINCT event_id, event_time, src_ip FROM signin_rows WHERE outcome = 'success' AND event_id IS NOT NULL) s
+FROM (SELECT DISTINCT event_id, event_time, src_ip FROM signin_rows
+WHERE outcome = 'success' AND event_id IS NOT NULL) s
 JOIN (
     SELECT src_ip, to_timestamp({whole_number("start")}) AS flow_at, dst_ip, {whole_number("bytes")} AS bytes
     FROM {flow_records("flow_lines")}

@@ -23,7 +23,9 @@ NOON = utc("2024-03-01 12:00")
 def table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows as tuples, or as mappings in which absent fields are null."""
     arrow = to_arrow_schema(as_schema(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(arrow.names, row)) for row in rows], arrow)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(arrow.names, row)) for row in rows], arrow
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:

@@ -42,7 +42,9 @@ def test_a_backlog_drains_oldest_first_across_days_and_tenants(make_job, landing
     landing.put_ids("03/01", "empty", modified=at(4))
     job = make_job(maxFilesPerTrigger=2)
     job.run()
-    assert bag(batch_summary(job.ledger())) == bag([(0, 2, at(0), at(1), 2), (1, 2, at(2), at(3), 2), (2, 1, at(4), at(4), 0)])
+    assert bag(batch_summary(job.ledger())) == bag(
+        [(0, 2, at(0), at(1), 2), (1, 2, at(2), at(3), 2), (2, 1, at(4), at(4), 0)]
+    )
 
 
 def test_fresh_files_overtake_the_backlog_with_latest_first(make_job, landing):

@@ -16,7 +16,11 @@ from tests.stores import values
 @pytest.fixture
 def files(landing):
     """The paths to be ingested, and those that must stay."""
-    taken = [landing.put_ids("03/01", "a b%20+é[1]", 1, 1), landing.put_ids("02/29", "empty"), landing.put_ids("03/01", "f", 2)]
+    taken = [
+        landing.put_ids("03/01", "a b%20+é[1]", 1, 1),
+        landing.put_ids("02/29", "empty"),
+        landing.put_ids("03/01", "f", 2),
+    ]
     kept = [landing.put_ids("03/01", name, 9) for name in ("_hidden", "05/nested", "sub[1]/nested")]
     return taken, [*kept, landing.put_ids("02/28", "old", 9), landing.put_ids("3/1", "undated", 9)]
 

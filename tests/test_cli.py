@@ -11,7 +11,9 @@ from tests.stores import NOON, TEMPLATE, frame, values, write_catalog
 def test_ingest_then_backfill(spark, landing):
     landing.put_ids("03/01", "f", 1)
     landing.put_ids("02/20", "f", 2)
-    command = ["ingest", f"{landing.root}/{TEMPLATE}", "--format", "json", "--schema", "id long", "--at", "2024-03-01T12:00Z"]
+    command = [
+        "ingest", f"{landing.root}/{TEMPLATE}", "--format", "json", "--schema", "id long", "--at", "2024-03-01T12:00Z"
+    ]
     command += ["--output", landing.output, "--checkpoint", landing.checkpoint, "--partition-by", "path_date"]
     main(command)
     assert values(spark.read.parquet(landing.output)) == [1]
@@ -21,7 +23,16 @@ def test_ingest_then_backfill(spark, landing):
 
 def test_scan_passes_reader_options(spark, landing, capsys):
     landing.put("20240302/f", "who;n\nmade-up;1\n")
-    window = ["scan", landing.root + "/{YYYY}{MM}{DD}", "--format", "csv", "--at", "2024-03-01T12:00Z", "--time-zone", "+13:00"]
+    window = [
+        "scan",
+        landing.root + "/{YYYY}{MM}{DD}",
+        "--format",
+        "csv",
+        "--at",
+        "2024-03-01T12:00Z",
+        "--time-zone",
+        "+13:00",
+    ]
     main([*window, "--option", "header=true", "--option", "sep=;", "--output", landing.output])
     assert values(spark.read.parquet(landing.output), "who") == ["made-up"]
     main([*window, "--files"])

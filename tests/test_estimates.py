@@ -40,14 +40,18 @@ def test_daily_accounts_are_close_and_come_from_stored_summaries(spark, sample,
     assert found.keys() == exact.keys() == DayTable(spark, str(tmp_path)).stamps().keys()
     for day, (n_rows, *accounts) in exact.items():
         assert found[day][0] == n_rows
-        assert all(abs(guess - true) <= (max(0.05 * true, 2) if true else 0) for guess, true in zip(found[day][1:], accounts))
+        assert all(
+            abs(guess - true) <= (max(0.05 * true, 2) if true else 0) for guess, true in zip(found[day][1:], accounts)
+        )
 
 
 def test_empty_text_is_an_account_and_null_is_none(spark):
     first, last = date(2024, 3, 1), date(2024, 3, 8)
     rows = [(first, ""), (first, "a"), (first, "a"), (first, "A"), (last, None), (first - timedelta(days=1), "outside")]
     found = tuples(estimate_accounts(account_sketches(frame(spark, "path_date date, account string", rows)), last, 8))
-    assert sorted(found) == [(first, 4, 3, 3), *((first + timedelta(days=n), 0, 0, 3) for n in range(1, 7)), (last, 1, 0, 0)]
+    assert sorted(found) == [
+        (first, 4, 3, 3), *((first + timedelta(days=n), 0, 0, 3) for n in range(1, 7)), (last, 1, 0, 0)
+    ]
 
 
 def test_delay_quantiles_hold_their_rank(spark, sample):
@@ -73,7 +77,8 @@ def test_top_destinations(spark, sample):
 
 
 def test_heavy_hitters_among_far_more_values_than_counters(spark):
-    value = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 199 < 3 THEN 'warm' WHEN id % 251 = 1 THEN 'cool' WHEN id > 9 THEN string(id) END"
+    value = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 199 < 3 THEN 'warm' WHEN id % 251 = 1 THEN 'cool'
+        WHEN id > 9 THEN string(id) END"""
     rows = spark.range(300_000, numPartitions=4).selectExpr(f"{value} AS ip")
     exact = dict(tuples(rows.dropna().groupBy("ip").count()))
     assert_heavy_hitters(tuples(heavy_hitters(rows, "ip", 0.01)), exact)
@@ -85,13 +90,17 @@ def test_a_line_is_fitted_only_where_there_is_one(spark):
     model = fit_rows_to_size(frame(spark, "zone string, size_bytes long, n_rows long", points))
     assert bag(model) == bag([("line", 2, 0.2, -1.0, 1.0), ("flat", 2, 0.0, 7.0, None), ("point", 2, None, None, None)])
     listing = frame(spark, "path string, size_bytes long", [("line/a", 100), ("line/b", 0), ("point/a", 5)])
-    assert bag(estimate_backlog_rows(listing, model)) == bag([("line/a", 100, 19.0), ("line/b", 0, 0.0), ("point/a", 5, None)])
+    assert bag(estimate_backlog_rows(listing, model)) == bag(
+        [("line/a", 100, 19.0), ("line/b", 0, 0.0), ("point/a", 5, None)]
+    )
 
 
 def test_the_forecast_is_no_worse_than_last_weeks_mean(spark, sample, tmp_path, far_session_zone):
     expected = {(zone, hour): rest for zone, hour, *rest in tuples(duck(sample, HOURLY_LANDINGS))}
     found = tuples(landing_forecast(spark, sample, output=str(tmp_path)))
-    assert {(zone, hour): actual for zone, hour, actual, _ in found} == {key: actual for key, (actual, _) in expected.items()}
+    assert {(zone, hour): actual for zone, hour, actual, _ in found} == {
+        key: actual for key, (actual, _) in expected.items()
+    }
     assert len(found) == 120 and all(math.isfinite(forecast) and forecast >= 0 for *_, forecast in found)
     error = sum(abs(actual - forecast) for *_, actual, forecast in found)
     baseline_error = sum(abs(actual - baseline) for actual, baseline in expected.values())
@@ -101,7 +110,9 @@ def test_the_forecast_is_no_worse_than_last_weeks_mean(spark, sample, tmp_path,
 
 
 def test_the_forecast_never_looks_at_its_own_day(spark, tmp_path):
-    past = [(n, f"audit/f{n}", utc("2024-03-03 00:00") - timedelta(hours=n, microseconds=1), NOON, 1) for n in range(200)]
+    past = [
+        (n, f"audit/f{n}", utc("2024-03-03 00:00") - timedelta(hours=n, microseconds=1), NOON, 1) for n in range(200)
+    ]
     today = [(1000 + n, f"audit/g{n}", utc("2024-03-03 00:00"), NOON, 1) for n in range(50)]
     without, with_today = (
         bag(landing_forecast(spark, write_catalog(tmp_path / name, uploads=uploads)).drop("actual"))
@@ -122,7 +133,10 @@ def test_the_lateness_model_matches_its_baseline_and_repeats_itself(spark, data_
 
 def test_lateness_without_training_files_or_without_late_ones(spark, tmp_path):
     expiry = utc("2024-03-03 00:00")
-    scored = [(1, "assets/01-03-2024/a", expiry, NOON, 0), (2, "audit/t/2024/03/01/b", expiry - timedelta(microseconds=1), NOON, 9)]
+    scored = [
+        (1, "assets/01-03-2024/a", expiry, NOON, 0),
+        (2, "audit/t/2024/03/01/b", expiry - timedelta(microseconds=1), NOON, 9),
+    ]
     rewrite, prompt = (3, "audit/t/2024/03/01/b", expiry, NOON, 9), (4, "audit/t/2024/02/29/c", NOON, NOON, 9)
     untrained = late_file_model(spark, write_catalog(tmp_path / "none", uploads=[*scored, rewrite]))
     assert bag(untrained) == bag([(scored[0][1], True, 0.5), (scored[1][1], False, 0.5)])
@@ -134,14 +148,24 @@ def test_the_area_under_the_curve_counts_ties_as_half(spark):
     chance = random.Random(2)
     rows = [(chance.random() < 0.3, chance.randrange(6) / 5) for _ in range(200)]
     pairs = [(a > b) + (a == b) / 2 for late, a in rows if late for other, b in rows if not other]
-    assert areas_under_curve(frame(spark, "is_late boolean, s double", rows), "s")["s"] == pytest.approx(sum(pairs) / len(pairs))
+    assert areas_under_curve(frame(spark, "is_late boolean, s double", rows), "s")["s"] == pytest.approx(
+        sum(pairs) / len(pairs)
+    )
 
 
 def test_planted_strange_files_rank_first_for_the_right_reason(spark, tmp_path):
     chance, uploads, lines = random.Random(4), [], []
 
     def add(tenant, day, name, rows, size_per_row=100, delay=60, bad=0):
-        uploads.append((len(uploads), f"audit/{tenant}/2024/{day}/{name}", NOON + timedelta(seconds=delay), NOON, rows * size_per_row))
+        uploads.append(
+            (
+                len(uploads),
+                f"audit/{tenant}/2024/{day}/{name}",
+                NOON + timedelta(seconds=delay),
+                NOON,
+                rows * size_per_row,
+            )
+        )
         lines.extend((len(uploads) - 1, number, "{" if number < bad else "{}") for number in range(rows))
 
     for day in ("02/27", "03/03"):
@@ -153,7 +177,13 @@ def test_planted_strange_files_rank_first_for_the_right_reason(spark, tmp_path):
     add("large", "03/02", "delay", 100, delay=10**6)
     add("large", "03/02", "bad_lines", 100, bad=60)
     add("new", "03/03", "ordinary", 30)
-    ranked = sorted(tuples(unusual_files(spark, write_catalog(tmp_path, uploads=uploads, audit_lines=lines)).select("rank", "path", "reason")))
+    ranked = sorted(
+        tuples(
+            unusual_files(
+                spark, write_catalog(tmp_path, uploads=uploads, audit_lines=lines)
+            ).select("rank", "path", "reason")
+        )
+    )
     assert len(ranked) == 65 and [rank for rank, *_ in ranked[:5]] == [1, 2, 3, 4, 5]
     assert all(path.endswith(f"/{reason}") for _, path, reason in ranked[:4])
 

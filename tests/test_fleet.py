@@ -12,7 +12,9 @@ from tests.stores import NOON, TEMPLATE, frame, table, values
 
 def make_job(spark, landing, feeds):
     options = {"csv": {"header": True, "sep": ";"}}
-    return FeedIngest(spark, frame(spark, SCHEMAS["feeds"], feeds), landing.root, landing.output, options, landing.clock)
+    return FeedIngest(
+        spark, frame(spark, SCHEMAS["feeds"], feeds), landing.root, landing.output, options, landing.clock
+    )
 
 
 def test_each_feed_has_its_own_window_format_and_progress(spark, landing):
@@ -54,7 +56,12 @@ def test_a_feed_that_cannot_be_read_stops_no_other(spark, landing):
     # Made-up damage: this is not a Parquet file.
     landing.put("bad/20240301/f", "this file was cut off")
     good, bad = "good/{YYYY}{MM}{DD}", "bad/{YYYY}{MM}{DD}"
-    feeds = [(1, good, "parquet", "id long"), (2, bad, "parquet", "id long"), (3, good, "parquet", "id lung"), (4, good, "", "id long")]
+    feeds = [
+        (1, good, "parquet", "id long"),
+        (2, bad, "parquet", "id long"),
+        (3, good, "parquet", "id lung"),
+        (4, good, "", "id long"),
+    ]
     job = make_job(spark, landing, [*feeds, (5, good, "no-such-format", "id long")])
     job.run()
     assert tuples(job.ledger().select("feed_id", "n_rows")) == [(1, 1)]

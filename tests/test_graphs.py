@@ -20,7 +20,9 @@ def reach_by_search(links, starts):
     found, frontier, hops = {}, {start: start for start in starts}, 0
     while frontier:
         found |= {node: (hops, start) for node, start in frontier.items()}
-        steps = sorted(((start, target) for node, start in frontier.items() for target in targets[node] - set(found)), reverse=True)
+        steps = sorted(
+            ((start, target) for node, start in frontier.items() for target in targets[node] - set(found)), reverse=True
+        )
         frontier, hops = {target: start for start, target in steps}, hops + 1
     return [(node, *rest) for node, rest in found.items()]
 
@@ -49,13 +51,17 @@ def test_components(spark, links):
 @pytest.mark.parametrize("links", graphs().values(), ids=graphs())
 def test_reach(spark, links):
     starts = [*range(0, 150, 23), 23, 500, 999]
-    found = shortest_reach(frame(spark, "a long, b long", links), frame(spark, "node long", [(node,) for node in starts]))
+    found = shortest_reach(
+        frame(spark, "a long, b long", links), frame(spark, "node long", [(node,) for node in starts])
+    )
     assert bag(found) == bag(reach_by_search(links, starts))
 
 
 def test_next_values_and_positions_cross_slices(spark):
     chance = random.Random(5)
-    orders = {key: sorted(chance.sample(range(-200, 200), size)) for key, size in (("hot", 120), ("few", 3), ("one", 1))}
+    orders = {
+        key: sorted(chance.sample(range(-200, 200), size)) for key, size in (("hot", 120), ("few", 3), ("one", 1))
+    }
     rows = frame(spark, "key string, n long", [(key, n) for key, order in orders.items() for n in order])
     slices = F.shiftright("n", 4)
     following = [(key, *pair) for key, order in orders.items() for pair in pairwise([*order, None])]

@@ -100,7 +100,9 @@ def test_a_failed_batch_is_redone_on_its_files_after_their_days_expired(spark, l
     landing.set_time("2024-03-05 12:00")
     job.run()
     assert bag(job.output().select("batch_id", "id")) == bag([(0, 1), (1, 20), (1, 21), (1, 3), (2, 5)])
-    assert bag(job.ledger().select("batch_id", "path", "n_rows")) == bag([(0, first, 1), (1, second, 2), (1, odd, 1), (2, third, 1)])
+    assert bag(job.ledger().select("batch_id", "path", "n_rows")) == bag(
+        [(0, first, 1), (1, second, 2), (1, odd, 1), (2, third, 1)]
+    )
     assert len(job.sink.tables(spark).leftovers()) == 1
 
 
@@ -150,8 +152,12 @@ def test_the_ledger_holds_empty_files_and_survives_log_compaction(spark, landing
     second = job.step()
     assert tuples(batch_metrics(job.ledger(), second).select("batch_id", "n_files", "n_rows")) == [(1, 1, 1)]
     assert len(job.run()) == 10
-    expected = [(n, path, f"f{n}", date(2024, 3, 1), NOON + timedelta(seconds=n), n % 3) for n, path in enumerate(paths)]
-    assert bag(job.ledger().select("batch_id", "path", "file_name", "path_date", "modified_at", "n_rows")) == bag(expected)
+    expected = [
+        (n, path, f"f{n}", date(2024, 3, 1), NOON + timedelta(seconds=n), n % 3) for n, path in enumerate(paths)
+    ]
+    assert bag(
+        job.ledger().select("batch_id", "path", "file_name", "path_date", "modified_at", "n_rows")
+    ) == bag(expected)
     assert values(job.recorded.files([], job.recorded.committed_position()), "path") == sorted(paths)
 
 
@@ -169,7 +175,9 @@ def test_custom_paths_may_change_vanish_and_return(spark, landing):
     landing.put_ids("03/01", "05/g[1]", 2)
     wanted = []
     job = make_job(spark, landing, replace(landing.source(), scheme=CustomPaths(lambda at: wanted)))
-    for patterns, ids in (([], []), (["logs/a/2024/03/01"], [1]), ([], [1]), (["logs/*/2024/03/01", "logs/a/*/*/*/05"], [1, 2])):
+    for patterns, ids in (
+        ([], []), (["logs/a/2024/03/01"], [1]), ([], [1]), (["logs/*/2024/03/01", "logs/a/*/*/*/05"], [1, 2])
+    ):
         wanted[:] = patterns
         job.run()
         assert values(job.output()) == ids
@@ -217,7 +225,9 @@ def test_sparks_own_cleaner_can_be_asked_for(spark, landing):
     first = landing.put_ids("03/01", "first", 1, modified=NOON - timedelta(hours=1))
     second = landing.put_ids("03/01", "second", 2)
     archive = str(landing.folder / "archive")
-    job = make_job(spark, landing, landing.source(cleanSource="archive", sourceArchiveDir=archive, maxFilesPerTrigger=1))
+    job = make_job(
+        spark, landing, landing.source(cleanSource="archive", sourceArchiveDir=archive, maxFilesPerTrigger=1)
+    )
     job.run()
     eventually(lambda: landing.paths() == [second])
     assert landing.paths(archive) == [f"{landing.root}/{first}".lstrip("/")]

@@ -101,7 +101,9 @@ def test_a_large_day_is_compacted_into_several_files_but_no_more_than_it_had(spa
 
 def test_compacting_an_empty_store_gives_an_empty_table(spark, landing):
     days = DayTable(spark, landing.output)
-    assert tuples(compaction_report(spark, days, compact_closed_days(spark, SIGNIN.source(landing.root), days, NOON))) == []
+    assert tuples(
+        compaction_report(spark, days, compact_closed_days(spark, SIGNIN.source(landing.root), days, NOON))
+    ) == []
 
 
 def test_replay_reads_a_range_of_batches_and_reports_what_is_gone(spark, landing):

@@ -15,7 +15,10 @@ from daytide.streaming.timeline import timeline_job
 from tests.compare import bag, tuples
 from tests.stores import NOON, frame, table, values
 
-WHOLE = '{"id":12,"time":"2024-03-01T12:00:00Z","actor":{"name":"a","role":null},"tags":["x",null],"status":200,"more":{"k":[1]}}'
+WHOLE = (
+    '{"id":12,"time":"2024-03-01T12:00:00Z","actor":{"name":"a","role":null},'
+    '"tags":["x",null],"status":200,"more":{"k":[1]}}'
+)
 HEADER = "start;src_ip;dst_ip;dst_port;bytes;verdict;note\n"
 
 
@@ -26,7 +29,18 @@ def parsed(spark, lines, expression):
 
 def test_only_one_whole_object_is_an_object(spark):
     cut_off = [WHOLE[:length] for length in range(len(WHOLE))]
-    others = ["[]", '[{"id":1}]', "1", '"x"', "null", '{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]', '{"id":NaN}']
+    others = [
+        "[]",
+        '[{"id":1}]',
+        "1",
+        '"x"',
+        "null",
+        '{"id":1} x',
+        '{"id":1}{"id":2}',
+        '{"id":1},{"id":2}',
+        '{"id":1}]',
+        '{"id":NaN}',
+    ]
     objects = [WHOLE, WHOLE.replace('"', "'"), " {} ", '{"id":"x","actor":3,"tags":{}}']
     lines = [*cut_off, *others, *objects]
     for schema in (AUDIT.schema, "id long", "tags array<int>, actor struct<name: int>"):
@@ -46,18 +60,35 @@ def test_files_are_projected_onto_the_declared_schema(spark, landing, far_sessio
     ]
     landing.put("audit/a/2024/03/01/f", "\n".join(lines))
     rows = AUDIT.source(landing.root).read(spark, NOON).select("id", "time", "actor", "tags", "status")
-    expected = [(12, NOON, ("a", None), ("x", None), 200), (None, None, None, (), None), (None, None, (None, None), None, 7)]
+    expected = [
+        (12, NOON, ("a", None), ("x", None), 200), (None, None, None, (), None), (None, None, (None, None), None, 7)
+    ]
     assert bag(rows) == bag([*expected, (None,) * 5])
 
 
 def test_a_time_needs_its_zone(spark, far_session_zone):
     noon = ["2024-03-01T12:00:00Z", "2024-03-01T14:00:00.000+02:00", "2024-03-01T06:30-0530", "2024-03-01T13:00:00+01"]
-    unreadable = ["2024-03-01T12:00:00", "2024-03-01", "2024-02-30T12:00:00Z", "2024-03-01 12:00:00Z", "2024-03-01T12:00:00Z\n", "now"]
+    unreadable = [
+        "2024-03-01T12:00:00",
+        "2024-03-01",
+        "2024-02-30T12:00:00Z",
+        "2024-03-01 12:00:00Z",
+        "2024-03-01T12:00:00Z\n",
+        "now",
+    ]
     assert parsed(spark, noon + unreadable, iso_instant) == dict.fromkeys(noon, NOON) | dict.fromkeys(unreadable)
 
 
 def test_field_types_agree_with_a_json_parser(spark):
-    names = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+    names = {
+        str: "string",
+        bool: "boolean",
+        int: "number",
+        float: "number",
+        dict: "object",
+        list: "array",
+        type(None): "null",
+    }
     lines = [
         WHOLE,
         '{"a":"1","b":"true","c":"{","d":-1e3,"e":false,"":"","s":"it\'s \\"quoted\\" \\\\"}',
@@ -67,7 +98,9 @@ def test_field_types_agree_with_a_json_parser(spark):
     expected = {line: {(key, names[type(value)]) for key, value in json.loads(line).items()} for line in lines}
     expected["{'a':'say \"hi\"','b':1}"] = {("a", "string"), ("b", "number")}
     found = parsed(spark, expected, records.json_field_types)
-    assert {line: sorted(types) for line, types in found.items()} == {line: sorted(types) for line, types in expected.items()}
+    assert {line: sorted(types) for line, types in found.items()} == {
+        line: sorted(types) for line, types in expected.items()
+    }
 
 
 def test_csv_fields_are_counted_with_quotes_respected(spark):
@@ -89,10 +122,14 @@ def test_each_json_line_ends_in_one_table_with_its_first_fault(spark, landing):
     }
     accepted = [f'{{"id":1,{time}}}', f'{{"id":2,{time},"status":null,"tags":7}}', WHOLE]
     landing.put("audit/a/2024/03/01/f", "\n".join([*rejected, "restarting ", " ", *accepted]))
-    job = json_quarantine_job(spark, AUDIT.source(landing.root), landing.output, landing.checkpoint, ["id", "time"], ["status"], landing.clock)
+    job = json_quarantine_job(
+        spark, AUDIT.source(landing.root), landing.output, landing.checkpoint, ["id", "time"], ["status"], landing.clock
+    )
     job.run()
     replace(job).run()
-    assert bag(job.output(QUARANTINE).select("line", "reason")) == bag([*rejected.items(), ("restarting ", "malformed")])
+    assert bag(job.output(QUARANTINE).select("line", "reason")) == bag(
+        [*rejected.items(), ("restarting ", "malformed")]
+    )
     assert bag(job.output().select("id", "time", "status")) == bag([(1, NOON, None), (2, NOON, None), (12, NOON, 200)])
 
 
@@ -109,11 +146,27 @@ def test_each_csv_line_ends_in_one_table(spark, landing):
 
 def test_three_zones_merge_into_one_timeline(spark, landing):
     long_ago, epoch = utc("2020-01-01 00:00"), int(NOON.timestamp())
-    landing.put("signin/s/2024/03/01/f", table(SIGNIN.schema, [{"event_time": long_ago, "src_ip": "", "outcome": "SUCCESS"}, {}]))
-    landing.put("audit/a/2024/02/29/f", '{"id":"x","time":"2024-03-01T12:00:00Z","action":"Read ","src_ip":"ip"}\n{"time":"?"}\n')
-    flows = [f"{epoch};ip;;port;-;DENY;", f"{epoch};ip;d;1;2;allow", f"{epoch};ip;d;1;2;allow;;extra", ";ip;d;1;2;allow;", f"{2**62};;;;;;"]
+    landing.put(
+        "signin/s/2024/03/01/f",
+        table(SIGNIN.schema, [{"event_time": long_ago, "src_ip": "", "outcome": "SUCCESS"}, {}]),
+    )
+    landing.put(
+        "audit/a/2024/02/29/f",
+        '{"id":"x","time":"2024-03-01T12:00:00Z","action":"Read ","src_ip":"ip"}\n{"time":"?"}\n',
+    )
+    flows = [
+        f"{epoch};ip;;port;-;DENY;",
+        f"{epoch};ip;d;1;2;allow",
+        f"{epoch};ip;d;1;2;allow;;extra",
+        ";ip;d;1;2;allow;",
+        f"{2**62};;;;;;",
+    ]
     landing.put("flows/f/dt=20240301/f", HEADER + "\n".join(flows))
     job = timeline_job(spark, landing.root, landing.output, landing.checkpoint, clock=landing.clock)
     job.run()
-    expected = [("signin", "s", long_ago, None, "success"), ("audit", "a", NOON, "ip", "read "), ("flows", "f", NOON, "ip", "deny")]
+    expected = [
+        ("signin", "s", long_ago, None, "success"),
+        ("audit", "a", NOON, "ip", "read "),
+        ("flows", "f", NOON, "ip", "deny"),
+    ]
     assert bag(job.output().select("zone", "tenant", "event_time", "src_ip", "activity")) == bag(expected)

@@ -13,8 +13,10 @@ from daytide.sources.globs import join_patterns, may_overlap
 from tests.compare import bag, tuples
 from tests.stores import NOON, TEMPLATE, frame, table, values
 
-NAMES = ("plain", "with space", "100%", "%41", "a+b", "a[1]", "b[2]", "{x,y}", "why?", "st*r", "k=v", "größe-接続", "n" * 200)
-DECOYS = ("_hidden", ".hidden", "_k=v", "_h[1]", "half._COPYING_", "05/nested", "05/nested[1]", "05/retry/deep", "sub[1]/nested")
+PLAIN_NAMES = ("plain", "with space", "100%", "%41", "a+b", "k=v", "größe-接続", "n" * 200)
+ODD_NAMES = ("a[1]", "b[2]", "{x,y}", "why?", "st*r")
+HIDDEN_NAMES = ("_hidden", ".hidden", "_k=v", "_h[1]", "half._COPYING_")
+NESTED_NAMES = ("05/nested", "05/nested[1]", "05/retry/deep", "sub[1]/nested")
 
 
 def streamed(spark, landing, source):
@@ -39,7 +41,9 @@ def test_a_batch_read_takes_the_days_up_to_the_given_date_and_infers_the_schema(
 
 def test_hints_fix_types_and_add_absent_fields(spark, landing):
     landing.put("logs/a/2024/03/01/f", '{"time": 12.50, "extra": [1]}\nnot json\n')
-    source = dated_files(TEMPLATE, "json", root=landing.root, options={"oneObjectPerLine": True, "mode": "DROPMALFORMED"})
+    source = dated_files(
+        TEMPLATE, "json", root=landing.root, options={"oneObjectPerLine": True, "mode": "DROPMALFORMED"}
+    )
     rows = source.read(spark, NOON, hints="time string, region string")
     assert tuples(rows.select("extra", "time", "region")) == [((1,), "12.5", None)]
 
@@ -53,8 +57,8 @@ def test_a_window_without_files_is_empty_and_creates_nothing(spark, landing, sch
 
 
 def test_any_name_is_read_once_and_keeps_its_spelling(spark, landing):
-    paths = [landing.put_ids("03/01", name, 1) for name in NAMES]
-    for name in DECOYS:
+    paths = [landing.put_ids("03/01", name, 1) for name in PLAIN_NAMES + ODD_NAMES]
+    for name in HIDDEN_NAMES + NESTED_NAMES:
         landing.put_ids("03/01", name, 2)
     landing.put_ids("02/28", "too-old", 3)
     landing.put_ids("03/02", "future", 3)
@@ -87,8 +91,16 @@ def test_an_odd_folder_name_fails_a_stream_instead_of_repeating_rows(spark, land
     [
         ("f/dt={YYYY}{MM}{DD}/", ["f/dt=20240229/a", "f/dt=20240301/b[1]"], ["f/dt=2024031/a", "f/dt=20240228/a"]),
         ("{DD}-{MM}-{YYYY}", ["29-02-2024/a", "01-03-2024"], ["02-03-2024/a"]),
-        ("s/{YYYY}/x-{YYYY}-{MM}-{DD}-*.log", ["s/2024/x-2024-03-01-.log", "s/2024/x-2024-02-29-a[1].log"], ["s/2024/x-2024-03-01-a.log.tmp"]),
-        ("{o0*,o?1}/{YYYY}{MM}{DD}", ["o01/20240301/a", "o0/20240229/a", "o11/20240301/a"], ["O01/20240301/a", "o0/x/20240301/a"]),
+        (
+            "s/{YYYY}/x-{YYYY}-{MM}-{DD}-*.log",
+            ["s/2024/x-2024-03-01-.log", "s/2024/x-2024-02-29-a[1].log"],
+            ["s/2024/x-2024-03-01-a.log.tmp"],
+        ),
+        (
+            "{o0*,o?1}/{YYYY}{MM}{DD}",
+            ["o01/20240301/a", "o0/20240229/a", "o11/20240301/a"],
+            ["O01/20240301/a", "o0/x/20240301/a"],
+        ),
         ("**/{YYYY}{MM}{DD}", ["a/20240301/f"], ["a/b/20240301/f"]),
         ("{a/x,a/*}/{YYYY}{MM}{DD}", ["a/x/20240301/f", "a/y/20240301/f[1]"], ["b/x/20240301/f"]),
         ("a,b/*{YYYY}{MM}{DD}*", ["a,b/20240229-20240301", "a,b/x20240301"], ["a,b/20240302"]),
@@ -141,7 +153,11 @@ def test_a_partition_like_subfolder_does_not_disturb_a_batch_read(spark, landing
 def test_any_format_makes_a_round_trip(spark, landing, file_format, options):
     flat = file_format in ("csv", "xml")
     schema = "id long, at timestamp, text string" + ("" if flat else ", client struct<app: string>, tags array<string>")
-    rows = frame(spark, schema, [(1, utc("2024-03-01 10:00:00.123456"), 'é;"<&>', {"app": None}, []), (2, None, None, None, None)])
+    rows = frame(
+        spark,
+        schema,
+        [(1, utc("2024-03-01 10:00:00.123456"), 'é;"<&>', {"app": None}, []), (2, None, None, None, None)],
+    )
     exact = FolderSink("", options=options).all_options()
     rows.write.format(file_format).options(**exact, ignoreNullFields=False).save(f"{landing.root}/logs/a/2024/03/01")
     source = dated_files(TEMPLATE, file_format, schema, root=landing.root, options=options, file_columns=False)
@@ -163,7 +179,9 @@ def test_a_stream_needs_a_schema(spark, landing):
 def test_a_field_named_like_a_file_column_is_kept(spark, landing, strict):
     landing.put("logs/a/2024/03/01/f", '{"path": "/index", "a.b": 1}\n')
     source = replace(landing.source(oneObjectPerLine=strict), schema="path string, `a.b` int")
-    assert tuples(source.read(spark, NOON).select("record_path", "`a.b`", "path")) == [("/index", 1, "logs/a/2024/03/01/f")]
+    assert tuples(source.read(spark, NOON).select("record_path", "`a.b`", "path")) == [
+        ("/index", 1, "logs/a/2024/03/01/f")
+    ]
 
 
 def test_filters_and_projections_reach_the_parquet_scan(spark, landing):
@@ -180,7 +198,12 @@ def test_volumes_count_empty_files_and_absent_days(spark, landing, far_session_z
     empty, full = landing.put_ids("03/01", "empty"), landing.put_ids("02/28", "full", 1, 1, 2)
     source = landing.source(days=3)
     assert dict(tuples(file_volumes(spark, source, NOON).select("path", "n_rows"))) == {empty: 0, full: 3}
-    by_day = [(3, date(2024, 2, 28), 1, 3), (3, date(2024, 2, 29), 0, 0), (3, date(2024, 3, 1), 1, 0), (1, date(2024, 3, 1), 1, 0)]
+    by_day = [
+        (3, date(2024, 2, 28), 1, 3),
+        (3, date(2024, 2, 29), 0, 0),
+        (3, date(2024, 3, 1), 1, 0),
+        (1, date(2024, 3, 1), 1, 0),
+    ]
     assert bag(daily_volumes(spark, source, NOON, [1, 3])) == bag(by_day)
     by_zone = zone_volumes(spark, landing.source(), utc("2024-03-01 10:30"), ["-11:00", "Asia/Tokyo"])
     assert bag(by_zone.select("time_zone", "path")) == bag([("-11:00", full), ("Asia/Tokyo", empty)])

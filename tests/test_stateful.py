@@ -35,7 +35,15 @@ def run(spark, landing):
 
     def land_and_run(make_job, signins, *arguments, **options):
         landing.put(f"signin/t/{landing.clock():%Y/%m/%d}/f{next(files)}", table(SIGNIN.schema, signins))
-        job = make_job(spark, SIGNIN.source(landing.root), *arguments, landing.output, landing.checkpoint, clock=landing.clock, **options)
+        job = make_job(
+            spark,
+            SIGNIN.source(landing.root),
+            *arguments,
+            landing.output,
+            landing.checkpoint,
+            clock=landing.clock,
+            **options,
+        )
         job.run()
         landing.clock.at += timedelta(days=3)
         return job
@@ -44,7 +52,10 @@ def run(spark, landing):
 
 
 def test_totals_keep_the_days_that_left_the_window(run):
-    run(running_totals_job, [{"outcome": "success", "latency_ms": 2**31 - 1}, {"outcome": None}, {"outcome": "SUCCESS", "latency_ms": 1}])
+    run(
+        running_totals_job,
+        [{"outcome": "success", "latency_ms": 2**31 - 1}, {"outcome": None}, {"outcome": "SUCCESS", "latency_ms": 1}],
+    )
     job = run(running_totals_job, [{"outcome": "success", "latency_ms": 1}, {"outcome": None}])
     assert bag(current_totals(job)) == bag([("t", "success", 2, 2**31), ("t", None, 2, None), ("t", "SUCCESS", 1, 1)])
 
@@ -62,7 +73,9 @@ def test_an_hour_is_emitted_once_and_later_rows_for_it_are_dropped(run, far_sess
 
 def test_an_event_is_emitted_once_however_late_its_copy(run):
     run(dedup_job, [{"event_id": 1, "account": "first"}] * 50 + [{"account": "no id"}] * 2)
-    job = run(dedup_job, [{"event_id": 1, "account": "other values"}, {"event_id": 2, "account": "new"}, {"account": "no id"}])
+    job = run(
+        dedup_job, [{"event_id": 1, "account": "other values"}, {"event_id": 2, "account": "new"}, {"account": "no id"}]
+    )
     assert bag(job.output().select("event_id", "account", "batch_id")) == bag([(1, "first", 0), (2, "new", 1)])
     assert job.output(WITHOUT_KEY).count() == 3
 
@@ -71,7 +84,10 @@ def test_only_a_known_accounts_new_address_raises_an_alert(run, landing):
     def signins(*pairs):
         return [{"account": account, "src_ip": ip, "outcome": "success"} for account, ip in pairs]
 
-    run(new_address_job, [*signins(("a", "1"), ("a", "2"), (None, "1")), {"account": "b", "src_ip": "1", "outcome": "failure"}])
+    run(
+        new_address_job,
+        [*signins(("a", "1"), ("a", "2"), (None, "1")), {"account": "b", "src_ip": "1", "outcome": "failure"}],
+    )
     second = landing.clock()
     run(new_address_job, signins(("a", "1"), ("a", "3"), ("a", "3"), ("b", "2")))
     third = landing.clock()
@@ -83,7 +99,9 @@ def test_only_a_known_accounts_new_address_raises_an_alert(run, landing):
 @pytest.mark.parametrize("lateness", [None, "1 hour"])
 def test_a_burst_is_completed_by_a_later_run_and_resent_rows_count_once(run, lateness):
     def failures(*ids):
-        return [{"event_id": number, "event_time": minute(number), "account": "", "outcome": "failure"} for number in ids]
+        return [
+            {"event_id": number, "event_time": minute(number), "account": "", "outcome": "failure"} for number in ids
+        ]
 
     assert tuples(current_bursts(run(failure_burst_job, failures(0, 3, 4, 9, 9, 10), lateness=lateness))) == []
     job = run(failure_burst_job, failures(4, 5, 6), lateness=lateness)
@@ -104,7 +122,10 @@ def test_a_late_row_joins_two_sessions(run):
 def test_signins_meet_their_flows_whichever_comes_first(run, landing, lateness):
     def put_flows(*flows):
         lines = [f"{int(minute(number).timestamp())};{ip};;1;{size};allow;" for number, ip, size in flows]
-        landing.put(f"flows/t/dt={landing.clock():%Y%m%d}/f", "\n".join(["start;src_ip;dst_ip;dst_port;bytes;verdict;note", *lines]))
+        landing.put(
+            f"flows/t/dt={landing.clock():%Y%m%d}/f",
+            "\n".join(["start;src_ip;dst_ip;dst_port;bytes;verdict;note", *lines]),
+        )
 
     def signin(number, ip):
         return {"event_id": number, "event_time": minute(number), "src_ip": ip, "outcome": "success"}
@@ -119,7 +140,9 @@ def test_signins_meet_their_flows_whichever_comes_first(run, landing, lateness):
 
 
 def test_an_alert_is_appended_once_for_each_matching_row(spark, run):
-    indicators = frame(spark, SCHEMAS["indicators"], [(1, "FE::1 ", None, minute(5), 1), (2, "fe::1", minute(0), None, 3), (3, " ")])
+    indicators = frame(
+        spark, SCHEMAS["indicators"], [(1, "FE::1 ", None, minute(5), 1), (2, "fe::1", minute(0), None, 3), (3, " ")]
+    )
     signins = [{"event_id": number, "src_ip": " Fe::1", "event_time": minute(number)} for number in (-1, 0, 0)]
     run(indicator_alert_job, [*signins, {"src_ip": "fe::1"}, {"src_ip": "", "event_time": NOON}], indicators)
     job = run(indicator_alert_job, [], indicators)
@@ -134,38 +157,72 @@ def test_watch_periods_agree_with_trying_every_indicator(spark):
         (number, chance.choice("aab"), *chance.choices([None, *times], k=2), chance.choice([None, 1, 2, 3]))
         for number in range(-5, 60)
     ]
-    signins = [(number, "t/t", ip, time, "x", NOON) for number, (ip, time) in enumerate((ip, time) for ip in "abc" for time in times)]
+    signins = [
+        (number, "t/t", ip, time, "x", NOON)
+        for number, (ip, time) in enumerate((ip, time) for ip in "abc" for time in times)
+    ]
 
     expected = []
     for number, _, ip, time, *_ in signins:
-        valid = [row for row in indicators if row[1] == ip and (row[2] or time) <= time and (row[3] is None or time < row[3])]
+        valid = [
+            row for row in indicators if row[1] == ip and (row[2] or time) <= time and (row[3] is None or time < row[3])
+        ]
         if valid:
             expected.append((number, max(valid, key=lambda row: (row[4] or 0, -row[0]))[0]))
-    rows = frame(spark, "event_id long, path string, src_ip string, event_time timestamp, account string, run_at timestamp", signins)
+    rows = frame(
+        spark,
+        "event_id long, path string, src_ip string, event_time timestamp, account string, run_at timestamp",
+        signins,
+    )
     found = match_periods(rows, watch_periods(frame(spark, SCHEMAS["indicators"], indicators)))
     assert bag(found.select("event_id", "indicator_id")) == bag(expected)
 
 
 def test_a_search_counts_a_row_once_however_many_indicators_name_its_address(spark):
     indicators = frame(spark, SCHEMAS["indicators"], [(1, "A "), (2, "a", None, None, 4), (3, ""), (4, "b")])
-    signins = [("z/t/f", "a", "x", minute(2)), ("z/t/g", " A", "x", minute(1)), ("z/t/f", "b", None, None), ("z/t/f", " ", "x", NOON)]
-    found = search_signins(frame(spark, "path string, src_ip string, account string, event_time timestamp", signins), indicators)
+    signins = [
+        ("z/t/f", "a", "x", minute(2)),
+        ("z/t/g", " A", "x", minute(1)),
+        ("z/t/f", "b", None, None),
+        ("z/t/f", " ", "x", NOON),
+    ]
+    found = search_signins(
+        frame(spark, "path string, src_ip string, account string, event_time timestamp", signins), indicators
+    )
     assert bag(found) == bag([("t", "a", 2, 1, minute(1), minute(2), 4), ("t", "b", 1, 0, None, None, None)])
 
 
 def test_late_changes_neither_overwrite_nor_revive_an_asset(spark, landing):
     def run(file_id, changes):
         path = f"assets/{landing.clock():%d-%m-%Y}/f{file_id}"
-        rows = [(file_id, row_no, asset, version, None, op, host) for row_no, (asset, version, op, host) in enumerate(changes)]
+        rows = [
+            (file_id, row_no, asset, version, None, op, host)
+            for row_no, (asset, version, op, host) in enumerate(changes)
+        ]
         landing.put(path, table(ASSETS.schema, rows))
         commits = commit_table(frame(spark, SCHEMAS["sink_commits"], [(path, NOON)]))
         job = asset_upsert_job(spark, ASSETS.source(landing.root), landing.output, commits, landing.clock)
         job.run()
         return job
 
-    run(5, [(1, 2, "put", "kept"), (2, 2, "DELETE", None), (3, 1, "put", "first"), (None, 1, "put", "x"), (4, 1, None, "x")])
+    run(
+        5,
+        [
+            (1, 2, "put", "kept"),
+            (2, 2, "DELETE", None),
+            (3, 1, "put", "first"),
+            (None, 1, "put", "x"),
+            (4, 1, None, "x"),
+        ],
+    )
     landing.set_time("2024-03-09 12:00")
-    second = [(1, 1, "put", "stale"), (2, 1, "put", "revived"), (3, 1, "Put", "lost tie"), (3, 1, "put", "won tie"), (1, None, "put", "x")]
+    second = [
+        (1, 1, "put", "stale"),
+        (2, 1, "put", "revived"),
+        (3, 1, "Put", "lost tie"),
+        (3, 1, "put", "won tie"),
+        (1, None, "put", "x"),
+    ]
     job = run(6, second)
     assert bag(current_assets(job).select("asset_id", "version", "host")) == bag([(1, 2, "kept"), (3, 1, "won tie")])
     assert job.run() == 0 and job.output(REJECTED).count() == 3

@@ -133,7 +133,10 @@ def test_a_rule_is_active_from_its_start_until_before_its_end(spark):
             },
         ),
         ("s/{YYYY}/x.{YYYY}{MM}{DD}-*", {"s/2024/x.20240301-a": date(2024, 3, 1), "s/2023/x.20240301-a": None}),
-        ("{new/{YYYY}-{MM},old/{MM}.{YYYY}}/{DD}", {"new/2024-03/01/f": date(2024, 3, 1), "old/03.2024/02/f": date(2024, 3, 2)}),
+        (
+            "{new/{YYYY}-{MM},old/{MM}.{YYYY}}/{DD}",
+            {"new/2024-03/01/f": date(2024, 3, 1), "old/03.2024/02/f": date(2024, 3, 2)},
+        ),
         ("o[!0-4]?,(x)/{DD}{MM}{YYYY}", {"o5a,(x)/01032024/f": date(2024, 3, 1), "o4a,(x)/01032024/f": None}),
         ("é?[a-c]\\*{DD}{MM}/*-{YYYY}", {"éxb*0103/1999-2024/f": date(2024, 3, 1)}),
         ("é?[a-c]\\*{DD}{MM}/{YYYY}-*", {"éxb*0103/2024-1999/f": date(2024, 3, 1)}),
@@ -153,5 +156,7 @@ def test_windows_from_a_table_agree_with_single_windows(spark, far_session_zone)
     feeds = frame(spark, "n int, at timestamp, time_zone string", cases).withColumns(
         {"template": F.lit(TEMPLATE), "days": F.lit(3)}
     )
-    expected = {(number, pattern) for number, at, zone in cases for pattern in DayWindow(TEMPLATE, 3, zone).patterns(at)}
+    expected = {
+        (number, pattern) for number, at, zone in cases for pattern in DayWindow(TEMPLATE, 3, zone).patterns(at)
+    }
     assert set(tuples(window_days(feeds, F.col("at")).select("n", "pattern"))) == expected
