@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -21,6 +22,9 @@ from daytide.sources import globs, listing, odd_names
 from daytide.sources.options import ONE_OBJECT_PER_LINE, READ_ODD_NAMES, ReaderOptions
 from daytide.sources.storage import Folder
 
+SINK_LOG = "_spark_metadata"
+SINK_CLEANUP_REFUSAL = "A streaming sink's files cannot be deleted or archived: its commit log still names them."
+
 _LINE_SCHEMA = "line string"
 _LINE_FORMATS = ("json", "csv", "text")
 _PARSING_OPTIONS = (ONE_OBJECT_PER_LINE.lower(), "header", "mode")
@@ -79,6 +83,10 @@ class FileSource:
         """What Spark is told to list at ``at``. It changes exactly when the window moves."""
         return globs.source_glob(Folder(spark, self.root), self.scheme.patterns(at))
 
+    def sink_logs(self, spark: SparkSession, at: Moment) -> list[str]:
+        """The commit logs, relative to the root, that streaming file sinks keep in the window's folders."""
+        return Folder(spark, self.root).folders_matching(f"{self.glob(spark, at)}/{SINK_LOG}")
+
     def admits(self, path: Column, skip: int = 0) -> Column:
         """Drop what Spark lists but a pattern does not: hidden files, and subfolders unless asked for.
 
@@ -117,15 +125,22 @@ class FileSource:
         Files with odd names come through a source of their own (see :mod:`.odd_names`), so a cap
         or an age limit applies to them and to the other files separately.
         """
-        schema, root, patterns = self.declared_schema(), Folder(spark, self.root), self.scheme.patterns(at or utc_now())
+        schema, root = self.declared_schema(), Folder(spark, self.root)
+        patterns = self.scheme.patterns(at or utc_now())
+        glob, recursive = globs.source_glob(root, patterns), self.options.flag("recursiveFileLookup")
         self.options.warn_of_losses(self.scheme.span())
-        glob, name_filter = globs.source_glob(root, patterns), self.options.name_filter
-        recursive = self.options.flag("recursiveFileLookup")
+        if root.folders_matching(f"{glob}/{SINK_LOG}"):
+            if self.options.cleanup != "off":
+                raise ValueError(SINK_CLEANUP_REFUSAL)
+            warnings.warn("A streaming sink writes these folders; only committed_ingest skips its uncommitted files.")
+
+        name_filter = self.options.name_filter
         parts = [(glob, {"pathglobfilter": odd_names.plain_names(name_filter)})]
-        if self.options.flag(READ_ODD_NAMES, True) and recursive:
-            parts.append((glob, {"pathglobfilter": f"{{{','.join(odd_names.odd_names(name_filter))}}}"}))
-        elif self.options.flag(READ_ODD_NAMES, True):
-            parts.append((globs.join_patterns(root.uri, odd_names.odd_files(patterns)), _DESCEND))
+        if self.options.flag(READ_ODD_NAMES, True):
+            if recursive:
+                parts.append((glob, {"pathglobfilter": odd_names.any_odd_name(name_filter)}))
+            else:
+                parts.append((globs.join_patterns(root.uri, odd_names.odd_files(patterns)), _DESCEND))
 
         def load(file_format: str, file_schema: StructType) -> DataFrame:
             tune_for_small_files(spark)

@@ -21,8 +21,6 @@ from daytide.sources.files import FileSource
 from daytide.sources.listing import text_frame, visit_store
 from daytide.sources.storage import Folder
 
-SINK_LOG = "_spark_metadata"
-
 _LOG_NAME = re.compile(r"(\d+)(?:\.compact)?")
 _ENTRY = "path string, timestamp long, batchId long"
 
@@ -47,10 +45,15 @@ class Checkpoint:
         lines = self._folder.read(f"offsets/{batch_id}").splitlines()[2:] if batch_id >= 0 else []
         return [int(found[1]) if (found := re.search(r'"logOffset":(\d+)', line)) else -1 for line in lines]
 
+    def last_begun_batch(self) -> int:
+        return self._last_batch("offsets")
+
     def committed_position(self) -> list[int]:
         """How far the rows are safely in the output."""
-        committed = (int(name) for name in self._folder.names("commits") if name.isdigit())
-        return self.position_after(max(committed, default=-1))
+        return self.position_after(self._last_batch("commits"))
+
+    def _last_batch(self, log: str) -> int:
+        return max((int(name) for name in self._folder.names(log) if name.isdigit()), default=-1)
 
     def batch_files(self, batch_id: int) -> DataFrame:
         return self.files(self.position_after(batch_id - 1), self.position_after(batch_id))
@@ -72,11 +75,6 @@ class Checkpoint:
         return self._spark.read.schema(_ENTRY).json(paths).where(f"batchId > {after} AND batchId <= {through}")
 
 
-def sink_log_folders(spark: SparkSession, source: FileSource, at: datetime) -> list[str]:
-    """The commit logs, relative to the root, that streaming file sinks keep in the window's folders."""
-    return Folder(spark, source.root).folders_matching(f"{source.glob(spark, at)}/{SINK_LOG}")
-
-
 def sink_log_paths(spark: SparkSession, source: FileSource, at: datetime) -> DataFrame:
     """The ``path`` of each file that those sinks have committed.
 
@@ -92,5 +90,5 @@ def sink_log_paths(spark: SparkSession, source: FileSource, at: datetime) -> Dat
                 records = (json.loads(line) for line in lines if line.startswith("{"))
                 yield from ((record["path"],) for record in records if record["action"] == "add")
 
-    root, folders = Folder(spark, source.root).uri, text_frame(spark, "folder", sink_log_folders(spark, source, at))
+    root, folders = Folder(spark, source.root).uri, text_frame(spark, "folder", source.sink_logs(spark, at))
     return visit_store(folders, root, committed, "uri string").select(logged_path(F.col("uri"), root).alias("path"))

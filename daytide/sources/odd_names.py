@@ -44,7 +44,7 @@ def plain_names(name_glob: str) -> str:
     return "".join(map(narrow, templates.pieces(name_glob)))
 
 
-def odd_names(name_glob: str) -> list[str]:
+def _odd_variants(name_glob: str) -> list[str]:
     """Globs for the odd names that the wildcards of ``name_glob`` can match."""
     globs = []
     for choice in templates.spell_out(name_glob, holding=("{",)):
@@ -56,12 +56,17 @@ def odd_names(name_glob: str) -> list[str]:
     return globs
 
 
+def any_odd_name(name_glob: str) -> str:
+    """A glob for the names that ``name_glob`` matches and that are odd."""
+    return f"{{{','.join(_odd_variants(name_glob))}}}"
+
+
 def odd_files(patterns: Iterable[str]) -> list[str]:
     """Patterns that match just the odd-named files among those that ``patterns`` list."""
     found = []
     for plain in (plain for pattern in patterns for plain in templates.spell_out(pattern) if plain):
         folder, slash, name = plain.rpartition("/")
-        found += [f"{plain}/*{_ODD}*", *(folder + slash + odd for odd in odd_names(name))]
+        found += [f"{plain}/*{_ODD}*", *(folder + slash + odd for odd in _odd_variants(name))]
     return sorted(set(found))
 
 

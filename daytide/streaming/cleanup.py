@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from daytide.plans import templates
 from daytide.session import materialize, work_folder
+from daytide.sinks.writers import with_row_counts
 from daytide.sources import listing
-from daytide.sources.logs import SINK_LOG, sink_log_folders
+from daytide.sources.files import SINK_CLEANUP_REFUSAL, SINK_LOG
 from daytide.sources.storage import Folder, open_store
 from daytide.streaming.ingest import IngestJob
 
@@ -89,8 +90,8 @@ class CleaningIngest:
     def run(self) -> None:
         """Ingest what is new, then clean up after every committed batch, of this run or an earlier one."""
         spark, source = self.job.spark, self.job.sources[0]
-        if sink_log_folders(spark, source, self.job.clock()) or Folder(spark, self.copy.root).exists(SINK_LOG):
-            raise ValueError("The files of a streaming sink cannot be deleted or archived: its log still names them.")
+        if source.sink_logs(spark, self.job.clock()) or Folder(spark, self.copy.root).exists(SINK_LOG):
+            raise ValueError(SINK_CLEANUP_REFUSAL)
         try:
             self.job.run()
         finally:
@@ -134,6 +135,10 @@ class CleaningIngest:
             found = found.unionAll(archived.withColumn("place", F.lit("archive")))
         return materialize(self.copy.paths.join(found, "path", "left").fillna("deleted", "place"))
 
+    def row_counts(self) -> DataFrame:
+        """:meth:`places` with ``n_rows``, each file's rows in the output, to show that none went unread."""
+        return with_row_counts(self.places(), self.job.output())
+
     def line_counts(self) -> DataFrame:
         """``path, place, n_lines`` of the remaining text files, to show that none lost anything."""
         places = self.places()

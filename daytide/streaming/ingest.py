@@ -158,6 +158,8 @@ class IngestJob:
             self._prepared = True
 
     def _batch_writer(self, stream: DataFrame, clock: Clock) -> Callable[[DataFrame, int], None]:
+        if self.sink.tables(self.spark).next_batch_id() > self.recorded.last_begun_batch() + 1:
+            raise ValueError(f"{self.sink.root} holds batches of another checkpoint, which this one would replace.")
         self._prepare(stream)
 
         def write(rows: DataFrame, batch_id: int) -> None:

@@ -22,7 +22,7 @@ from daytide.plans import templates
 from daytide.plans.windows import DayWindow
 from daytide.session import empty_frame, materialize
 from daytide.sinks.writers import LEDGER, ROWS, TableSink
-from daytide.sources.files import FileSource
+from daytide.sources.files import SINK_CLEANUP_REFUSAL, FileSource
 from daytide.sources.logs import sink_log_paths
 from daytide.streaming.picked import FILES_PER_BATCH, PickedWriter
 
@@ -64,8 +64,7 @@ class LedgerIngest:
     def __post_init__(self) -> None:
         self.source.declared_schema()
         if self.source.options.cleanup != "off":
-            why = "its commit log still names the files" if self.commit_log else "only streams have it"
-            raise ValueError(f"cleanSource cannot be used on this source: {why}.")
+            raise ValueError(SINK_CLEANUP_REFUSAL if self.commit_log else "cleanSource only works in an IngestJob.")
         self.source.options.warn_of_losses(self.source.scheme.span())
         self.sink = replace(self.sink, ledger=True)
         entries = empty_frame(self.spark, _ENTRY).withColumns(self.source.scheme.columns(F.col("path")))

@@ -41,7 +41,8 @@ def test_exactly_the_ingested_files_are_deleted_and_only_from_the_copy(spark, la
     cleaning.run()
     assert values(cleaning.job.output()) == [1, 1, 2]
     assert landing.paths(mounted(copy.root)) == sorted(kept)
-    assert bag(cleaning.places()) == bag([(path, "deleted") for path in taken] + [(path, "source") for path in kept])
+    expected = [*zip(taken, ["deleted"] * 3, (2, 0, 1)), *((path, "source", 0) for path in kept)]
+    assert bag(cleaning.row_counts()) == bag(expected)
     assert landing.paths() == sorted(taken + kept)
 
 

@@ -125,6 +125,22 @@ def test_a_second_writer_on_the_checkpoint_is_refused(spark, landing):
         assert follower.query.isActive
 
 
+def test_a_new_checkpoint_may_not_replace_the_batches_of_an_old_one(spark, landing):
+    landing.put_ids("03/01", "f", 1)
+    job = make_job(spark, landing, sink=TableSink(landing.output))
+    job.run()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        replace(job, checkpoint=landing.checkpoint + "-new").run()
+
+
+def test_a_stream_over_a_sinks_folders_is_warned_and_may_not_clean_them(spark, landing):
+    landing.put_ids("02/29", "_spark_metadata/0")
+    with pytest.warns(UserWarning, match="committed_ingest"):
+        landing.source().stream(spark, NOON)
+    with pytest.raises(ValueError, match="streaming sink"):
+        make_job(spark, landing, landing.source(cleanSource="delete")).run()
+
+
 def test_a_backfill_recovers_old_days_without_repeating_any(spark, landing):
     job, long_ago = make_job(spark, landing), NOON - timedelta(days=20)
     landing.put_ids("02/10", "ancient", 0, modified=long_ago)

@@ -140,6 +140,13 @@ def test_name_filter_and_descent(spark, landing):
     assert dict(tuples(source.files(spark, NOON).select("path", "depth"))) == paths
 
 
+def test_a_base_path_turns_key_value_folders_into_columns(spark, landing):
+    landing.put("dt=20240229/f", '{"id": 1}')
+    landing.put("dt=20240301/f", '{"id": 2}')
+    source = dated_files("dt={YYYY}{MM}{DD}", "json", "id long", root=landing.root, options={"basePath": landing.root})
+    assert bag(source.read(spark, NOON).select("id", "dt")) == bag([(1, 20240229), (2, 20240301)])
+
+
 def test_a_partition_like_subfolder_does_not_disturb_a_batch_read(spark, landing):
     landing.put_ids("02/29", "f", 1)
     landing.put_ids("03/01", "hour=5/f", 2)
