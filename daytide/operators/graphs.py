@@ -1,13 +1,16 @@
-"""Exact graph searches as repeated joins. Each step is checkpointed, so a lost executor costs one step."""
+"""Exact graph searches as repeated joins. Each step is stored, so a lost executor costs one step."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.session import materialize
+from daytide.session import materialize, save_table, work_folder
 
-_LEVELS_PER_UNION = 16
+_PLAIN_LEVELS = 24
 _MAX_BROADCAST_NODES = 200_000
 
 
@@ -20,9 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("child"), F.least(a, b).alias("parent"))
-    links = materialize(links.distinct())
+    store = _step_writer(links.sparkSession, "components")
+    links = store(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     roots = links.select("parent", "parent").distinct()
     return links.unionAll(roots).toDF("node", "component")
 
@@ -51,19 +55,19 @@ def _only_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("is_child") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def shortest_reach(links: DataFrame, starts: DataFrame) -> DataFrame:
+def shortest_reach(links: DataFrame, starts: DataFrame, plain_levels: int = _PLAIN_LEVELS) -> DataFrame:
     """``node, hops, start`` for all that directed ``links`` reach from ``starts``, at any distance.
 
     ``start`` is the least of the nearest starts. The search is breadth first: each step joins only
     the nodes found in the step before. While those are few they are broadcast, so that the links
-    are not shuffled again for every step.
+    are not shuffled again for every step. Beyond ``plain_levels`` it goes on with shortcuts.
     """
     links = materialize(links.toDF("node", "target").distinct())
     starts = starts.toDF("node").distinct()
-    frontier = materialize(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("start")))
-    reached, level = frontier, 0
-    while size := frontier.count():
-        level += 1
+    reached = frontier = materialize(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("start")))
+    for _ in range(plain_levels):
+        if not (size := frontier.count()):
+            return reached
         frontier = materialize(
             links.join(F.broadcast(frontier) if size <= _MAX_BROADCAST_NODES else frontier, "node")
             .groupBy(F.col("target").alias("node"))
@@ -71,6 +75,40 @@ def shortest_reach(links: DataFrame, starts: DataFrame) -> DataFrame:
             .join(reached.select("node"), "node", "left_anti")
         )
         reached = reached.unionAll(frontier)
-        if level % _LEVELS_PER_UNION == 0:
-            reached = materialize(reached.hint("rebalance"))
-    return reached
+    return _reach_with_shortcuts(links.withColumn("length", F.lit(1)), reached, frontier)
+
+
+def _reach_with_shortcuts(links: DataFrame, labels: DataFrame, changed: DataFrame) -> DataFrame:
+    """Improve the labels until none changes, crossing a chain of n links in about log n steps.
+
+    Following the links of changed nodes makes the result exact. Shortcuts only make it sooner: a
+    node with a single link has one, so they never multiply, and they double in length each step.
+    """
+    store = _step_writer(links.sparkSession, "reach")
+    exits = links.groupBy("node").agg(F.min("target").alias("target"), F.sum("length").alias("n"))
+    shortcuts = single = store(exits.where(F.col("n") == 1).select("node", "target", F.lit(1).alias("length")))
+    longest_chain = single.count()
+
+    def follow(known: DataFrame, ways: DataFrame) -> DataFrame:
+        return known.join(ways, "node").select("target", F.col("hops") + F.col("length"), "start", F.lit(True))
+
+    while not changed.isEmpty():
+        offers = follow(changed, links).unionAll(follow(labels, shortcuts))
+        merged = labels.withColumn("is_new", F.lit(False)).unionAll(offers).groupBy("node")
+        best = store(merged.agg(F.min(F.struct("hops", "start", "is_new")).alias("best")).select("node", "best.*"))
+        labels, changed = best.drop("is_new"), best.where("is_new").drop("is_new")
+        onward = shortcuts.join(shortcuts.toDF("target", "further", "more"), "target")
+        doubled = onward.selectExpr("node", "further AS target", "length + more AS length")
+        doubled = store(doubled.where(F.col("length") <= longest_chain))
+        shortcuts = single if doubled.isEmpty() else doubled
+    return labels
+
+
+def _step_writer(spark: SparkSession, name: str) -> Callable[[DataFrame], DataFrame]:
+    """Store each step as a table, whose size Spark knows.
+
+    A checkpoint would pass on the estimated size. Each self-join squares that number, until it is
+    so long that merely planning a step takes minutes.
+    """
+    folder, numbers = work_folder(spark, name), count()
+    return lambda step: save_table(step, f"{folder}/step-{next(numbers)}")

@@ -135,6 +135,14 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark a side of a join that is far larger than what it was made from, as a listing is.
+
+    Spark takes the size of the input for that of the result, and would broadcast it.
+    """
+    return frame.hint("merge")
+
+
 def as_schema(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.plans import templates
-from daytide.session import materialize, work_folder
+from daytide.session import materialize, never_broadcast, work_folder
 from daytide.sinks.writers import with_row_counts
 from daytide.sources import listing
 from daytide.sources.files import SINK_CLEANUP_REFUSAL, SINK_LOG
@@ -121,7 +121,7 @@ class CleaningIngest:
                 return
             yield (path,)
 
-        ingested = recorded.files(done, committed).join(self.copy.paths, "path", "left_semi")
+        ingested = recorded.files(done, committed).join(never_broadcast(self.copy.paths), "path", "left_semi")
         files = listing.spread(ingested.select("path", F.unix_millis("modified_at").alias("logged_ms")))
         cleaned = listing.visit_store(files, self.copy.root, remove, "path string").count()
         checkpoint.publish(_PROGRESS, {"position": committed})
@@ -133,7 +133,7 @@ class CleaningIngest:
         if self.archive_root:
             archived = listing.still_stored(self.copy.paths, self.archive_root)
             found = found.unionAll(archived.withColumn("place", F.lit("archive")))
-        return materialize(self.copy.paths.join(found, "path", "left").fillna("deleted", "place"))
+        return materialize(self.copy.paths.join(never_broadcast(found), "path", "left").fillna("deleted", "place"))
 
     def row_counts(self) -> DataFrame:
         """:meth:`places` with ``n_rows``, each file's rows in the output, to show that none went unread."""

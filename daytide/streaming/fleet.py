@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from daytide.clock import Clock, utc_now
 from daytide.plans.feeds import check_feeds, is_usable, usable_feeds, window_days
 from daytide.plans.windows import FixedPaths
-from daytide.session import empty_frame, materialize
+from daytide.session import empty_frame, materialize, never_broadcast
 from daytide.sinks.tables import BatchTables
 from daytide.sinks.writers import LEDGER, TableSink
 from daytide.sources.files import FileSource
@@ -101,7 +101,8 @@ class FeedIngest:
         days = window_days(usable_feeds(self.feeds), F.lit(at))
         found = list_patterns(spread(days.select("pattern").distinct()), Folder(self.spark, self.root).uri)
         return (
-            found.join(days, "pattern")
+            never_broadcast(found)
+            .join(days, "pattern")
             .groupBy(*_ENTRY, *_SHAPE)
             .agg(*[F.min(name).alias(name) for name in ("path_date", "modified_at", "size_bytes")])
         )

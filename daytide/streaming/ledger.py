@@ -20,7 +20,7 @@ from daytide.clock import Clock, utc_now
 from daytide.functions.paths import file_name
 from daytide.plans import templates
 from daytide.plans.windows import DayWindow
-from daytide.session import empty_frame, materialize
+from daytide.session import empty_frame, materialize, never_broadcast
 from daytide.sinks.writers import LEDGER, ROWS, TableSink
 from daytide.sources.files import SINK_CLEANUP_REFUSAL, FileSource
 from daytide.sources.logs import sink_log_paths
@@ -98,7 +98,7 @@ class LedgerIngest:
 
     def _listing(self, at: datetime) -> DataFrame:
         listed = self.source.files(self.spark, at).drop("depth")
-        return listed.join(self.commit_log(at), "path", "left_semi") if self.commit_log else listed
+        return listed.join(never_broadcast(self.commit_log(at)), "path", "left_semi") if self.commit_log else listed
 
     def _comparable_ledger(self, at: datetime) -> DataFrame:
         """Unless names or ages are compared, only entries of the window's own days can matter."""

@@ -48,6 +48,11 @@ def test_components(spark, links):
     assert bag(connected_components(frame(spark, "a long, b long", links))) == bag(expected)
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(10_000).selectExpr("id", "id + 1")
+    assert bag(connected_components(chain).groupBy("component").count()) == bag([(0, 10_001)])
+
+
 @pytest.mark.parametrize("links", graphs().values(), ids=graphs())
 def test_reach(spark, links):
     starts = [*range(0, 150, 23), 23, 500, 999]
@@ -57,6 +62,14 @@ def test_reach(spark, links):
     assert bag(found) == bag(reach_by_search(links, starts))
 
 
+def test_shortcuts_give_the_same_reach_through_chains_forks_and_cycles(spark):
+    chain, ring = list(pairwise(range(1000, 1600))), list(pairwise([*range(2000, 2040), 2000]))
+    links = [*graphs()["a sparse tangle"], *chain, *ring, (1100, 1300), (1599, 2020), (7, 1250), (2039, 1005)]
+    starts = [0, 7, 23, 1000, 1240]
+    found = shortest_reach(frame(spark, "a long, b long", links), frame(spark, "node long", zip(starts)), 1)
+    assert bag(found) == bag(reach_by_search(links, starts))
+
+
 def test_next_values_and_positions_cross_slices(spark):
     chance = random.Random(5)
     orders = {
