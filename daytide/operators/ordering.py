@@ -16,7 +16,7 @@ def with_next(rows: DataFrame, key: str, order: str, slice_of: Column, name: str
     next_start = F.lead("_start").over(Window.partitionBy(key).orderBy("_slice"))
     following = starts.select(key, "_slice", next_start.alias("_next_start"))
     within = F.lead(order).over(Window.partitionBy(key, "_slice").orderBy(order))
-    joined = sliced.join(following, [key, "_slice"])
+    joined = _apart(sliced, key).join(following, [key, "_slice"])
     return joined.select(*rows.columns, F.coalesce(within, "_next_start").alias(name))
 
 
@@ -27,4 +27,10 @@ def with_position(rows: DataFrame, key: str, order: str, slice_of: Column, name:
     before = F.sum("_size").over(Window.partitionBy(key).orderBy("_slice")) - F.col("_size")
     offsets = sizes.select(key, "_slice", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(order))
-    return sliced.join(offsets, [key, "_slice"]).select(*rows.columns, (F.col("_before") + within).alias(name))
+    joined = _apart(sliced, key).join(offsets, [key, "_slice"])
+    return joined.select(*rows.columns, (F.col("_before") + within).alias(name))
+
+
+def _apart(sliced: DataFrame, key: str) -> DataFrame:
+    """Rows that an earlier join has gathered by the key alone would otherwise stay in one task."""
+    return sliced.repartition(key, "_slice")

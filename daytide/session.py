@@ -28,6 +28,7 @@ def local_session(name: str = "daytide", cpus: int = 8, memory: str = "8g") -> S
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cpus)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -69,15 +70,17 @@ def settings(
                     spark.conf.set(key, value)
 
 
-def tune_for_small_files(spark: SparkSession) -> None:
-    """Put many paths and many small files into each task, unless the user has chosen otherwise.
+def tune_session(spark: SparkSession) -> None:
+    """Suit a session to many small files and to hot keys, where the user has not chosen otherwise.
 
-    Spark would start a task to look up each path, and write an output file for every 32 small ones.
-    These two stay set, because a running stream reads them from the session that defined it.
+    These stay set: a lazy result and a running stream read them long after they were defined.
     """
     wanted = {
+        # Spark would start a task to look up each path, and write an output file for every 32 small ones.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark),
         "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
+        # It would also leave a hot key of a join in one task whenever the next step groups by that key.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
     for key, value in wanted.items():
         if spark.conf.get(key, None) is None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from daytide.plans.templates import escape
-from daytide.session import empty_frame, quoted, tune_for_small_files
+from daytide.session import empty_frame, quoted, tune_session
 from daytide.sources.storage import Folder, attempt_id
 
 TableWriter = Callable[..., DataFrame]
@@ -93,11 +93,17 @@ class BatchTables:
         folders = [f"batch_id={batch_id}/attempt={attempt}" for batch_id, attempt in commits]
         return _read_folders(self._spark, f"{self._folder.uri}/{name}", folders[-1:] if last_only else folders, schema)
 
-    def leftovers(self) -> list[str]:
-        """The folders of attempts that failed, were replaced, or are being written right now."""
-        counted = {f"batch_id={batch_id}/attempt={attempt}" for batch_id, attempt in self.commits().items()}
+    def leftovers(self, snapshots: Sequence[str] = ()) -> list[str]:
+        """The folders of attempts that failed, were replaced, or are being written right now.
+
+        Each batch of a table in ``snapshots`` is the whole table. Only the last is needed, and the
+        one before it in case the last is done again.
+        """
+        counted = [f"batch_id={batch_id}/attempt={attempt}" for batch_id, attempt in self.commits().items()]
+        kept = {name: counted[-2:] if name in snapshots else counted for name in self._declared()}
+        needed = {f"{name}/{folder}" for name, folders in kept.items() for folder in folders}
         found = self._folder.folders_matching(f"{escape(self._folder.uri)}/*/batch_id=*/attempt=*")
-        return sorted(folder for folder in found if folder.partition("/")[2] not in counted)
+        return sorted(set(found) - needed)
 
 
 class DayTable:
@@ -167,6 +173,6 @@ def _read_folders(
 ) -> DataFrame:
     if not folders:
         return empty_frame(spark, StructType([*schema]).add("data_file", "string") if with_file else schema)
-    tune_for_small_files(spark)
+    tune_session(spark)
     rows = spark.read.schema(schema).option("basePath", base).parquet(*[escape(f"{base}/{name}") for name in folders])
     return rows.selectExpr(*map(quoted, schema.names), *(["_metadata.file_path AS data_file"] if with_file else []))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from daytide.functions.paths import is_hidden, path_date, tenant_of, zone_of
 from daytide.plans import templates
 from daytide.plans.windows import FixedPaths, check_positive
+from daytide.session import tune_session
 from daytide.sources.files import FileSource
 from daytide.sources.options import NO_AGE_LIMIT
 from daytide.sources.zones import ASSETS, SIGNIN, ZONES, Zone
@@ -45,6 +46,7 @@ class Catalog:
     """The tables in one folder, each stored as ``<name>.parquet``; ``catalog["uploads"]`` reads one."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        tune_session(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

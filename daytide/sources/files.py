@@ -17,7 +17,7 @@ from daytide.functions import records
 from daytide.functions.paths import is_hidden, relative_path, within_depth
 from daytide.plans import templates
 from daytide.plans.windows import DEFAULT_DAYS, DEFAULT_TIME_ZONE, DayWindow, PathScheme
-from daytide.session import as_schema, empty_frame, quoted, tune_for_small_files
+from daytide.session import as_schema, empty_frame, quoted, tune_session
 from daytide.sources import globs, listing, odd_names
 from daytide.sources.options import ONE_OBJECT_PER_LINE, READ_ODD_NAMES, ReaderOptions
 from daytide.sources.storage import Folder
@@ -143,7 +143,7 @@ class FileSource:
                 parts.append((globs.join_patterns(root.uri, odd_names.odd_files(patterns)), _DESCEND))
 
         def load(file_format: str, file_schema: StructType) -> DataFrame:
-            tune_for_small_files(spark)
+            tune_session(spark)
             plain, *odd = (
                 spark.readStream.load(path, file_format, file_schema, **self.options.for_stream() | options)
                 for path, options in parts
@@ -174,7 +174,7 @@ class FileSource:
         def load(file_format: str, schema: StructType | None) -> DataFrame:
             try:
                 if targets:
-                    tune_for_small_files(spark)
+                    tune_session(spark)
                     scan = spark.read.load(targets, file_format, schema, **self.options.for_reader() | dict(options))
                     return scan.select("*", _file_info())
             except AnalysisException as error:

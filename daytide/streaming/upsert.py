@@ -34,7 +34,10 @@ def merge_changes(batch: Batch) -> dict[str, DataFrame]:
 def asset_upsert_job(
     spark: SparkSession, source: FileSource, output: str, commit_log: CommitLog | None = None, clock: Clock = utc_now
 ) -> LedgerIngest:
-    """Merge each run's committed change files into the stored table."""
+    """Merge each run's committed change files into the stored table.
+
+    A batch writes the whole table anew; ``leftovers(snapshots=[WINNERS])`` lists the old versions.
+    """
     return committed_ingest(spark, source, TableSink(output, merge_changes), commit_log, clock)
 
 

@@ -32,6 +32,9 @@ def test_tables_of_a_batch_appear_together_and_a_redo_replaces_them(spark, landi
     assert values(reopened.read("a")) == [0, 0, 1, 2] and values(reopened.read("b")) == [0]
     assert values(reopened.read("a", last_only=True)) == [0, 1, 2] and values(reopened.read("a", before=1)) == [0]
     assert len(reopened.leftovers()) == 3
+    reopened.append(a=spark.range(1), b=spark.range(1))
+    (superseded,) = set(reopened.leftovers(snapshots=["a"])) - set(reopened.leftovers())
+    assert superseded.startswith("a/batch_id=0/")
 
 
 def test_a_reload_replaces_whole_days_and_leaves_the_others(spark, landing):
