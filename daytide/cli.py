@@ -1,4 +1,4 @@
-"""The command line: ``python -m daytide {ingest,scan,feeds,report} --help``."""
+"""The command line: ``python -m daytide COMMAND --help``."""
 
 from __future__ import annotations
 
@@ -22,18 +22,22 @@ from daytide.operators import (
     drift,
     history,
     lateness,
+    loads,
     reach,
     redelivery,
+    replay,
     sketches,
     volume,
 )
 from daytide.plans import feeds
 from daytide.plans.windows import DEFAULT_DAYS, DEFAULT_TIME_ZONE
-from daytide.sinks.writers import FolderSink, TableSink
+from daytide.sinks.tables import BatchTables, DayTable
+from daytide.sinks.writers import LEDGER, FolderSink, TableSink
 from daytide.sources.files import FileSource, dated_files
 from daytide.streaming import bursts, flow_join, sessions
 from daytide.streaming.fleet import FeedIngest
 from daytide.streaming.ingest import IngestJob
+from daytide.streaming.ledger import committed_ingest
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
@@ -72,6 +76,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     )
 }
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -131,6 +137,29 @@ def _ingest(args: argparse.Namespace) -> None:
         job.run()
 
 
+def _ingest_committed(args: argparse.Namespace) -> None:
+    source = _source(args)
+    n_files = committed_ingest(_session(), source, TableSink(args.output), clock=_clock(args)).run()
+    log.info("Took %d committed files.", n_files)
+
+
+def _reload(args: argparse.Namespace) -> None:
+    source, spark = _source(args), _session()
+    loads.reload_window(spark, source, DayTable(spark, args.output), _clock(args)())
+
+
+def _compact(args: argparse.Namespace) -> None:
+    source, spark = _source(args), _session()
+    days = loads.compact_closed_days(spark, source, DayTable(spark, args.output), _clock(args)(), args.lookback)
+    log.info("%d closed days are compacted.", len(days))
+
+
+def _replay(args: argparse.Namespace) -> None:
+    source = _source(args)
+    ledger = BatchTables(_session(), args.tables).read(LEDGER)
+    replay.replay_batches(source, ledger, args.output, args.after, args.through).gone.show(truncate=False)
+
+
 def _scan(args: argparse.Namespace) -> None:
     source = _source(args)
     spark, at = _session(), _clock(args)()
@@ -191,6 +220,26 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--backfill", type=int, metavar="DAYS", help="run once over a wider window")
     ingest.set_defaults(command=_ingest)
 
+    committed = commands.add_parser("committed", parents=[window], help="ingest what a streaming sink has committed")
+    committed.add_argument("--output", required=True, help="the folder for the tables of rows and of files")
+    committed.set_defaults(command=_ingest_committed)
+
+    reload = commands.add_parser("reload", parents=[window], help="replace the window's days in a table")
+    reload.add_argument("--output", required=True)
+    reload.set_defaults(command=_reload)
+
+    compact = commands.add_parser("compact", parents=[window], help="copy the days before the window into large files")
+    compact.add_argument("--output", required=True)
+    compact.add_argument("--lookback", type=int, metavar="DAYS", help="consider only this many closed days")
+    compact.set_defaults(command=_compact)
+
+    again = commands.add_parser("replay", parents=[window], help="read past batches again; show what is gone")
+    again.add_argument("--tables", required=True, help="the output of an ingest with a ledger")
+    again.add_argument("--after", type=int, metavar="BATCH", help="start after this batch; default from the first")
+    again.add_argument("--through", type=int, metavar="BATCH", required=True)
+    again.add_argument("--output", required=True, help="a new folder")
+    again.set_defaults(command=_replay)
+
     scan = commands.add_parser("scan", parents=[window], help="show or copy what a window holds now")
     scan.add_argument("--files", action="store_true", help="list the files instead of reading them")
     scan.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")

@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.functions.records import address
 from daytide.operators.graphs import shortest_reach
-from daytide.operators.indicators import suspect_addresses
+from daytide.operators.indicators import Suspects
 from daytide.sources.catalog import REPORT_DAY, Catalog
 from daytide.sources.zones import SIGNIN
 
@@ -20,7 +19,7 @@ def trace_hosts(signins: DataFrame, indicators: DataFrame) -> DataFrame:
     A successful sign-in from one host to another is a link between them.
     """
     successes = signins.where((F.col("outcome") == "success") & F.col("host").isNotNull())
-    entries = successes.join(suspect_addresses(indicators), address("src_ip") == F.col("ip"), "left_semi")
+    entries = Suspects(indicators).summarize(successes, ["host"])
     links = successes.where(F.col("from_host") != F.col("host")).select("from_host", "host")
     return shortest_reach(links, entries.select("host")).toDF("host", "hops", "entry_host")
 

@@ -51,9 +51,10 @@ def find_copies(files: DataFrame, lines: DataFrame) -> DataFrame:
 def group_by_shared_events(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Groups of files that are chained together by common ``event_id`` values, however long the chain.
 
-    The files of an event are each linked to the lowest of them, never to one another.
+    An event counts once in each file, however often it repeats there. Its files are each linked to
+    the lowest of them, never to one another.
     """
-    sightings = rows.select("event_id", "file_id").dropna().join(files, "file_id", "left_semi")
+    sightings = rows.select("event_id", "file_id").dropna().distinct().join(files, "file_id", "left_semi")
     resent = (
         sightings.groupBy("event_id")
         .agg(F.min("file_id").alias("anchor"), F.max("file_id").alias("last"))

@@ -20,10 +20,11 @@ _MIN_CLUSTER_TASKS = 200
 _settings_lock = threading.RLock()
 
 
-def local_session(name: str = "daytide", cpus: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(name: str = "daytide", cpus: int = 8, memory: str = "8g", task_attempts: int = 1) -> SparkSession:
     """A quiet single-machine session, for trying things out and for tests."""
+    master = f"local[{cpus}]" if task_attempts == 1 else f"local[{cpus},{task_attempts}]"
     spark = (
-        SparkSession.builder.master(f"local[{cpus}]")
+        SparkSession.builder.master(master)
         .appName(name)
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cpus)

@@ -2,7 +2,8 @@
 
 The ledger is the checkpoint: it is committed in the same step as the rows. Use this instead of a
 stream when the choice of files needs more than a glob (another job's commit log), when caps and
-age limits must hold exactly, or when the paths taken are too many for one machine's memory.
+age limits must hold exactly, or when the paths taken are too many for one machine's memory. A batch
+that fails leaves no trace, so its files are picked again only while their days are in the window.
 """
 
 from __future__ import annotations

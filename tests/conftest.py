@@ -12,7 +12,7 @@ from tests.stores import Landing
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session("daytide-tests", cpus=4)
+    session = local_session("daytide-tests", cpus=4, task_attempts=2)
     # Several tests fail a job on purpose; their stack traces would bury real findings.
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -73,6 +74,29 @@ def test_nothing_goes_before_its_commit_and_a_restart_finishes_the_cleanup(spark
     assert restarted.clean() == 0
 
 
+@pytest.mark.parametrize("mode", ["delete", "archive"])
+def test_tasks_that_are_lost_after_their_work_can_be_run_again(spark, landing, files, monkeypatch, mode):
+    frame_type = type(spark.range(1))
+    map_in_arrow = frame_type.mapInArrow
+
+    def lose_first_attempt(frame, work, schema):
+        def work_and_vanish(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+
+        return map_in_arrow(frame, work_and_vanish, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", lose_first_attempt)
+    taken, kept = files
+    copy, archive = WorkingCopy(spark, landing.root), str(landing.folder / "archive")
+    cleaning = CleaningIngest(copy, job_on(spark, landing, copy), mode, archive)
+    cleaning.run()
+    assert values(cleaning.job.output()) == [1, 1, 2] and values(copy.paths, "path") == sorted(taken + kept)
+    assert landing.paths(mounted(copy.root)) == sorted(kept)
+    assert landing.paths(archive) == (sorted(taken) if mode == "archive" else [])
+
+
 def test_a_move_that_was_cut_short_is_finished_but_no_other_archived_file_is_replaced(spark, landing):
     half_moved, clashing = landing.put_ids("03/01", "a", 1), landing.put_ids("03/01", "b", 2)
     copy, archive = WorkingCopy(spark, landing.root), landing.folder / "archive"

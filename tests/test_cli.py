@@ -1,9 +1,12 @@
 """The command line, and the session helpers that it relies on."""
 
+import json
+
 import pytest
 
-from daytide import session
+from daytide import TableSink, session
 from daytide.cli import main
+from daytide.sinks.tables import DayTable
 from daytide.sources.catalog import SCHEMAS
 from tests.stores import NOON, TEMPLATE, frame, values, write_catalog
 
@@ -39,6 +42,24 @@ def test_scan_passes_reader_options(spark, landing, capsys):
     assert "20240302/f" in capsys.readouterr().out
 
 
+def test_the_commands_that_write_tables(spark, landing):
+    def run(command, output, *more):
+        window = [f"{landing.root}/{TEMPLATE}", "--format", "json", "--schema", "id long", "--at", "2024-03-01"]
+        main([command, *window, "--output", str(landing.folder / output), *more])
+        return str(landing.folder / output)
+
+    landing.put_ids("02/20", "closed", 1)
+    committed = landing.put_ids("03/01", "committed", 2)
+    landing.put_ids("03/01", "uncommitted", 3)
+    entry = json.dumps({"path": f"file://{landing.root}/{committed}", "action": "add"})
+    landing.put("logs/a/2024/03/01/_spark_metadata/0", f"v1\n{entry}")
+    assert values(DayTable(spark, run("reload", "open")).read()) == [2, 3]
+    assert values(DayTable(spark, run("compact", "closed", "--lookback", "30")).read()) == [1]
+    tables = run("committed", "tables")
+    assert values(TableSink(tables).read(spark)) == [2]
+    assert values(TableSink(run("replay", "again", "--tables", tables, "--through", "0")).read(spark)) == [2]
+
+
 def test_feeds_shows_what_it_skipped(spark, landing, capsys):
     landing.put_ids("03/01", "f", 1)
     feeds = str(landing.folder / "feeds")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from daytide import TableSink, utc
-from daytide.operators.indicators import search_signins, watch_periods
+from daytide.operators.indicators import Suspects, search_signins, watch_periods
 from daytide.sources.catalog import SCHEMAS
 from daytide.sources.zones import ASSETS, FLOWS, SIGNIN
 from daytide.streaming.alerts import indicator_alert_job, match_periods
@@ -178,7 +178,8 @@ def test_watch_periods_agree_with_trying_every_indicator(spark):
     assert bag(found.select("event_id", "indicator_id")) == bag(expected)
 
 
-def test_a_search_counts_a_row_once_however_many_indicators_name_its_address(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_a_search_counts_a_row_once_however_many_indicators_name_its_address(spark, max_broadcast):
     indicators = frame(spark, SCHEMAS["indicators"], [(1, "A "), (2, "a", None, None, 4), (3, ""), (4, "b")])
     signins = [
         ("z/t/f", "a", "x", minute(2)),
@@ -186,9 +187,8 @@ def test_a_search_counts_a_row_once_however_many_indicators_name_its_address(spa
         ("z/t/f", "b", None, None),
         ("z/t/f", " ", "x", NOON),
     ]
-    found = search_signins(
-        frame(spark, "path string, src_ip string, account string, event_time timestamp", signins), indicators
-    )
+    rows = frame(spark, "path string, src_ip string, account string, event_time timestamp", signins)
+    found = search_signins(rows, Suspects(indicators, max_broadcast))
     assert bag(found) == bag([("t", "a", 2, 1, minute(1), minute(2), 4), ("t", "b", 1, 0, None, None, None)])
 
 
