@@ -6,22 +6,27 @@ from pyspark import cloudpickle
 
 from daytide.clock import ManualClock, utc
 from daytide.plans.windows import CustomPaths, DayWindow, HourWindow, PathScheme, rule_paths
+from daytide.sinks.tables import DayTable
 from daytide.sinks.writers import FolderSink, TableSink
 from daytide.sources.files import FileSource, dated_files
 from daytide.sources.options import NO_AGE_LIMIT
 from daytide.streaming.ingest import IngestJob
+from daytide.streaming.ledger import LedgerIngest, committed_ingest
 
 __all__ = [
     "NO_AGE_LIMIT",
     "CustomPaths",
+    "DayTable",
     "DayWindow",
     "FileSource",
     "FolderSink",
     "HourWindow",
     "IngestJob",
+    "LedgerIngest",
     "ManualClock",
     "PathScheme",
     "TableSink",
+    "committed_ingest",
     "dated_files",
     "rule_paths",
     "utc",

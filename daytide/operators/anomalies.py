@@ -22,6 +22,8 @@ MIN_HISTORY_FILES = 20
 _LEAST_SPREAD = {"size": 0.25, "delay": 0.5, "rows": 0.25, "bad_lines": 0.05}
 # The 10th and 90th percentiles of a normal distribution are this many deviations apart.
 _DECILE_RANGE = 2.563
+# Each file is credited with this many good lines, as one bad line in two says little.
+_GOOD_LINES_ASSUMED = 10
 _SCORE_DIGITS = 3
 
 
@@ -47,7 +49,7 @@ def _traits() -> dict[str, Column]:
         "size": signed_log("size_bytes"),
         "delay": signed_log("delay_s"),
         "rows": signed_log("n_rows"),
-        "bad_lines": F.col("bad_share"),
+        "bad_lines": F.col("bad_share") * F.col("n_rows") / (F.col("n_rows") + _GOOD_LINES_ASSUMED),
     }
 
 

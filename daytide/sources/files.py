@@ -19,7 +19,7 @@ from daytide.plans import templates
 from daytide.plans.windows import DEFAULT_DAYS, DEFAULT_TIME_ZONE, DayWindow, PathScheme
 from daytide.session import as_schema, empty_frame, quoted, tune_session
 from daytide.sources import globs, listing, odd_names
-from daytide.sources.options import ONE_OBJECT_PER_LINE, READ_ODD_NAMES, ReaderOptions
+from daytide.sources.options import ONE_OBJECT_PER_LINE, ReaderOptions
 from daytide.sources.storage import Folder
 
 SINK_LOG = "_spark_metadata"
@@ -127,20 +127,14 @@ class FileSource:
         """
         schema, root = self.declared_schema(), Folder(spark, self.root)
         patterns = self.scheme.patterns(at or utc_now())
-        glob, recursive = globs.source_glob(root, patterns), self.options.flag("recursiveFileLookup")
+        glob = globs.source_glob(root, patterns)
         self.options.warn_of_losses(self.scheme.span())
         if root.folders_matching(f"{glob}/{SINK_LOG}"):
             if self.options.cleanup != "off":
                 raise ValueError(SINK_CLEANUP_REFUSAL)
             warnings.warn("A streaming sink writes these folders; only committed_ingest skips its uncommitted files.")
 
-        name_filter = self.options.name_filter
-        parts = [(glob, {"pathglobfilter": odd_names.plain_names(name_filter)})]
-        if self.options.flag(READ_ODD_NAMES, True):
-            if recursive:
-                parts.append((glob, {"pathglobfilter": odd_names.any_odd_name(name_filter)}))
-            else:
-                parts.append((globs.join_patterns(root.uri, odd_names.odd_files(patterns)), _DESCEND))
+        parts = odd_names.split_by_name(root.uri, glob, patterns, self.options)
 
         def load(file_format: str, file_schema: StructType) -> DataFrame:
             tune_session(spark)
@@ -148,7 +142,7 @@ class FileSource:
                 spark.readStream.load(path, file_format, file_schema, **self.options.for_stream() | options)
                 for path, options in parts
             )
-            if not recursive:
+            if not self.options.flag("recursiveFileLookup"):
                 plain = odd_names.refuse_odd_folders(plain)
             scans = [scan.select("*", _file_info()) for scan in (plain, *odd)]
             return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)

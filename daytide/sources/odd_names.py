@@ -8,66 +8,90 @@ sees nothing else and looks files up recursively, which is the one mode that dro
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytide.plans import templates
+from daytide.sources.globs import join_patterns
+from daytide.sources.options import READ_ODD_NAMES, ReaderOptions
 
-_SIGNS = r"\*\?\[-\]\{\}"
-_ODD, _PLAIN = f"[{_SIGNS}]", f"[!{_SIGNS}]"
+_SIGNS = "*?[\\]{}"
+_NEGATED = ("[!", "[^")
 _BLOCK = 32
 
 
+def _members(characters: Iterable[str]) -> str:
+    return "".join(character if character.isalnum() else f"\\{character}" for character in characters)
+
+
 def _up_to(glob: str, times: int) -> str:
     return f"{{,{glob}" * times + "}" * times
 
 
+_PLAIN = f"[!{_members(_SIGNS)}]"
 # A glob cannot repeat a class, so "any run of plain characters" is spelled out for the longest
 # name that an object store allows, 1,024 characters.
 _PLAIN_RUN = _up_to(_PLAIN * _BLOCK, _BLOCK) + _up_to(_PLAIN, _BLOCK - 1)
 
 
-def _is_negated_class(piece: str) -> bool:
-    return piece[:2] in ("[!", "[^")
+def split_by_name(
+    root: str, glob: str, patterns: Iterable[str], options: ReaderOptions
+) -> list[tuple[str, dict[str, str]]]:
+    """The glob and the further options of each source. Together they list each file of ``glob`` once."""
+    plain = glob, {"pathglobfilter": _plain_names(options.name_filter)}
+    if not options.flag(READ_ODD_NAMES, True):
+        return [plain]
+    if options.flag("recursiveFileLookup"):
+        return [plain, (glob, {"pathglobfilter": f"{{{','.join(_odd_variants(options.name_filter))}}}"})]
+    return [plain, (join_patterns(root, _odd_files(patterns)), {"recursivefilelookup": "true"})]
+
 
+def _matched_by(piece: str, characters: Iterable[str]) -> list[str]:
+    """Those of the characters that one piece of a glob can stand for."""
+    regex = re.compile(templates.to_regex(piece))
+    return [] if piece in ("{", ",", "}") else sorted(filter(regex.fullmatch, set(characters)))
 
-def plain_names(name_glob: str) -> str:
+
+def _plain_names(name_glob: str) -> str:
     """A glob for the names that ``name_glob`` matches and that are not odd."""
 
     def narrow(piece: str) -> str:
-        if _is_negated_class(piece):
-            return f"[!{_SIGNS}{piece[2:]}"
-        return _PLAIN_RUN if piece[0] == "*" else _PLAIN if piece == "?" else piece
+        if not _matched_by(piece, _SIGNS):
+            return piece
+        if piece[0] in "*?":
+            return _PLAIN_RUN if piece[0] == "*" else _PLAIN
+        if piece.startswith(_NEGATED):
+            return _PLAIN[:-1] + piece[2:]
+        # No name has a slash; it keeps the class from being empty.
+        return f"[/{_members(_matched_by(piece, set(string.printable + piece) - set(_SIGNS)))}]"
 
     return "".join(map(narrow, templates.pieces(name_glob)))
 
 
 def _odd_variants(name_glob: str) -> list[str]:
-    """Globs for the odd names that the wildcards of ``name_glob`` can match."""
+    """Globs that between them match the odd names that ``name_glob`` matches."""
     globs = []
     for choice in templates.spell_out(name_glob, holding=("{",)):
         pieces = templates.pieces(choice)
         for index, piece in enumerate(pieces):
-            if piece[0] == "*" or piece == "?" or _is_negated_class(piece):
-                odd = f"*{_ODD}*" if piece[0] == "*" else _ODD
+            if signs := _matched_by(piece, _SIGNS):
+                odd = f"*[{_members(signs)}]*" if piece[0] == "*" else f"[{_members(signs)}]"
                 globs.append("".join([*pieces[:index], odd, *pieces[index + 1 :]]))
     return globs
 
 
-def any_odd_name(name_glob: str) -> str:
-    """A glob for the names that ``name_glob`` matches and that are odd."""
-    return f"{{{','.join(_odd_variants(name_glob))}}}"
-
-
-def odd_files(patterns: Iterable[str]) -> list[str]:
+def _odd_files(patterns: Iterable[str]) -> list[str]:
     """Patterns that match just the odd-named files among those that ``patterns`` list."""
-    found = []
+    found, any_odd_name = set(), _odd_variants("*")
     for plain in (plain for pattern in patterns for plain in templates.spell_out(pattern) if plain):
         folder, slash, name = plain.rpartition("/")
-        found += [f"{plain}/*{_ODD}*", *(folder + slash + odd for odd in _odd_variants(name))]
-    return sorted(set(found))
+        found.update(f"{plain}/{odd}" for odd in any_odd_name)
+        found.update(folder + slash + odd for odd in _odd_variants(name))
+    return sorted(found)
 
 
 def refuse_odd_folders(scan: DataFrame) -> DataFrame:
