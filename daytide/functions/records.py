@@ -16,7 +16,8 @@ _MISFIT = "_misfit"
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(r"\A\s*+\z")
+    """Empty or only white space. The first character settles it for most lines."""
+    return (F.ascii(line) <= ord(" ")) & line.rlike(r"\A\s*+\z")
 
 
 def non_empty(text: Column) -> Column:
@@ -39,12 +40,13 @@ def evaluated_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _one_object(line: Column, shape: DataType, options: Mapping[str, str] | None) -> Column:
-    # On its own, Spark's parser ignores whatever follows the first value and unpacks lists. As
-    # the first of exactly two list elements, the line has to be one object and nothing more.
+    # On its own, Spark's parser ignores whatever follows the first value, unpacks lists, and takes
+    # bad syntax in a nested field for a wrong type. So the line must first pass as one of exactly two
+    # elements of a well-formed list.
     options = {"allowNonNumericNumbers": "false", **(options or {}), "mode": "PERMISSIVE"}
-    pair = F.from_json(F.concat(F.lit("["), line, F.lit(",{}]")), ArrayType(shape), options)
-    alone = F.transform(F.array(pair), lambda both: F.when(F.size(both) == 2, F.get(both, 0)))
-    return F.when(line.rlike(r"\A\s*+\{"), alone[0])
+    pair = F.concat(F.lit("["), line, F.lit(",{}]"))
+    is_object = (line.startswith("{") | line.rlike(r"\A\s*+\{")) & (F.json_array_length(pair) == 2)
+    return F.when(is_object, F.get(F.from_json(pair, ArrayType(shape), options), 0))
 
 
 def json_object(line: Column, schema: StructType, options: Mapping[str, str] | None = None) -> Column:

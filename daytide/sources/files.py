@@ -19,10 +19,10 @@ from daytide.plans import templates
 from daytide.plans.windows import DEFAULT_DAYS, DEFAULT_TIME_ZONE, DayWindow, PathScheme
 from daytide.session import as_schema, empty_frame, quoted, tune_session
 from daytide.sources import globs, listing, odd_names
+from daytide.sources.listing import SINK_LOG
 from daytide.sources.options import ONE_OBJECT_PER_LINE, ReaderOptions
 from daytide.sources.storage import Folder
 
-SINK_LOG = "_spark_metadata"
 SINK_CLEANUP_REFUSAL = "A streaming sink's files cannot be deleted or archived: its commit log still names them."
 
 _LINE_SCHEMA = "line string"

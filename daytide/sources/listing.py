@@ -16,6 +16,8 @@ from daytide.plans import templates
 from daytide.session import as_schema, task_slots
 from daytide.sources.storage import open_store
 
+SINK_LOG = "_spark_metadata"
+
 _ROWS_PER_BATCH = 10_000
 _READ_BYTES = 1 << 20
 _FOLDERS = "pattern string, folder string, name string"
@@ -74,6 +76,8 @@ def list_patterns(
 
     def list_folder(store: FileSystem, base: str, pattern: str, folder: str, name: str) -> Iterator[tuple]:
         for match in _matching_entries(store, folder, name):
+            if match.base_name == SINK_LOG and not hidden:
+                continue
             top = folder if match.is_file else match.path
             for entry in [match] if match.is_file else _entries(store, top, recursive):
                 below = entry.path[len(top) + 1 :].split("/")

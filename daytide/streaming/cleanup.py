@@ -20,7 +20,7 @@ from daytide.plans import templates
 from daytide.session import materialize, never_broadcast, work_folder
 from daytide.sinks.writers import with_row_counts
 from daytide.sources import listing
-from daytide.sources.files import SINK_CLEANUP_REFUSAL, SINK_LOG
+from daytide.sources.files import SINK_CLEANUP_REFUSAL
 from daytide.sources.storage import Folder, open_store
 from daytide.streaming.ingest import IngestJob
 
@@ -90,7 +90,7 @@ class CleaningIngest:
     def run(self) -> None:
         """Ingest what is new, then clean up after every committed batch, of this run or an earlier one."""
         spark, source = self.job.spark, self.job.sources[0]
-        if source.sink_logs(spark, self.job.clock()) or Folder(spark, self.copy.root).exists(SINK_LOG):
+        if source.sink_logs(spark, self.job.clock()) or Folder(spark, self.copy.root).exists(listing.SINK_LOG):
             raise ValueError(SINK_CLEANUP_REFUSAL)
         try:
             self.job.run()
@@ -108,7 +108,8 @@ class CleaningIngest:
 
         def remove(store: FileSystem, base: str, path: str, logged_ms: int) -> Iterator[tuple]:
             entry = store.get_file_info(f"{base}/{path}")
-            if not entry.is_file or listing.modified_ms(entry) != logged_ms:
+            # On HDFS, Arrow gives whole seconds where Spark logged milliseconds.
+            if not entry.is_file or listing.modified_ms(entry) not in (logged_ms, logged_ms - logged_ms % 1000):
                 return
             if archive is None:
                 store.delete_file(entry.path)

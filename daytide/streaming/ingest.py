@@ -12,14 +12,15 @@ import threading
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from daytide.clock import Clock, utc_now
+from daytide.clock import Clock, utc, utc_now
 from daytide.session import settings, stream_defaults
 from daytide.sinks.writers import LEDGER, ROWS, FolderSink, TableSink
 from daytide.sources.files import FileSource
@@ -31,6 +32,7 @@ SLOW_LISTING_MS = 2_000
 _ONE_WRITER = {"spark.sql.streaming.stopActiveRunOnRestart": "false"}
 _NO_SECOND_TRIGGER = "36500 days"
 _STATUS_SECONDS = 0.02
+_REPORTS_KEPT = 99
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,10 @@ class BatchProgress:
     n_rows: int
     listing_ms: int
 
+    def log(self) -> None:
+        level = logging.WARNING if self.listing_ms > SLOW_LISTING_MS else logging.INFO
+        log.log(level, "Batch %d read %d rows after listing for %d ms.", self.batch_id, self.n_rows, self.listing_ms)
+
 
 @dataclass
 class IngestJob:
@@ -76,11 +82,12 @@ class IngestJob:
         first, on the same files, even if their days have left the window.
         """
         query = self.start(window_at or self.clock(), availableNow=True)
+        started = utc_now()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return report_progress(query)
+        return _report_batches(query, listed_since=started)
 
     def step(self) -> list[BatchProgress]:
         """As :meth:`run`, but stop after one batch, so that a cap on files bounds the whole run."""
@@ -90,7 +97,7 @@ class IngestJob:
                 continue
         finally:
             query.stop()
-        return report_progress(query)
+        return _report_batches(query)
 
     def backfill(self, days: int) -> list[BatchProgress]:
         """Run once over a wider window, to recover the days that an outage skipped.
@@ -206,8 +213,9 @@ class Follower:
         if failure := self.query.exception():
             raise failure
         latest = self.query.lastProgress
-        if latest is not None and latest.batchId != self._last_reported:
-            self._last_reported = _note(latest).batch_id
+        if latest is not None and _ran_a_batch(latest) and latest.batchId != self._last_reported:
+            self._last_reported = latest.batchId
+            _describe(latest).log()
         now = self._job.clock()
         if self._job.globs(now) == self._globs:
             return False
@@ -237,13 +245,25 @@ class Follower:
             raise failure
 
 
-def report_progress(query: StreamingQuery) -> list[BatchProgress]:
-    """The batches that a query ran lately, each also written to the log."""
-    return [_note(progress) for progress in query.recentProgress if "addBatch" in progress.durationMs]
+def _ran_a_batch(progress: StreamingQueryProgress) -> bool:
+    return "addBatch" in progress.durationMs
+
+
+def _describe(progress: StreamingQueryProgress) -> BatchProgress:
+    return BatchProgress(progress.batchId, progress.numInputRows, progress.durationMs.get("latestOffset", 0))
 
 
-def _note(progress) -> BatchProgress:
-    batch = BatchProgress(progress.batchId, progress.numInputRows, progress.durationMs.get("latestOffset", 0))
-    level = logging.WARNING if batch.listing_ms > SLOW_LISTING_MS else logging.INFO
-    log.log(level, "Batch %d read %d rows after listing for %d ms.", batch.batch_id, batch.n_rows, batch.listing_ms)
-    return batch
+def _report_batches(query: StreamingQuery, listed_since: datetime | None = None) -> list[BatchProgress]:
+    """Log and return the batches that a query ran lately.
+
+    A query that stops by itself lists once, before its first batch, where Spark does not time it.
+    """
+    ran = list(filter(_ran_a_batch, query.recentProgress))
+    batches = list(map(_describe, ran))
+    # Spark keeps only so many reports; once it has dropped some, the first one left is not the first batch's.
+    if listed_since and 0 < len(ran) < _REPORTS_KEPT:
+        waited = max(utc(ran[0].timestamp) - listed_since, timedelta(0)) // timedelta(milliseconds=1)
+        batches[0] = replace(batches[0], listing_ms=batches[0].listing_ms + waited)
+    for batch in batches:
+        batch.log()
+    return batches

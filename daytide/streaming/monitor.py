@@ -96,9 +96,11 @@ class CappedIngest:
         self.job.step()
 
     def note_expired(self, before: datetime, now: datetime) -> None:
-        """Record the unread files that the window of ``before`` held and that of ``now`` does not."""
-        source = self.job.source
-        dropped = set(source.scheme.patterns(before)) - set(source.scheme.patterns(now))
+        """Record the unread files of all days that left the window since ``before``, also during an outage."""
+        source, times = self.job.source, [before]
+        while (stride := source.scheme.span() / 2) and times[-1] + stride < now:
+            times.append(times[-1] + stride)
+        dropped = {pattern for at in times for pattern in source.scheme.patterns(at)} - set(source.scheme.patterns(now))
         files = replace(source, scheme=FixedPaths(tuple(dropped))).files(self.job.spark, now)
         unread = files.join(self.job.ledger(), "path", "left_anti").select("path", "modified_at", "size_bytes")
         expired = unread.withColumns({**source.scheme.columns(F.col("path")), "expired_at": F.lit(now)})

@@ -130,6 +130,17 @@ def test_backlog_that_expires_with_its_day_is_reported(make_job, landing):
         CappedIngest(make_job(), log_root)
 
 
+def test_days_that_an_outage_skipped_expire_too(make_job, landing):
+    capped = CappedIngest(make_job(maxFilesPerTrigger=1), str(landing.folder / "expiry"))
+    capped.poll()
+    skipped = [landing.put_ids(day, "f", 1) for day in ("02/29", "03/04", "03/07")]
+    landing.put_ids("02/28", "before-the-job", 1)
+    landing.put_ids("03/08", "current", 2)
+    landing.set_time("2024-03-09 00:00")
+    capped.poll()
+    assert values(capped.expired(), "path") == skipped and values(capped.job.output()) == [2]
+
+
 def test_runs_tell_absent_days_from_idle_ones(make_job, landing):
     watched = WatchedIngest(make_job(), str(landing.folder / "runs"))
     watched.run()

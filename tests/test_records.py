@@ -42,7 +42,7 @@ def test_only_one_whole_object_is_an_object(spark):
         '{"id":NaN}',
     ]
     objects = [WHOLE, WHOLE.replace('"', "'"), " {} ", '{"id":"x","actor":3,"tags":{}}']
-    lines = [*cut_off, *others, *objects]
+    lines = [*cut_off, *others, WHOLE.replace('"x",null', '"x",nll'), *objects]
     for schema in (AUDIT.schema, "id long", "tags array<int>, actor struct<name: int>"):
         found = parsed(spark, lines, lambda line: records.json_object(line, as_schema(schema)).isNotNull())
         assert {line for line, is_object in found.items() if is_object} == set(objects)
