@@ -60,15 +60,27 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.withColumns({field: F.col(name)[field] for field in frame.schema[name].dataType.names}).drop(name)
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+def attach(docs: DataFrame, findings: DataFrame, **also_on: str) -> tuple[DataFrame, str]:
     """Join each document to its row of ``findings``, which has at most one for each ``KEY``.
 
     Returns the documents with one more column, and its name. It is a struct of the other columns of
-    ``findings``, and null for a document without a row there.
+    ``findings``, and null for a document without a row there. ``also_on`` extends the key: it names
+    for a column of ``findings`` the column of ``docs`` that must equal it.
     """
     *key, found = (spare_name(docs, f"_{name}") for name in (*KEY, "found"))
-    packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns)).toDF(*key, found)
-    return docs.withColumns(dict(zip(key, key_columns()))).join(packed, key, "left").drop(*key), found
+    on = [*key, *also_on.values()]
+    packed = findings.select(*KEY, *also_on, F.struct(*findings.drop(*KEY, *also_on).columns)).toDF(*on, found)
+    return docs.withColumns(dict(zip(key, key_columns()))).join(packed, on, "left").drop(*key), found
+
+
+def without_lines(numbers: Column) -> Column:
+    """The text without the lines that have these numbers, counted from 0; unchanged if that list is null."""
+    text = F.col("text").cast("string")
+    lines = F.split(text, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    # Binding the lines as a lambda's argument splits the text once, not again for each line.
+    joined = F.transform(F.array(lines), lambda own: F.array_join(F.transform(kept, lambda at: F.get(own, at)), "\n"))
+    return F.when(numbers.isNull(), text).otherwise(joined[0])
 
 
 def lane_of(spark: SparkSession, *spread_by: Column | str) -> Column:

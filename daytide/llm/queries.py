@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.llm import bpe, language, packing, urls
+from daytide.llm import bpe, language, licenses, line_templates, near_duplicates, packing, quality, substrings, urls
 from daytide.llm.tokenizing import tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -42,6 +42,38 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without its boilerplate lines, and how many those were."""
+    cleaned = line_templates.remove_boilerplate(read_documents(spark, folder))
+    return cleaned.select("doc_id", "n_removed_lines", "clean_text")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics of every document, and whether the quality rules keep it. Its ``source`` is its host."""
+    judged = quality.apply_quality_rules(read_documents(spark, folder))
+    statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "n_removed_words")
+
+
+def words_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in repeated windows of 35, and a checksum of the others."""
+    cleaned = substrings.remove_repeats(read_documents(spark, folder), window=35)
+    spaced = F.regexp_replace(F.coalesce("clean_text", F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
+def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses whose notices every document holds, and where."""
+    return licenses.scan_licenses(read_documents(spark, folder)).select("doc_id", "licenses", "matches")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, where documents that share 80 percent of their word pairs are linked."""
+    similarity = near_duplicates.Similarity(shingle_words=2, percent=80)
+    groups = near_duplicates.near_duplicate_groups(read_documents(spark, folder), similarity)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether ``URL_RULES`` allow each page. Pages that no rule fits are allowed."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")

@@ -77,6 +77,21 @@ def map_texts(
     return frame.mapInArrow(apply, returns)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``key``: about ``rows`` each, and never a key in two of them."""
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
+        while len(waiting) > rows:
+            keys = waiting[key].to_numpy()
+            if (cut := int(np.searchsorted(keys, keys[rows - 1], "right"))) == len(keys):
+                break
+            yield waiting[:cut]
+            waiting = waiting[cut:]
+    if waiting is not None and len(waiting):
+        yield waiting
+
+
 def keys_at(batch: pa.RecordBatch, rows: np.ndarray | list[int]) -> dict[str, pa.Array]:
     """The document key of each given row of a batch."""
     rows = pa.array(rows, pa.int64())
