@@ -7,14 +7,21 @@ that grows with the number of files runs in tasks, which reach the store with :f
 from __future__ import annotations
 
 import json
+import os
 import re
+import tempfile
 import time
 import uuid
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from daytide.session import work_folder
+
 
 class Folder:
     """A folder on any file system that the session can reach. It need not exist."""
@@ -74,6 +81,34 @@ class Folder:
         if draft != name and not self._fs.rename(self._at(draft), self._at(name)):
             raise OSError(f"Could not publish {self.uri}/{name}.")
 
+    def claim(self, name: str, text: str) -> bool:
+        """Make a new file unless it exists, and say whether it was made. Of several rivals one succeeds.
+
+        Hadoop's rename refuses an existing target, except on a local disk, where a hard link does.
+        """
+        if not self.uri.startswith("file:"):
+            try:
+                self.create(name, text)
+            except (OSError, Py4JJavaError):
+                if not self.exists(name):
+                    raise
+            return self.read(name) == text
+        target = f"{open_store(self.uri)[1]}/{name}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with tempfile.NamedTemporaryFile("w", prefix=".", dir=os.path.dirname(target), encoding="utf-8") as draft:
+            draft.write(text)
+            draft.flush()
+            os.chmod(draft.name, 0o644)
+            try:
+                os.link(draft.name, target)
+            except FileExistsError:
+                return False
+        return True
+
+    def size(self, name: str) -> int:
+        """The bytes of all files below an entry."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def latest(self, subfolder: str) -> dict | None:
         """The last document given to :meth:`publish`, if any."""
         names = self.names(subfolder)
@@ -86,6 +121,17 @@ class Folder:
         self.create(f"{subfolder}/{version:010d}.json", json.dumps(document))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it with its content when the block ends."""
+    folder = Folder(spark, work_folder(spark, "scratch"))
+    folder._fs.mkdirs(folder._at(""))
+    try:
+        yield folder.uri
+    finally:
+        folder._fs.delete(folder._at(""), True)
+
+
 def attempt_id() -> str:
     """A name for one try at a write. Later tries sort after earlier ones."""
     return f"t{time.time_ns():020d}{uuid.uuid4().hex[:4]}"
