@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.session import quoted, save_table, settings, work_folder
+from daytide.sources.storage import scratch_folder
 
 KEY = ("id", "digest")
 KEY_SCHEMA = "id long, digest long"
@@ -19,6 +22,7 @@ _WHILE_STORING = {
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def text_bytes() -> Column:
@@ -37,8 +41,27 @@ def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Compute a step once, into a table in the shared folder."""
+    folder = work_folder(frame.sparkSession, name)
+    if scratch := _scratch.get():
+        folder = f"{scratch}/{folder.rpartition('/')[2]}"
     with settings(frame.sparkSession, _WHILE_STORING):
-        return save_table(frame, work_folder(frame.sparkSession, name))
+        return save_table(frame, folder)
+
+
+def stores_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function of a DataFrame store its result, and then remove the tables that it stored on the way."""
+
+    @wraps(steps)
+    def run(frame: DataFrame, *args: object, **kwargs: object) -> DataFrame:
+        with scratch_folder(frame.sparkSession) as folder:
+            outer = _scratch.set(folder)
+            try:
+                result = steps(frame, *args, **kwargs)
+            finally:
+                _scratch.reset(outer)
+            return stored(result, steps.__name__.strip("_"))
+
+    return run
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, stored, without_lines
+from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, stored, stores_result, without_lines
 from daytide.llm.words import keys_at, map_texts
 
 WILDCARD = "<*>"
@@ -47,6 +47,7 @@ def masked_tokens(line: bytes) -> list[bytes]:
     return [WILDCARD.encode() if _VARIABLE.search(token) else token for token in tokens]
 
 
+@stores_result
 def boilerplate_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The document key, ``line_no`` from 0 and ``template`` of each line whose template recurs."""
     lines = _lines_in_busy_leaves(keyed_texts(docs), tree)
@@ -65,12 +66,13 @@ def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     null text stays null, and input columns named like the results are replaced.
     """
     removed = boilerplate_lines(docs, tree).groupBy(*KEY).agg(F.collect_set("line_no").alias("lines"))
-    joined, found = attach(docs, stored(removed, "boilerplate"))
+    joined, found = attach(docs, removed)
     lines = F.col(found)["lines"]
     results = {"clean_text": without_lines(lines), "n_removed_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long")}
     return joined.withColumns(results).drop(found)
 
 
+@stores_result
 def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     """A leaf that too few texts reach has no recurring template, so its tokens need not be counted."""
 
@@ -89,7 +91,7 @@ def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = stored(map_texts(texts, parse, f"{KEY_SCHEMA}, line_no int, leaf long, tokens string"), "parsed-lines")
     leaves = lines.groupBy("leaf").agg(F.count_distinct("digest").alias("documents"))
     busy = stored(leaves.where(F.col("documents") >= tree.min_documents).select("leaf"), "busy-leaves")
-    return stored(lookup(lines, busy, ["leaf"], KEY), "busy-lines")
+    return lookup(lines, busy, ["leaf"], KEY)
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:

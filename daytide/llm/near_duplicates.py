@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, same_columns, spare_name, stored
+from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, same_columns, spare_name, stored, stores_result
 from daytide.llm.one_permutation import BINS_PER_BAND, Sketcher, hashed_shingles, shingles
 from daytide.llm.words import map_texts, whole_groups
 from daytide.operators.graphs import connected_components
@@ -74,6 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return once.unionAll(same_columns(repeated.dropDuplicates(["doc_id", text]), docs))
 
 
+@stores_result
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each document key: ``n_rows``, ``n_shingles``, ``component_id`` and whether it ``is_first`` there."""
     texts = keyed_texts(docs, F.col("doc_id").cast("long"))
@@ -83,7 +84,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # Nodes are numbered as they are stored, so that a repeated task cannot change a number in use.
     nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
     firsts = nodes.select("node", *(f"rank.{name}" for name in KEY))
-    components = _components(_one_each(firsts.join(sketches, list(KEY))), firsts.join(texts, list(KEY)), similarity)
+    components = _components(firsts.join(sketches.dropDuplicates(list(KEY)), list(KEY)), texts, similarity)
 
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     leaders = placed.groupBy("component").agg(F.min("rank").alias("leader"))
@@ -91,12 +92,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     documents = sketches.groupBy(*KEY, "doc_id", "shingle_set", "n_shingles").agg(F.count("*").alias("n_rows"))
     led = lookup(documents, set_leaders, ["shingle_set"], KEY, "left").withColumn("leader", F.coalesce("leader", rank))
     component_id = F.when(~F.col("leader.no_id"), F.col("leader.id")).alias("component_id")
-    return stored(led.select(*KEY, "n_rows", "n_shingles", component_id, (F.col("leader") == rank).alias("is_first")), "groups")
-
-
-def _one_each(nodes: DataFrame) -> DataFrame:
-    """Repeated rows have joined their node more than once."""
-    return nodes.dropDuplicates(list(KEY))
+    return led.select(*KEY, "n_rows", "n_shingles", component_id, (F.col("leader") == rank).alias("is_first"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -117,20 +113,22 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, sketch, _SKETCHES)
 
 
+@stores_result
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the nodes that share a bucket with another."""
-    nodes = stored(nodes.select("node", "n_shingles", "bands"), "node-sketches")
+    nodes = stored(nodes.select("node", *KEY, "n_shingles", "bands"), "node-sketches")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
     shared = stored(buckets.where(F.col("size") > 1).drop("size"), "buckets")
     members = stored(lookup(members, shared, ["bucket"], ["node"]), "members")
-    candidates = members.select("node").distinct()
-    texts = stored(texts.join(candidates, "node", "left_semi").select("node", "text").dropDuplicates(["node"]), "candidates")
+    nodes = stored(nodes.join(members.select("node").distinct(), "node"), "candidates")
+    candidates = nodes.select("node")
+    texts = stored(nodes.join(texts, list(KEY)).dropDuplicates(list(KEY)).select("node", "text"), "candidate-texts")
 
     stars = members.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
     links = _confirmed(stars, texts, similarity)
     components = stored(_with_singles(connected_components(links), candidates), "components")
-    further = _further_candidates(members.drop("centre"), components.join(nodes, "node"), similarity)
+    further = _further_candidates(members.drop("centre"), components.join(nodes.drop(*KEY), "node"), similarity)
     if further is None or (more := _confirmed(further, texts, similarity)).isEmpty():
         return components
     return _with_singles(connected_components(components.unionAll(more)), candidates)

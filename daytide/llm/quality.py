@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, spare_name, stored, text_bytes, with_fields, without_lines
+from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, spare_name, stored, stores_result, text_bytes, with_fields, without_lines
 from daytide.llm.words import Words, covered, flat_bytes, keys_at, map_texts, row_ids, struct_of, text_function
 from daytide.session import quoted
 
@@ -78,6 +78,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     return measured.withColumns(results).drop(found, own_host)
 
 
+@stores_result
 def _frequent_lines(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     """The lines to remove. Only their hashes are shuffled, and counts are combined before they are."""
     lines = stored(map_texts(texts, _hashed_lines, f"{KEY_SCHEMA}, host long, line_no int, line long, n_words int"), "lines")

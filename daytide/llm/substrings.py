@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytide.llm.fm_index import FMIndex
-from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, stored, text_bytes, with_fields
+from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, stored, stores_result, text_bytes, with_fields
 from daytide.llm.words import Words, covered, gram_hashes, keys_at, map_texts, offsets_of, ranges, whole_groups
 
 _ANCHORS = f"{KEY_SCHEMA}, anchor long, start int, n_windows int, echoes boolean, shape int"
@@ -30,6 +30,7 @@ _PASSAGES = f"{KEY_SCHEMA}, start int, route long, passage binary, words binary"
 _REPEATS = "passage binary, starts array<int>, stops array<int>"
 
 
+@stores_result
 def repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 400_000, shape_sampling: int = 16) -> DataFrame:
     """For each document key with a repeated window: ``spans`` of words, from ``start`` up to ``stop``.
 
@@ -49,7 +50,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 400_000
     found = lookup(passages.select(*KEY, "start", "passage"), repeats, ["passage"], (*KEY, "start"))
     intervals = found.select(*KEY, "start", F.inline(F.arrays_zip("starts", "stops")))
     span = F.struct((F.col("start") + F.col("starts")).alias("start"), (F.col("start") + F.col("stops")).alias("stop"))
-    return stored(intervals.groupBy(*KEY).agg(F.collect_set(span).alias("spans")), "spans")
+    return intervals.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, **search: int) -> DataFrame:
@@ -65,6 +66,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, **search: int) -> DataFram
     return with_fields(joined, _cut(F.col(found)["spans"])).drop(found)
 
 
+@stores_result
 def _runs_of_repeated_anchors(texts: DataFrame, window: int, shape_sampling: int) -> DataFrame:
     """For each document key, the ``runs`` of windows whose anchor occurs again, and if that is ``crowded``."""
     anchors = stored(map_texts(texts, lambda batch: _anchors(batch, window, shape_sampling), _ANCHORS), "anchors")
@@ -73,7 +75,7 @@ def _runs_of_repeated_anchors(texts: DataFrame, window: int, shape_sampling: int
     counted = anchors.groupBy("anchor").agg(F.sum(1 + F.col("echoes").cast("int")).alias("count"), (shapes == -1).alias("crowded"))
     repeated = stored(counted.where(F.col("count") > 1).drop("count"), "repeated-anchors")
     runs = lookup(anchors.drop("echoes", "shape"), repeated, ["anchor"], (*KEY, "start"))
-    return stored(runs.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "n_windows", "crowded")).alias("runs")), "runs")
+    return runs.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "n_windows", "crowded")).alias("runs"))
 
 
 def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
