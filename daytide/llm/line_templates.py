@@ -90,7 +90,7 @@ def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
     lines = stored(map_texts(texts, parse, f"{KEY_SCHEMA}, line_no int, leaf long, tokens string"), "parsed-lines")
     leaves = lines.groupBy("leaf").agg(F.count_distinct("digest").alias("documents"))
-    busy = stored(leaves.where(F.col("documents") >= tree.min_documents).select("leaf"), "busy-leaves")
+    busy = leaves.where(F.col("documents") >= tree.min_documents).select("leaf")
     return lookup(lines, busy, ["leaf"], KEY)
 
 
@@ -111,4 +111,4 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     template = F.transform("tokens", lambda token, at: F.when(F.array_contains("mask", at), WILDCARD).otherwise(token))
     similar = generalised.where(F.size("kept") >= tree.min_similarity * F.size("tokens"))
     own = distinct.where(is_own_template).select("line", F.col("tokens").alias("template"))
-    return stored(own.unionAll(similar.select("line", F.array_join(template, " "))), "templates")
+    return own.unionAll(similar.select("line", F.array_join(template, " ")))

@@ -88,7 +88,7 @@ def _frequent_lines(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     documents = F.col("documents")
     too_many = (documents > limits.max_line_documents) | (documents > limits.max_line_share * F.col("host_documents"))
     frequent = lookup(stored(shared, "shared-lines"), host_sizes, ["host"], ["line"]).where(too_many)
-    return lookup(lines, stored(frequent.select("host", "line"), "frequent-lines"), ["host", "line"], KEY).distinct()
+    return lookup(lines, frequent.select("host", "line"), ["host", "line"], KEY).distinct()
 
 
 def normalise_line(line: bytes) -> bytes:

@@ -73,7 +73,7 @@ def _runs_of_repeated_anchors(texts: DataFrame, window: int, shape_sampling: int
     # One passage shape in some sets one of 64 bits, so all are set only where there are thousands.
     shapes = F.bit_or(F.when(F.col("shape") < 64, F.expr("shiftleft(1L, shape)")).otherwise(0))
     counted = anchors.groupBy("anchor").agg(F.sum(1 + F.col("echoes").cast("int")).alias("count"), (shapes == -1).alias("crowded"))
-    repeated = stored(counted.where(F.col("count") > 1).drop("count"), "repeated-anchors")
+    repeated = counted.where(F.col("count") > 1).drop("count")
     runs = lookup(anchors.drop("echoes", "shape"), repeated, ["anchor"], (*KEY, "start"))
     return runs.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "n_windows", "crowded")).alias("runs"))
 
