@@ -43,8 +43,12 @@ class ByteLevelCodec(WordCachingTokenizer):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         byte_of, vocabulary = _byte_of_character(), self.library.get_vocab(with_added_tokens=False)
-        added = {token_id: token.content.encode() for token_id, token in self.library.get_added_tokens_decoder().items()}
-        spelled = {token_id: bytes(map(byte_of.get, token)) for token, token_id in vocabulary.items() if token_id not in added}
+        added = {
+            token_id: token.content.encode() for token_id, token in self.library.get_added_tokens_decoder().items()
+        }
+        spelled = {
+            token_id: bytes(map(byte_of.get, token)) for token, token_id in vocabulary.items() if token_id not in added
+        }
         spelled |= added
         tokens = [spelled.get(token_id, b"") for token_id in range(max(spelled) + 2)]
         self._tokens = pa.array(tokens, pa.large_binary())
@@ -149,9 +153,17 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, leaf_bytes: int = 32_768,
     long_texts = texts.where(is_long).withColumn("digest", F.xxhash64("text"))
     leaves = map_texts(long_texts, split, "doc_id long, digest long, leaf int, text binary")
     spread = leaves.groupBy(leaves.columns).agg(F.count("*").alias("copies"))
-    encoded = map_texts(spread, encode_leaves, "doc_id long, digest long, leaf int, copies long, ids binary", _SLICE_BYTES)
-    trees = encoded.groupBy("doc_id", "digest", "copies").agg(F.sort_array(F.collect_list(F.struct("leaf", "ids"))).alias("leaves"))
-    return map_texts(texts.where(~is_long), encode_whole, returns, _SLICE_BYTES).unionAll(trees.mapInArrow(join_leaves, returns))
+    encoded = map_texts(
+        spread, encode_leaves, "doc_id long, digest long, leaf int, copies long, ids binary", _SLICE_BYTES
+    )
+    trees = (
+        encoded.groupBy("doc_id", "digest", "copies")
+        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids"))).alias("leaves"))
+    )
+    return (
+        map_texts(texts.where(~is_long), encode_whole, returns, _SLICE_BYTES)
+        .unionAll(trees.mapInArrow(join_leaves, returns))
+    )
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -175,7 +187,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def _shared_codec(frame: DataFrame, path: str) -> SharedTokenizer:
     settings = json.loads(Path(path).read_text(encoding="utf-8"))
     splitter = settings["pre_tokenizer"] or {}
-    is_plain = not settings["normalizer"] and not splitter.get("add_prefix_space") and not settings["model"].get("dropout")
+    is_plain = (
+        not settings["normalizer"] and not splitter.get("add_prefix_space") and not settings["model"].get("dropout")
+    )
     if settings["model"].get("type") != "BPE" or splitter.get("type") != "ByteLevel" or not is_plain:
         raise ValueError(f"{path} is not a byte-level BPE that leaves its text unchanged")
     return SharedTokenizer(frame.sparkSession, path, ByteLevelCodec)

@@ -76,7 +76,9 @@ class CommonPrefixes:
         self._tree[self._leaves + 1 : self._leaves + len(lengths)] = lengths[1:]
         level = self._leaves
         while level := level // 2:
-            self._tree[level : 2 * level] = np.minimum(self._tree[2 * level : 4 * level : 2], self._tree[2 * level + 1 : 4 * level : 2])
+            self._tree[level : 2 * level] = np.minimum(
+                self._tree[2 * level : 4 * level : 2], self._tree[2 * level + 1 : 4 * level : 2]
+            )
 
     def enclosing(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The next larger interval of suffixes with a common prefix, and the length of that prefix."""

@@ -32,7 +32,9 @@ def text_bytes() -> Column:
 
 def key_columns() -> list[Column]:
     """``KEY``: two numbers, never null, that tell documents apart even where ids are null or repeat."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text_bytes()).alias("digest")]
+    return [
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text_bytes()).alias("digest")
+    ]
 
 
 def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -111,7 +113,9 @@ def lane_of(spark: SparkSession, *spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(max(_MIN_LANES, shuffle_partitions(spark)))).cast("int")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row for each key, however many of ``rows`` share a key.
 
     Rows are salted by ``spread_by``, and a row of the table is copied only to the salts in use for

@@ -67,7 +67,9 @@ class Island:
         loads = np.bincount(partial + 1, self.lengths).astype(np.int64)[1:]
         open_bins = np.flatnonzero((loads > 0) & (loads < self.capacity))
         gaps = sorted(zip((self.capacity - loads[open_bins]).tolist(), open_bins.tolist()))
-        waiting = waiting[np.argsort(-self.lengths[waiting] * self.random.normal(1, noise, len(waiting)), kind="stable")]
+        waiting = waiting[
+            np.argsort(-self.lengths[waiting] * self.random.normal(1, noise, len(waiting)), kind="stable")
+        ]
         n_bins, chosen = len(loads), []
         for length in self.lengths[waiting].tolist():
             if (place := bisect_left(gaps, (length, 0))) < len(gaps):

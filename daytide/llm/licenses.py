@@ -64,7 +64,10 @@ def scan_licenses(
     verified = _verified(candidates.join(F.broadcast(known.drop("words")), "notice"), min_containment)
     joined, found = attach(docs, _best_matches(verified))
     matches = F.coalesce(F.col(found)["matches"], F.array().cast(_MATCHES))
-    return joined.withColumns({"licenses": F.array_sort(F.array_distinct(matches["license"])), "matches": matches}).drop(found)
+    return (
+        joined.withColumns({"licenses": F.array_sort(F.array_distinct(matches["license"])), "matches": matches})
+        .drop(found)
+    )
 
 
 def _words(text: str) -> Column:
@@ -113,7 +116,10 @@ def _banded(windows: DataFrame, bands: int) -> DataFrame:
 def _notice_table(spark: SparkSession, notices: Sequence[tuple[str, str]]) -> DataFrame:
     rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(notice).alias("text")) for name, notice in notices))
     table = spark.range(1, numPartitions=1).select(F.posexplode(rows).alias("notice", "row")).select("notice", "row.*")
-    return table.select("notice", "license", _words("text").alias("words")).withColumn("shingles", F.array_distinct(_all_shingles()))
+    return (
+        table.select("notice", "license", _words("text").alias("words"))
+        .withColumn("shingles", F.array_distinct(_all_shingles()))
+    )
 
 
 def _notice_bands(known: DataFrame, bands: int) -> DataFrame:

@@ -68,7 +68,9 @@ def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     removed = boilerplate_lines(docs, tree).groupBy(*KEY).agg(F.collect_set("line_no").alias("lines"))
     joined, found = attach(docs, removed)
     lines = F.col(found)["lines"]
-    results = {"clean_text": without_lines(lines), "n_removed_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long")}
+    results = {
+        "clean_text": without_lines(lines), "n_removed_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long")
+    }
     return joined.withColumns(results).drop(found)
 
 
@@ -100,7 +102,9 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     distinct = stored(distinct, "distinct-lines")
     # A line that recurs by itself is its own template, but its tokens still count in its leaf.
     is_own_template = F.col("documents") >= tree.min_documents
-    cells = distinct.select("line", "leaf", "documents", F.posexplode(F.split("tokens", " ")).alias("position", "token"))
+    cells = distinct.select(
+        "line", "leaf", "documents", F.posexplode(F.split("tokens", " ")).alias("position", "token")
+    )
     cells = cells.select("line", "documents", "position", F.xxhash64("leaf", "position", "token").alias("cell"))
     constants = cells.groupBy("cell").agg(F.sum("documents").alias("documents")).where(is_own_template).select("cell")
     agreed = lookup(cells.where(~is_own_template).drop("documents"), constants, ["cell"], ["line"])

@@ -63,7 +63,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
         }
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return map_texts(texts, cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary", _SLICE_BYTES)
+    return map_texts(
+        texts, cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary", _SLICE_BYTES
+    )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Search()) -> DataFrame:

@@ -11,7 +11,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, spare_name, stored, stores_result, text_bytes, with_fields, without_lines
+from daytide.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    attach,
+    keyed_texts,
+    lookup,
+    spare_name,
+    stored,
+    stores_result,
+    text_bytes,
+    with_fields,
+    without_lines,
+)
 from daytide.llm.words import Words, covered, flat_bytes, keys_at, map_texts, row_ids, struct_of, text_function
 from daytide.session import quoted
 
@@ -62,7 +74,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     """
     host_hash = F.xxhash64(F.col(quoted(host)).cast("string"))
     frequent = _frequent_lines(keyed_texts(docs, host_hash.alias("host")), limits)
-    by_document = frequent.groupBy(*KEY, "host").agg(F.collect_list("line_no").alias("lines"), F.sum("n_words").alias("n_words"))
+    by_document = frequent.groupBy(*KEY, "host").agg(
+        F.collect_list("line_no").alias("lines"), F.sum("n_words").alias("n_words")
+    )
 
     own_host = spare_name(docs, "_host")
     measured, found = attach(with_text_statistics(docs.withColumn(own_host, host_hash)), by_document, host=own_host)
@@ -81,7 +95,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 @stores_result
 def _frequent_lines(texts: DataFrame, limits: QualityLimits) -> DataFrame:
     """The lines to remove. Only their hashes are shuffled, and counts are combined before they are."""
-    lines = stored(map_texts(texts, _hashed_lines, f"{KEY_SCHEMA}, host long, line_no int, line long, n_words int"), "lines")
+    lines = stored(
+        map_texts(texts, _hashed_lines, f"{KEY_SCHEMA}, host long, line_no int, line long, n_words int"), "lines"
+    )
     host_sizes = lines.select("host", *KEY).distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct(*KEY).alias("documents"))
     shared = counts.where(F.col("documents") >= min(limits.min_line_documents, limits.max_line_documents + 1))

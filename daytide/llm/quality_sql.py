@@ -8,8 +8,9 @@ WITH docs AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM docs
 ), windows AS (
-    SELECT doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    SELECT doc_id, place, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS run
     FROM placed QUALIFY place + 4 <= n_words
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place + shift) AS n

@@ -58,7 +58,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def words_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in repeated windows of 35, and a checksum of the others."""
     cleaned = substrings.remove_repeats(read_documents(spark, folder), window=35)
-    spaced = F.regexp_replace(F.coalesce("clean_text", F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
+    spaced = F.regexp_replace(
+        F.coalesce("clean_text", F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "
+    )
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
 
 
@@ -77,7 +79,9 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether ``URL_RULES`` allow each page. Pages that no rule fits are allowed."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+    return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)).select(
+        "page_id", "host", "path", "rule", "verdict"
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytide.llm.fm_index import FMIndex
-from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, stored, stores_result, text_bytes, with_fields
+from daytide.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    attach,
+    keyed_texts,
+    lookup,
+    stored,
+    stores_result,
+    text_bytes,
+    with_fields,
+)
 from daytide.llm.words import Words, covered, gram_hashes, keys_at, map_texts, offsets_of, ranges, whole_groups
 
 _ANCHORS = f"{KEY_SCHEMA}, anchor long, start int, n_windows int, echoes boolean, shape int"
@@ -31,7 +41,9 @@ _REPEATS = "passage binary, starts array<int>, stops array<int>"
 
 
 @stores_result
-def repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 400_000, shape_sampling: int = 16) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = 35, shard_words: int = 400_000, shape_sampling: int = 16
+) -> DataFrame:
     """For each document key with a repeated window: ``spans`` of words, from ``start`` up to ``stop``.
 
     Spans may overlap. ``shard_words`` bounds an index, and with it a task's memory. An anchor is dealt
@@ -41,7 +53,9 @@ def repeated_spans(docs: DataFrame, window: int = 35, shard_words: int = 400_000
         raise ValueError("window must be at least 1")
     texts = keyed_texts(docs)
     runs = _runs_of_repeated_anchors(texts, window, shape_sampling)
-    passages = stored(map_texts(texts.join(runs, list(KEY)), lambda batch: _passages(batch, window), _PASSAGES), "passages")
+    passages = stored(
+        map_texts(texts.join(runs, list(KEY)), lambda batch: _passages(batch, window), _PASSAGES), "passages"
+    )
 
     distinct = passages.groupBy("route", "passage", "words").agg((F.count("*") > 1).alias("doubled"))
     shards = distinct.repartition("route").sortWithinPartitions("route")
@@ -72,7 +86,10 @@ def _runs_of_repeated_anchors(texts: DataFrame, window: int, shape_sampling: int
     anchors = stored(map_texts(texts, lambda batch: _anchors(batch, window, shape_sampling), _ANCHORS), "anchors")
     # One passage shape in some sets one of 64 bits, so all are set only where there are thousands.
     shapes = F.bit_or(F.when(F.col("shape") < 64, F.expr("shiftleft(1L, shape)")).otherwise(0))
-    counted = anchors.groupBy("anchor").agg(F.sum(1 + F.col("echoes").cast("int")).alias("count"), (shapes == -1).alias("crowded"))
+    counted = (
+        anchors.groupBy("anchor")
+        .agg(F.sum(1 + F.col("echoes").cast("int")).alias("count"), (shapes == -1).alias("crowded"))
+    )
     repeated = counted.where(F.col("count") > 1).drop("count")
     runs = lookup(anchors.drop("echoes", "shape"), repeated, ["anchor"], (*KEY, "start"))
     return runs.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "n_windows", "crowded")).alias("runs"))
@@ -98,7 +115,9 @@ def _anchors(batch: pa.RecordBatch, window: int, shape_sampling: int) -> dict[st
     is_new = np.ones(len(starts), bool)
     is_new[1:] = (least[1:] != least[:-1]) | (owners[1:] != owners[:-1])
     firsts = np.flatnonzero((numbers - np.maximum.accumulate(numbers * is_new)) % longest == 0)
-    anchors, starts, owners, counts = least[firsts], starts[firsts], owners[firsts], np.diff(firsts, append=len(numbers))
+    anchors, starts, owners, counts = least[firsts], starts[firsts], owners[firsts], np.diff(
+        firsts, append=len(numbers)
+    )
 
     # Two windows of one run can be equal only if its anchor stands in it twice.
     in_order = np.sort(grams)
@@ -125,7 +144,10 @@ def _passages(batch: pa.RecordBatch, window: int) -> dict[str, object]:
     owners, anchors, crowded = (np.repeat(values, parts) for values in (owners, anchors, crowded))
 
     words = [text.split() for text in batch["text"].to_pylist()]
-    passages = [b" ".join(words[owner][start:stop]) for owner, start, stop in zip(owners.tolist(), starts.tolist(), (starts + sizes).tolist())]
+    passages = [
+        b" ".join(words[owner][start:stop])
+        for owner, start, stop in zip(owners.tolist(), starts.tolist(), (starts + sizes).tolist())
+    ]
     names = [xxhash.xxh3_128_digest(passage) for passage in passages]
     return {
         **keys_at(batch, owners),
@@ -150,7 +172,9 @@ def _search(batches: Iterable[pa.RecordBatch], window: int, shard_words: int) ->
         owners = np.searchsorted(bounds, edges[::2], "right") - 1
         found, counts = np.unique(owners, return_counts=True)
         offsets = offsets_of(counts).astype(np.int32)
-        ends = [pa.ListArray.from_arrays(offsets, (edges[side::2] - bounds[owners]).astype(np.int32)) for side in (0, 1)]
+        ends = [
+            pa.ListArray.from_arrays(offsets, (edges[side::2] - bounds[owners]).astype(np.int32)) for side in (0, 1)
+        ]
         yield pa.record_batch([shard["passage"].take(found), *ends], names=["passage", "starts", "stops"])
 
 

@@ -43,8 +43,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, id_colu
     boundaries = stored(_boundaries(rules), "url-rules")
     max_labels = boundaries.agg(F.max(F.size(F.split("site", r"\.")))).first()[0] or 1
     lane, winner = spare_name(pages, "_lane"), spare_name(pages, "_winner")
-    host, path = (F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    located = pages.withColumns({"host": _lower(host), "path": path, lane: lane_of(pages.sparkSession, quoted(id_column))})
+    host, path = (
+        F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST_AND_PATH, n) for n in (1, 2)
+    )
+    located = pages.withColumns(
+        {"host": _lower(host), "path": path, lane: lane_of(pages.sparkSession, quoted(id_column))}
+    )
 
     places = located.select("host", "path", F.col(lane).alias("lane")).distinct()
     winners = _sweep(_probes(places, max_labels), boundaries).groupBy("host", "path", "lane").agg(F.max("rule"))

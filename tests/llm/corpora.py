@@ -44,7 +44,9 @@ CLASHING = ["id", "digest", "words", "line", "node", "found", "_found", "_id", "
 def documents(spark: SparkSession, rows: list[tuple], clashing: bool = False) -> DataFrame:
     """Rows are ``(doc_id, text)``, and may go on with ``lang`` and ``source``."""
     extra = CLASHING * clashing
-    schema = ", ".join(["doc_id long, text string, lang string, source string", *(f"`{name}` string" for name in extra)])
+    schema = ", ".join(
+        ["doc_id long, text string, lang string, source string", *(f"`{name}` string" for name in extra)]
+    )
     return spark.createDataFrame([(*row, *[None] * (4 - len(row)), *extra) for row in rows], schema).coalesce(3)
 
 

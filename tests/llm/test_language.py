@@ -11,12 +11,16 @@ LABELLED = [(n, prose(n, 40, lang), lang) for n, lang in enumerate(list(SYLLABLE
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return language.fit_language_model(documents(spark, [*LABELLED, (70, None, "aa"), (71, "12", "zz"), (72, "x")]), steps=150)
+    return language.fit_language_model(
+        documents(spark, [*LABELLED, (70, None, "aa"), (71, "12", "zz"), (72, "x")]), steps=150
+    )
 
 
 def test_gradients_match_finite_differences():
     network = ByteNetwork(3, window=8, widths=(1, 3), filters_per_width=2, embedding=2)
-    network.weights = {name: values.astype(float) + 0.1 * (name == "filter_bias") for name, values in network.weights.items()}
+    network.weights = {
+        name: values.astype(float) + 0.1 * (name == "filter_bias") for name, values in network.weights.items()
+    }
     data = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
     windows, labels = network.windows(data, np.array([0, 7, 20]), np.array([26, 12, 26])), np.array([0, 2, 1])
 
@@ -41,7 +45,9 @@ def test_unseen_texts_are_judged_whole(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [*ODD_ROWS, (1, "123 ... 😀")]
-    found = rows_of(language.identify_languages(documents(spark, rows, clashing=True).withColumn("score", F.lit("x")), model))
+    found = rows_of(
+        language.identify_languages(documents(spark, rows, clashing=True).withColumn("score", F.lit("x")), model)
+    )
     assert_carried(found, rows)
     assert {row["doc_id"] for row in found if (row["lang_pred"], row["score"]) == ("und", 0)} == {1, 900, 901, 902}
     assert {row["lang_pred"] for row in found if row["doc_id"] in (None, 904, 907)} == {"aa"}

@@ -29,7 +29,10 @@ def test_containment_decides(spark):
         (3, f"Released under {prose(1, 200)} under the MIT {prose(2, 200)} the MIT License"),
         (4, f"All rights reserved. {prose(3, 10)} Licensed under CC BY-NC 4.0. All rights reserved."),
     ]
-    found = {row["doc_id"]: [tuple(match.values()) for match in row["matches"]] for row in rows_of(scan_licenses(documents(spark, rows)))}
+    found = {
+        row["doc_id"]: [tuple(match.values()) for match in row["matches"]]
+        for row in rows_of(scan_licenses(documents(spark, rows)))
+    }
     assert found == {
         1: [(3, 19, "MIT", pytest.approx(13 / 15))],
         2: [],

@@ -20,13 +20,17 @@ def brute_force(texts, tree):
         if tokens and sum(agreed) >= tree.min_similarity * len(tokens):
             return tuple(token if keep else "<*>" for token, keep in zip(tokens, agreed))
 
-    counts = Counter(cell for text in set(texts) for tokens in set(map(masked, text.split("\n"))) for cell in cells(tokens))
+    counts = Counter(
+        cell for text in set(texts) for tokens in set(map(masked, text.split("\n"))) for cell in cells(tokens)
+    )
     holders = defaultdict(set)
     for text in texts:
         for line in text.split("\n"):
             holders[template(masked(line))].add(text)
     recurring = {key for key, own in holders.items() if key and len(own) >= tree.min_documents}
-    return {text: "\n".join(line for line in text.split("\n") if template(masked(line)) not in recurring) for text in texts}
+    return {
+        text: "\n".join(line for line in text.split("\n") if template(masked(line)) not in recurring) for text in texts
+    }
 
 
 def test_variable_fields_are_generalised(spark):

@@ -64,7 +64,11 @@ def test_the_islands_beat_best_fit_decreasing(spark):
 def test_odd_rows_in_several_pools(spark):
     rows = [*ODD_ROWS, *((n, "a " * n) for n in range(60, 68)), *[(1, "tie")] * 40]
     pieces = packing.cut_pieces(documents(spark, rows, clashing=True), WORDS, capacity=64)
-    found = rows_of(packing.pack_pieces(pieces.selectExpr("*", "'own' as _row", "'old' as offset"), 64, packing.Search(pool_pieces=20)))
+    found = rows_of(
+        packing.pack_pieces(
+            pieces.selectExpr("*", "'own' as _row", "'old' as offset"), 64, packing.Search(pool_pieces=20)
+        )
+    )
     assert_pieces(found, rows, 64)
     assert count_sequences(found, 64) <= sum(row["length"] for row in found) / 64 + 6
     assert all(zlib.crc32(row["ids"]) == row["ids_crc32"] and row["_row"] == "own" for row in found)

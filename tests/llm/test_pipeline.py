@@ -8,8 +8,16 @@ from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose, rows_of
 def test_each_stage_takes_effect(spark):
     passage = prose(50, 60)
     rows = [(n, f"{prose(n, 80, lang)}\nPage {n} of 99", lang) for n, lang in enumerate(["aa", "bb"] * 5)]
-    rows += [(10, "12345"), (11, prose(0, 79) + " changed"), (12, f"{prose(12, 70)} {passage}"), (13, f"{passage} {prose(13, 70)}")]
-    given = documents(spark, rows + ODD_ROWS, clashing=True).withColumns({"n_chars": F.length("text"), "clean_text": F.lit("own")})
+    rows += [
+        (10, "12345"),
+        (11, prose(0, 79) + " changed"),
+        (12, f"{prose(12, 70)} {passage}"),
+        (13, f"{passage} {prose(13, 70)}"),
+    ]
+    given = (
+        documents(spark, rows + ODD_ROWS, clashing=True)
+        .withColumns({"n_chars": F.length("text"), "clean_text": F.lit("own")})
+    )
 
     docs, texts = given, []
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -26,7 +34,10 @@ def test_each_stage_takes_effect(spark):
     assert distinct.keys() == unlined.keys() - {11} and len(texts[2]) == len(texts[1]) - 2
     assert unique == distinct | {12: prose(12, 70) + " ", 13: prose(13, 70), 908: unique[908]}
     pieces = rows_of(corpus_pipeline.pack_sequences(spark, docs, ""))
-    assert sorted(repr(row["doc_id"]) for row in pieces if row["piece"] == 0) == sorted(repr(doc_id) for doc_id, _ in texts[3])
+    assert (
+        sorted(repr(row["doc_id"]) for row in pieces if row["piece"] == 0)
+        == sorted(repr(doc_id) for doc_id, _ in texts[3])
+    )
 
 
 def test_an_empty_table(spark, tmp_path):

@@ -31,8 +31,16 @@ def test_lines_go_by_their_frequency_on_one_host(spark):
     rows += [(0, rows[0][1], None, "other"), *((n, f"menu\n{prose(n, 30)}", None, None) for n in range(20, 23))]
     found = rows_of(quality.apply_quality_rules(documents(spark, rows), limits=limits))
     changed = {(row["doc_id"], row["source"]): row["clean_text"] for row in found if row["clean_text"] != row["text"]}
-    assert changed == {(n, "big"): prose(n, 8 if n == 4 else 30) for n in range(5)} | {(n, None): prose(n, 30) for n in (20, 21, 22)}
-    assert [(row["doc_id"], row["base_failed"], row["n_removed_words"]) for row in found if not row["kept"]] == [(4, False, 11)]
+    assert (
+        changed
+        == {
+            (n, "big"): prose(n, 8 if n == 4 else 30) for n in range(5)
+        } | {(n, None): prose(n, 30) for n in (20, 21, 22)}
+    )
+    assert (
+        [(row["doc_id"], row["base_failed"], row["n_removed_words"]) for row in found if not row["kept"]]
+        == [(4, False, 11)]
+    )
 
 
 def test_odd_rows(spark):

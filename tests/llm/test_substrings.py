@@ -55,7 +55,11 @@ def test_matching_statistics(passages, patterns, min_count):
 
 def test_the_threshold_and_the_white_space(spark):
     enough, too_short = prose(1, 35), prose(2, 34)
-    rows = [(1, f" A\t{enough}\n\nB  C {too_short}"), (2, f"{too_short} D {enough.replace(' ', chr(10))}"), (3, enough.upper())]
+    rows = [
+        (1, f" A\t{enough}\n\nB  C {too_short}"),
+        (2, f"{too_short} D {enough.replace(' ', chr(10))}"),
+        (3, enough.upper()),
+    ]
     found = {row["doc_id"]: row["clean_text"] for row in rows_of(remove_repeats(documents(spark, rows)))}
     assert found == {1: f" A\tB  C {too_short}", 2: f"{too_short} D ", 3: enough.upper()}
 

@@ -56,7 +56,10 @@ def test_repeated_rows_clashing_names_and_empty_tables(spark):
     rows = [(None, "http://a.net/es/" + "x" * 100_000, "old", "own", "own")] * 2
     pages = spark.createDataFrame(rows, "page_id long, url string, verdict string, _lane string, `a.b` string")
     rules = urls.rule_table(spark, queries.URL_RULES)
-    assert [(row["verdict"], row["_lane"], row["a.b"]) for row in rows_of(urls.judge_urls(pages, rules))] == [("block", "own", "own")] * 2
+    assert (
+        [(row["verdict"], row["_lane"], row["a.b"]) for row in rows_of(urls.judge_urls(pages, rules))]
+        == [("block", "own", "own")] * 2
+    )
     assert [row["verdict"] for row in rows_of(urls.judge_urls(pages, rules.limit(0)))] == ["allow"] * 2
     assert rows_of(urls.judge_urls(pages.limit(0), rules)) == []
 
