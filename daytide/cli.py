@@ -8,9 +8,10 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daytide.clock import Clock, ManualClock, utc, utc_now
 from daytide.operators import (
@@ -37,7 +38,7 @@ from daytide.sources.files import FileSource, dated_files
 from daytide.streaming import bursts, flow_join, sessions
 from daytide.streaming.fleet import FeedIngest
 from daytide.streaming.ingest import IngestJob
-from daytide.streaming.ledger import committed_ingest
+from daytide.streaming.ledger import LedgerIngest, committed_ingest
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
@@ -118,6 +119,13 @@ def _emit(result: DataFrame, output: str | None) -> None:
         result.show(truncate=80)
 
 
+def _stop_request() -> threading.Event:
+    stop = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stop.set())
+    return stop
+
+
 def _ingest(args: argparse.Namespace) -> None:
     source = _source(args)
     if args.ledger:
@@ -128,19 +136,30 @@ def _ingest(args: argparse.Namespace) -> None:
     if args.backfill is not None:
         job.backfill(args.backfill)
     elif args.follow:
-        stop = threading.Event()
-        for request in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(request, lambda *_: stop.set())
         with job.follow(args.follow) as follower:
-            follower.run_until(stop)
+            follower.run_until(_stop_request())
     else:
         job.run()
 
 
 def _ingest_committed(args: argparse.Namespace) -> None:
     source = _source(args)
-    n_files = committed_ingest(_session(), source, TableSink(args.output), clock=_clock(args)).run()
-    log.info("Took %d committed files.", n_files)
+    _run_ledger_job(committed_ingest(_session(), source, TableSink(args.output), clock=_clock(args)), args)
+
+
+def _ingest_by_ledger(args: argparse.Namespace) -> None:
+    source = _source(args)
+    job = LedgerIngest(_session(), source, TableSink(args.output), clock=_clock(args), quarantine=args.quarantine)
+    if args.adopt:
+        job.adopt(args.adopt)
+    _run_ledger_job(job, args)
+
+
+def _run_ledger_job(job: LedgerIngest, args: argparse.Namespace) -> None:
+    if args.follow:
+        job.follow(_stop_request(), args.follow)
+    else:
+        log.info("Took %d files.", job.run())
 
 
 def _reload(args: argparse.Namespace) -> None:
@@ -156,8 +175,13 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _replay(args: argparse.Namespace) -> None:
     source = _source(args)
-    ledger = BatchTables(_session(), args.tables).read(LEDGER)
-    replay.replay_batches(source, ledger, args.output, args.after, args.through).gone.show(truncate=False)
+    if args.checkpoint:
+        replayed = replay.replay_checkpoint(_session(), source, args.checkpoint, args.output, args.after, args.through)
+    else:
+        tables = BatchTables(_session(), args.tables)
+        through = tables.next_batch_id() if args.through is None else args.through
+        replayed = replay.replay_batches(source, tables.read(LEDGER), args.output, args.after, through)
+    replayed.gone.show(truncate=False)
 
 
 def _scan(args: argparse.Namespace) -> None:
@@ -173,8 +197,12 @@ def _feeds(args: argparse.Namespace) -> None:
         options.setdefault(file_format.lower(), {})[name] = value
     spark = _session()
     job = FeedIngest(spark, spark.read.parquet(args.feeds), args.root, args.output, options, _clock(args))
+    started = job.clock()
     job.run()
     job.skipped().show(truncate=80)
+    job.damaged().where(F.col("run_at") >= F.lit(started)).show(truncate=80)
+    if job.failed():
+        raise SystemExit("Some usable feeds could not be read.")
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -183,6 +211,10 @@ def _report(args: argparse.Namespace) -> None:
     accepted = {name: value for name, value in times.items() if name in inspect.signature(report).parameters}
     if args.at and not accepted:
         raise ValueError(f"{args.name} covers all of the catalog and takes no time.")
+    if args.since:
+        if "since" not in inspect.signature(report).parameters:
+            raise ValueError(f"{args.name} takes no --since.")
+        accepted["since"] = args.since
     _emit(report(_session(), args.catalog, **accepted), args.output)
 
 
@@ -220,8 +252,18 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--backfill", type=int, metavar="DAYS", help="run once over a wider window")
     ingest.set_defaults(command=_ingest)
 
-    committed = commands.add_parser("committed", parents=[window], help="ingest what a streaming sink has committed")
-    committed.add_argument("--output", required=True, help="the folder for the tables of rows and of files")
+    tabled = argparse.ArgumentParser(add_help=False, parents=[window])
+    tabled.add_argument("--output", required=True, help="the folder for the tables of rows and of files")
+    tabled.add_argument("--follow", type=float, metavar="SECONDS", help="keep running, with this pause between polls")
+
+    ledger = commands.add_parser("ledger", parents=[tabled], help="ingest by a distributed listing and a ledger")
+    ledger.add_argument("--quarantine", action="store_true", help="set damaged files aside instead of failing")
+    ledger.add_argument("--adopt", metavar="CHECKPOINT", help="pass over what this stopped stream has finished")
+    ledger.set_defaults(command=_ingest_by_ledger)
+
+    committed = commands.add_parser(
+        "committed", parents=[tabled], help="ingest only what a streaming sink has committed"
+    )
     committed.set_defaults(command=_ingest_committed)
 
     reload = commands.add_parser("reload", parents=[window], help="replace the window's days in a table")
@@ -234,9 +276,11 @@ def _parser() -> argparse.ArgumentParser:
     compact.set_defaults(command=_compact)
 
     again = commands.add_parser("replay", parents=[window], help="read past batches again; show what is gone")
-    again.add_argument("--tables", required=True, help="the output of an ingest with a ledger")
+    record = again.add_mutually_exclusive_group(required=True)
+    record.add_argument("--tables", help="the output of an ingest with a ledger")
+    record.add_argument("--checkpoint", help="the checkpoint of any ingest")
     again.add_argument("--after", type=int, metavar="BATCH", help="start after this batch; default from the first")
-    again.add_argument("--through", type=int, metavar="BATCH", required=True)
+    again.add_argument("--through", type=int, metavar="BATCH", help="end with this batch; default the last")
     again.add_argument("--output", required=True, help="a new folder")
     again.set_defaults(command=_replay)
 
@@ -256,5 +300,6 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("catalog", help="the folder of catalog tables")
     report.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")
+    report.add_argument("--since", type=date.fromisoformat, help="the first day that missed_files looks at")
     report.set_defaults(command=_report)
     return parser

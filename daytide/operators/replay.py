@@ -5,16 +5,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.clock import utc_now
+from daytide.functions.paths import is_hidden
 from daytide.session import materialize
 from daytide.sinks.writers import TableSink
 from daytide.sources.files import FileSource
 from daytide.sources.listing import still_stored
+from daytide.sources.logs import Checkpoint
 from daytide.sources.storage import Folder
-from daytide.streaming.picked import PickedWriter, in_batches
+from daytide.streaming.picked import PickedWriter, in_slices
+from daytide.streaming.relay import Relay
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +27,7 @@ class Replay:
     rows: DataFrame
     """Each entry's rows as its file holds them now, with the entry's ``batch_id`` and ``feed_id``."""
     gone: DataFrame
-    """The entries whose file no longer exists."""
+    """The entries whose file no longer exists, or has a hidden name that Spark will not open."""
 
 
 def replay_batches(source: FileSource, entries: DataFrame, output: str, start: int | None, end: int) -> Replay:
@@ -41,7 +44,7 @@ def replay_batches(source: FileSource, entries: DataFrame, output: str, start: i
     in_range = F.col("batch_id") <= end if start is None else F.col("batch_id").between(start + 1, end)
     tags = [*({"feed_id"} & set(entries.columns)), "logged_batch_id"]
     wanted = entries.where(in_range).withColumnRenamed("batch_id", "logged_batch_id").select(*tags, "path").distinct()
-    stored = still_stored(wanted.select("path").distinct(), Folder(spark, source.root).uri)
+    stored = still_stored(wanted.where(~is_hidden("path")).select("path").distinct(), Folder(spark, source.root).uri)
     wanted = materialize(wanted.join(stored.withColumn("stored", F.lit(True)), "path", "left"))
 
     present, gone = (wanted.where(test).drop("stored") for test in (F.col("stored"), F.col("stored").isNull()))
@@ -49,7 +52,31 @@ def replay_batches(source: FileSource, entries: DataFrame, output: str, start: i
         log.warning("%d logged files are gone and cannot be replayed.", n_gone)
     sink = TableSink(output)
     writer = PickedWriter(spark, source, sink, present.schema, tags)
-    for number, batch in enumerate(in_batches(present)):
-        writer.write(number, batch, at)
+    writer.write(0, in_slices(present), at)
     rows = sink.read(spark).drop("batch_id", "run_at")
     return Replay(*(frame.withColumnRenamed("logged_batch_id", "batch_id") for frame in (rows, gone)))
+
+
+def replay_checkpoint(
+    spark: SparkSession,
+    source: FileSource,
+    checkpoint: str,
+    output: str,
+    start: int | None = None,
+    end: int | None = None,
+) -> Replay:
+    """:func:`replay_batches` for any ``IngestJob``, from its checkpoint alone; by default all batches.
+
+    ``source`` may have a wider schema than the job had. The checkpoint is only read.
+    """
+    if Folder(spark, checkpoint).exists("relays/0"):
+        recorded = Relay.checkpoint_of(spark, source, checkpoint, f"{checkpoint}/relays/0")
+    else:
+        recorded = Checkpoint(spark, checkpoint, source)
+    recorded.require()
+    if (oldest := recorded.oldest_known_batch()) > 0:
+        if any(bound is not None and bound < oldest for bound in (start, end)):
+            raise ValueError(f"The checkpoint no longer tells the batches before {oldest} apart.")
+        log.warning("The files of all batches up to %d are replayed as that batch.", oldest)
+    end = max(recorded.last_begun_batch(), start or 0) if end is None else end
+    return replay_batches(source, recorded.entries(), output, start, end)

@@ -94,6 +94,8 @@ def stream_defaults(spark: SparkSession) -> dict[str, object]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Idle polls are reported too, unless they follow each other faster than a slow listing could.
+        "spark.sql.streaming.noDataProgressEventInterval": "2s",
     }
     if on_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = task_slots(spark)

@@ -11,13 +11,22 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from daytide.plans.templates import escape
 from daytide.session import empty_frame, quoted, tune_session
 from daytide.sources.storage import Folder, attempt_id
 
+COMPACT_EVERY = 16
+
 TableWriter = Callable[..., DataFrame]
+Merge = Callable[[DataFrame], DataFrame]
+
+_RUNS = "compacted"
+_MARKERS_PER_PAGE = 1_000
+_MAX_RUN_BYTES = 1 << 30
+_FILE_BYTES = 1 << 27
 
 
 class ConcurrentWriterError(RuntimeError):
@@ -28,7 +37,8 @@ class BatchTables:
     """Tables that grow together, one batch at a time.
 
     The layout is ``<table>/batch_id=<n>/attempt=<id>``. One marker commits an attempt for all
-    tables, and a batch that is done again replaces its earlier attempt.
+    tables, and a batch that is done again replaces its earlier attempt. Old batches are compacted,
+    so that reading a table does not get slower with every batch.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -51,9 +61,20 @@ class BatchTables:
         return name in self._declared()
 
     def commits(self) -> dict[int, str]:
-        """The attempt that counts for each batch."""
-        markers = (name.split("-") for name in self._folder.names("_commits"))
-        return {int(batch_id): attempt for batch_id, attempt in markers}
+        """The attempt that counts for each batch that has not been compacted."""
+        return self._commits_after(self._compacted()["through"])
+
+    def _commits_after(self, through: int) -> dict[int, str]:
+        pages = [page for page in self._folder.names("_commits") if int(page) >= (through + 1) // _MARKERS_PER_PAGE]
+        markers = (name.split("-") for page in pages for name in self._folder.names(f"_commits/{page}"))
+        commits = {int(batch_id): attempt for batch_id, attempt in markers if int(batch_id) > through}
+        # A writer may have died between its claim and its marker.
+        if self._folder.exists(claim := _claim(following := max(commits, default=through) + 1)):
+            commits[following] = self._folder.read(claim)
+        return commits
+
+    def _compacted(self) -> dict:
+        return self._folder.latest("_compactions") or {"through": -1, "runs": {}}
 
     def next_batch_id(self) -> int:
         return max(self.commits(), default=-1) + 1
@@ -63,19 +84,27 @@ class BatchTables:
         """Give ``write(name, rows, partition_by=())``, and commit if the block ends without error.
 
         ``write`` returns the rows as they were stored. With ``first_time``, the batch is no redo, so
-        finding it committed means that another writer is at work.
+        it must be claimed: of two writers at work, only one can do that.
         """
         attempt = attempt_id()
 
         def write(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-            path = f"{self._folder.uri}/{name}/batch_id={batch_id}/attempt={attempt}"
+            path = f"{self._folder.uri}/{name}/{_batch_folder(batch_id, attempt)}"
             rows.write.partitionBy(*partition_by).parquet(path)
             return rows.sparkSession.read.schema(rows.schema).parquet(escape(path))
 
         yield write
-        if first_time and batch_id < self.next_batch_id():
-            raise ConcurrentWriterError(f"Another job has committed batch {batch_id} of {self._folder.uri}.")
-        self._folder.create(f"_commits/{batch_id:012d}-{attempt}")
+        if first_time:
+            commits = self.commits()
+            if batch_id - 1 in commits:
+                self._mark(batch_id - 1, commits[batch_id - 1])
+            if batch_id <= max(commits, default=-1) or not self._folder.claim(_claim(batch_id), attempt):
+                raise ConcurrentWriterError(f"Another job has committed batch {batch_id} of {self._folder.uri}.")
+        self._mark(batch_id, attempt)
+
+    def _mark(self, batch_id: int, attempt: str) -> None:
+        if not self._folder.exists(marker := f"_commits/{batch_id // _MARKERS_PER_PAGE:09d}/{batch_id:012d}-{attempt}"):
+            self._folder.create(marker)
 
     def append(self, **tables: DataFrame) -> None:
         """Commit the given tables as the next batch."""
@@ -83,29 +112,85 @@ class BatchTables:
         with self.attempt(self.next_batch_id(), first_time=True) as write:
             for name, rows in tables.items():
                 write(name, rows)
+        self.compact()
+
+    def compact(self, every: int = COMPACT_EVERY, merge: Mapping[str, Merge] | None = None) -> None:
+        """Once ``every`` batches have gathered, copy them into one run for each table.
+
+        The last two batches stay apart, as a stream may do them again. A new run also takes in the
+        runs before it that are no longer than itself, while all are small, so that their number grows
+        only with the logarithm of the batches, or with the bytes. A table in ``merge`` is instead
+        reduced to one run by that function, which gets and returns rows with their ``batch_id``.
+        """
+        before = self._compacted()
+        old = list(self._commits_after(before["through"]).items())[:-2]
+        if len(old) < every:
+            return
+        runs = {}
+        for name in self._declared():
+            kept = list(before["runs"].get(name, []))
+            folders = [_batch_folder(*commit) for commit in old]
+            size, n_batches, absorbed = sum(self._folder.size(f"{name}/{own}") for own in folders), len(old), []
+            merged = (merge or {}).get(name)
+            if not merged and size > _MAX_RUN_BYTES:
+                runs[name] = [*kept, {"folders": folders, "n_batches": n_batches, "size": size}]
+                continue
+            while (
+                kept and (merged or (kept[-1]["n_batches"] <= n_batches and kept[-1]["size"] + size <= _MAX_RUN_BYTES))
+            ):
+                run = kept.pop()
+                size, n_batches, absorbed = size + run["size"], n_batches + run["n_batches"], absorbed + run["folders"]
+            rows, folder = self._read(name, absorbed + folders), f"{_RUNS}/{attempt_id()}"
+            rows = merged(rows).select(*map(quoted, rows.columns)) if merged else rows.coalesce(1 + size // _FILE_BYTES)
+            rows.write.parquet(f"{self._folder.uri}/{name}/{folder}")
+            runs[name] = [*kept, {"folders": [folder], "n_batches": n_batches, "size": size}]
+        self._folder.publish("_compactions", {"through": old[-1][0], "runs": runs})
 
     def read(self, name: str, before: int | None = None, last_only: bool = False) -> DataFrame:
         """A table with its ``batch_id``: all batches, or those before one, or just the last of them."""
         if name not in self:
             raise KeyError(f"{self._folder.uri} has no table {name!r}.")
+        compacted = self._compacted()
+        commits = self._commits_after(compacted["through"]).items()
+        recent = [_batch_folder(*commit) for commit in commits if before is None or commit[0] < before]
+        rows = self._read(name, recent[-1:] if last_only else _run_folders(compacted, name) + recent)
+        return rows if before is None else rows.where(F.col("batch_id") < before)
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        """A batch's folder names its ``batch_id``; a run holds it as a column."""
         schema = StructType.fromJson(self._declared()[name]).add(StructField("batch_id", LongType()))
-        commits = [commit for commit in self.commits().items() if before is None or commit[0] < before]
-        folders = [f"batch_id={batch_id}/attempt={attempt}" for batch_id, attempt in commits]
-        return _read_folders(self._spark, f"{self._folder.uri}/{name}", folders[-1:] if last_only else folders, schema)
+        base, runs = f"{self._folder.uri}/{name}", [folder for folder in folders if folder.startswith(_RUNS)]
+        batches = _read_folders(self._spark, base, [folder for folder in folders if folder not in runs], schema)
+        return batches.unionAll(_read_folders(self._spark, base, runs, schema, partitioned=False)) if runs else batches
 
     def leftovers(self, snapshots: Sequence[str] = ()) -> list[str]:
-        """The folders of attempts that failed, were replaced, or are being written right now.
+        """The folders of attempts that failed, were replaced or compacted, or are being written right now.
 
         Each batch of a table in ``snapshots`` is the whole table. Only the last is needed, and the
         one before it in case the last is done again.
         """
-        counted = [f"batch_id={batch_id}/attempt={attempt}" for batch_id, attempt in self.commits().items()]
-        kept = {name: counted[-2:] if name in snapshots else counted for name in self._declared()}
+        compacted, recent = self._compacted(), [_batch_folder(*commit) for commit in self.commits().items()]
+        kept = {
+            name: recent[-2:] if name in snapshots else _run_folders(compacted, name) + recent
+            for name in self._declared()
+        }
         needed = {f"{name}/{folder}" for name, folders in kept.items() for folder in folders}
-        found = self._folder.folders_matching(f"{escape(self._folder.uri)}/*/batch_id=*/attempt=*")
+        found = self._folder.folders_matching(f"{escape(self._folder.uri)}/*/{{batch_id=*/attempt=*,{_RUNS}/*}}")
         return sorted(set(found) - needed)
 
 
+def _claim(batch_id: int) -> str:
+    return f"_claims/{batch_id:012d}"
+
+
+def _batch_folder(batch_id: int, attempt: str) -> str:
+    return f"batch_id={batch_id}/attempt={attempt}"
+
+
+def _run_folders(compacted: dict, name: str) -> list[str]:
+    return [folder for run in compacted["runs"].get(name, []) for folder in run["folders"]]
+
+
 class DayTable:
     """A table laid out by ``path_date`` in which any set of days is replaced in one step.
 
@@ -169,10 +254,16 @@ def _day_folders(manifest: dict) -> list[str]:
 
 
 def _read_folders(
-    spark: SparkSession, base: str, folders: list[str], schema: StructType, with_file: bool = False
+    spark: SparkSession,
+    base: str,
+    folders: list[str],
+    schema: StructType,
+    with_file: bool = False,
+    partitioned: bool = True,
 ) -> DataFrame:
     if not folders:
         return empty_frame(spark, StructType([*schema]).add("data_file", "string") if with_file else schema)
     tune_session(spark)
-    rows = spark.read.schema(schema).option("basePath", base).parquet(*[escape(f"{base}/{name}") for name in folders])
+    reader = spark.read.schema(schema).options(**{"basePath": base} if partitioned else {})
+    rows = reader.parquet(*[escape(f"{base}/{name}") for name in folders])
     return rows.selectExpr(*map(quoted, schema.names), *(["_metadata.file_path AS data_file"] if with_file else []))

@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 from daytide.clock import utc_now
 from daytide.functions.paths import file_name
 from daytide.session import empty_frame
-from daytide.sinks.tables import BatchTables
+from daytide.sinks.tables import COMPACT_EVERY, BatchTables, Merge
 
 ROWS = "rows"
 LEDGER = "ledger"
+DAMAGED = "damaged"
+ERROR = "error"
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -79,13 +81,19 @@ class TableSink:
 
     ``split`` says what each table gets; it must only build DataFrames, as it is also called on an
     empty batch to learn their columns. With ``ledger``, a further table records each file that a
-    batch read and how many rows it gave: to the table ``rows``, or else to the batch.
+    batch read and how many rows it gave: to the table ``rows``, or else to the batch. Files that
+    come with an ``error`` are also written to the table ``damaged``.
+
+    Old batches are compacted ``compact_every`` so many. ``merge`` names the tables that hold changes,
+    each with the function that reduces its rows to those that still count.
     """
 
     root: str
     split: Callable[[Batch], Mapping[str, DataFrame]] = all_rows
     ledger: bool = False
     output_mode: str = "append"
+    merge: Mapping[str, Merge] = field(default_factory=dict)
+    compact_every: int = COMPACT_EVERY
 
     def tables(self, spark: SparkSession) -> BatchTables:
         return BatchTables(spark, self.root)
@@ -99,7 +107,7 @@ class TableSink:
         outputs = dict(self.split(batch))
         batch.release()
         if self.ledger:
-            outputs[LEDGER] = _ledger(empty_frame(spark, files), outputs.get(ROWS, batch.rows), batch.at)
+            outputs |= _file_tables(empty_frame(spark, files), outputs.get(ROWS, batch.rows), batch.at)
         batch.tables.declare({name: frame.schema for name, frame in outputs.items()})
 
     def write(
@@ -111,9 +119,11 @@ class TableSink:
             with batch.tables.attempt(batch_id, first_time) as write:
                 stored = {name: write(name, frame) for name, frame in self.split(batch).items()}
                 if self.ledger:
-                    write(LEDGER, _ledger(files, stored.get(ROWS, rows), at))
+                    for name, frame in _file_tables(files, stored.get(ROWS, rows), at).items():
+                        write(name, frame)
         finally:
             batch.release()
+        batch.tables.compact(self.compact_every, self.merge)
 
 
 def with_row_counts(files: DataFrame, rows: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
@@ -122,6 +132,12 @@ def with_row_counts(files: DataFrame, rows: DataFrame, keys: Sequence[str] = ("p
     return files.join(counts, list(keys), "left").fillna(0, "n_rows")
 
 
-def _ledger(files: DataFrame, rows: DataFrame, at: datetime) -> DataFrame:
+def _file_tables(files: DataFrame, rows: DataFrame, at: datetime) -> dict[str, DataFrame]:
     keys = ("feed_id", "path") if "feed_id" in files.columns else ("path",)
-    return with_row_counts(files, rows, keys).withColumns({"file_name": file_name("path"), "run_at": F.lit(at)})
+    counted = files.drop(ERROR)
+    if "n_rows" not in counted.columns:
+        counted = with_row_counts(counted, rows, keys)
+    tables = {LEDGER: counted.withColumns({"file_name": file_name("path"), "run_at": F.lit(at)})}
+    if ERROR in files.columns:
+        tables[DAMAGED] = files.where(F.col(ERROR).isNotNull()).withColumn("run_at", F.lit(at))
+    return tables

@@ -19,14 +19,17 @@ from daytide.plans.windows import FixedPaths, check_positive
 from daytide.session import tune_session
 from daytide.sources.files import FileSource
 from daytide.sources.options import NO_AGE_LIMIT
-from daytide.sources.zones import ASSETS, SIGNIN, ZONES, Zone
+from daytide.sources.zones import ASSETS, PARTNER, SIGNIN, ZONES, Zone
 
 REPORT_DAY = date(2024, 3, 3)
 """The day on which a report's window ends unless another is given: the catalog's last full day."""
 
 _LINES = "file_id long, line_no int, line string"
+_UPLOADS = "file_id long, path string, landed_at timestamp, modified_at timestamp, size_bytes long"
 SCHEMAS = {
-    "uploads": "file_id long, path string, landed_at timestamp, modified_at timestamp, size_bytes long",
+    "uploads": _UPLOADS,
+    "partner_uploads": _UPLOADS,
+    "partner_rows": PARTNER.schema,
     "signin_rows": f"file_id long, {SIGNIN.schema}",
     "audit_lines": _LINES,
     "flow_lines": _LINES,

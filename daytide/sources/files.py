@@ -20,16 +20,17 @@ from daytide.plans.windows import DEFAULT_DAYS, DEFAULT_TIME_ZONE, DayWindow, Pa
 from daytide.session import as_schema, empty_frame, quoted, tune_session
 from daytide.sources import globs, listing, odd_names
 from daytide.sources.listing import SINK_LOG
-from daytide.sources.options import ONE_OBJECT_PER_LINE, ReaderOptions
+from daytide.sources.options import ONE_OBJECT_PER_LINE, WITH_FILE_OFFSET, ReaderOptions
 from daytide.sources.storage import Folder
 
 SINK_CLEANUP_REFUSAL = "A streaming sink's files cannot be deleted or archived: its commit log still names them."
+UNCOMMITTED_REFUSAL = "A streaming sink writes these folders, and this stream would read its uncommitted files."
 
 _LINE_SCHEMA = "line string"
 _LINE_FORMATS = ("json", "csv", "text")
 _PARSING_OPTIONS = (ONE_OBJECT_PER_LINE.lower(), "header", "mode")
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-_FILE_INFO = "_file struct<uri: string, modified_at: timestamp>"
+_FILE_INFO = "_file struct<uri: string, modified_at: timestamp, offset: long>"
 _JOB_COLUMNS = ("run_at", "batch_id")
 _DESCEND = {"recursivefilelookup": "true"}
 
@@ -117,32 +118,42 @@ class FileSource:
         root = Folder(spark, self.root).uri
         literal = (f"{root}/{path}" for path in paths)
         targets = [target if templates.is_literal(target) else templates.escape(target) for target in literal]
-        return self._decode(root, self.declared_schema(), self._batch_loader(spark, targets, {}, True), False)
+        load = self._batch_loader(spark, targets, {} if self.options.text("basePath") else _DESCEND, must_exist=True)
+        return self._decode(root, self.declared_schema(), load, listed=False)
 
     def stream(self, spark: SparkSession, at: Moment | None = None) -> DataFrame:
         """A stream of the new files in the window of ``at``. An ``IngestJob`` moves the window.
 
-        Files with odd names come through a source of their own (see :mod:`.odd_names`), so a cap
-        or an age limit applies to them and to the other files separately.
+        This is Spark's own file source, twice: files with odd names come through one of their own
+        (see :mod:`.odd_names`). Both look below the day folders, so that no folder name can stop them,
+        and what a pattern does not list is pruned unread. Caps and age limits are then inexact, and
+        commit logs are not seen; an ``IngestJob`` applies both exactly.
         """
         schema, root = self.declared_schema(), Folder(spark, self.root)
-        patterns = self.scheme.patterns(at or utc_now())
-        glob = globs.source_glob(root, patterns)
+        glob = self.glob(spark, at or utc_now())
         self.options.warn_of_losses(self.scheme.span())
         if root.folders_matching(f"{glob}/{SINK_LOG}"):
-            if self.options.cleanup != "off":
-                raise ValueError(SINK_CLEANUP_REFUSAL)
-            warnings.warn("A streaming sink writes these folders; only committed_ingest skips its uncommitted files.")
+            raise ValueError(SINK_CLEANUP_REFUSAL if self.options.cleanup != "off" else UNCOMMITTED_REFUSAL)
+        if self.options.selects_files:
+            warnings.warn(
+                "In this stream a cap, an age limit or fileNameOnly applies to odd and plain names separately."
+            )
 
-        parts = odd_names.split_by_name(root.uri, glob, patterns, self.options)
+        # Spark would clean up the files that are pruned unread too, and partitions need a plain lookup.
+        can_prune = (
+            self.scheme.depth() is not None and self.options.cleanup == "off" and not self.options.text("basePath")
+        )
+        options = self.with_options(**_DESCEND).options if can_prune else self.options
+        parts = odd_names.split_by_name(root.uri, glob, self.scheme.patterns(at or utc_now()), options)
 
         def load(file_format: str, file_schema: StructType) -> DataFrame:
             tune_session(spark)
             plain, *odd = (
-                spark.readStream.load(path, file_format, file_schema, **self.options.for_stream() | options)
-                for path, options in parts
+                spark.readStream.load(
+                    path, file_format, file_schema, **options.for_stream() | own
+                ) for path, own in parts
             )
-            if not self.options.flag("recursiveFileLookup"):
+            if not options.flag("recursiveFileLookup"):
                 plain = odd_names.refuse_odd_folders(plain)
             scans = [scan.select("*", _file_info()) for scan in (plain, *odd)]
             return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
@@ -197,6 +208,8 @@ class FileSource:
         if self.file_columns:
             path = relative_path(F.col("_file.uri"), root)
             about_file = {"path": path, "modified_at": F.col("_file.modified_at"), **self.scheme.columns(path)}
+            if self.options.flag(WITH_FILE_OFFSET):
+                about_file["file_offset"] = F.col("_file.offset")
             reserved = {*about_file, *_JOB_COLUMNS}
         file_columns = [value.alias(name) for name, value in about_file.items()]
 
@@ -239,4 +252,5 @@ def dated_files(
 
 
 def _file_info() -> Column:
-    return F.expr("struct(_metadata.file_path AS uri, _metadata.file_modification_time AS modified_at) AS _file")
+    fields = {"uri": "file_path", "modified_at": "file_modification_time", "offset": "file_block_start"}
+    return F.struct(*(F.col(f"_metadata.{field}").alias(name) for name, field in fields.items())).alias("_file")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 from itertools import islice
 
 import pyarrow as pa
@@ -17,6 +20,7 @@ from daytide.session import as_schema, task_slots
 from daytide.sources.storage import open_store
 
 SINK_LOG = "_spark_metadata"
+SLOW_LISTING_MS = 2_000
 
 _ROWS_PER_BATCH = 10_000
 _READ_BYTES = 1 << 20
@@ -25,6 +29,26 @@ _FILES = "pattern string, path string, depth int, modified_at long, size_bytes l
 
 StoreVisitor = Callable[..., Iterable[tuple]]
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Listing:
+    """One look at a window: how many files it held, how many were new, and how long listing them took."""
+
+    polled_at: datetime
+    n_listed: int
+    n_new: int
+    listing_ms: int
+    warned: bool
+
+    @classmethod
+    def report(cls, polled_at: datetime, n_listed: int, n_new: int, listing_ms: int) -> Listing:
+        """Log a listing, as a warning if it was slow."""
+        is_slow = listing_ms > SLOW_LISTING_MS
+        log.log(logging.WARNING if is_slow else logging.DEBUG, "Listed %d files in %d ms.", n_listed, listing_ms)
+        return cls(polled_at, n_listed, n_new, listing_ms, is_slow)
+
 
 def visit_store(rows: DataFrame, root: str, visit: StoreVisitor, schema: str) -> DataFrame:
     """Call ``visit(store, base, *row)`` for each row in tasks, and gather the tuples it yields."""

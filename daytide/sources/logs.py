@@ -14,11 +14,11 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.functions.paths import logged_path
+from daytide.functions.paths import logged_path, parent_folders
 from daytide.plans import templates
-from daytide.session import empty_frame
+from daytide.session import empty_frame, never_broadcast
 from daytide.sources.files import FileSource
-from daytide.sources.listing import text_frame, visit_store
+from daytide.sources.listing import SINK_LOG, text_frame, visit_store
 from daytide.sources.storage import Folder
 
 _LOG_NAME = re.compile(r"(\d+)(?:\.compact)?")
@@ -40,6 +40,10 @@ class Checkpoint:
         # A stream may have recorded files that it then pruned unread.
         self._was_read = source.admits(F.col("path"))
 
+    def require(self) -> None:
+        if not self._folder.exists("metadata"):
+            raise ValueError(f"{self._folder.uri} is not the checkpoint of a stream that has run.")
+
     def position_after(self, batch_id: int) -> list[int]:
         """How far the batches up to and including ``batch_id`` reach."""
         lines = self._folder.read(f"offsets/{batch_id}").splitlines()[2:] if batch_id >= 0 else []
@@ -58,6 +62,24 @@ class Checkpoint:
     def batch_files(self, batch_id: int) -> DataFrame:
         return self.files(self.position_after(batch_id - 1), self.position_after(batch_id))
 
+    def entries(self) -> DataFrame:
+        """``batch_id, path, modified_at`` of the files of all committed batches.
+
+        Spark remembers every file, but where batches end only for the last hundred or so. The files
+        of older batches count as part of :meth:`oldest_known_batch`.
+        """
+        batch_ids = range(self.oldest_known_batch(), self._last_batch("commits") + 1)
+        ends = {batch_id: self.position_after(batch_id) for batch_id in batch_ids}
+        logs = [empty_frame(self._spark, _ENTRY).withColumn("batch_id", F.lit(0).cast("long"))]
+        for source, last in enumerate(self.committed_position()):
+            if last >= 0:
+                batch = F.coalesce(*(F.when(F.col("batchId") <= end[source], number) for number, end in ends.items()))
+                logs.append(self._entries(f"sources/{source}", -1, last).withColumn("batch_id", batch))
+        return reduce(DataFrame.unionAll, logs).select("batch_id", *self._columns).where(self._was_read)
+
+    def oldest_known_batch(self) -> int:
+        return min((int(name) for name in self._folder.names("offsets") if name.isdigit()), default=0)
+
     def files(self, after: Sequence[int], through: Sequence[int]) -> DataFrame:
         """``path, modified_at`` of the files recorded between two positions, empty ones included."""
         ranges = enumerate(zip_longest(after, through, fillvalue=-1))
@@ -75,11 +97,25 @@ class Checkpoint:
         return self._spark.read.schema(_ENTRY).json(paths).where(f"batchId > {after} AND batchId <= {through}")
 
 
+def without_uncommitted(files: DataFrame, source: FileSource, at: datetime) -> DataFrame:
+    """Drop the files that lie below a streaming sink's commit log but are not named in it."""
+    spark = files.sparkSession
+    if not (logs := source.sink_logs(spark, at)):
+        return files
+    sinks = text_frame(spark, "folder", [log.removesuffix(SINK_LOG).rstrip("/") for log in logs])
+    above = files.select("path", F.explode(parent_folders(F.col("path"))).alias("folder"))
+    guarded = above.join(sinks, "folder", "left_semi")
+    uncommitted = guarded.join(never_broadcast(_committed_paths(spark, source, logs)), "path", "left_anti")
+    return files.join(never_broadcast(uncommitted), "path", "left_anti")
+
+
 def sink_log_paths(spark: SparkSession, source: FileSource, at: datetime) -> DataFrame:
-    """The ``path`` of each file that those sinks have committed.
+    """The ``path`` of each file that streaming sinks have committed in the window's folders."""
+    return _committed_paths(spark, source, source.sink_logs(spark, at))
 
-    Spark's readers refuse to look inside a sink's log, so tasks read it themselves.
-    """
+
+def _committed_paths(spark: SparkSession, source: FileSource, logs: Sequence[str]) -> DataFrame:
+    """Spark's readers refuse to look inside a sink's log, so tasks read it themselves."""
 
     def committed(store: FileSystem, base: str, folder: str) -> Iterator[tuple]:
         entries = store.get_file_info(FileSelector(f"{base}/{folder}"))
@@ -90,5 +126,5 @@ def sink_log_paths(spark: SparkSession, source: FileSource, at: datetime) -> Dat
                 records = (json.loads(line) for line in lines if line.startswith("{"))
                 yield from ((record["path"],) for record in records if record["action"] == "add")
 
-    root, folders = Folder(spark, source.root).uri, text_frame(spark, "folder", source.sink_logs(spark, at))
+    root, folders = Folder(spark, source.root).uri, text_frame(spark, "folder", logs)
     return visit_store(folders, root, committed, "uri string").select(logged_path(F.col("uri"), root).alias("path"))

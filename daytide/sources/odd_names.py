@@ -1,9 +1,9 @@
 """Keep file names that look like globs, such as ``report[1].json``, apart from all others.
 
 When Spark's file source builds a batch, it adds the batch's whole list of files once more for each
-such name in it. Rows are then repeated, and planning takes time in proportion to files times odd
-names. A stream is therefore the union of two sources: one that never sees an odd name, and one that
-sees nothing else and looks files up recursively, which is the one mode that drops the repeats.
+such name in it. Planning then takes time in proportion to files times odd names, and rows are
+repeated unless files are looked up recursively. A stream is therefore the union of two sources: one
+that never sees an odd name, and one that sees nothing else and always looks files up recursively.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def _odd_files(patterns: Iterable[str]) -> list[str]:
 
 
 def refuse_odd_folders(scan: DataFrame) -> DataFrame:
-    """Fail a scan of plain names on a file below an odd folder, which no name filter can keep out."""
+    """Fail a scan that cannot look up recursively on a file below an odd folder, as it would repeat rows."""
     uri = F.col("_metadata.file_path")
     is_odd = uri.contains("*") | (uri.contains("%") & uri.rlike("%(3F|5B|5C|5D|7B|7D)"))
     refusal = F.concat(F.lit("Spark would repeat this batch, as a folder name has glob characters: "), uri)

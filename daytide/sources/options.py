@@ -17,6 +17,9 @@ READ_ODD_NAMES = "readOddNames"
 """Our own stream option, on by default. Off, files with glob characters in their names are never
 read, and each trigger lists the window once instead of twice. It is fixed for a checkpoint."""
 
+WITH_FILE_OFFSET = "withFileOffset"
+"""Our own option: give each row a ``file_offset``, where in its file the part starts that one task read."""
+
 CLEANUP_MODES = ("off", "delete", "archive")
 
 # Spark's defaults for the age limit and for how many unread files it keeps between listings.
@@ -63,6 +66,12 @@ class ReaderOptions(dict):
         unlimited = self.text("maxFileAge") == NO_AGE_LIMIT or (self.flag("latestFirst") and self.is_capped)
         return None if unlimited else self.max_age
 
+    @property
+    def selects_files(self) -> bool:
+        """Whether the caller has asked that some files wait, go first or be passed over."""
+        has_age = self.text("maxFileAge", NO_AGE_LIMIT) != NO_AGE_LIMIT
+        return self.is_capped or has_age or self.flag("fileNameOnly")
+
     @property
     def name_filter(self) -> str:
         # Spark takes names like "_a=b" for partition folders; as files they are hidden like any other.

@@ -69,3 +69,12 @@ ASSETS = Zone(
     "asset_rows",
 )
 ZONES = (SIGNIN, AUDIT, FLOWS, SYSLOG, ASSETS)
+
+PARTNER = Zone(
+    "partner",
+    "partner/*/{YYYY}/{MM}/{DD}",
+    "parquet",
+    "file_id long, row_no int, reading_id long, hour int, region string",
+    "partner_rows",
+)
+"""Meter readings in a second store, whose producers name their folders freely."""

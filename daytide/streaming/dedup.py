@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +21,18 @@ def first_occurrences(rows: DataFrame, *keys: str) -> DataFrame:
     """The first row of each key in a stream. The state holds keys only, never whole rows.
 
     Streaming deduplication has no step before its shuffle, so all copies of a hot key would meet
-    in one task. Each input task's copies are therefore reduced to one first.
+    in one task. Each Arrow batch of some thousand rows is therefore first reduced to one row for each
+    key, which needs neither state nor a shuffle. The keys may hold structs, such as a window.
     """
-    thinned = rows.withColumn("_lane", F.spark_partition_id()).dropDuplicates([*keys, "_lane"])
-    return thinned.drop("_lane").dropDuplicates(list(keys))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            identity = pa.table(batch.select(list(keys))).flatten()
+            numbered = identity.append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(identity.column_names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(np.sort(firsts["_row_min"].to_numpy()))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
 
 
 def dedup_job(

@@ -34,14 +34,22 @@ def _new_pairs(signins: DataFrame) -> DataFrame:
 def _learn_and_alert(batch: Batch) -> dict[str, DataFrame]:
     new = batch.reuse(batch.rows)
     learned = new.groupBy("account").agg(F.count("*").alias("n_addresses"))
-    known = batch.earlier(LEARNED, like=learned).groupBy("account").agg(F.sum("n_addresses").alias("n_known"))
+    earlier = batch.earlier(LEARNED, like=learned).join(learned, "account", "left_semi")
+    known = earlier.groupBy("account").agg(F.sum("n_addresses").alias("n_known"))
     alerts = new.join(known, "account").select(*_PAIR, F.lit(batch.at).alias("run_at"), "n_rows", "n_known")
     return {LEARNED: learned, ALERTS: alerts}
 
 
+def _running_counts(learned: DataFrame) -> DataFrame:
+    """Old batches shrink to one row for each account."""
+    return learned.groupBy("account").agg(
+        F.sum("n_addresses").alias("n_addresses"), F.max("batch_id").alias("batch_id")
+    )
+
+
 def new_address_job(
     spark: SparkSession, source: FileSource, output: str, checkpoint: str, clock: Clock = utc_now
 ) -> IngestJob:
     """Append to ``alerts``. The first batch in which an account appears only teaches its addresses."""
-    sink = TableSink(output, _learn_and_alert, output_mode="update")
+    sink = TableSink(output, _learn_and_alert, output_mode="update", merge={LEARNED: _running_counts})
     return IngestJob(spark, source, sink, checkpoint, _new_pairs, clock)

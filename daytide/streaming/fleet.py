@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+import re
+import time
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +27,28 @@ from daytide.plans.feeds import check_feeds, is_usable, usable_feeds, window_day
 from daytide.plans.windows import FixedPaths
 from daytide.session import empty_frame, materialize, never_broadcast
 from daytide.sinks.tables import BatchTables
-from daytide.sinks.writers import LEDGER, TableSink
+from daytide.sinks.writers import DAMAGED, LEDGER, TableSink
 from daytide.sources.files import FileSource
-from daytide.sources.listing import list_patterns, spread
+from daytide.sources.listing import Listing, list_patterns, spread
 from daytide.sources.storage import Folder
-from daytide.streaming.picked import PickedWriter, in_batches
+from daytide.streaming.picked import PickedWriter, in_slices
 
 _LEDGER_SCHEMA = (
     "feed_id long, path string, path_date date, modified_at timestamp, size_bytes long, n_rows long, run_at timestamp"
 )
 _ENTRY = ["feed_id", "path"]
 _SHAPE = ["file_format", "schema_ddl"]
+_DAMAGED_SCHEMA = "feed_id long, path string, error string, run_at timestamp"
 _SHAPES_AT_ONCE = 8
+_MAX_BROADCAST_DAYS = 100_000
+_LANES = 64
+_UNREADABLE = "unreadable"
+# Spark's names for a format, schema or file content that does not fit a feed's settings.
+_UNFIT_SETTINGS = re.compile(
+    "DATA_SOURCE_NOT_FOUND|Failed to find data source|UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE|COLUMN_ALREADY_EXISTS"
+    "|PARQUET_COLUMN_DATA_TYPE_MISMATCH|MALFORMED_RECORD_IN_PARSING|XML_ROW_TAG_MISSING"
+    "|only produces a single data column|supports only a single column"
+)
 
 log = logging.getLogger(__name__)
 
@@ -62,22 +74,44 @@ class FeedIngest:
     output: str
     reader_options: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
     clock: Clock = utc_now
+    on_listing: Callable[[Listing], None] | None = None
 
     def run(self) -> None:
-        """Take each usable feed's new files. A feed that cannot be read stops no other."""
-        at = self.clock()
-        unread = self._unread(self._listed(at))
-        shapes = unread.entries.groupBy(*_SHAPE).agg(F.collect_set("feed_id")).collect()
+        """Take each usable feed's new files.
+
+        A damaged file is set aside, and costs no other its rows. A feed whose settings do not fit
+        its files stops no other: it is named in :meth:`skipped`, and :meth:`failed` tells if there
+        was one. Any other error, such as a failed write, is raised.
+        """
+        at, started = self.clock(), time.monotonic()
+        listed = materialize(self._listed(at))
+        listing_ms = round(1000 * (time.monotonic() - started))
+        unread = self._unread(listed)
+        shapes = unread.entries.groupBy(*_SHAPE).agg(F.collect_set("feed_id"), F.count("*")).collect()
+        listing = Listing.report(at, listed.count(), sum(shape[-1] for shape in shapes), listing_ms)
+        if self.on_listing:
+            self.on_listing(listing)
         with ThreadPoolExecutor(_SHAPES_AT_ONCE) as pool:
-            outcomes = pool.map(lambda shape: self._ingest(unread, *shape, at), shapes)
+            outcomes = pool.map(lambda shape: self._ingest(unread, *shape[:-1], at), shapes)
             failures = {feed_id: reason for outcome in outcomes for feed_id, reason in outcome.items()}
         self._report(failures, at)
 
+    def failed(self) -> bool:
+        """Whether the last run left the files of a usable feed unread."""
+        return not self.skipped().where(F.col("reason").startswith(_UNREADABLE)).isEmpty()
+
+    def damaged(self) -> DataFrame:
+        """The files that were set aside, for each feed that listed them, with their ``error``."""
+        return self._gathered(DAMAGED, _DAMAGED_SCHEMA)
+
     def ledger(self) -> DataFrame:
         """Which feed has read which file, and how many records it gave."""
-        none = empty_frame(self.spark, _LEDGER_SCHEMA)
-        ledgers = [tables.read(LEDGER).select(none.columns) for tables in self._tables().values() if LEDGER in tables]
-        return reduce(DataFrame.unionAll, ledgers, none)
+        return self._gathered(LEDGER, _LEDGER_SCHEMA)
+
+    def _gathered(self, name: str, schema: str) -> DataFrame:
+        none = empty_frame(self.spark, schema)
+        parts = [tables.read(name).select(none.columns) for tables in self._tables().values() if name in tables]
+        return reduce(DataFrame.unionAll, parts, none)
 
     def records(self, feed_id: int) -> DataFrame:
         """What one feed has ingested under its present format and schema."""
@@ -98,12 +132,21 @@ class FeedIngest:
         return {name: self._sink(name).tables(self.spark) for name in Folder(self.spark, self.output).names("records")}
 
     def _listed(self, at: datetime) -> DataFrame:
-        days = window_days(usable_feeds(self.feeds), F.lit(at))
+        days = materialize(
+            window_days(usable_feeds(self.feeds), F.lit(at)).select("pattern", "feed_id", "path_date", *_SHAPE)
+        )
         found = list_patterns(spread(days.select("pattern").distinct()), Folder(self.spark, self.root).uri)
+        # One wildcard pattern can list most files, so they should not be shuffled by it.
+        if days.count() <= _MAX_BROADCAST_DAYS:
+            entries = found.join(F.broadcast(days), "pattern")
+        else:
+            lanes = days.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+            entries = (
+                never_broadcast(found.withColumn("lane", F.pmod(F.hash("path"), _LANES)))
+                .join(lanes, ["pattern", "lane"])
+            )
         return (
-            never_broadcast(found)
-            .join(days, "pattern")
-            .groupBy(*_ENTRY, *_SHAPE)
+            entries.groupBy(*_ENTRY, *_SHAPE)
             .agg(*[F.min(name).alias(name) for name in ("path_date", "modified_at", "size_bytes")])
         )
 
@@ -119,14 +162,15 @@ class FeedIngest:
         try:
             options, files = self.reader_options.get(file_format.lower(), {}), entries.drop(*_SHAPE)
             source = FileSource(self.root, FixedPaths(), file_format, schema, options)
-            writer = PickedWriter(self.spark, source, self._sink(name), files.schema, tags=["feed_id"])
-            for batch_id, batch in enumerate(in_batches(files), unread.next_batch_ids.get(name, 0)):
-                writer.write(batch_id, batch, at)
+            writer = PickedWriter(self.spark, source, self._sink(name), files.schema, ["feed_id"], quarantine=True)
+            writer.write(unread.next_batch_ids.get(name, 0), in_slices(files), at)
             return {}
         except (PySparkException, Py4JJavaError, ValueError) as error:
+            if not _is_a_feeds_fault(error):
+                raise
             if len(feed_ids) == 1:
                 log.warning("Feed %d could not be read: %s", feed_ids[0], error)
-                return {feed_ids[0]: f"unreadable: {error}"}
+                return {feed_ids[0]: f"{_UNREADABLE}: {error}"}
         failures, half = {}, len(feed_ids) // 2
         for some in (feed_ids[:half], feed_ids[half:]):
             failures |= self._ingest(self._unread(entries), file_format, schema, some, at)
@@ -140,5 +184,9 @@ class FeedIngest:
         BatchTables(self.spark, f"{self.output}/runs").append(skipped=skipped.withColumn("run_at", F.lit(at)))
 
 
+def _is_a_feeds_fault(error: Exception) -> bool:
+    return isinstance(error, (ValueError, ParseException)) or bool(_UNFIT_SETTINGS.search(str(error)))
+
+
 def _shape_name(file_format: str, schema: str) -> str:
     return hashlib.sha256(f"{file_format}\n{schema}".encode()).hexdigest()[:16]

@@ -3,6 +3,9 @@
 The stream is Spark's own file source over a glob of the current window. When the window moves, the
 query is started again with the new glob on the same checkpoint. The checkpoint remembers files by
 path, so the days that stay in the window are not read again, and aggregates and watermarks go on.
+
+That source cannot apply one cap, age limit or set of names to all files, nor see a sink's commit log.
+A source that needs any of these is fed through a :class:`Relay` instead, at the cost of one more copy.
 """
 
 from __future__ import annotations
@@ -18,21 +21,22 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from daytide.clock import Clock, utc, utc_now
 from daytide.session import settings, stream_defaults
 from daytide.sinks.writers import LEDGER, ROWS, FolderSink, TableSink
-from daytide.sources.files import FileSource
+from daytide.sources.files import UNCOMMITTED_REFUSAL, FileSource
+from daytide.sources.listing import SLOW_LISTING_MS
 from daytide.sources.logs import Checkpoint
 from daytide.sources.options import NO_AGE_LIMIT
-
-SLOW_LISTING_MS = 2_000
+from daytide.sources.storage import Folder
+from daytide.streaming.relay import Relay
 
 _ONE_WRITER = {"spark.sql.streaming.stopActiveRunOnRestart": "false"}
 _NO_SECOND_TRIGGER = "36500 days"
 _STATUS_SECONDS = 0.02
-_REPORTS_KEPT = 99
+# Spark keeps the last hundred reports of a query, so they are fetched before that many can pass.
+_REPORT_SECONDS = 2.0
 
 log = logging.getLogger(__name__)
 
@@ -81,23 +85,32 @@ class IngestJob:
         Nothing new makes no batch. A batch that an earlier run recorded but did not finish is done
         first, on the same files, even if their days have left the window.
         """
-        query = self.start(window_at or self.clock(), availableNow=True)
-        started = utc_now()
+        window_at = window_at or self.clock()
+        for relay in self.relays.values():
+            relay.admit(window_at)
+        return self._drain(window_at)
+
+    def _drain(self, window_at: datetime) -> list[BatchProgress]:
+        query = self.start(window_at, availableNow=True)
+        reports, batches = _Reports(query, listed_since=utc_now()), []
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_REPORT_SECONDS):
+                batches += reports.fetch()
         finally:
             query.stop()
-        return _report_batches(query, listed_since=started)
+        return batches + reports.fetch()
 
     def step(self) -> list[BatchProgress]:
         """As :meth:`run`, but stop after one batch, so that a cap on files bounds the whole run."""
+        for relay in self.relays.values():
+            relay.admit_batch()
         query = self.start(self.clock(), processingTime=_NO_SECOND_TRIGGER)
         try:
             while not (query.status["message"].startswith("Waiting") or query.awaitTermination(_STATUS_SECONDS)):
                 continue
         finally:
             query.stop()
-        return _report_batches(query)
+        return _Reports(query).fetch()
 
     def backfill(self, days: int) -> list[BatchProgress]:
         """Run once over a wider window, to recover the days that an outage skipped.
@@ -128,9 +141,34 @@ class IngestJob:
     def ledger(self) -> DataFrame:
         return self.output(LEDGER)
 
+    @cached_property
+    def relays(self) -> dict[int, Relay]:
+        """The sources, by their place, that are fed through a relay. A checkpoint stays with its first choice."""
+        checkpoint = Folder(self.spark, self.checkpoint)
+        is_new = not checkpoint.names("offsets")
+
+        def needs_relay(source: FileSource) -> bool:
+            return source.options.cleanup == "off" and (source.options.selects_files or self._has_sink_logs(source))
+
+        return {
+            place: Relay(self.spark, source, f"{checkpoint.uri}/relays/{place}", self.clock)
+            for place, source in enumerate(self.sources)
+            if checkpoint.exists(f"relays/{place}") or (is_new and needs_relay(source))
+        }
+
+    def _has_sink_logs(self, source: FileSource) -> bool:
+        return bool(source.sink_logs(self.spark, self.clock()))
+
+    def refuse_unseen_sink_logs(self) -> None:
+        """Raise if a sink has begun to write where a source without a relay reads."""
+        if any(self._has_sink_logs(source) for place, source in enumerate(self.sources) if place not in self.relays):
+            raise ValueError(UNCOMMITTED_REFUSAL)
+
     @cached_property
     def recorded(self) -> Checkpoint:
         """The checkpoint's own record of the first source's files."""
+        if 0 in self.relays:
+            return self.relays[0].recorded(self.checkpoint)
         return Checkpoint(self.spark, self.checkpoint, self.sources[0])
 
     def globs(self, at: datetime) -> list[str]:
@@ -147,8 +185,11 @@ class IngestJob:
     def _plan(self, now: Column, at: datetime | None = None) -> DataFrame:
         """The transformed stream for the window of ``at``; without one, an empty frame of its shape."""
         frames = []
-        for source in self.sources:
-            rows = source.stream(self.spark, at) if at else source.read_files(self.spark, [])
+        for place, source in enumerate(self.sources):
+            if at is None:
+                rows = source.read_files(self.spark, [])
+            else:
+                rows = self.relays[place].stream() if place in self.relays else source.stream(self.spark, at)
             frames.append(rows.withColumn("run_at", now) if source.file_columns else rows)
         return self.transform(*frames) if self.transform else frames[0]
 
@@ -195,37 +236,45 @@ class Follower:
         self._interval = interval
         self._drain = drain
         self._on_rollover = on_rollover
-        self._last_reported = -1
 
     def __enter__(self) -> Follower:
         self._open(self._job.clock())
         return self
 
     def __exit__(self, *error: object) -> None:
+        self._stop()
+
+    def _stop(self) -> None:
         self.query.stop()
+        self._reports.fetch()
 
     def _open(self, at: datetime) -> None:
         self._opened_at, self._globs = at, self._job.globs(at)
         self.query = self._job.start(at, processingTime=self._interval)
+        self._reports, self._checked = _Reports(self.query), time.monotonic()
 
     def roll(self) -> bool:
-        """Move the window if it is due, and say whether it was. Raises if the query has failed."""
+        """Move the window if it is due, and say whether it was. Raises if the query has failed.
+
+        Sources with a relay are also polled, so they look for new files as often as this is called.
+        """
         if failure := self.query.exception():
             raise failure
-        latest = self.query.lastProgress
-        if latest is not None and _ran_a_batch(latest) and latest.batchId != self._last_reported:
-            self._last_reported = latest.batchId
-            _describe(latest).log()
+        if time.monotonic() - self._checked >= _REPORT_SECONDS:
+            self._reports.fetch()
+            self._job.refuse_unseen_sink_logs()
+            self._checked = time.monotonic()
         now = self._job.clock()
-        if self._job.globs(now) == self._globs:
-            return False
-        self.query.stop()
-        if self._drain:
-            self._job.run(self._opened_at)
-        if self._on_rollover:
-            self._on_rollover(self._opened_at, now)
-        self._open(now)
-        return True
+        if has_moved := self._job.globs(now) != self._globs:
+            self._stop()
+            if self._drain:
+                self._job.run(self._opened_at)
+            if self._on_rollover:
+                self._on_rollover(self._opened_at, now)
+            self._open(now)
+        for relay in self._job.relays.values():
+            relay.admit(now)
+        return has_moved
 
     def catch_up(self) -> None:
         """Wait until every file that is stored now has been written."""
@@ -245,25 +294,32 @@ class Follower:
             raise failure
 
 
-def _ran_a_batch(progress: StreamingQueryProgress) -> bool:
-    return "addBatch" in progress.durationMs
-
+class _Reports:
+    """Logs each trigger of a query once: every batch, and every idle poll whose listing was slow.
 
-def _describe(progress: StreamingQueryProgress) -> BatchProgress:
-    return BatchProgress(progress.batchId, progress.numInputRows, progress.durationMs.get("latestOffset", 0))
-
-
-def _report_batches(query: StreamingQuery, listed_since: datetime | None = None) -> list[BatchProgress]:
-    """Log and return the batches that a query ran lately.
-
-    A query that stops by itself lists once, before its first batch, where Spark does not time it.
+    A query that stops by itself lists once, before its first trigger, where Spark does not time it.
+    That wait is counted from ``listed_since``.
     """
-    ran = list(filter(_ran_a_batch, query.recentProgress))
-    batches = list(map(_describe, ran))
-    # Spark keeps only so many reports; once it has dropped some, the first one left is not the first batch's.
-    if listed_since and 0 < len(ran) < _REPORTS_KEPT:
-        waited = max(utc(ran[0].timestamp) - listed_since, timedelta(0)) // timedelta(milliseconds=1)
-        batches[0] = replace(batches[0], listing_ms=batches[0].listing_ms + waited)
-    for batch in batches:
-        batch.log()
-    return batches
+
+    def __init__(self, query: StreamingQuery, listed_since: datetime | None = None) -> None:
+        self._query, self._listed_since = query, listed_since
+        self._seen: set[tuple[str, int]] = set()
+
+    def fetch(self) -> list[BatchProgress]:
+        """The batches that have ended since the last call."""
+        triggers = {(progress.timestamp, progress.batchId): progress for progress in self._query.recentProgress}
+        batches = []
+        for progress in (progress for key, progress in triggers.items() if key not in self._seen):
+            listing_ms = progress.durationMs.get("latestOffset", 0)
+            if self._listed_since:
+                listing_ms += max(
+                    utc(progress.timestamp) - self._listed_since, timedelta(0)
+                ) // timedelta(milliseconds=1)
+                self._listed_since = None
+            if "addBatch" in progress.durationMs:
+                batches.append(BatchProgress(progress.batchId, progress.numInputRows, listing_ms))
+                batches[-1].log()
+            elif listing_ms > SLOW_LISTING_MS:
+                log.warning("Found no new file after listing for %d ms.", listing_ms)
+        self._seen = set(triggers)
+        return batches

@@ -1,35 +1,45 @@
 """Incremental ingest in which new files are found by joining a listing with the job's own ledger.
 
-The ledger is the checkpoint: it is committed in the same step as the rows. Use this instead of a
-stream when the choice of files needs more than a glob (another job's commit log), when caps and
-age limits must hold exactly, or when the paths taken are too many for one machine's memory. A batch
-that fails leaves no trace, so its files are picked again only while their days are in the window.
+The ledger is the checkpoint: it is committed in the same step as the rows. One listing is judged
+against one state of the ledger, and the files so chosen are stored, in order, before any is read.
+A job that fails goes on with that plan, even after its days have left the window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import threading
+import time
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.clock import Clock, utc_now
+from daytide.clock import Clock, utc, utc_now
 from daytide.functions.paths import file_name
 from daytide.plans import templates
 from daytide.plans.windows import DayWindow
-from daytide.session import empty_frame, materialize, never_broadcast
-from daytide.sinks.writers import LEDGER, ROWS, TableSink
+from daytide.session import empty_frame, never_broadcast
+from daytide.sinks.tables import BatchTables
+from daytide.sinks.writers import DAMAGED, LEDGER, ROWS, TableSink
 from daytide.sources.files import SINK_CLEANUP_REFUSAL, FileSource
-from daytide.sources.logs import sink_log_paths
-from daytide.streaming.picked import FILES_PER_BATCH, PickedWriter
+from daytide.sources.listing import Listing
+from daytide.sources.logs import Checkpoint, sink_log_paths, without_uncommitted
+from daytide.sources.storage import Folder, attempt_id
+from daytide.streaming.picked import PickedWriter, stored_slices
 
 CommitLog = Callable[[datetime], DataFrame]
 
 _ENTRY = "path string, modified_at timestamp, size_bytes long"
+_ADOPTED = "adopted"
+
+log = logging.getLogger(__name__)
 
 
 def unread_files(
@@ -49,11 +59,34 @@ def unread_files(
     return listing.join(ledger.select(identity.alias("taken")), identity == F.col("taken"), "left_anti")
 
 
+def cut_batches(slices: Iterable[pa.Table], cap: int | None, by_bytes: bool) -> Iterator[tuple[int, pa.Table]]:
+    """Number the runs of files that fit the cap, from 0. A batch may go on over several slices.
+
+    Each has at least one file, or a large one would block all others.
+    """
+    number, used, is_empty = 0, 0, True
+    for files in slices:
+        totals = np.cumsum(files["size_bytes"].to_numpy() if by_bytes else np.ones(len(files), np.int64))
+        start = 0
+        while start < len(files):
+            before = totals[start - 1] if start else 0
+            stop = len(files) if cap is None else int(np.searchsorted(totals, before + cap - used, "right"))
+            if (stop := max(stop, start + is_empty)) > start:
+                yield number, files[start:stop]
+                start, used, is_empty = stop, used + totals[stop - 1] - before, False
+            if start < len(files):
+                number, used, is_empty = number + 1, 0, True
+
+
 @dataclass
 class LedgerIngest:
-    """Honours the source's caps, ``latestFirst``, ``maxFileAge`` and ``fileNameOnly`` as a stream does.
+    """Applies one cap, one order, one ``maxFileAge`` and ``fileNameOnly`` to all files, whatever their names.
 
-    With a ``commit_log``, which gives the paths committed by a time, only those files are taken.
+    In a folder where a streaming sink keeps its commit log, only committed files are taken. A
+    ``commit_log``, which gives the paths committed by a time, decides for all folders instead.
+    With ``quarantine``, a damaged file is recorded in the table ``damaged`` and costs no other file
+    its rows; without, it fails the job. ``on_listing`` is told of every listing, idle ones too,
+    and ``on_commit`` is called after every batch.
     """
 
     spark: SparkSession
@@ -61,6 +94,9 @@ class LedgerIngest:
     sink: TableSink
     commit_log: CommitLog | None = None
     clock: Clock = utc_now
+    quarantine: bool = False
+    on_listing: Callable[[Listing], None] | None = None
+    on_commit: Callable[[], None] | None = None
 
     def __post_init__(self) -> None:
         self.source.declared_schema()
@@ -68,66 +104,145 @@ class LedgerIngest:
             raise ValueError(SINK_CLEANUP_REFUSAL if self.commit_log else "cleanSource only works in an IngestJob.")
         self.source.options.warn_of_losses(self.source.scheme.span())
         self.sink = replace(self.sink, ledger=True)
-        entries = empty_frame(self.spark, _ENTRY).withColumns(self.source.scheme.columns(F.col("path")))
-        self._writer = PickedWriter(self.spark, self.source, self.sink, entries.schema)
+        self._entry = empty_frame(self.spark, _ENTRY).withColumns(self.source.scheme.columns(F.col("path"))).schema
+        self._writer = PickedWriter(self.spark, self.source, self.sink, self._entry, quarantine=self.quarantine)
+        self._tables, self._folder = self.sink.tables(self.spark), Folder(self.spark, self.sink.root)
+        self._adopted = BatchTables(self.spark, f"{self._folder.uri}/_adopted")
 
     def step(self) -> int:
-        """Take one batch of new files, and return how many there were. None makes no batch."""
-        at = self.clock()
-        return self._take(self._listing(at), at)[0]
+        """Take one batch, and return how many files it had. None makes no batch."""
+        return self._resume(max_batches=1) or self._poll(self.clock(), max_batches=1)[0]
 
-    def run(self) -> int:
-        """Take batches until no new file remains, and return how many files there were.
+    def run(self, window_at: datetime | None = None) -> int:
+        """Take all new files of the current window (or that of ``window_at``), and return their number.
 
-        With ``latestFirst``, the window is listed before each batch, so that arrivals go first.
+        Capped with ``latestFirst``, the window is listed before each batch, so that arrivals go first.
         """
-        at, total, options = self.clock(), 0, self.source.options
-        listing = self._listing(at)
-        if options.is_capped and not options.flag("latestFirst"):
-            listing = materialize(listing)
+        options, window_at = self.source.options, window_at or self.clock()
+        overtaking = options.is_capped and options.flag("latestFirst")
+        total = self._resume()
         while True:
-            taken, more = self._take(listing, at)
+            taken, waiting = self._poll(window_at, max_batches=1 if overtaking else None)
             total += taken
-            if not more:
+            if not waiting:
                 return total
 
+    def follow(self, stop: threading.Event, seconds: float = 1.0, drain: bool = True) -> None:
+        """Poll until ``stop`` is set. With ``drain``, a window that has moved is polled once more first."""
+        scheme, before = self.source.scheme, self.clock()
+        while True:
+            if scheme.patterns(now := self.clock()) != scheme.patterns(before) and drain:
+                self.run(before)
+            self.run(before := now)
+            if stop.wait(seconds):
+                return
+
+    def adopt(self, checkpoint: str) -> None:
+        """Take over from a stopped file stream: the files that it finished are never read.
+
+        Its checkpoint is only read, once. It may have listed any folders below the source's root.
+        """
+        if _ADOPTED not in self._adopted or not self._adopted.next_batch_id():
+            old = Checkpoint(self.spark, checkpoint, self.source)
+            old.require()
+            finished = old.files([], old.committed_position())
+            self._adopted.append(**{_ADOPTED: finished.withColumns(self.source.scheme.columns(F.col("path")))})
+
     def output(self, name: str = ROWS) -> DataFrame:
-        return self.sink.read(self.spark, name)
+        return self._tables.read(name)
 
     def ledger(self) -> DataFrame:
         return self.output(LEDGER)
 
-    def _listing(self, at: datetime) -> DataFrame:
-        listed = self.source.files(self.spark, at).drop("depth")
-        return listed.join(never_broadcast(self.commit_log(at)), "path", "left_semi") if self.commit_log else listed
+    def outcomes(self) -> DataFrame:
+        """The ledger of a job with a quarantine, with each file's ``status``, ingested or damaged, and ``error``."""
+        outcomes = self.ledger().join(
+            self.output(DAMAGED).select("batch_id", "path", "error"), ["batch_id", "path"], "left"
+        )
+        return outcomes.withColumn("status", F.when(F.col("error").isNull(), "ingested").otherwise("damaged"))
+
+    def _poll(self, window_at: datetime, max_batches: int | None) -> tuple[int, int]:
+        """List, plan and write. Returns the number of files taken, and of those still waiting."""
+        at, options, first_batch = self.clock(), self.source.options, self._tables.next_batch_id()
+        # Logs are looked for after the listing, so a file is never listed without the log beside it.
+        started, listed = time.monotonic(), self.source.files(self.spark, window_at).drop("depth").persist()
+        try:
+            n_listed, listing_ms = listed.count(), round(1000 * (time.monotonic() - started))
+            taken = self._taken(window_at)
+            unread = unread_files(
+                self._committed(listed, window_at), taken, options.age_limit, options.flag("fileNameOnly")
+            )
+            plan = None if not n_listed or unread.isEmpty() else self._plan(unread, first_batch, max_batches, at)
+        finally:
+            listed.unpersist()
+        n_new = plan["n_files"] if plan else 0
+        listing = Listing.report(at, n_listed, n_new, listing_ms)
+        if self.on_listing:
+            self.on_listing(listing)
+        n_taken = self._carry_out(plan, first_batch) if plan else 0
+        return n_taken, n_new - n_taken
+
+    def _committed(self, listed: DataFrame, window_at: datetime) -> DataFrame:
+        if self.commit_log:
+            return listed.join(never_broadcast(self.commit_log(window_at)), "path", "left_semi")
+        return without_uncommitted(listed, self.source, window_at)
 
-    def _comparable_ledger(self, at: datetime) -> DataFrame:
+    def _taken(self, at: datetime) -> DataFrame:
         """Unless names or ages are compared, only entries of the window's own days can matter."""
         scheme, options = self.source.scheme, self.source.options
+        taken = self.ledger()
+        if _ADOPTED in self._adopted:
+            taken = taken.unionByName(self._adopted.read(_ADOPTED), allowMissingColumns=True)
         if not isinstance(scheme, DayWindow) or options.age_limit or options.flag("fileNameOnly"):
-            return self.ledger()
+            return taken
         if len(templates.token_places(scheme.template)) < len(templates.DATE_TOKENS):
-            return self.ledger()
-        return self.ledger().where(F.col("path_date") >= scheme.dates(at)[0])
+            return taken
+        return taken.where(F.col("path_date") >= scheme.dates(at)[0])
 
-    def _take(self, listing: DataFrame, at: datetime) -> tuple[int, bool]:
-        """Write the next batch. Returns its number of files, and whether others are waiting."""
-        options, batch_id = self.source.options, self.sink.tables(self.spark).next_batch_id()
-        cap = int(options.text("maxFilesPerTrigger", str(FILES_PER_BATCH)))
-        unread = unread_files(listing, self._comparable_ledger(at), options.age_limit, options.flag("fileNameOnly"))
-        in_order = unread.orderBy(["modified_at", "path"], ascending=not options.flag("latestFirst"))
-        waiting = in_order.limit(cap + 1).toArrow()
-        batch = _within_bytes(waiting.slice(0, cap), options.text("maxBytesPerTrigger"))
-        if batch:
-            self._writer.write(batch_id, batch, at)
-        return len(batch), len(waiting) > len(batch)
+    def _plan(self, unread: DataFrame, first_batch: int, max_batches: int | None, at: datetime) -> dict:
+        """Store the chosen files, sorted once over the whole cluster if they are to be cut into batches."""
+        options, name = self.source.options, f"_plans/{attempt_id()}"
+        if options.is_capped:
+            unread = unread.orderBy(["modified_at", "path"], ascending=not options.flag("latestFirst"))
+        unread.select(self._entry.names).write.parquet(f"{self._folder.uri}/{name}")
+        cap = options.text("maxFilesPerTrigger") or options.text("maxBytesPerTrigger")
+        plan = {
+            "files": name,
+            "n_files": self.spark.read.schema(self._entry).parquet(
+                templates.escape(f"{self._folder.uri}/{name}")
+            ).count(),
+            "first_batch": first_batch,
+            "max_batches": max_batches if cap else 1,
+            "cap": cap and int(cap),
+            "by_bytes": bool(options.text("maxBytesPerTrigger")),
+            "at": at.isoformat(),
+        }
+        self._folder.publish("_plan", plan)
+        return plan
 
+    def _resume(self, max_batches: int | None = None) -> int:
+        """Go on with the last plan, if a failure or a bounded step left some of it undone."""
+        plan, next_batch = self._folder.latest("_plan"), self._tables.next_batch_id()
+        if not plan or next_batch - plan["first_batch"] >= (plan["max_batches"] or plan["n_files"]):
+            return 0
+        if n_files := self._carry_out(plan, next_batch, max_batches):
+            log.info("Took %d files that an earlier run had chosen.", n_files)
+        return n_files
 
-def _within_bytes(files: pa.Table, limit: str | None) -> pa.Table:
-    """The leading files that fit the limit; at least one, or a large file would block all others."""
-    if limit is None:
-        return files
-    return files.slice(0, max(1, np.count_nonzero(files["size_bytes"].to_numpy().cumsum() <= int(limit))))
+    def _carry_out(self, plan: dict, next_batch: int, max_batches: int | None = None) -> int:
+        """Write the plan's batches from ``next_batch`` on, and return their number of files."""
+        slices = stored_slices(self.spark, f"{self._folder.uri}/{plan['files']}", self._entry)
+        n_files, n_done = 0, next_batch - plan["first_batch"]
+        for number, parts in groupby(cut_batches(slices, plan["cap"], plan["by_bytes"]), itemgetter(0)):
+            if number == plan["max_batches"] or number - n_done == max_batches:
+                return n_files
+            if number >= n_done:
+                n_files += self._writer.write(plan["first_batch"] + number, map(itemgetter(1), parts), utc(plan["at"]))
+                if self.on_commit:
+                    self.on_commit()
+        if plan["max_batches"] is None:
+            self._folder.publish("_plan", {**plan, "max_batches": number + 1})
+        return n_files
 
 
 def commit_table(commits: DataFrame) -> CommitLog:
@@ -142,9 +257,10 @@ def committed_ingest(
     commit_log: CommitLog | None = None,
     clock: Clock = utc_now,
 ) -> LedgerIngest:
-    """Follow day folders that another streaming job writes, by default through their own sink logs.
+    """Follow day folders that another streaming job writes, taking only what a commit log names.
 
-    Over a glob, Spark's source ignores those logs. Dropping uncommitted rows afterwards would lose
-    data, because a stream never offers a file again that it saw before its commit.
+    By default that is the folders' own sink logs, and a folder gives nothing until it has one.
+    Dropping uncommitted rows after reading would lose data, because a stream never offers a file
+    again that it saw before its commit.
     """
     return LedgerIngest(spark, source, sink, commit_log or (lambda at: sink_log_paths(spark, source, at)), clock)

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.clock import utc
 from daytide.functions.times import utc_midnight
 from daytide.plans.windows import FixedPaths
 from daytide.sinks.tables import BatchTables
+from daytide.sources.listing import SLOW_LISTING_MS, Listing
 from daytide.sources.storage import Folder
-from daytide.streaming.ingest import SLOW_LISTING_MS, BatchProgress, IngestJob
+from daytide.streaming.ingest import BatchProgress, IngestJob
 from daytide.streaming.ledger import LedgerIngest
 
+_LISTING_COUNTS = ("n_listed", "n_new", "listing_ms")
+
 
 def batch_summary(ledger: DataFrame) -> DataFrame:
     """Files, rows and the range of modification times of each batch."""
@@ -48,6 +51,23 @@ def arrival_report(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return outcomes.select("path", "path_date", "first_landed_at", "run_at", status.alias("status"), "n_rows")
 
 
+class ListingLog:
+    """A table of a job's listings. Give it to a ``LedgerIngest`` or ``FeedIngest`` as ``on_listing``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._tables = spark, BatchTables(spark, root)
+
+    def __call__(self, listing: Listing) -> None:
+        values = (F.lit(value).alias(name) for name, value in asdict(listing).items())
+        row = self._spark.range(1, numPartitions=1).select(*values)
+        self._tables.append(listings=row.withColumns({name: row[name].cast("long") for name in _LISTING_COUNTS}))
+
+    def read(self) -> DataFrame:
+        """One row for each listing, with its ``poll_no`` from 1."""
+        listings = self._tables.read("listings")
+        return listings.select((F.col("batch_id") + 1).cast("int").alias("poll_no"), *listings.drop("batch_id").columns)
+
+
 @dataclass
 class WatchedIngest:
     """A job with a ledger that also logs its runs, so that a silent producer can be told from an idle one."""

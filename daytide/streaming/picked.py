@@ -1,56 +1,139 @@
 """Write the rows of files that a join has picked, where no glob can say which ones are wanted.
 
-Spark plans a scan from a list of paths in memory, so files are handed over in bounded batches.
+Spark plans a scan from a list of paths in memory, so it is handed a bounded slice at a time. The
+slices of one batch are committed together, and their size never shows in a result.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
+from itertools import chain
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyarrow import parquet
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from daytide.session import empty_frame
-from daytide.sinks.writers import TableSink
+from daytide.plans.templates import escape
+from daytide.session import empty_frame, work_folder
+from daytide.sinks.writers import ERROR, TableSink
+from daytide.sources.damage import damaged_files
 from daytide.sources.files import FileSource
+from daytide.sources.listing import text_frame
+from daytide.sources.storage import Folder, attempt_id, open_store, scratch_folder
 
-FILES_PER_BATCH = 100_000
+FILES_PER_SLICE = 100_000
 
+log = logging.getLogger(__name__)
 
-def in_batches(entries: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[pa.Table]:
-    """All of the materialized ``entries``, about ``size`` at a time. A path's entries stay together."""
-    parts = math.ceil(entries.count() / size)
-    for part in range(parts):
-        if batch := entries.where(F.pmod(F.xxhash64("path"), F.lit(parts)) == part).toArrow():
-            yield batch
+
+def stored_slices(spark: SparkSession, folder: str, schema: StructType) -> Iterator[pa.Table]:
+    """The entries of a Parquet table in their stored order, with at most one slice in memory."""
+    table, types = Folder(spark, folder), to_arrow_schema(schema)
+    store, base = open_store(table.uri)
+    held = types.empty_table()
+    for name in (name for name in table.names() if name.endswith(".parquet")):
+        with parquet.ParquetFile(store.open_input_file(f"{base}/{name}"), coerce_int96_timestamp_unit="us") as part:
+            for entries in part.iter_batches(FILES_PER_SLICE):
+                if len(held) + len(entries) > FILES_PER_SLICE:
+                    yield held
+                    held = types.empty_table()
+                held = pa.concat_tables([held, pa.table(entries).cast(types)])
+    if held:
+        yield held
+
+
+def in_slices(entries: DataFrame) -> Iterator[pa.Table]:
+    """All entries, a slice at a time. Those of one path follow each other, so that it is read once."""
+    folder = work_folder(entries.sparkSession, "entries")
+    entries.repartition("path").sortWithinPartitions("path").write.parquet(folder)
+    return stored_slices(entries.sparkSession, folder, entries.schema)
 
 
 class PickedWriter:
-    """Appends batches of files to a sink. Each is a table of entries with the columns ``schema``.
+    """Appends batches of files to a sink. A batch comes as slices of entries with the columns ``schema``.
 
-    A file is read once. Its rows are written for each of its entries, with that entry's ``tags``.
+    A file is read once. Its rows are written for each of its entries, with that entry's ``tags``. With
+    ``quarantine``, files that are damaged or gone give no rows and are recorded with their error.
     """
 
     def __init__(
-        self, spark: SparkSession, source: FileSource, sink: TableSink, schema: StructType, tags: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        source: FileSource,
+        sink: TableSink,
+        schema: StructType,
+        tags: Sequence[str] = (),
+        quarantine: bool = False,
     ) -> None:
-        self._spark, self._source, self._sink, self._schema, self._tags = spark, source, sink, schema, tags
-        no_rows = self._tagged(source.read_files(spark, []), empty_frame(spark, schema))
-        sink.prepare(spark, no_rows.withColumn("run_at", F.current_timestamp()).schema, schema)
+        self._spark, self._source, self._sink, self._schema = spark, source, sink, schema
+        self._tags, self._quarantine = tags, quarantine
+        rows, files = self._read(to_arrow_schema(schema).empty_table())
+        sink.prepare(spark, rows.withColumn("run_at", F.current_timestamp()).schema, files.schema)
+
+    def write(self, batch_id: int, slices: Iterable[pa.Table], at: datetime) -> int:
+        """Commit one batch and return its number of entries. Without any, there is no batch.
+
+        ``batch_id`` must have been the next one when the entries were picked; a rival's commit fails it.
+        """
+
+        def commit(rows: DataFrame, files: DataFrame) -> None:
+            self._sink.write(batch_id, at, rows.withColumn("run_at", F.lit(at)), files, first_time=True)
+
+        slices = iter(slices)
+        if (first := next(slices, None)) is None:
+            return 0
+        if (second := next(slices, None)) is None:
+            self._despite_damage(first, commit)
+            return len(first)
+
+        n_entries, staged = 0, []
+        with scratch_folder(self._spark) as folder:
+
+            def stage(rows: DataFrame, files: DataFrame) -> None:
+                # An attempt that fails halfway may leave files, so each has a folder of its own.
+                attempt = f"{folder}/{attempt_id()}"
+                rows.write.parquet(f"{attempt}/rows")
+                files.write.parquet(f"{attempt}/files")
+                staged.append(escape(attempt))
+
+            def gathered(name: str, like: DataFrame) -> DataFrame:
+                return self._spark.read.schema(like.schema).parquet(*(f"{attempt}/{name}" for attempt in staged))
+
+            for entries in chain([first, second], slices):
+                self._despite_damage(entries, stage)
+                n_entries += len(entries)
+            commit(*map(gathered, ("rows", "files"), self._read(first[:0])))
+        return n_entries
 
-    def write(self, batch_id: int, entries: pa.Table, at: datetime) -> None:
-        """``batch_id`` must have been the next one when the entries were picked; a rival's commit fails it."""
-        files = self._spark.createDataFrame(entries, self._schema)
-        rows = self._tagged(self._source.read_files(self._spark, entries["path"].unique().to_pylist()), files)
-        self._sink.write(batch_id, at, rows.withColumn("run_at", F.lit(at)), files, first_time=True)
+    def _despite_damage(self, entries: pa.Table, write: Callable[[DataFrame, DataFrame], None]) -> None:
+        """Files are examined only after a failure. One that none of them explains is raised."""
+        try:
+            return write(*self._read(entries))
+        except (PySparkException, Py4JJavaError):
+            paths = text_frame(self._spark, "path", entries["path"].unique().to_pylist())
+            if not self._quarantine or not (damaged := damaged_files(paths, self._source).toArrow()):
+                raise
+        log.warning("%d files cannot be read and are set aside, such as %s.", len(damaged), damaged["path"][0])
+        write(*self._read(entries, damaged))
 
-    def _tagged(self, rows: DataFrame, files: DataFrame) -> DataFrame:
+    def _read(self, entries: pa.Table, damaged: pa.Table | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of a slice, and its entries."""
+        spark, errors = self._spark, dict(zip(*damaged.to_pydict().values())) if damaged else {}
+        paths, schema = entries["path"].to_pylist(), self._schema
+        if self._quarantine:
+            entries = entries.append_column(ERROR, pa.array(map(errors.get, paths), pa.string()))
+            schema = StructType([*schema]).add(ERROR, "string")
+        files = spark.createDataFrame(entries, schema) if entries else empty_frame(spark, schema)
+        rows = self._source.read_files(spark, [path for path in dict.fromkeys(paths) if path not in errors])
         if not self._tags:
-            return rows
-        # One batch of entries is small by construction, so its rows need no shuffle to meet them.
-        lookup = F.broadcast(files.select("path", *self._tags))
-        return rows.withColumnsRenamed({tag: f"record_{tag}" for tag in self._tags}).join(lookup, "path")
+            return rows, files
+        # A slice of entries is small by construction, so its rows need no shuffle to meet them.
+        tags = F.broadcast(files.select("path", *self._tags))
+        return rows.withColumnsRenamed({tag: f"record_{tag}" for tag in self._tags}).join(tags, "path"), files

@@ -1,16 +1,16 @@
 """Aggregates over sign-ins whose state outlives window moves and restarts.
 
-Both jobs aggregate within each task before they shuffle, so one busy tenant is no bottleneck.
+The jobs aggregate within each task before they shuffle, so one busy tenant is no bottleneck.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytide.clock import Clock, utc_now
 from daytide.functions.paths import tenant_of
-from daytide.sinks.writers import FolderSink, TableSink
+from daytide.sinks.writers import ROWS, FolderSink, TableSink
 from daytide.sources.files import FileSource
 from daytide.streaming.ingest import IngestJob
 
@@ -26,13 +26,51 @@ def running_totals_job(
     spark: SparkSession, source: FileSource, output: str, checkpoint: str, clock: Clock = utc_now
 ) -> IngestJob:
     """Add new files to the totals. A batch writes only the totals that it changed."""
-    return IngestJob(spark, source, TableSink(output, output_mode="update"), checkpoint, outcome_totals, clock)
+    sink = TableSink(output, output_mode="update", merge={ROWS: _latest_totals})
+    return IngestJob(spark, source, sink, checkpoint, outcome_totals, clock)
 
 
-def current_totals(job: IngestJob) -> DataFrame:
+def _latest_totals(changes: DataFrame) -> DataFrame:
     latest = F.max(F.struct("batch_id", "n_rows", "total_latency_ms")).alias("latest")
-    changes = job.output().groupBy("tenant", "outcome").agg(latest)
-    return changes.select("tenant", "outcome", "latest.n_rows", "latest.total_latency_ms")
+    return changes.groupBy("tenant", "outcome").agg(latest).select("tenant", "outcome", "latest.*")
+
+
+def current_totals(job: IngestJob) -> DataFrame:
+    return _latest_totals(job.output()).drop("batch_id")
+
+
+def account_totals_job(
+    spark: SparkSession, source: FileSource, output: str, checkpoint: str, clock: Clock = utc_now
+) -> IngestJob:
+    """Keep each account's number of rows. A batch writes the counts that it changed, and its files."""
+
+    def count_by_account(signins: DataFrame) -> DataFrame:
+        return signins.groupBy("account").agg(F.count("*").alias("n_rows"))
+
+    sink = TableSink(output, ledger=True, output_mode="update")
+    return IngestJob(spark, source, sink, checkpoint, count_by_account, clock)
+
+
+def totals_by_batch(job: IngestJob) -> DataFrame:
+    """Each batch of an :func:`account_totals_job`, with the totals once its poll was drained.
+
+    These are ``total_rows`` and ``n_accounts``, the number of distinct accounts other than null.
+    """
+    before = F.lag("n_rows").over(Window.partitionBy("account").orderBy("batch_id"))
+    changes = job.output().withColumn("before", before).groupBy("batch_id").agg(
+        F.sum(F.col("n_rows") - F.coalesce("before", F.lit(0))).alias("rows"),
+        F.count_if(F.col("before").isNull() & F.col("account").isNotNull()).alias("accounts"),
+    )
+    batches = job.ledger().groupBy("batch_id").agg(
+        F.min("run_at").alias("polled_at"),
+        F.count("*").alias("n_files"),
+        F.min("modified_at").alias("oldest"),
+        F.max("modified_at").alias("newest"),
+    )
+    # There is one row for each batch here, so one task can add them up.
+    so_far = Window.partitionBy(F.lit(0)).orderBy("polled_at")
+    totals = F.sum("rows").over(so_far).alias("total_rows"), F.sum("accounts").over(so_far).alias("n_accounts")
+    return batches.join(changes, "batch_id", "left").fillna(0, ["rows", "accounts"]).select(*batches.columns, *totals)
 
 
 def hourly_counts_job(

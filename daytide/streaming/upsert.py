@@ -17,18 +17,19 @@ _PRECEDENCE = ("version", "file_id", "row_no")
 _VALUES = ("changed_at", "host", "owner", "tier")
 
 
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """One change for each asset. A winning delete stays, so no older put can revive the asset."""
+    others = [name for name in changes.columns if name not in ("asset_id", *_PRECEDENCE)]
+    winners = changes.groupBy("asset_id").agg(F.max(F.struct(*_PRECEDENCE, *others)).alias("winner"))
+    return winners.select("asset_id", "winner.*")
+
+
 def merge_changes(batch: Batch) -> dict[str, DataFrame]:
-    """Each asset's winning change so far. A winning delete stays, so no older put can revive the asset."""
+    """The winning change of each asset that the batch touches, and the changes that are not valid."""
     changes, op = batch.reuse(batch.rows), F.lower("op")
     valid = F.col("asset_id").isNotNull() & F.col("version").isNotNull() & op.isNotNull() & op.isin("put", "delete")
     accepted = changes.where(valid).select("asset_id", *_PRECEDENCE, op.alias("op"), *_VALUES)
-    winners = (
-        accepted.unionAll(batch.earlier(WINNERS, like=accepted, last_only=True))
-        .groupBy("asset_id")
-        .agg(F.max(F.struct(*_PRECEDENCE, "op", *_VALUES)).alias("winner"))
-        .select("asset_id", "winner.*")
-    )
-    return {WINNERS: winners, REJECTED: changes.where(~valid)}
+    return {WINNERS: winning_changes(accepted), REJECTED: changes.where(~valid)}
 
 
 def asset_upsert_job(
@@ -36,11 +37,11 @@ def asset_upsert_job(
 ) -> LedgerIngest:
     """Merge each run's committed change files into the stored table.
 
-    A batch writes the whole table anew; ``leftovers(snapshots=[WINNERS])`` lists the old versions.
+    A batch writes only the assets that it changes. Every few batches these are folded into the table.
     """
-    return committed_ingest(spark, source, TableSink(output, merge_changes), commit_log, clock)
+    sink = TableSink(output, merge_changes, merge={WINNERS: winning_changes})
+    return committed_ingest(spark, source, sink, commit_log, clock)
 
 
 def current_assets(job: LedgerIngest) -> DataFrame:
-    winners = job.sink.tables(job.spark).read(WINNERS, last_only=True)
-    return winners.where(F.col("op") == "put").select("asset_id", "version", *_VALUES)
+    return winning_changes(job.output(WINNERS)).where(F.col("op") == "put").select("asset_id", "version", *_VALUES)

@@ -95,14 +95,26 @@ def test_a_name_taken_from_another_folder_counts_as_the_same_file(make_job, land
     assert batches(job) == [[1, 2], [5]]
 
 
-def test_a_ledger_job_caps_odd_and_plain_names_together(spark, landing):
+def test_odd_and_plain_names_share_one_cap_that_unlisted_files_do_not_use(make_job, landing):
+    landing.put_ids("03/01", "hour=5/unlisted", 9, modified=at(-1))
     for number, name in enumerate(("a[1]", "b", "c[1]")):
         landing.put_ids("03/01", name, number, modified=at(number))
-    job = LedgerIngest(spark, landing.source(maxFilesPerTrigger=2), TableSink(landing.output), clock=landing.clock)
-    assert job.run() == 3 and job.run() == 0
+    job = make_job(maxFilesPerTrigger=2)
+    assert job.run() and not job.run()
     assert batches(job) == [[0, 1], [2]]
 
 
+def test_odd_and_plain_names_share_one_age_limit_that_unlisted_files_do_not_move(make_job, landing):
+    landing.put_ids("03/01", "newest", 0)
+    landing.put_ids("03/01", "sub/unlisted", 9, modified=at(1000))
+    make_job(maxFileAge="1d").run()
+    for number, (name, hours) in enumerate((("old", -25), ("old[1]", -25), ("recent[1]", -24)), 1):
+        landing.put_ids("03/01", name, number, modified=at(hours))
+    job = make_job(maxFileAge="1d")
+    job.run()
+    assert batches(job) == [[0], [3]]
+
+
 def test_a_second_writer_of_a_ledger_commits_nothing(spark, landing):
     def let_a_rival_finish(batch):
         if not batch.rows.isEmpty():
@@ -191,3 +203,21 @@ def test_the_log_of_a_real_file_sink_is_honoured(spark, landing):
     assert values(job.output()) == [1, 2, 3, 4]
     with pytest.raises(ValueError, match="commit log still names"):
         committed_ingest(spark, source.with_options(cleanSource="delete"), TableSink(landing.output))
+
+
+def test_a_plain_job_notices_a_commit_log_unasked(make_job, landing):
+    def commit(number, path):
+        entry = f'{{"path": "file://{landing.root}/{path}", "action": "add"}}'
+        landing.put(f"logs/a/2024/03/01/_spark_metadata/{number}", f"v1\n{entry}")
+
+    early, slow = landing.put_ids("03/01", "early", 1), landing.put_ids("03/01", "slow", 2)
+    landing.put_ids("03/01", "part-of-a-failed-task", 99)
+    landing.put_ids("02/29", "without-a-log", 3)
+    commit(0, early)
+    make_job().run()
+    commit(1, slow)
+    job = make_job()
+    job.run()
+    assert batches(job) == [[1, 3], [2]]
+    with pytest.raises(ValueError, match="uncommitted"):
+        landing.source().stream(job.spark, NOON)

@@ -1,11 +1,15 @@
 """Ingesting all feeds of a settings table."""
 
+import pytest
+from pyspark.errors import PySparkRuntimeError
+
+from daytide import TableSink
 from daytide.operators.backlog import find_pending
 from daytide.plans.feeds import usable_feeds
 from daytide.sources.catalog import SCHEMAS
 from daytide.sources.listing import list_everything
+from daytide.streaming import fleet, picked
 from daytide.streaming.fleet import FeedIngest
-from daytide.streaming.picked import in_batches
 from tests.compare import bag, tuples
 from tests.stores import NOON, TEMPLATE, frame, table, values
 
@@ -55,6 +59,7 @@ def test_a_feed_that_cannot_be_read_stops_no_other(spark, landing):
     landing.put("good/20240301/f", table("id long", [(1,)]))
     # Made-up damage: this is not a Parquet file.
     landing.put("bad/20240301/f", "this file was cut off")
+    landing.put("bad/20240301/sound", table("id long", [(2,)]))
     good, bad = "good/{YYYY}{MM}{DD}", "bad/{YYYY}{MM}{DD}"
     feeds = [
         (1, good, "parquet", "id long"),
@@ -64,12 +69,32 @@ def test_a_feed_that_cannot_be_read_stops_no_other(spark, landing):
     ]
     job = make_job(spark, landing, [*feeds, (5, good, "no-such-format", "id long")])
     job.run()
-    assert tuples(job.ledger().select("feed_id", "n_rows")) == [(1, 1)]
-    assert values(job.skipped(), "feed_id") == [2, 3, 4, 5]
+    assert bag(job.ledger().select("feed_id", "n_rows")) == bag([(1, 1), (2, 0), (2, 1)])
+    assert tuples(job.damaged().select("feed_id", "path")) == [(2, "bad/20240301/f")] and values(job.records(2)) == [2]
+    assert values(job.skipped(), "feed_id") == [3, 4, 5] and job.failed()
+
+
+def test_an_error_that_is_no_feeds_fault_is_raised(spark, landing, monkeypatch):
+    def fail(*_, **__):
+        raise PySparkRuntimeError("A lost executor, made up for the test.")
+
+    landing.put_ids("03/01", "f", 1)
+    monkeypatch.setattr(TableSink, "write", fail)
+    with pytest.raises(PySparkRuntimeError):
+        make_job(spark, landing, [(1, TEMPLATE, "json", "id long")]).run()
+
+
+def test_many_feed_days_are_joined_without_a_broadcast(spark, landing, monkeypatch):
+    monkeypatch.setattr(fleet, "_MAX_BROADCAST_DAYS", 0)
+    landing.put_ids("03/01", "f", 1)
+    job = make_job(spark, landing, [(1, TEMPLATE, "json", "id long")])
+    job.run()
+    assert values(job.records(1)) == [1] and not job.failed()
 
 
-def test_long_lists_of_files_are_split_without_loss(spark):
+def test_long_lists_of_files_are_split_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(picked, "FILES_PER_SLICE", 21)
     entries = [(number % 3, f"f{number // 3}") for number in range(90)]
-    parts = [tuples(part) for part in in_batches(frame(spark, "feed_id long, path string", entries), size=20)]
-    assert len(parts) == 5 and bag([entry for part in parts for entry in part]) == bag(entries)
+    parts = [tuples(part) for part in picked.in_slices(frame(spark, "feed_id long, path string", entries))]
+    assert max(map(len, parts)) <= 21 and bag([entry for part in parts for entry in part]) == bag(entries)
     assert sum(len({path for _, path in part}) for part in parts) == 30

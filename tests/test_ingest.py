@@ -133,9 +133,9 @@ def test_a_new_checkpoint_may_not_replace_the_batches_of_an_old_one(spark, landi
         replace(job, checkpoint=landing.checkpoint + "-new").run()
 
 
-def test_a_stream_over_a_sinks_folders_is_warned_and_may_not_clean_them(spark, landing):
+def test_a_bare_stream_may_neither_read_nor_clean_a_sinks_folders(spark, landing):
     landing.put_ids("02/29", "_spark_metadata/0")
-    with pytest.warns(UserWarning, match="committed_ingest"):
+    with pytest.raises(ValueError, match="uncommitted files"):
         landing.source().stream(spark, NOON)
     with pytest.raises(ValueError, match="streaming sink"):
         make_job(spark, landing, landing.source(cleanSource="delete")).run()

@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from daytide import CustomPaths, FileSource, FolderSink, IngestJob, TableSink, dated_files, utc
@@ -79,11 +78,16 @@ def test_odd_names_can_be_left_out(spark, landing):
     assert values(streamed(spark, landing, landing.source(readOddNames=False))) == [2]
 
 
-def test_an_odd_folder_name_fails_a_stream_instead_of_repeating_rows(spark, landing):
-    landing.put_ids("03/01", "f", 1, tenant="odd[1]")
-    assert values(landing.source().read(spark, NOON)) == [1]
-    with pytest.raises(StreamingQueryException, match="glob characters"):
-        streamed(spark, landing, landing.source())
+@pytest.mark.parametrize("sink_type", [FolderSink, TableSink])
+def test_no_folder_name_stops_a_stream_or_repeats_a_row(spark, landing, sink_type):
+    for number, day in enumerate(("02/29", "03/01")):
+        landing.put_ids(day, "f", number)
+        landing.put_ids(day, "f", 10 + number, tenant="t[1]")
+        landing.put_ids(day, "g[1]", 20 + number, tenant="t[1]")
+        landing.put_ids(day, f"hour={number}/f", 99)
+        job = IngestJob(spark, landing.source(), sink_type(landing.output), landing.checkpoint, clock=landing.clock)
+        job.run()
+    assert values(job.output()) == values(landing.source().read(spark, NOON)) == [0, 1, 10, 11, 20, 21]
 
 
 @pytest.mark.parametrize(
