@@ -19,6 +19,8 @@ _NO_ID = -(2**63)
 _MIN_LANES = 64
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Rows hold whole texts, so Spark's usual batches would take much of a Python worker's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     # Once a step is stored, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
