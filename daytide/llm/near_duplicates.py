@@ -5,8 +5,9 @@ each bucket of each band, every node is paired only with the bucket's least node
 n - 1 candidates. These are confirmed on the full sets and joined into components.
 
 A star can miss two members that resemble each other but not its centre. So wherever a bucket still
-spans several components, each member outside the largest becomes a centre too, and is compared by
-sketch with the members of the other components. No bucket is capped or passed over.
+spans several components, each member outside the largest becomes a centre too. These stars are
+checked block by block inside tasks, which give out only the links that join two components. No
+bucket is capped or passed over.
 """
 
 from __future__ import annotations
@@ -21,13 +22,26 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, same_columns, spare_name, stored, stores_result
-from daytide.llm.one_permutation import BINS_PER_BAND, Sketcher, hashed_shingles, shingles
-from daytide.llm.words import map_texts, whole_groups
+from daytide.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    attach,
+    keyed_texts,
+    lookup,
+    same_columns,
+    spare_name,
+    stored,
+    stores_result,
+)
+from daytide.llm.one_permutation import BINS_PER_BAND, Sketcher, hashed_shingles, numbered_shingles, shingles
+from daytide.llm.words import map_texts, offsets_of, ranges, whole_groups
 from daytide.operators.graphs import connected_components
 
 _SKETCHES = f"{KEY_SCHEMA}, doc_id long, shingle_set binary, n_shingles long, bands array<long>"
-_BLOCK_NODES = 2_000
+_LINKS = "node long, centre long"
+_BLOCK_SHINGLES = 300_000
+_TILE_ROWS_AT_ONCE = 256
+_MAX_LINKS_IN_ONE_TASK = 1_000_000
 _SAFETY_DEVIATIONS = 6
 
 
@@ -80,15 +94,15 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed_texts(docs, F.col("doc_id").cast("long"))
     sketches = stored(_sketches(texts, similarity), "sketches")
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)
-    sets = sketches.where(F.col("n_shingles") > 0).groupBy("shingle_set").agg(F.min(rank).alias("rank"))
+    sets = sketches.where(F.col("n_shingles") > 0).groupBy("shingle_set", "n_shingles")
+    sets = sets.agg(F.min(rank).alias("rank"), F.first("bands").alias("bands"))
     # Nodes are numbered as they are stored, so that a repeated task cannot change a number in use.
     nodes = stored(sets.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    firsts = nodes.select("node", *(f"rank.{name}" for name in KEY))
-    components = _components(firsts.join(sketches.dropDuplicates(list(KEY)), list(KEY)), texts, similarity)
 
-    placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    leaders = placed.groupBy("component").agg(F.min("rank").alias("leader"))
-    set_leaders = stored(lookup(placed, leaders, ["component"], ["node"]).select("shingle_set", "leader"), "leaders")
+    linked = _components(nodes, texts, similarity).join(nodes.select("node", "shingle_set", "rank"), "node")
+    leaders = lookup(linked, linked.groupBy("component").agg(F.min("rank").alias("leader")), ["component"], ["node"])
+    set_leaders = nodes.join(leaders.select("node", "leader"), "node", "left")
+    set_leaders = set_leaders.select("shingle_set", F.coalesce("leader", "rank").alias("leader"))
     documents = sketches.groupBy(*KEY, "doc_id", "shingle_set", "n_shingles").agg(F.count("*").alias("n_rows"))
     led = lookup(documents, set_leaders, ["shingle_set"], KEY, "left").withColumn("leader", F.coalesce("leader", rank))
     component_id = F.when(~F.col("leader.no_id"), F.col("leader.id")).alias("component_id")
@@ -115,27 +129,42 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 @stores_result
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, component`` for the nodes that share a bucket with another."""
-    nodes = stored(nodes.select("node", *KEY, "n_shingles", "bands"), "node-sketches")
+    """``node, component`` for the nodes that are linked with another."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
-    shared = stored(buckets.where(F.col("size") > 1).drop("size"), "buckets")
-    members = stored(lookup(members, shared, ["bucket"], ["node"]), "members")
-    nodes = stored(nodes.join(members.select("node").distinct(), "node"), "candidates")
-    candidates = nodes.select("node")
-    texts = stored(nodes.join(texts, list(KEY)).dropDuplicates(list(KEY)).select("node", "text"), "candidate-texts")
+    members = stored(lookup(members, buckets.where(F.col("size") > 1).drop("size"), ["bucket"], ["node"]), "members")
+    candidates = nodes.join(members.select("node").distinct(), "node").select("node", "n_shingles", "bands", "rank.*")
+    candidates = candidates.join(texts, list(KEY)).dropDuplicates(list(KEY)).select(
+        "node", "n_shingles", "bands", "text"
+    )
+    candidates = stored(candidates, "candidates")
 
     stars = members.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
-    links = _confirmed(stars, texts, similarity)
-    components = stored(_with_singles(connected_components(links), candidates), "components")
-    further = _further_candidates(members.drop("centre"), components.join(nodes.drop(*KEY), "node"), similarity)
-    if further is None or (more := _confirmed(further, texts, similarity)).isEmpty():
-        return components
-    return _with_singles(connected_components(components.unionAll(more)), candidates)
+    components = stored(_connected(_confirmed(stars, candidates.select("node", "text"), similarity)), "components")
+    placed = (
+        members.join(components, "node", "left")
+        .select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    )
+    missed = _missed_links(stored(placed, "placed-members"), candidates, similarity)
+    return components if missed.isEmpty() else _connected(components.unionAll(missed))
+
 
+def _connected(links: DataFrame) -> DataFrame:
+    """Components of stored links. Few enough of them take one task, instead of several rounds of shuffles."""
 
-def _with_singles(components: DataFrame, nodes: DataFrame) -> DataFrame:
-    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack([column.to_numpy() for column in batch.columns], axis=1) for batch in batches]
+        nodes, places = np.unique(np.concatenate([np.empty((0, 2), np.int64), *ends]), return_inverse=True)
+        roots = np.arange(len(nodes))
+        while ((pairs := roots[places.reshape(-1, 2)])[:, 0] != pairs[:, 1]).any():
+            np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch([nodes, nodes[roots]], names=["node", "component"])
+
+    if links.count() > _MAX_LINKS_IN_ONE_TASK:
+        return connected_components(links)
+    return links.coalesce(1).mapInArrow(label, "node long, component long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -153,52 +182,83 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
                 linked.append(100 * common >= similarity.percent * (len(ours) + len(theirs) - common))
             yield batch.select(["node", "centre"]).filter(pa.array(linked, pa.bool_()))
 
-    pairs = stored(pairs, "pairs")
     with_centres = lookup(pairs, texts.toDF("centre", "centre_text"), ["centre"], ["node"])
     both = with_centres.join(texts, "node").sortWithinPartitions("centre")
-    return stored(both.mapInArrow(confirm, "node long, centre long"), "links")
+    return stored(both.mapInArrow(confirm, _LINKS), "links")
 
 
-def _further_candidates(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame | None:
-    """Pairs from different components of one bucket whose sketches are close; None if no bucket has several.
+def _missed_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between components that meet in a bucket.
 
-    A bucket is cut into blocks of members and blocks of centres, and a task compares one of each.
+    Buckets with the same largest component, their ``core``, hold much the same nodes and are taken
+    together. These are cut into blocks of members and blocks of centres, and a task compares one of each.
     """
-    members = stored(members.join(nodes.select("node", "component"), "node"), "placed-members")
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    mixed = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size"))
-    mixed = mixed.where(F.col("size") > F.col("largest.size")).select(
-        "bucket",
-        F.col("largest.component").alias("largest"),
-        F.ceil(F.col("size") / _BLOCK_NODES).alias("member_blocks"),
-        F.ceil((F.col("size") - F.col("largest.size")) / _BLOCK_NODES).alias("centre_blocks"),
+    mixed = (
+        parts.groupBy("bucket")
+        .agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("n_parts"))
+    )
+    cores = mixed.where(F.col("n_parts") > 1).select("bucket", F.col("largest.component").alias("core"))
+    around = lookup(members, cores, ["bucket"], ["node"]).drop("bucket").distinct()
+    around = stored(around.join(candidates.select("node", "n_shingles"), "node"), "around-cores")
+
+    is_outside = F.col("component") != F.col("core")
+    sizes = around.groupBy("core").agg(
+        F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).alias("member_blocks"),
+        F.ceil(F.sum(F.when(is_outside, F.col("n_shingles"))) / _BLOCK_SHINGLES).alias("centre_blocks"),
     )
-    if (mixed := stored(mixed, "mixed-buckets")).isEmpty():
-        return None
 
-    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        blocks = {f"{own}_block": F.pmod(F.xxhash64("node"), f"{own}_blocks"), "is_centre": F.lit(own == "centre")}
-        return rows.withColumns(blocks).withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+    def tiles(own: str, other: str) -> Column:
+        def tile(other_block: Column) -> Column:
+            blocks = {own: F.pmod(F.xxhash64("node"), f"{own}_blocks"), other: other_block}
+            return F.struct(
+                F.xxhash64("core", blocks["member"], blocks["centre"]).alias("tile"),
+                F.lit(own == "centre").alias("is_centre"),
+            )
 
-    rows = lookup(members, mixed, ["bucket"], ["node"])
-    centres = rows.where(F.col("component") != F.col("largest"))
-    tiled = tiles(rows, "member", "centre").unionByName(tiles(centres, "centre", "member"))
-    tile = F.xxhash64("bucket", "member_block", "centre_block").alias("tile")
-    tiled = tiled.select(tile, "node", "is_centre").join(nodes, "node").repartition("tile").sortWithinPartitions("tile")
-    return tiled.mapInArrow(lambda batches: _close_pairs(batches, similarity), "node long, centre long").distinct()
+        return F.transform(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1), tile)
+
+    roles = (
+        F.when(is_outside, F.concat(tiles("member", "centre"), tiles("centre", "member")))
+        .otherwise(tiles("member", "centre"))
+    )
+    tiled = lookup(around, sizes, ["core"], ["node"]).select("node", "component", F.inline(roles))
+    tiled = tiled.join(candidates, "node").repartition("tile").sortWithinPartitions("tile")
+    return stored(tiled.mapInArrow(lambda batches: _joining_links(batches, similarity), _LINKS), "missed-links")
 
 
-def _close_pairs(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "tile", _BLOCK_NODES):
-        tile, node, component, size = (table[name].to_numpy() for name in ("tile", "node", "component", "n_shingles"))
+def _joining_links(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Sketches rule out most members, and the full sets decide on the others.
+
+    Components that a tile has joined are not compared again, so it gives fewer links than it has rows.
+    """
+    for table in whole_groups(batches, "tile", _TILE_ROWS_AT_ONCE):
+        tile, component = table["tile"].to_numpy(), table["component"].to_numpy().copy()
         is_centre = table["is_centre"].to_numpy(zero_copy_only=False)
         sketches = table["bands"].flatten().to_numpy().view(np.uint8).reshape(len(tile), -1)
-        starts, stops = np.searchsorted(tile, tile), np.searchsorted(tile, tile, "right")
-        pairs = set()
+        numbers, bounds = numbered_shingles(table["text"], similarity.shingle_words)
+        size, in_centre, links = np.diff(bounds), np.zeros(numbers.max() + 1, bool), []
         for centre in np.flatnonzero(is_centre):
-            own = slice(starts[centre], stops[centre])
-            eligible = ~is_centre[own] & (component[own] != component[centre]) & similarity.sizes_allow(size[own], size[centre])
+            own = slice(np.searchsorted(tile, tile[centre], "left"), np.searchsorted(tile, tile[centre], "right"))
+            eligible = (
+                ~is_centre[own]
+                & (component[own] != component[centre])
+                & similarity.sizes_allow(size[own], size[centre])
+            )
             others = own.start + np.flatnonzero(eligible)
-            close = others[(sketches[others] == sketches[centre]).sum(axis=1) >= similarity.fewest_equal_bins()]
-            pairs.update(zip(np.maximum(node[close], node[centre]).tolist(), np.minimum(node[close], node[centre]).tolist()))
-        yield pa.record_batch(list(np.array(list(pairs), np.int64).reshape(-1, 2).T), names=["node", "centre"])
+            close = others[
+                np.count_nonzero(sketches[others] == sketches[centre], axis=1) >= similarity.fewest_equal_bins()
+            ]
+            if not len(close):
+                continue
+            in_centre[held := numbers[bounds[centre] : bounds[centre + 1]]] = True
+            common = np.add.reduceat(
+                in_centre[numbers[ranges(bounds[close], size[close])]], offsets_of(size[close])[:-1], dtype=np.int64
+            )
+            in_centre[held] = False
+            joined = np.unique(
+                component[close[100 * common >= similarity.percent * (size[close] + size[centre] - common)]]
+            )
+            links += [(other, component[centre]) for other in joined]
+            component[own][np.isin(component[own], joined)] = component[centre]
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "centre"])

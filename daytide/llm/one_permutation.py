@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from daytide.llm.words import Words, gram_hashes, mix
+from daytide.llm.words import Words, gram_hashes, mix, ranges, row_ids
 
 BINS_PER_BAND = 8
 _EMPTY = np.iinfo(np.uint64).max
@@ -38,6 +38,18 @@ def hashed_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield gram_hashes(hashes[start:stop], max(stop - start, 1))
 
 
+def numbered_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``shingles`` of all texts in a row, as numbers that are equal exactly where they are, and the offsets."""
+    words = Words(pc.ascii_lower(texts.view(pa.string())))
+    counts = np.maximum(words.counts - size + 1, words.counts > 0)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    places = ranges(words.bounds[:-1], counts)[:, None] + np.arange(size)
+    runs = np.where(places < words.bounds[owners + 1, None], words.ids().take(places, mode="clip"), -1)
+    owned = np.sort(owners << 32 | row_ids(runs))
+    owned = owned[np.diff(owned, prepend=-1) != 0]
+    return owned & 0xFFFFFFFF, np.searchsorted(owned >> 32, np.arange(len(texts) + 1))
+
+
 class Sketcher:
     def __init__(self, bands: int, seed: int = 0) -> None:
         self.bins = bands * BINS_PER_BAND

@@ -18,7 +18,11 @@ def brute_force(rows, size):
         sets[doc_id] = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
     component = {doc_id: doc_id for doc_id in sets}
     for (a, ours), (b, theirs) in combinations(sets.items(), 2):
-        if ours and 5 * min(len(ours), len(theirs)) >= 4 * max(len(ours), len(theirs)) and 100 * len(ours & theirs) >= 80 * len(ours | theirs):
+        if (
+            ours
+            and 5 * min(len(ours), len(theirs)) >= 4 * max(len(ours), len(theirs))
+            and 100 * len(ours & theirs) >= 80 * len(ours | theirs)
+        ):
             low, high = sorted((component[a], component[b]))
             component = {doc_id: low if own == high else own for doc_id, own in component.items()}
     return {doc_id: (len(sets[doc_id]), component[doc_id]) for doc_id in sets}
@@ -33,7 +37,10 @@ def test_sketches_estimate_the_similarity_however_sparse(size):
     sketcher, draw, shares = Sketcher(64), np.random.default_rng(0), []
     for _ in range(40):
         hashes = draw.integers(2**64, size=size, dtype=np.uint64)
-        a, b = (np.frombuffer(sketcher.sketch(np.sort(own)), np.uint8) for own in (hashes[size // 10 :], hashes[: -size // 10]))
+        a, b = (
+            np.frombuffer(sketcher.sketch(np.sort(own)), np.uint8)
+            for own in (hashes[size // 10 :], hashes[: -size // 10])
+        )
         shares.append((a == b).mean())
     assert np.mean(shares) == pytest.approx(0.8, abs=0.015)
     assert np.std(shares) < 0.03
@@ -41,7 +48,17 @@ def test_sketches_estimate_the_similarity_however_sparse(size):
 
 def test_the_threshold_chains_and_case(spark):
     words = [f"w{n}" for n in range(400)]
-    rows = [(1, "a b c d e f"), (2, "A b c\td e"), (3, "a b c d"), (4, "É"), (5, "é"), (6, "Word"), (7, " word\n"), (8, ""), (9, "")]
+    rows = [
+        (1, "a b c d e f"),
+        (2, "A b c\td e"),
+        (3, "a b c d"),
+        (4, "É"),
+        (5, "é"),
+        (6, "Word"),
+        (7, " word\n"),
+        (8, ""),
+        (9, ""),
+    ]
     rows += [(40 - n, " ".join(words[10 * n : 10 * n + 100])) for n in range(25)]
     found = groups(near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=2)))
     assert found == brute_force(rows, 2)
@@ -56,7 +73,8 @@ def test_links_that_every_star_misses_are_found(spark, monkeypatch):
         return sketches(texts, similarity).selectExpr("* except (bands)", "array_repeat(7L, 64) as bands")
 
     monkeypatch.setattr(near_duplicates, "_sketches", one_bucket)
-    monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", 4)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 200)
+    monkeypatch.setattr(near_duplicates, "_MAX_LINKS_IN_ONE_TASK", 0)
     rows = [(3 * n + copy, f"{prose(n, 60)} end{copy}") for n in range(6) for copy in range(1 + n % 3)]
     assert groups(near_duplicate_groups(documents(spark, rows))) == brute_force(rows, 5)
 
