@@ -17,7 +17,7 @@ from daytide.llm.words import cut_bytes, flat_bytes, offsets_of
 _CACHED_WORDS = 500_000
 _CACHED_WORD_BYTES = 32
 _WORDS_AT_ONCE = 4_096
-_PROBE = "It's 12 o'clock,  isn't it? \n Ça va (très) bien . x\ty z"
+_PROBE = "It's 12 o'clock,  isn't it? \n Ça va (très) bien . x\ty z.\nSee a.com,and so.\n\nOn"
 
 # First bytes, in UTF-8, of characters that are never white space.
 _SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
@@ -28,10 +28,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _word_cuts(data: np.ndarray) -> np.ndarray:
+    """Before a space that leads a word, before a comma or stop that follows a letter, and around a lone line feed."""
+    inner = data[1:-1]
+    spaces = np.flatnonzero(inner == ord(" ")) + 1
+    marks = np.flatnonzero((inner == ord(",")) | (inner == ord("."))) + 1
+    feeds = np.flatnonzero(inner == ord("\n")) + 1
+    feeds = feeds[_SOLID[data[feeds - 1]] & (data[feeds - 1] < 0x80) & _SOLID[data[feeds + 1]]]
+    after_letter = (data[marks - 1] | 32) - np.uint8(ord("a")) < 26
+    return np.concatenate([spaces[_SOLID[data[spaces + 1]]], marks[after_letter], feeds, feeds + 1])
+
+
 class WordCachingTokenizer:
     """Gives the library's ids, without special tokens, truncation or padding.
 
-    Most tokenizers start a new token at a space before a word. Texts are cut there, and each distinct
+    Most tokenizers never merge across the ends of a word. Texts are cut there, and each distinct
     word goes to the library once. A tokenizer that encodes a probe differently that way gets whole texts.
     """
 
@@ -40,7 +51,9 @@ class WordCachingTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self._known: dict[bytes, bytes] = {}
-        self._by_word = not any(" " in token.content for token in self.library.get_added_tokens_decoder().values())
+        self._by_word = not any(
+            set(token.content) & set(" ,.\n") for token in self.library.get_added_tokens_decoder().values()
+        )
         whole = self.library.encode(_PROBE, add_special_tokens=False).ids
         self._by_word &= self.encode(pa.array([_PROBE.encode()]))[0].tolist() == whole
 
@@ -49,8 +62,7 @@ class WordCachingTokenizer:
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces[_SOLID[data[spaces + 1]]]] = True
+            is_cut[_word_cuts(data)] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()

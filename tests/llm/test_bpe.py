@@ -16,7 +16,7 @@ LIBRARY = Tokenizer.from_file(BYTES)
 CODEC = bpe.ByteLevelCodec(Path(BYTES).read_text())
 BY_WORD = tokenizing.WordCachingTokenizer(Path(WORDS).read_text())
 
-FRAGMENTS = [*"a1.'é語😀Σ \n\t\u00a0\u2003\u0301\x1c\x85", "'s", "'ll", " the", "ing", "<|endoftext|>", "<|end", "=="]
+FRAGMENTS = [*"a1.,'é語😀Σ \n\t\u00a0\u2003\u0301\x1c\x85", "'s", "'ll", " the", "ing", "<|endoftext|>", "<|end", "=="]
 TEXTS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 70, 333])), max_size=60).map(
     lambda runs: "".join(fragment * times for fragment, times in runs)
 )
@@ -77,5 +77,7 @@ def test_checksums_of_the_sample(spark, data_dir):
     expected = {}
     for doc in rows_of(queries.read_documents(spark, folder)):
         ids = library_ids(doc["text"])
-        expected[doc["doc_id"]] = [len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), doc["text"]))]
+        expected[doc["doc_id"]] = [
+            len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), doc["text"]))
+        ]
     assert {doc_id: rest for doc_id, *rest in queries.token_round_trips(spark, folder).collect()} == expected
