@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 
 from daytide.clock import Clock, utc_now
 from daytide.plans.feeds import check_feeds, is_usable, usable_feeds, window_days
+from daytide.plans.templates import escape
 from daytide.plans.windows import FixedPaths
 from daytide.session import empty_frame, materialize, never_broadcast
 from daytide.sinks.tables import BatchTables
 from daytide.sinks.writers import DAMAGED, LEDGER, TableSink
 from daytide.sources.files import FileSource
 from daytide.sources.listing import Listing, list_patterns, spread
-from daytide.sources.storage import Folder
+from daytide.sources.storage import Folder, attempt_id
 from daytide.streaming.picked import PickedWriter, in_slices
 
 _LEDGER_SCHEMA = (
@@ -42,6 +43,7 @@ _DAMAGED_SCHEMA = "feed_id long, path string, error string, run_at timestamp"
 _SHAPES_AT_ONCE = 8
 _MAX_BROADCAST_DAYS = 100_000
 _LANES = 64
+_PLAN = "_plan"
 _UNREADABLE = "unreadable"
 # Spark's names for a format, schema or file content that does not fit a feed's settings.
 _UNFIT_SETTINGS = re.compile(
@@ -81,20 +83,24 @@ class FeedIngest:
 
         A damaged file is set aside, and costs no other its rows. A feed whose settings do not fit
         its files stops no other: it is named in :meth:`skipped`, and :meth:`failed` tells if there
-        was one. Any other error, such as a failed write, is raised.
+        was one. Any other error, such as a failed write, is raised. The next run then takes what
+        this one left, even if its days have expired by then.
         """
         at, started = self.clock(), time.monotonic()
         listed = materialize(self._listed(at))
         listing_ms = round(1000 * (time.monotonic() - started))
-        unread = self._unread(listed)
+        unread = self._unread(self._with_unfinished(listed))
         shapes = unread.entries.groupBy(*_SHAPE).agg(F.collect_set("feed_id"), F.count("*")).collect()
         listing = Listing.report(at, listed.count(), sum(shape[-1] for shape in shapes), listing_ms)
         if self.on_listing:
             self.on_listing(listing)
+        if shapes:
+            self._record_plan(unread.entries)
         with ThreadPoolExecutor(_SHAPES_AT_ONCE) as pool:
             outcomes = pool.map(lambda shape: self._ingest(unread, *shape[:-1], at), shapes)
             failures = {feed_id: reason for outcome in outcomes for feed_id, reason in outcome.items()}
         self._report(failures, at)
+        self._close_plan()
 
     def failed(self) -> bool:
         """Whether the last run left the files of a usable feed unread."""
@@ -150,6 +156,24 @@ class FeedIngest:
             .agg(*[F.min(name).alias(name) for name in ("path_date", "modified_at", "size_bytes")])
         )
 
+    def _record_plan(self, entries: DataFrame) -> None:
+        output, table = Folder(self.spark, self.output), f"plans/{attempt_id()}"
+        entries.write.parquet(f"{output.uri}/{table}")
+        output.publish(_PLAN, {"entries": table})
+
+    def _close_plan(self) -> None:
+        if (output := Folder(self.spark, self.output)).latest(_PLAN):
+            output.publish(_PLAN, {})
+
+    def _with_unfinished(self, listed: DataFrame) -> DataFrame:
+        """Add the files of a run that failed, for the feeds that are still usable and with their present shape."""
+        output = Folder(self.spark, self.output)
+        if not (plan := output.latest(_PLAN)):
+            return listed
+        planned = self.spark.read.schema(listed.schema).parquet(escape(f"{output.uri}/{plan['entries']}"))
+        unlisted = planned.drop(*_SHAPE).join(listed, _ENTRY, "left_anti")
+        return listed.unionByName(unlisted.join(usable_feeds(self.feeds).select("feed_id", *_SHAPE), "feed_id"))
+
     def _unread(self, entries: DataFrame) -> _Unread:
         next_batch_ids = {name: tables.next_batch_id() for name, tables in self._tables().items()}
         return _Unread(materialize(entries.join(self.ledger(), _ENTRY, "left_anti")), next_batch_ids)

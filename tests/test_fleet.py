@@ -84,6 +84,28 @@ def test_an_error_that_is_no_feeds_fault_is_raised(spark, landing, monkeypatch):
         make_job(spark, landing, [(1, TEMPLATE, "json", "id long")]).run()
 
 
+def test_a_failed_run_is_finished_after_its_day_expired(spark, landing, monkeypatch):
+    def fail(*_, **__):
+        raise PySparkRuntimeError("A failed write, made up for the test.")
+
+    feeds = [(1, TEMPLATE, "json", "id long"), (2, TEMPLATE, "json", "id long")]
+    landing.put_ids("02/29", "expires", 1)
+    landing.put_ids("03/01", "stays", 2)
+    with monkeypatch.context() as patch, pytest.raises(PySparkRuntimeError):
+        patch.setattr(TableSink, "write", fail)
+        make_job(spark, landing, feeds).run()
+
+    landing.set_time("2024-03-02 12:00")
+    landing.put_ids("03/02", "new", 3)
+    restarted = make_job(spark, landing, feeds[:1])
+    restarted.run()
+    assert values(restarted.records(1)) == [1, 2, 3] and values(restarted.ledger(), "feed_id") == [1, 1, 1]
+
+    job = make_job(spark, landing, feeds)
+    job.run()
+    assert values(job.records(1)) == [1, 2, 3] and values(job.records(2)) == [2, 3]
+
+
 def test_many_feed_days_are_joined_without_a_broadcast(spark, landing, monkeypatch):
     monkeypatch.setattr(fleet, "_MAX_BROADCAST_DAYS", 0)
     landing.put_ids("03/01", "f", 1)
