@@ -1,10 +1,14 @@
 """Remove boilerplate lines by the templates of a fixed-depth parse tree, as log parsers build them.
 
 As in Drain (He et al., 2017), fields that are plainly variable are masked, and a line descends by
-its number of tokens and then by its leading tokens to a leaf. In a leaf, a position keeps a token
-only if enough lines agree on it, and becomes ``<*>`` otherwise. Drain decides that line by line, so
-its result depends on their order and a leaf needs one task. Counting gives one result for any
+its number of tokens and then by its leading tokens to a leaf. There Drain generalises line by line,
+so its result depends on their order and a leaf needs one task. Counting gives one result for any
 order, and spreads even the largest leaf over the cluster.
+
+A token on which too few lines agree always becomes ``<*>``. But in a large corpus the values of a
+field are frequent too, so no count tells them from constants. A line therefore gives up its other
+tokens step by step while it stays similar enough, in two orders: the rarest in its leaf first, and
+those at the leaf's most varied positions first. Each step is a template that the line fits.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, stored, stores_result, without_lines
@@ -52,10 +56,8 @@ def boilerplate_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> D
     """The document key, ``line_no`` from 0 and ``template`` of each line whose template recurs."""
     lines = _lines_in_busy_leaves(keyed_texts(docs), tree)
     lines = lines.withColumn("line", F.xxhash64("tokens"))
-    fitted = stored(lookup(lines.drop("leaf", "tokens"), _templates(lines, tree), ["line"], KEY), "fitted-lines")
-    recurring = fitted.groupBy("template").agg(F.count_distinct("digest").alias("documents"))
-    recurring = recurring.where(F.col("documents") >= tree.min_documents)
-    return lookup(fitted, recurring, ["template"], KEY).select(*KEY, "line_no", "template")
+    fitted = lookup(lines.drop("leaf", "tokens"), _recurring_templates(lines, tree), ["line"], KEY)
+    return fitted.select(*KEY, "line_no", "template")
 
 
 def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -96,23 +98,69 @@ def _lines_in_busy_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     return lookup(lines, busy, ["leaf"], KEY)
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``line, template`` for each distinct line that is similar enough to its template."""
+def _recurring_templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``line, template`` for each distinct line that fits a recurring template: of several, the most widespread."""
+    ranked = _with_ranks(_lines_of_frequent_tokens(lines, tree))
+    steps = stored(_steps(ranked, tree), "steps")
+    # The sum counts a text once for each of its lines, so it only spares the exact count for most shapes.
+    likely = steps.groupBy("shape").agg(F.sum("documents").alias("n")).where(F.col("n") >= tree.min_documents)
+    steps = stored(lookup(steps, likely.select("shape"), ["shape"], ["line"]), "likely-steps")
+    shapes = steps.groupBy("line").agg(F.collect_set("shape").alias("shapes"))
+    holders = lookup(lines.select("line", "digest"), shapes, ["line"], ["digest"])
+    recurring = holders.select(F.explode("shapes").alias("shape"), "digest").groupBy("shape")
+    recurring = recurring.agg(F.count_distinct("digest").alias("n")).where(F.col("n") >= tree.min_documents)
+
+    best = lookup(steps, recurring, ["shape"], ["line"]).groupBy("line")
+    best = best.agg(F.max(F.struct("n", "n_kept", "order", "rank")).alias("best")).join(ranked, "line")
+    ranks, lowest = F.get("ranks", F.col("best.order")), F.col("best.rank")
+    template = F.zip_with("tokens", ranks, lambda token, rank: F.when(rank >= lowest, token).otherwise(WILDCARD))
+    return best.select("line", F.array_join(template, " ").alias("template"))
+
+
+@stores_result
+def _lines_of_frequent_tokens(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The distinct lines that can fit a recurring template, with each token's count in the leaf; null if too low."""
     distinct = lines.groupBy("line", "leaf", "tokens").agg(F.count_distinct("digest").alias("documents"))
-    distinct = stored(distinct, "distinct-lines")
-    # A line that recurs by itself is its own template, but its tokens still count in its leaf.
-    is_own_template = F.col("documents") >= tree.min_documents
-    cells = distinct.select(
-        "line", "leaf", "documents", F.posexplode(F.split("tokens", " ")).alias("position", "token")
-    )
+    distinct = stored(distinct, "distinct-lines").withColumn("tokens", F.split("tokens", " "))
+    cells = distinct.select("line", "leaf", "documents", F.posexplode("tokens").alias("position", "token"))
     cells = cells.select("line", "documents", "position", F.xxhash64("leaf", "position", "token").alias("cell"))
-    constants = cells.groupBy("cell").agg(F.sum("documents").alias("documents")).where(is_own_template).select("cell")
-    agreed = lookup(cells.where(~is_own_template).drop("documents"), constants, ["cell"], ["line"])
-    agreed = agreed.groupBy("line").agg(F.collect_list("position").alias("kept"))
-
-    rare = distinct.where(~is_own_template).join(agreed, "line").withColumn("tokens", F.split("tokens", " "))
-    generalised = rare.withColumn("mask", F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), "kept"))
-    template = F.transform("tokens", lambda token, at: F.when(F.array_contains("mask", at), WILDCARD).otherwise(token))
-    similar = generalised.where(F.size("kept") >= tree.min_similarity * F.size("tokens"))
-    own = distinct.where(is_own_template).select("line", F.col("tokens").alias("template"))
-    return own.unionAll(similar.select("line", F.array_join(template, " ")))
+    frequent = cells.groupBy("cell").agg(F.sum("documents").alias("n")).where(F.col("n") >= tree.min_documents)
+    agreed = lookup(cells.drop("documents"), frequent, ["cell"], ["line"])
+    agreed = agreed.groupBy("line").agg(F.collect_list(F.struct("position", "n")).alias("kept"))
+
+    similar = distinct.join(agreed, "line").where(F.size("kept") >= tree.min_similarity * F.size("tokens"))
+    rare = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), F.col("kept.position"))
+    gaps = F.transform(rare, lambda at: F.struct(at.alias("position"), F.lit(None).cast("long").alias("n")))
+    return similar.withColumn("counts", F.sort_array(F.concat("kept", gaps))["n"]).drop("kept")
+
+
+@stores_result
+def _with_ranks(lines: DataFrame) -> DataFrame:
+    """Add ``ranks``: for each of the two orders a number for each token, the higher the longer it is kept."""
+    cells = lines.select("leaf", F.posexplode("tokens").alias("position", "token"))
+    positions = cells.groupBy("leaf", "position").agg(F.count_distinct("token").alias("n"))
+    leaves = positions.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("position", "n")))["n"].alias("values"))
+    steadiness = F.zip_with("counts", "values", lambda count, values: F.when(count.isNotNull(), -values))
+    ranked = lookup(lines, leaves, ["leaf"], ["line"]).withColumn("ranks", F.array("counts", steadiness))
+    return ranked.drop("counts", "values")
+
+
+def _steps(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A row for each template that a line fits: it keeps the ``n_kept`` tokens from ``rank`` up in one ``order``.
+
+    ``shape`` is the template's hash. It is a running one, so that a long line is not copied for every step.
+    """
+    line = ["line", "leaf", "documents"]
+    orders = ranked.select(*line, "tokens", F.posexplode("ranks").alias("order", "ranks"))
+    cells = orders.select(
+        *line, "order", F.size("tokens").alias("size"),
+        F.posexplode(F.arrays_zip("tokens", "ranks")).alias("position", "cell"),
+    )
+    cells = cells.withColumns({"token": F.col("cell.tokens"), "rank": F.col("cell.ranks")})
+    kept = Window.partitionBy("line", "order").orderBy(F.desc("rank"))
+    constant = F.when(F.col("token") != WILDCARD, F.xxhash64("position", "token")).otherwise(0)
+    steps = cells.where(F.col("rank").isNotNull()).withColumns(
+        {"n_kept": F.count("*").over(kept), "shape": F.xxhash64("leaf", F.bit_xor(constant).over(kept))}
+    )
+    similar = steps.where(F.col("n_kept") >= tree.min_similarity * F.col("size"))
+    return similar.select("line", "documents", "order", "rank", "n_kept", "shape").distinct()

@@ -1,7 +1,10 @@
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from daytide.llm.line_templates import TemplateTree, boilerplate_lines, remove_boilerplate
 from tests.llm.corpora import ODD_ROWS, assert_carried, documents, prose, rows_of, words_of
 
@@ -15,24 +18,44 @@ def brute_force(texts, tree):
     def cells(tokens):
         return [(len(tokens), tokens[: tree.depth], at, token) for at, token in enumerate(tokens)]
 
-    def template(tokens):
-        agreed = [counts[cell] >= tree.min_documents for cell in cells(tokens)]
-        if tokens and sum(agreed) >= tree.min_similarity * len(tokens):
-            return tuple(token if keep else "<*>" for token, keep in zip(tokens, agreed))
-
-    counts = Counter(
-        cell for text in set(texts) for tokens in set(map(masked, text.split("\n"))) for cell in cells(tokens)
-    )
-    holders = defaultdict(set)
+    def similar(ranks, lowest):
+        return sum(rank >= lowest for rank in ranks) >= tree.min_similarity * len(ranks)
+
+    def templates(tokens):
+        own = [counts[cell] if counts[cell] >= tree.min_documents else -math.inf for cell in cells(tokens)]
+        steady = [-len(values[cell[:3]]) if count > 0 else count for cell, count in zip(cells(tokens), own)]
+        return {
+            tuple(token if rank >= lowest else "<*>" for token, rank in zip(tokens, ranks))
+            for ranks in (own, steady)
+            for lowest in set(ranks) - {-math.inf}
+            if similar(ranks, lowest)
+        }
+
+    lines = [tokens for text in set(texts) for tokens in set(map(masked, text.split("\n")))]
+    counts = Counter(cell for tokens in lines for cell in cells(tokens))
+    values, holders = defaultdict(set), defaultdict(set)
+    for tokens in lines:
+        if similar([counts[cell] for cell in cells(tokens)], tree.min_documents):
+            for cell in cells(tokens):
+                values[cell[:3]].add(cell[3])
     for text in texts:
         for line in text.split("\n"):
-            holders[template(masked(line))].add(text)
-    recurring = {key for key, own in holders.items() if key and len(own) >= tree.min_documents}
+            for template in templates(masked(line)):
+                holders[template].add(text)
+    recurring = {key for key, own in holders.items() if len(own) >= tree.min_documents}
     return {
-        text: "\n".join(line for line in text.split("\n") if template(masked(line)) not in recurring) for text in texts
+        text: "\n".join(line for line in text.split("\n") if not templates(masked(line)) & recurring) for text in texts
     }
 
 
+def word(prefix, number):
+    return prefix + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def byline(name, forum, ending="section of this site"):
+    return f"Posted by {word('name', name)} in the {word('forum', forum)} {ending}"
+
+
 def test_variable_fields_are_generalised(spark):
     rows = [
         (n, f"Posted by {name} on 2024-0{n}-01 in the main forum\n{prose(n, 9)}\n\nWrite to {name}@example.org")
@@ -47,6 +70,23 @@ def test_variable_fields_are_generalised(spark):
     assert found == {n: (prose(n, 9) + "\n", 2) for n in range(6)} | {n: (text, 0) for n, text in rows[6:]}
 
 
+@pytest.mark.parametrize("fields", [[(n, n) for n in range(40)], [divmod(n, 100) for n in range(10_000)]])
+def test_two_word_fields_are_generalised_at_any_size(spark, fields):
+    rows = [(n, f"{byline(*pair)}\n{word('body', n)}") for n, pair in enumerate(fields)]
+    found = Counter((row["line_no"], row["template"]) for row in rows_of(boilerplate_lines(documents(spark, rows))))
+    assert found == {(0, "Posted by <*> in the <*> section of this site"): len(rows)}
+
+
+def test_a_rare_template_is_found_in_the_leaf_of_a_frequent_one(spark):
+    """Its constants are rarer there than the values of its fields."""
+    texts = [byline(*divmod(n, 30)) for n in range(900)] + [byline(n, n, "corner for our guests") for n in range(6)]
+    docs = documents(spark, list(enumerate([*texts, byline(1, 2, "and then never again")])))
+    assert Counter(row["template"] for row in rows_of(boilerplate_lines(docs))) == {
+        "Posted by <*> in the <*> section of this site": 900,
+        "Posted by <*> in the <*> corner for our guests": 6,
+    }
+
+
 def test_against_brute_force_with_a_hot_leaf(spark):
     draw, tree = random.Random(0), TemplateTree(depth=1, min_documents=3, min_similarity=0.6)
 
