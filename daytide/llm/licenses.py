@@ -23,6 +23,7 @@ _SEPARATORS = r"[^\p{L}\p{N}]+"
 _WINDOW, _STRIDE, _ROWS_PER_BAND = 4, 2, 2
 _MIN_SHARED = 2
 _MATCHES = "array<struct<start:int,stop:int,license:string,containment:double>>"
+_RIVALS = "array<struct<start:int,stop:int,license:string,containment:double,excess:int>>"
 
 
 def bands_needed(miss_probability: float) -> int:
@@ -39,9 +40,10 @@ def scan_licenses(
     """Add the sorted names of each text's ``licenses``, and the ``matches`` that they come from.
 
     A match is a stretch of words, from ``start`` up to ``stop``, that holds ``min_containment`` of a
-    notice's distinct shingles. Of overlapping matches the one with the highest containment stays,
-    then the longer, then the last by name. Both lists are empty for a null or empty text. Repeated
-    rows and null ids are judged like any other; input columns named like the results are replaced.
+    notice's distinct shingles, and is as short as those allow. Of overlapping matches the one with the
+    highest containment stays, then that with the fewest words more than its notice, then the longer,
+    then the last by name. Both lists are empty for a null or empty text. Repeated rows and null ids
+    are judged like any other; input columns named like the results are replaced.
 
     The notices are broadcast, so together they may have at most ``MAX_NOTICE_WORDS``.
     """
@@ -61,7 +63,8 @@ def scan_licenses(
     stretch = F.slice("context", first - F.col("context_start") + 1, begin + F.col("n_words") + slack - first)
     candidates = retrieved.select(*KEY, "notice", first.alias("first"), stretch.alias("words")).distinct()
 
-    verified = _verified(candidates.join(F.broadcast(known.drop("words")), "notice"), min_containment)
+    sized = known.withColumn("n_words", F.size("words")).drop("words")
+    verified = _verified(candidates.join(F.broadcast(sized), "notice"), min_containment)
     joined, found = attach(docs, _best_matches(verified))
     matches = F.coalesce(F.col(found)["matches"], F.array().cast(_MATCHES))
     return (
@@ -128,18 +131,30 @@ def _notice_bands(known: DataFrame, bands: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, min_containment: float) -> DataFrame:
-    """The candidates that hold enough of their notice, cut down to the words that match."""
+    """The candidates that hold enough of their notice, cut down to the shortest stretches that hold as much."""
+
+    def length_from(shingle: Column, at: Column) -> Column:
+        rest = F.slice("own", at + 1, F.size("own"))
+        # An intersection is in the order of first occurrence, so its last shingle completes the stretch.
+        held = F.array_intersect(rest, "shingles")
+        length = F.array_position(rest, F.try_element_at(held, F.lit(-1))).cast("int") + 1
+        return F.when(F.array_contains("shingles", shingle) & (F.size(held) == F.col("n_held")), length)
+
     shingled = candidates.withColumn("own", _all_shingles())
-    hits = F.transform("own", lambda shingle, at: F.when(F.array_contains("shingles", shingle), at))
-    containment = F.size(F.array_intersect("own", "shingles")) / F.size("shingles")
-    located = shingled.withColumns({"hits": hits, "containment": containment})
+    counted = shingled.withColumn("n_held", F.size(F.array_intersect("own", "shingles")))
+    enough = counted.withColumn("containment", F.col("n_held") / F.size("shingles"))
+    enough = enough.where(F.col("containment") >= min_containment)
+    stretches = enough.withColumn("lengths", F.transform("own", length_from))
+    stretches = stretches.select("*", F.posexplode("lengths").alias("at", "length"))
     match = F.struct(
-        (F.col("first") + F.array_min("hits")).alias("start"),
-        (F.col("first") + F.array_max("hits") + 2).alias("stop"),
+        (F.col("first") + F.col("at")).alias("start"),
+        (F.col("first") + F.col("at") + F.col("length")).alias("stop"),
         "license",
         "containment",
+        # A notice that is pieced together from two neighbours has many more words than its own.
+        F.greatest(F.col("length") - F.col("n_words"), F.lit(0)).alias("excess"),
     )
-    return located.where(F.col("containment") >= min_containment).select(*KEY, match.alias("match"))
+    return stretches.where(F.col("length") == F.array_min("lengths")).select(*KEY, match.alias("match"))
 
 
 def _best_matches(verified: DataFrame) -> DataFrame:
@@ -147,7 +162,8 @@ def _best_matches(verified: DataFrame) -> DataFrame:
 
     def merit(match: Column) -> Column:
         length = match["stop"] - match["start"]
-        return F.struct(match["containment"].alias("a"), length.alias("b"), match["license"].alias("c"))
+        parts = match["containment"], -match["excess"], length, match["license"]
+        return F.struct(*(part.alias(name) for part, name in zip(parts, "abcd")))
 
     def add(kept: Column, match: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
@@ -156,4 +172,5 @@ def _best_matches(verified: DataFrame) -> DataFrame:
         return apart.when(merit(match) > merit(last), replaced).otherwise(kept)
 
     in_order = verified.groupBy(*KEY).agg(F.array_sort(F.collect_set("match")).alias("matches"))
-    return in_order.withColumn("matches", F.aggregate("matches", F.array().cast(_MATCHES), add))
+    best = F.aggregate("matches", F.array().cast(_RIVALS), add)
+    return in_order.withColumn("matches", F.transform(best, lambda match: match.dropFields("excess")))

@@ -1,3 +1,6 @@
+import re
+from itertools import product
+
 import pytest
 
 from daytide.llm.license_notices import LICENSE_NOTICES
@@ -41,6 +44,22 @@ def test_containment_decides(spark):
     }
 
 
+def test_adjacent_notices_that_share_words_are_both_found(spark):
+    rows = [(1, "Licensed under the Apache License, Version 2.0. Released under the MIT License.")]
+    (found,) = rows_of(scan_licenses(documents(spark, rows)))
+    assert [tuple(match.values()) for match in found["matches"]] == [(0, 8, "Apache-2.0", 1), (8, 13, "MIT", 1)]
+
+
+def test_any_two_notices_in_a_row_keep_their_own_words(spark):
+    rows, expected = [], {}
+    for n, ((name, notice), (next_name, next_notice)) in enumerate(product(LICENSE_NOTICES, repeat=2)):
+        rows.append((n, text := f"{notice}. {next_notice}."))
+        middle, end = (len(re.findall(r"\w+", part)) for part in (notice, text))
+        expected[n] = [(0, middle, name, 1), (middle, end, next_name, 1)]
+    found = rows_of(scan_licenses(documents(spark, rows)))
+    assert {row["doc_id"]: [tuple(match.values()) for match in row["matches"]] for row in found} == expected
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, *[(None, f"{prose(1, 20_000)} all rights reserved")] * 2]
     scanned = scan_licenses(documents(spark, rows, clashing=True))
