@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ _SKETCHES = f"{KEY_SCHEMA}, doc_id long, shingle_set binary, n_shingles long, ba
 _LINKS = "node long, centre long"
 _BLOCK_SHINGLES = 300_000
 _TILE_ROWS_AT_ONCE = 256
-_MAX_LINKS_IN_ONE_TASK = 1_000_000
+_LINK_BATCHES_AT_ONCE = 100
 _SAFETY_DEVIATIONS = 6
 
 
@@ -150,21 +151,22 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
 
 def _connected(links: DataFrame) -> DataFrame:
-    """Components of stored links. Few enough of them take one task, instead of several rounds of shuffles."""
+    """Components of stored links. Each task first turns its own links into stars, which saves rounds of shuffles."""
+    return connected_components(links.mapInArrow(_local_stars, _LINKS))
 
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([column.to_numpy() for column in batch.columns], axis=1) for batch in batches]
-        nodes, places = np.unique(np.concatenate([np.empty((0, 2), np.int64), *ends]), return_inverse=True)
+
+def _local_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node to the least that it reaches within a bounded run of batches."""
+    batches = iter(batches)
+    while run := list(islice(batches, _LINK_BATCHES_AT_ONCE)):
+        ends = [np.stack([column.to_numpy() for column in batch.columns], axis=1) for batch in run]
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
         roots = np.arange(len(nodes))
         while ((pairs := roots[places.reshape(-1, 2)])[:, 0] != pairs[:, 1]).any():
             np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
             while (roots != roots[roots]).any():
                 roots = roots[roots]
-        yield pa.record_batch([nodes, nodes[roots]], names=["node", "component"])
-
-    if links.count() > _MAX_LINKS_IN_ONE_TASK:
-        return connected_components(links)
-    return links.coalesce(1).mapInArrow(label, "node long, component long")
+        yield pa.record_batch([nodes, nodes[roots]], names=["node", "centre"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

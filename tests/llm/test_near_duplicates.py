@@ -74,11 +74,23 @@ def test_links_that_every_star_misses_are_found(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_sketches", one_bucket)
     monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 200)
-    monkeypatch.setattr(near_duplicates, "_MAX_LINKS_IN_ONE_TASK", 0)
     rows = [(3 * n + copy, f"{prose(n, 60)} end{copy}") for n in range(6) for copy in range(1 + n % 3)]
     assert groups(near_duplicate_groups(documents(spark, rows))) == brute_force(rows, 5)
 
 
+def test_links_are_shrunk_in_their_own_partitions_and_joined_across_them(spark, monkeypatch):
+    distributed, handed_over = near_duplicates.connected_components, []
+
+    def recorded(links):
+        handed_over.extend(map(tuple, links.selectExpr("spark_partition_id()", "centre").distinct().collect()))
+        return distributed(links)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", recorded)
+    chain = spark.range(40, numPartitions=4).selectExpr("id + 1 AS node", "id AS centre")
+    assert sorted(map(tuple, near_duplicates._connected(chain).collect())) == [(node, 0) for node in range(41)]
+    assert sorted(handed_over) == [(0, 0), (1, 10), (2, 20), (3, 30)]
+
+
 def test_a_hot_group_among_documents_with_a_common_passage(spark):
     draw, passage = random.Random(0), words_of(prose(0, 120))
     edited = [" ".join(word if draw.random() > 0.01 else "x" for word in passage) for _ in range(150)]
