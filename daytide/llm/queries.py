@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.llm import bpe, language, licenses, line_templates, near_duplicates, packing, quality, substrings, urls
+from daytide.llm import (
+    bpe,
+    language,
+    licenses,
+    line_templates,
+    near_duplicates,
+    online_packing,
+    packing,
+    quality,
+    substrings,
+    urls,
+)
 from daytide.llm.tokenizing import tokenizer_file
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -88,3 +99,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     pieces = packing.cut_pieces(read_documents(spark, folder), tokenizer_file(WORD_TOKENIZER))
     return packing.pack_pieces(pieces.drop("ids"))
+
+
+def streamed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 1,024 tokens that one pass packs."""
+    return online_packing.pack_online(read_documents(spark, folder), tokenizer_file(BYTE_TOKENIZER), with_ids=False)
