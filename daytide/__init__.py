@@ -5,17 +5,21 @@ import sys
 from pyspark import cloudpickle
 
 from daytide.clock import ManualClock, utc
-from daytide.plans.windows import CustomPaths, DayWindow, HourWindow, PathScheme, rule_paths
+from daytide.plans.windows import CustomPaths, DayWindow, HourWindow, PathScheme, TablePaths, rule_paths
+from daytide.sinks.dated import DatedFolderSink
 from daytide.sinks.tables import DayTable
 from daytide.sinks.writers import FolderSink, TableSink
 from daytide.sources.files import FileSource, dated_files
 from daytide.sources.options import NO_AGE_LIMIT
 from daytide.streaming.ingest import IngestJob
 from daytide.streaming.ledger import LedgerIngest, committed_ingest
+from daytide.streaming.metrics import BatchMetrics
 
 __all__ = [
     "NO_AGE_LIMIT",
+    "BatchMetrics",
     "CustomPaths",
+    "DatedFolderSink",
     "DayTable",
     "DayWindow",
     "FileSource",
@@ -25,6 +29,7 @@ __all__ = [
     "LedgerIngest",
     "ManualClock",
     "PathScheme",
+    "TablePaths",
     "TableSink",
     "committed_ingest",
     "dated_files",

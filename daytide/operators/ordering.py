@@ -5,9 +5,13 @@ Each works in two levels: within slices of a group, and then over one summary ro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytide.session import Keep
+
 
 def with_next(rows: DataFrame, key: str, order: str, slice_of: Column, name: str) -> DataFrame:
     """Add the next value of ``order`` under the same key. ``slice_of`` must not fall as it rises."""
@@ -31,6 +35,24 @@ def with_position(rows: DataFrame, key: str, order: str, slice_of: Column, name:
     return joined.select(*rows.columns, (F.col("_before") + within).alias(name))
 
 
+def with_places(rows: DataFrame, order: Sequence[Column | str], keep: Keep, weight: Column | None = None) -> DataFrame:
+    """Add each row's ``place`` among all rows, from 0 and shared by ties, and the ``total`` weight through it.
+
+    The slices are the partitions of one sort, which ``keep`` stores so that they cannot change.
+    """
+    weight = F.lit(1) if weight is None else weight
+    sliced = keep(rows.orderBy(*order).withColumn("_slice", F.spark_partition_id()))
+    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.sum(weight).alias("_weight"))
+    so_far = Window.partitionBy(F.col("_slice") >= 0).orderBy("_slice")
+    before = sizes.withColumns({name: F.sum(name).over(so_far) - F.col(name) for name in ("_rows", "_weight")})
+    within = Window.partitionBy("_slice").orderBy(*order)
+    return sliced.join(before, "_slice").select(
+        *rows.columns,
+        (F.col("_rows") + F.rank().over(within) - 1).alias("place"),
+        (F.col("_weight") + F.sum(weight).over(within)).alias("total"),
+    )
+
+
 def _apart(sliced: DataFrame, key: str) -> DataFrame:
     """Rows that an earlier join has gathered by the key alone would otherwise stay in one task."""
     return sliced.repartition(key, "_slice")

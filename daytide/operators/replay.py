@@ -1,9 +1,10 @@
-"""Read the rows of past batches again, from the files that a log of them names."""
+"""Read the rows of past batches again, from the files that a log of them names, or repair them in place."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from daytide.clock import utc_now
 from daytide.functions.paths import is_hidden
 from daytide.session import materialize
-from daytide.sinks.writers import TableSink
+from daytide.sinks.tables import TableWriter
+from daytide.sinks.writers import Batch, TableSink
 from daytide.sources.files import FileSource
 from daytide.sources.listing import still_stored
 from daytide.sources.logs import Checkpoint
-from daytide.sources.storage import Folder
-from daytide.streaming.picked import PickedWriter, in_slices
-from daytide.streaming.relay import Relay
+from daytide.sources.storage import Folder, Scratch
+from daytide.streaming.ingest import IngestJob
+from daytide.streaming.ledger import LedgerIngest
+from daytide.streaming.picked import PickedFiles, PickedWriter
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +55,7 @@ def replay_batches(source: FileSource, entries: DataFrame, output: str, start: i
         log.warning("%d logged files are gone and cannot be replayed.", n_gone)
     sink = TableSink(output)
     writer = PickedWriter(spark, source, sink, present.schema, tags)
-    writer.write(0, in_slices(present), at)
+    writer.write(0, present, at)
     rows = sink.read(spark).drop("batch_id", "run_at")
     return Replay(*(frame.withColumnRenamed("logged_batch_id", "batch_id") for frame in (rows, gone)))
 
@@ -69,14 +72,41 @@ def replay_checkpoint(
 
     ``source`` may have a wider schema than the job had. The checkpoint is only read.
     """
-    if Folder(spark, checkpoint).exists("relays/0"):
-        recorded = Relay.checkpoint_of(spark, source, checkpoint, f"{checkpoint}/relays/0")
-    else:
-        recorded = Checkpoint(spark, checkpoint, source)
+    recorded = Checkpoint(spark, checkpoint, source)
     recorded.require()
-    if (oldest := recorded.oldest_known_batch()) > 0:
-        if any(bound is not None and bound < oldest for bound in (start, end)):
-            raise ValueError(f"The checkpoint no longer tells the batches before {oldest} apart.")
-        log.warning("The files of all batches up to %d are replayed as that batch.", oldest)
     end = max(recorded.last_begun_batch(), start or 0) if end is None else end
-    return replay_batches(source, recorded.entries(), output, start, end)
+    return replay_batches(source, recorded.entries(0 if start is None else start + 1, end), output, start, end)
+
+
+def repair_batches(job: IngestJob | LedgerIngest, first: int, last: int) -> range:
+    """Replace the output of the batches from ``first`` to ``last`` by what their files hold now.
+
+    The batches keep their numbers, however old they are, and no other file is read. Readers see all of the
+    range change at once, so a repair that was stopped has changed nothing and is simply run again. The job may
+    go on meanwhile. A file that is gone fails the repair, since the output may be the last copy of its rows.
+    Returns the batches that were repaired, which are those of the range that exist.
+    """
+    if first > last:
+        raise ValueError(f"The range starts with batch {first} but ends with batch {last}.")
+    is_stream = isinstance(job, IngestJob)
+    if not isinstance(job.sink, TableSink) or job.sink.merge or not isinstance(job.source, FileSource):
+        raise ValueError("Only a job that appends one source to a TableSink can be repaired in place.")
+    if is_stream and Folder(job.spark, job.checkpoint).exists("state"):
+        raise ValueError("A stateful query's batches depend on each other; replay them into a new table instead.")
+    tables, at = job.sink.tables(job.spark), job.clock()
+    picked = PickedFiles(job.source.with_options(ignoreMissingFiles=False))
+    newest = job.recorded.last_committed_batch() if is_stream else tables.next_batch_id() - 1
+    if not (batch_ids := range(max(first, 0), min(last, newest) + 1)):
+        return batch_ids
+
+    def rewrite(batch_id: int, write: TableWriter, rows: DataFrame, files: DataFrame) -> None:
+        rows = job.shaped([rows], F.lit(at)) if is_stream else rows.withColumn("run_at", F.lit(at))
+        job.sink.fill(write, Batch(batch_id, at, rows, tables), files)
+
+    with Scratch(job.spark) as scratch, tables.repair(batch_ids[0], batch_ids[-1]) as writer_of:
+        entries = scratch.keep(job.past_files(batch_ids[0], batch_ids[-1]).orderBy("batch_id"))
+        sizes = dict(entries.groupBy("batch_id").count().collect())
+        for batch_id in batch_ids:
+            own = entries.where(F.col("batch_id") == batch_id).drop("batch_id")
+            picked.feed(partial(rewrite, batch_id, writer_of(batch_id)), own, sizes.get(batch_id, 0))
+    return batch_ids

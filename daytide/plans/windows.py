@@ -10,21 +10,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytide.clock import Moment, date_in_zone, in_zone, parse_zone
-from daytide.functions.paths import listed_date, path_hour
+from daytide.functions.paths import listed_date, path_date, path_hour
 from daytide.plans import templates
 
 DEFAULT_DAYS = 2
 DEFAULT_TIME_ZONE = "UTC"
-MAX_ACTIVE_RULES = 100_000
 
 
 class PathScheme:
     """The extension point: subclass it, or hand a function to :class:`CustomPaths`."""
 
+    is_table = False
+    """Whether it may have too many patterns for one machine."""
+
     def patterns(self, at: Moment) -> list[str]:
         """The glob patterns to list at ``at``, relative to the source's root."""
         raise NotImplementedError
 
+    def pattern_table(self, at: Moment) -> DataFrame:
+        """The patterns as a column ``pattern``, if the scheme ``is_table``."""
+        raise NotImplementedError
+
+    def position(self, at: Moment) -> object:
+        """A value that changes whenever the window moves."""
+        return None if self.is_table else self.patterns(at)
+
+    def covers(self, path: Column) -> Column:
+        """False for a path that the scheme cannot list at any time."""
+        return F.lit(True)
+
+    def day_of(self, path: Column) -> Column:
+        """The one day for which a path is listed; null if there may be several, or none."""
+        return F.lit(None).cast("date")
+
+    def first_day(self, at: Moment) -> date:
+        """No path whose :meth:`day_of` is earlier is listed at ``at``."""
+        return date.min
+
     def columns(self, path: Column) -> dict[str, Column]:
         """What the scheme can tell about a file from its path."""
         return {}
@@ -50,6 +72,17 @@ class DatedScheme(PathScheme):
     def depth(self) -> int | None:
         return templates.common_depth([self.template])
 
+    def covers(self, path: Column) -> Column:
+        return path_date(path, self._any_hour, descend=True).isNotNull()
+
+    def day_of(self, path: Column) -> Column:
+        is_fixed = len(templates.token_places(self._any_hour)) == len(templates.DATE_TOKENS)
+        return listed_date(path, self._any_hour) if is_fixed else super().day_of(path)
+
+    @property
+    def _any_hour(self) -> str:
+        return self.template.replace("{HH}", "??")
+
 
 @dataclass(frozen=True)
 class DayWindow(DatedScheme):
@@ -71,6 +104,9 @@ class DayWindow(DatedScheme):
     def patterns(self, at: Moment) -> list[str]:
         return [templates.render(self.template, day) for day in self.dates(at)]
 
+    def first_day(self, at: Moment) -> date:
+        return self.dates(at)[0]
+
     def span(self) -> timedelta:
         return timedelta(days=min(self.days, date.max.toordinal()))
 
@@ -107,6 +143,9 @@ class HourWindow(DatedScheme):
         zone = str(parse_zone(self.time_zone))
         return {"path_hour": F.to_utc_timestamp(path_hour(path, self.template), zone)}
 
+    def first_day(self, at: datetime) -> date:
+        return date_in_zone(in_zone(at, "UTC") - self.span(), self.time_zone)
+
     def span(self) -> timedelta:
         return timedelta(hours=self.hours)
 
@@ -134,25 +173,32 @@ class FixedPaths(PathScheme):
         return templates.common_depth(self.listed)
 
 
-def rule_paths(load_rules: Callable[[], DataFrame]) -> CustomPaths:
+@dataclass(frozen=True)
+class TablePaths(PathScheme):
+    """Any function from the time to a table of ``pattern``. It may be of any size, as jobs list it in Spark."""
+
+    provider: Callable[[datetime], DataFrame]
+    is_table = True
+
+    def pattern_table(self, at: datetime) -> DataFrame:
+        return self.provider(at).select("pattern").where(F.col("pattern") != "").distinct()
+
+    def patterns(self, at: datetime) -> list[str]:
+        return sorted(self.pattern_table(at).toArrow()["pattern"].to_pylist())
+
+
+def rule_paths(load_rules: Callable[[], DataFrame]) -> TablePaths:
     """Follow a control table of ``pattern, active_from, active_to``; a null bound is open.
 
     ``load_rules`` is called each time, so that edits to the table take effect without a restart.
     """
 
-    def active_patterns(at: datetime) -> list[str]:
+    def active_rules(at: datetime) -> DataFrame:
         now = F.lit(at.astimezone(UTC))
-        active = load_rules().where(
-            (F.col("pattern") != "")
-            & (F.coalesce("active_from", now) <= now)
-            & (F.col("active_to").isNull() | (now < F.col("active_to")))
-        )
-        rows = active.select("pattern").distinct().take(MAX_ACTIVE_RULES + 1)
-        if len(rows) > MAX_ACTIVE_RULES:
-            raise ValueError(f"Over {MAX_ACTIVE_RULES} active patterns; split them between jobs.")
-        return [row.pattern for row in rows]
-
-    return CustomPaths(active_patterns)
+        has_begun, goes_on = F.coalesce("active_from", now) <= now, F.isnull("active_to") | (now < F.col("active_to"))
+        return load_rules().where(has_begun & goes_on)
+
+    return TablePaths(active_rules)
 
 
 def check_positive(name: str, value: object) -> None:

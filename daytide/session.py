@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,9 @@ _FILE_OPEN_COST = 512 * 1024
 _MIN_CLUSTER_TASKS = 200
 _settings_lock = threading.RLock()
 
+Keep = Callable[[DataFrame], DataFrame]
+"""Computes a step once and stores it, for work that reads the step again."""
+
 
 def local_session(name: str = "daytide", cpus: int = 8, memory: str = "8g", task_attempts: int = 1) -> SparkSession:
     """A quiet single-machine session, for trying things out and for tests."""

@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,6 +26,7 @@ TableWriter = Callable[..., DataFrame]
 Merge = Callable[[DataFrame], DataFrame]
 
 _RUNS = "compacted"
+_REPAIRED = "repaired"
 _MARKERS_PER_PAGE = 1_000
 _MAX_RUN_BYTES = 1 << 30
 _FILE_BYTES = 1 << 27
@@ -38,7 +41,8 @@ class BatchTables:
 
     The layout is ``<table>/batch_id=<n>/attempt=<id>``. One marker commits an attempt for all
     tables, and a batch that is done again replaces its earlier attempt. Old batches are compacted,
-    so that reading a table does not get slower with every batch.
+    so that reading a table does not get slower with every batch. A repair stands in for a range of
+    batches, compacted or not.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -87,13 +91,7 @@ class BatchTables:
         it must be claimed: of two writers at work, only one can do that.
         """
         attempt = attempt_id()
-
-        def write(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-            path = f"{self._folder.uri}/{name}/{_batch_folder(batch_id, attempt)}"
-            rows.write.partitionBy(*partition_by).parquet(path)
-            return rows.sparkSession.read.schema(rows.schema).parquet(escape(path))
-
-        yield write
+        yield self._writer(_batch_folder(batch_id, attempt))
         if first_time:
             commits = self.commits()
             if batch_id - 1 in commits:
@@ -102,6 +100,31 @@ class BatchTables:
                 raise ConcurrentWriterError(f"Another job has committed batch {batch_id} of {self._folder.uri}.")
         self._mark(batch_id, attempt)
 
+    def _writer(self, folder: str) -> TableWriter:
+        def write(name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+            path = f"{self._folder.uri}/{name}/{folder}"
+            rows.write.partitionBy(*partition_by).parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(escape(path))
+
+        return write
+
+    @contextmanager
+    def repair(self, first: int, last: int) -> Iterator[Callable[[int], TableWriter]]:
+        """Give a writer for each batch of a range, and replace the whole range at once if the block succeeds."""
+        folder = f"{_REPAIRED}/{attempt_id()}"
+        yield lambda batch_id: self._writer(f"{folder}/batch_id={batch_id}")
+        names = [name for name in self._declared() if self._folder.exists(f"{name}/{folder}")]
+        still_seen = [old for old in self._repairs() if old["first"] < first or last < old["last"]]
+        own = {"first": first, "last": last, "folder": folder, "tables": names}
+        self._folder.publish("_repairs", {"repairs": [*still_seen, own]})
+
+    def _repairs(self) -> list[dict]:
+        return (self._folder.latest("_repairs") or {"repairs": []})["repairs"]
+
+    def is_repaired(self) -> Column:
+        """Whether a row's ``batch_id`` lies in a range that has been repaired."""
+        return reduce(or_, map(_in_range, self._repairs()), F.lit(False))
+
     def _mark(self, batch_id: int, attempt: str) -> None:
         if not self._folder.exists(marker := f"_commits/{batch_id // _MARKERS_PER_PAGE:09d}/{batch_id:012d}-{attempt}"):
             self._folder.create(marker)
@@ -152,8 +175,13 @@ class BatchTables:
             raise KeyError(f"{self._folder.uri} has no table {name!r}.")
         compacted = self._compacted()
         commits = self._commits_after(compacted["through"]).items()
-        recent = [_batch_folder(*commit) for commit in commits if before is None or commit[0] < before]
-        rows = self._read(name, recent[-1:] if last_only else _run_folders(compacted, name) + recent)
+        recent = {commit[0]: _batch_folder(*commit) for commit in commits if before is None or commit[0] < before}
+        folders = list(recent.values())
+        rows = self._read(name, folders[-1:] if last_only else _run_folders(compacted, name) + folders)
+        for repair in (repair for repair in self._repairs() if name in repair["tables"]):
+            own = _read_folders(self._spark, f"{self._folder.uri}/{name}/{repair['folder']}", [""], rows.schema)
+            own = own.where(F.col("batch_id") == max(recent, default=-1)) if last_only else own
+            rows = rows.where(~_in_range(repair)).unionAll(own)
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
@@ -175,8 +203,13 @@ class BatchTables:
             for name in self._declared()
         }
         needed = {f"{name}/{folder}" for name, folders in kept.items() for folder in folders}
-        found = self._folder.folders_matching(f"{escape(self._folder.uri)}/*/{{batch_id=*/attempt=*,{_RUNS}/*}}")
-        return sorted(set(found) - needed)
+        needed |= {f"{name}/{repair['folder']}" for repair in self._repairs() for name in repair["tables"]}
+        kinds = f"batch_id=*/attempt=*,{_RUNS}/*,{_REPAIRED}/*"
+        return sorted(set(self._folder.folders_matching(f"{escape(self._folder.uri)}/*/{{{kinds}}}")) - needed)
+
+
+def _in_range(repair: dict) -> Column:
+    return F.col("batch_id").between(repair["first"], repair["last"])
 
 
 def _claim(batch_id: int) -> str:

@@ -13,14 +13,14 @@ from pyspark.sql.types import StructType
 from daytide.clock import utc_now
 from daytide.functions.paths import file_name
 from daytide.session import empty_frame
-from daytide.sinks.tables import COMPACT_EVERY, BatchTables, Merge
+from daytide.sinks.tables import COMPACT_EVERY, BatchTables, Merge, TableWriter
 
 ROWS = "rows"
 LEDGER = "ledger"
 DAMAGED = "damaged"
 ERROR = "error"
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass
@@ -34,7 +34,15 @@ class FolderSink:
 
     def all_options(self) -> dict[str, object]:
         """Text formats would otherwise round times to the millisecond."""
-        return {**_EXACT_TIMES, **self.options}
+        return {**EXACT_TIMES, **self.options}
+
+    def position(self, at: datetime) -> object:
+        """A value that changes whenever a running query has to move to another folder."""
+        return None
+
+    def for_run(self, spark: SparkSession, checkpoint: str, next_batch: int, at: datetime) -> FolderSink:
+        """Where a query writes that starts at ``at``."""
+        return self
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """The committed rows. The folder's commit log hides whatever failed tasks left behind."""
@@ -81,8 +89,8 @@ class TableSink:
 
     ``split`` says what each table gets; it must only build DataFrames, as it is also called on an
     empty batch to learn their columns. With ``ledger``, a further table records each file that a
-    batch read and how many rows it gave: to the table ``rows``, or else to the batch. Files that
-    come with an ``error`` are also written to the table ``damaged``.
+    batch read and how many rows it gave: to the table ``rows``, or else to the batch; null if these
+    have no ``path``. Files that come with an ``error`` are also written to the table ``damaged``.
 
     Old batches are compacted ``compact_every`` so many. ``merge`` names the tables that hold changes,
     each with the function that reduces its rows to those that still count.
@@ -101,8 +109,8 @@ class TableSink:
     def read(self, spark: SparkSession, name: str = ROWS) -> DataFrame:
         return self.tables(spark).read(name)
 
-    def prepare(self, spark: SparkSession, rows: StructType, files: StructType) -> None:
-        """Declare the tables for batches of ``rows`` from ``files``."""
+    def prepare(self, spark: SparkSession, rows: StructType, files: StructType | None) -> None:
+        """Declare the tables for batches of ``rows`` from ``files``, which only a ledger needs."""
         batch = Batch(0, utc_now(), empty_frame(spark, rows), self.tables(spark))
         outputs = dict(self.split(batch))
         batch.release()
@@ -113,17 +121,21 @@ class TableSink:
     def write(
         self, batch_id: int, at: datetime, rows: DataFrame, files: DataFrame | None, first_time: bool = False
     ) -> None:
-        """Write and commit one batch. The ledger is counted from the rows as they were stored."""
-        batch = Batch(batch_id, at, rows, self.tables(rows.sparkSession))
+        """Write and commit one batch."""
+        tables = self.tables(rows.sparkSession)
+        with tables.attempt(batch_id, first_time) as write:
+            self.fill(write, Batch(batch_id, at, rows, tables), files)
+        tables.compact(self.compact_every, self.merge)
+
+    def fill(self, write: TableWriter, batch: Batch, files: DataFrame | None) -> None:
+        """Write a batch's part of each table. The ledger is counted from the rows as they were stored."""
         try:
-            with batch.tables.attempt(batch_id, first_time) as write:
-                stored = {name: write(name, frame) for name, frame in self.split(batch).items()}
-                if self.ledger:
-                    for name, frame in _file_tables(files, stored.get(ROWS, rows), at).items():
-                        write(name, frame)
+            stored = {name: write(name, frame) for name, frame in self.split(batch).items()}
+            if self.ledger:
+                for name, frame in _file_tables(files, stored.get(ROWS, batch.rows), batch.at).items():
+                    write(name, frame)
         finally:
             batch.release()
-        batch.tables.compact(self.compact_every, self.merge)
 
 
 def with_row_counts(files: DataFrame, rows: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
@@ -134,9 +146,10 @@ def with_row_counts(files: DataFrame, rows: DataFrame, keys: Sequence[str] = ("p
 
 def _file_tables(files: DataFrame, rows: DataFrame, at: datetime) -> dict[str, DataFrame]:
     keys = ("feed_id", "path") if "feed_id" in files.columns else ("path",)
-    counted = files.drop(ERROR)
-    if "n_rows" not in counted.columns:
-        counted = with_row_counts(counted, rows, keys)
+    if "path" in rows.columns:
+        counted = with_row_counts(files.drop(ERROR), rows, keys)
+    else:
+        counted = files.drop(ERROR).withColumn("n_rows", F.lit(None).cast("long"))
     tables = {LEDGER: counted.withColumns({"file_name": file_name("path"), "run_at": F.lit(at)})}
     if ERROR in files.columns:
         tables[DAMAGED] = files.where(F.col(ERROR).isNotNull()).withColumn("run_at", F.lit(at))

@@ -13,6 +13,8 @@ from daytide.sources.files import FileSource
 from daytide.sources.listing import spread, visit_store
 from daytide.sources.storage import Folder
 
+NO_LONGER_THERE = "The file no longer exists."
+
 _READ_BYTES = 1 << 20
 
 
@@ -27,7 +29,7 @@ def damaged_files(paths: DataFrame, source: FileSource) -> DataFrame:
     def examine(store: FileSystem, base: str, path: str) -> Iterator[tuple]:
         entry = store.get_file_info(f"{base}/{path}")
         if not entry.is_file:
-            yield path, "The file no longer exists."
+            yield path, NO_LONGER_THERE
         elif entry.size:
             try:
                 _decode(store, entry.path, file_format)

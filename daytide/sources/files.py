@@ -17,10 +17,10 @@ from daytide.functions import records
 from daytide.functions.paths import is_hidden, relative_path, within_depth
 from daytide.plans import templates
 from daytide.plans.windows import DEFAULT_DAYS, DEFAULT_TIME_ZONE, DayWindow, PathScheme
-from daytide.session import as_schema, empty_frame, quoted, tune_session
-from daytide.sources import globs, listing, odd_names
-from daytide.sources.listing import SINK_LOG
-from daytide.sources.options import ONE_OBJECT_PER_LINE, WITH_FILE_OFFSET, ReaderOptions
+from daytide.session import Keep, as_schema, empty_frame, materialize, quoted, tune_session
+from daytide.sources import globs, manifests, odd_names
+from daytide.sources.listing import SINK_LOG, list_patterns
+from daytide.sources.options import NO_AGE_LIMIT, ONE_OBJECT_PER_LINE, RECORDS_FIELD, WITH_FILE_OFFSET, ReaderOptions
 from daytide.sources.storage import Folder
 
 SINK_CLEANUP_REFUSAL = "A streaming sink's files cannot be deleted or archived: its commit log still names them."
@@ -45,6 +45,9 @@ class FileSource:
     reader and file source options. With ``file_columns``, each row also gets its file's ``path``
     (relative to the root), ``modified_at`` and whatever the scheme reads from the path, such as
     ``path_date``. A field of the data with one of those names is then called ``record_<name>``.
+
+    ``inventory`` gives a table of any size whose column ``path`` names further files, literally and
+    relative to the root. Jobs ask for it before each poll, and take those files as they do the window's.
     """
 
     root: str
@@ -53,11 +56,16 @@ class FileSource:
     schema: StructType | str | None = None
     options: Mapping[str, object] = field(default_factory=dict)
     file_columns: bool = True
+    inventory: Callable[[], DataFrame] | None = None
 
     def __post_init__(self) -> None:
         if not self.format:
             raise ValueError("A file format is required, such as json, parquet or csv.")
         object.__setattr__(self, "options", ReaderOptions(self.options))
+        if self.options.text(RECORDS_FIELD):
+            if self.format.lower() != "json" or self.schema is None:
+                raise ValueError(f"{RECORDS_FIELD} needs the format json and the schema of one record.")
+            self.options["multiline"] = "true"
         self.options.check()
 
     def with_options(self, **options: object) -> FileSource:
@@ -106,7 +114,11 @@ class FileSource:
         Without a declared schema, it is inferred from the window's files. ``hints`` then names
         fields, as DDL, whose types are fixed and which exist even if no file has them.
         """
-        root, targets = Folder(spark, self.root).uri, [self.glob(spark, at or utc_now())]
+        root, at = Folder(spark, self.root).uri, at or utc_now()
+        if self.scheme.is_table:
+            targets = _literal(root, self.files(spark, at).select("path").toArrow()["path"].to_pylist())
+        else:
+            targets = [self.glob(spark, at)]
         schema = self._inferred(spark, targets, hints) if self.schema is None else self.schema
         # A recursive lookup, pruned by depth, keeps subfolders like hour=5 from being taken for partitions.
         descend = self.scheme.depth() is not None and not self.options.text("basePath")
@@ -116,9 +128,8 @@ class FileSource:
     def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         """The rows of particular files, named literally and relative to the root. All must exist."""
         root = Folder(spark, self.root).uri
-        literal = (f"{root}/{path}" for path in paths)
-        targets = [target if templates.is_literal(target) else templates.escape(target) for target in literal]
-        load = self._batch_loader(spark, targets, {} if self.options.text("basePath") else _DESCEND, must_exist=True)
+        options = {} if self.options.text("basePath") else _DESCEND
+        load = self._batch_loader(spark, _literal(root, paths), options, must_exist=True)
         return self._decode(root, self.declared_schema(), load, listed=False)
 
     def stream(self, spark: SparkSession, at: Moment | None = None) -> DataFrame:
@@ -126,53 +137,67 @@ class FileSource:
 
         This is Spark's own file source, twice: files with odd names come through one of their own
         (see :mod:`.odd_names`). Both look below the day folders, so that no folder name can stop them,
-        and what a pattern does not list is pruned unread. Caps and age limits are then inexact, and
-        commit logs are not seen; an ``IngestJob`` applies both exactly.
+        and what a pattern does not list is pruned unread. No file is too old for them.
+
+        With a cap, a ``maxFileAge`` or ``fileNameOnly`` it is one source that prunes nothing, so that
+        these hold exactly. It then fails on a name that it cannot read right; an ``IngestJob`` does not.
         """
-        schema, root = self.declared_schema(), Folder(spark, self.root)
-        glob = self.glob(spark, at or utc_now())
+        schema, root, at = self.declared_schema(), Folder(spark, self.root), at or utc_now()
+        glob = self.glob(spark, at)
         self.options.warn_of_losses(self.scheme.span())
         if root.folders_matching(f"{glob}/{SINK_LOG}"):
             raise ValueError(SINK_CLEANUP_REFUSAL if self.options.cleanup != "off" else UNCOMMITTED_REFUSAL)
-        if self.options.selects_files:
-            warnings.warn(
-                "In this stream a cap, an age limit or fileNameOnly applies to odd and plain names separately."
-            )
 
-        # Spark would clean up the files that are pruned unread too, and partitions need a plain lookup.
-        can_prune = (
-            self.scheme.depth() is not None and self.options.cleanup == "off" and not self.options.text("basePath")
-        )
-        options = self.with_options(**_DESCEND).options if can_prune else self.options
-        parts = odd_names.split_by_name(root.uri, glob, self.scheme.patterns(at or utc_now()), options)
+        # To Spark, a file that is pruned unread is taken: it would use a cap, age others and be cleaned up.
+        exact = self.scheme.depth() is None or self.options.needs_own_lookup or self.options.selects_files
+        options = self.options if exact else self.with_options(**_DESCEND, maxFileAge=NO_AGE_LIMIT).options
+        parts = odd_names.split_by_name(root.uri, glob, self.scheme.patterns(at), options)
 
         def load(file_format: str, file_schema: StructType) -> DataFrame:
             tune_session(spark)
             plain, *odd = (
-                spark.readStream.load(
-                    path, file_format, file_schema, **options.for_stream() | own
-                ) for path, own in parts
+                spark.readStream.load(path, file_format, file_schema, **options.for_stream() | own)
+                for path, own in parts
             )
             if not options.flag("recursiveFileLookup"):
-                plain = odd_names.refuse_odd_folders(plain)
+                plain = odd_names.refuse_odd_paths(plain)
             scans = [scan.select("*", _file_info()) for scan in (plain, *odd)]
             return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
         return self._decode(root.uri, schema, load)
 
+    def stream_manifests(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        """A stream of the files that the :class:`.Manifest` in each of the folders is given."""
+        root = Folder(spark, self.root).uri
+        options = self.options.for_chosen_files() | manifests.STREAM_OPTIONS
+
+        def load(file_format: str, file_schema: StructType) -> DataFrame:
+            tune_session(spark)
+            scans = (spark.readStream.load(folder, file_format, file_schema, **options) for folder in folders)
+            about = manifests.original_file(_file_info(), root).alias("_file")
+            return reduce(DataFrame.unionAll, (scan.select("*", about) for scan in scans))
+
+        # An inventory may name files at any depth. Otherwise, a batch from before the manifests may need pruning.
+        return self._decode(root, self.declared_schema(), load, listed=self.inventory is None)
+
     def files(self, spark: SparkSession, at: Moment | None = None) -> DataFrame:
         """``path, depth, modified_at, size_bytes`` and the scheme's columns, reading no content."""
-        patterns = self.scheme.patterns(at or utc_now())
-        found = listing.list_patterns(
-            listing.text_frame(spark, "pattern", patterns),
-            Folder(spark, self.root).uri,
-            recursive=self.options.flag("recursiveFileLookup"),
-            name_filter=self.options.text("pathGlobFilter"),
-        ).drop("pattern")
-        if globs.may_overlap([plain.split("/") for pattern in patterns for plain in templates.spell_out(pattern)]):
-            found = found.dropDuplicates(["path"])
+        found = self.listing(spark, at or utc_now()).drop("sink_log")
         return found.withColumns(self.scheme.columns(F.col("path")))
 
+    def listing(self, spark: SparkSession, at: Moment, keep: Keep = materialize) -> DataFrame:
+        """``path, depth, modified_at, size_bytes, sink_log`` of each file in the window, once."""
+        if self.scheme.is_table:
+            patterns, overlap = self.scheme.pattern_table(at), True
+        else:
+            patterns = self.scheme.patterns(at)
+            overlap = globs.may_overlap([plain.split("/") for text in patterns for plain in templates.spell_out(text)])
+        descend, name_filter = self.options.flag("recursiveFileLookup"), self.options.text("pathGlobFilter")
+        found = list_patterns(spark, patterns, Folder(spark, self.root).uri, descend, name_filter, keep).drop("pattern")
+        if not overlap:
+            return found
+        return found.groupBy("path").agg(*(F.min(name).alias(name) for name in found.columns[1:]))
+
     def _batch_loader(
         self, spark: SparkSession, targets: list[str], options: Mapping[str, str], must_exist: bool = False
     ) -> Loader:
@@ -197,11 +222,17 @@ class FileSource:
 
     @property
     def _strict_json(self) -> bool:
-        return self.format.lower() == "json" and self.options.flag(ONE_OBJECT_PER_LINE)
+        by_line = self.options.flag(ONE_OBJECT_PER_LINE) and not self.options.text(RECORDS_FIELD)
+        return self.format.lower() == "json" and by_line
 
     def _decode(self, root: str, schema: StructType, load: Loader, listed: bool = True) -> DataFrame:
         """Scan the files, and put the file columns beside the data."""
-        scan = load("text", as_schema(_LINE_SCHEMA)) if self._strict_json else load(self.format, schema)
+        if wrapper := self.options.text(RECORDS_FIELD):
+            # Elements stay text at first, so that one of the wrong shape cannot spoil its document.
+            scan = load(self.format, as_schema(f"{quoted(wrapper)} array<string>"))
+            scan = scan.select(F.posexplode(quoted(wrapper)).alias("_place", "line"), "_file")
+        else:
+            scan = load("text", as_schema(_LINE_SCHEMA)) if self._strict_json else load(self.format, schema)
         if listed:
             scan = scan.where(self.admits(F.col("_file.uri"), skip=root.count("/") + 1))
         about_file, reserved = {}, set()
@@ -210,16 +241,18 @@ class FileSource:
             about_file = {"path": path, "modified_at": F.col("_file.modified_at"), **self.scheme.columns(path)}
             if self.options.flag(WITH_FILE_OFFSET):
                 about_file["file_offset"] = F.col("_file.offset")
+            if wrapper:
+                about_file["record_no"] = F.col("_place") + 1
             reserved = {*about_file, *_JOB_COLUMNS}
         file_columns = [value.alias(name) for name, value in about_file.items()]
 
         def output_name(name: str) -> str:
             return f"record_{name}" if name.lower() in reserved else name
 
-        if not self._strict_json:
+        if not (self._strict_json or wrapper):
             names = [name for name in scan.columns if name != "_file"]
             return scan.select(*map(quoted, names), *file_columns).toDF(*map(output_name, names), *about_file)
-        lines = scan.where(~records.is_blank(F.col("line"))).select("line", *file_columns)
+        lines = (scan if wrapper else scan.where(~records.is_blank(F.col("line")))).select("line", *file_columns)
         parsed = records.evaluated_once(lines, "record", records.json_object(F.col("line"), schema, self.options))
         if self.options.text("mode", "").upper() == "DROPMALFORMED":
             parsed = parsed.where(F.col("record").isNotNull())
@@ -251,6 +284,11 @@ def dated_files(
     return FileSource(root, DayWindow(template, days, time_zone), format, schema, options or {}, file_columns)
 
 
+def _literal(root: str, paths: Sequence[str]) -> list[str]:
+    targets = (f"{root}/{path}" for path in paths)
+    return [target if templates.is_literal(target) else templates.escape(target) for target in targets]
+
+
 def _file_info() -> Column:
     fields = {"uri": "file_path", "modified_at": "file_modification_time", "offset": "file_block_start"}
     return F.struct(*(F.col(f"_metadata.{field}").alias(name) for name, field in fields.items())).alias("_file")

@@ -1,31 +1,41 @@
-"""List a store from the executors, giving a DataFrame of files. Empty files are included."""
+"""List a store from the executors, giving a DataFrame of files. Empty files are included.
+
+A listing goes down one level at a time, and deals the folders that it finds out over all tasks again. So no task
+lists more than single folders, however lopsided the tree is, and no machine holds the result.
+"""
 
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from daytide.functions.paths import file_name
 from daytide.plans import templates
-from daytide.session import as_schema, task_slots
+from daytide.session import Keep, as_schema, materialize, task_slots
+from daytide.sources.hadoop import store_calls
 from daytide.sources.storage import open_store
 
 SINK_LOG = "_spark_metadata"
 SLOW_LISTING_MS = 2_000
+ROUTES_PER_LISTING = 10_000
+"""About this many patterns that lead through one folder share a listing of it. No result depends on it."""
 
 _ROWS_PER_BATCH = 10_000
 _READ_BYTES = 1 << 20
-_FOLDERS = "pattern string, folder string, name string"
-_FILES = "pattern string, path string, depth int, modified_at long, size_bytes long"
+# A route is a pattern as steps: go ``into`` a literal subfolder, and on with each entry that fits. The literal
+# ``tail`` comes after the last step.
+_STEP = pa.struct([("into", pa.string()), ("head", pa.string()), ("regex", pa.string())])
+_ROUTE = pa.schema([("pattern", pa.string()), ("steps", pa.list_(_STEP)), ("tail", pa.string())])
 
 StoreVisitor = Callable[..., Iterable[tuple]]
 
@@ -78,61 +88,161 @@ def text_frame(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFr
 
 
 def list_patterns(
-    patterns: DataFrame,
+    spark: SparkSession,
+    patterns: DataFrame | Sequence[str],
     root: str,
     recursive: bool = False,
     name_filter: str | None = None,
-    hidden: bool = False,
+    keep: Keep = materialize,
 ) -> DataFrame:
-    """``pattern, path, depth, modified_at, size_bytes`` of each file that each pattern lists.
+    """The files that Spark would read for each pattern, in the columns of :func:`walk`."""
+    found = walk(spark, patterns, root, is_visible() if recursive else None, keep)
+    wanted = ~F.col("is_folder") & is_visible()
+    if name_filter:
+        wanted &= file_name("path").rlike(_whole(templates.to_regex(name_filter)))
+    return found.where(wanted).drop("is_folder")
+
 
-    One stage resolves the wildcard folders and a second lists what they hold, so a single pattern
-    over many tenants is spread as well as many patterns are. ``depth`` counts the folders between
-    the matched folder and the file.
+def walk(
+    spark: SparkSession,
+    patterns: DataFrame | Sequence[str],
+    root: str,
+    descend: Column | None = None,
+    keep: Keep = materialize,
+) -> DataFrame:
+    """The files that patterns match, what the folders hold that they match, and so on where ``descend`` holds.
+
+    Gives ``pattern, path, is_folder, depth, modified_at, size_bytes, sink_log``, hidden entries too. ``depth``
+    counts the folders between the matched one and the entry, and ``sink_log`` is the commit log that a
+    streaming sink keeps in the matched folder, if any. ``keep`` stores each level of a descent.
+    """
+    matches = _matches(spark, patterns, root).where(file_name("path") != SINK_LOG)
+    is_file = F.expr("NOT entry.is_folder AND tail = ''")
+    opened = _at(matches, root).select(
+        "pattern", F.when(is_file, F.array("entry")).otherwise(_entries(spark, root)).alias("entries")
+    )
+    # A log is found by the same call as the files beside it, so none of them is ever seen without it.
+    log_uri = f"get(filter(entries, entry -> entry.is_folder AND endswith(entry.uri, '/{SINK_LOG}')), 0).uri"
+    opened = opened.selectExpr("*", "0 AS depth", f"substr({log_uri}, {len(root) + 2}) AS sink_log")
+    if descend is None:
+        return _one_row_each(opened, root)
+
+    levels = [keep(_one_row_each(opened, root))]
+    while not (folders := levels[-1].where(F.col("is_folder") & descend)).isEmpty():
+        folders = _at(spread(folders.selectExpr("pattern", "path", "depth + 1 AS depth", "sink_log")), root)
+        levels.append(keep(_one_row_each(folders.withColumn("entries", _entries(spark, root)), root)))
+    return reduce(DataFrame.unionAll, levels)
+
+
+def _routes(patterns: Iterable[str]) -> pa.RecordBatch:
+    routes = []
+    for pattern in patterns:
+        for plain in sorted(set(templates.spell_out(pattern)) - {""}):
+            steps, literal = [], ""
+            for name in filter(None, plain.split("/")):
+                if templates.is_literal(name):
+                    literal += f"/{name}"
+                else:
+                    head = templates.literal_head(name)
+                    regex = _whole(templates.to_regex(name)) if name.rstrip("*") != head else None
+                    steps, literal = [*steps, {"into": literal, "head": head, "regex": regex}], ""
+            routes.append({"pattern": pattern, "steps": steps, "tail": literal})
+    return pa.RecordBatch.from_pylist(routes, _ROUTE)
+
+
+def _matches(spark: SparkSession, patterns: DataFrame | Sequence[str], root: str) -> DataFrame:
+    """``pattern, path`` wherever a route may end, with its ``tail`` and the ``entry`` that its last step found.
+
+    Routes that have come to the same folder share one listing of it.
     """
-    wanted_name = re.compile(templates.to_regex(name_filter or "*"))
+    if isinstance(patterns, DataFrame):
+        routes = patterns.select("pattern").mapInArrow(
+            lambda batches: (_routes(batch["pattern"].to_pylist()) for batch in batches), from_arrow_schema(_ROUTE)
+        )
+        n_routes, lengths = routes.selectExpr("count(*)", "collect_set(size(steps))").first()
+    else:
+        known = _routes(patterns)
+        routes, n_routes = spark.createDataFrame(pa.Table.from_batches([known])), len(known)
+        lengths = set(known["steps"].value_lengths().to_pylist())
+
+    def starts(length: int) -> DataFrame:
+        no_entry = "CAST(NULL AS struct<uri: string, is_folder: boolean, modified_ms: long, size_bytes: long>)"
+        return routes.where(f"size(steps) = {length}").selectExpr("*", "'' AS reached", f"{no_entry} AS entry")
+
+    # Shorter routes set out later, so that all take their last step together.
+    longest, slots = max(lengths, default=0), task_slots(spark)
+    rows = starts(longest)
+    for left in range(longest, 0, -1):
+        step, name = f"element_at(steps, {-left})", "substring_index(entry.uri, '/', -1)"
+        lane = f"pmod(xxhash64(pattern), {1 + n_routes // ROUTES_PER_LISTING}) AS lane"
+        rows = rows.selectExpr(f"substr(concat(reached, {step}.into), 2) AS path", lane, "pattern", "steps", "tail")
+        folders = rows.repartition(slots, "path", "lane").groupBy("path", "lane")
+        folders = _at(folders.agg(F.expr("collect_list(struct(pattern, steps, tail)) AS routes")), root)
+        inside = folders.select("uri", "routes", F.explode(_entries(spark, root)).alias("entry"))
+        rows = (
+            inside.where("entry.uri != uri")
+            .selectExpr("inline(routes)", f"substr(entry.uri, {len(root) + 1}) AS reached", "entry")
+            .where(f"(entry.is_folder OR ({left} = 1 AND tail = '')) AND startswith({name}, {step}.head)")
+            .where(f"{step}.regex IS NULL OR {name} RLIKE {step}.regex")
+        )
+        rows = rows.unionAll(starts(left - 1)) if left - 1 in lengths else rows
+    ends = rows.selectExpr("pattern", "substr(concat(reached, tail), 2) AS path", "tail", "entry")
+    return ends.repartition(slots, "path")
+
+
+def _whole(regex: str) -> str:
+    return rf"(?s)\A(?:{regex})\z"
+
+
+def _at(rows: DataFrame, root: str, path: Column | str = "path") -> DataFrame:
+    return rows.withColumn("uri", F.concat(F.lit(f"{root}/"), path))
+
+
+def _entries(spark: SparkSession, root: str) -> Column:
+    calls = store_calls(spark, root)
+    return F.when(calls.exists, calls.entries)
 
-    def resolve_folders(store: FileSystem, base: str, pattern: str) -> Iterator[tuple]:
-        for plain in set(templates.spell_out(pattern)) - {""}:
-            *parents, name = plain.split("/")
-            for folder in _matching_folders(store, base, parents):
-                yield pattern, folder, name
 
-    def list_folder(store: FileSystem, base: str, pattern: str, folder: str, name: str) -> Iterator[tuple]:
-        for match in _matching_entries(store, folder, name):
-            if match.base_name == SINK_LOG and not hidden:
-                continue
-            top = folder if match.is_file else match.path
-            for entry in [match] if match.is_file else _entries(store, top, recursive):
-                below = entry.path[len(top) + 1 :].split("/")
-                if entry.is_file and (hidden or _is_visible(below)) and wanted_name.fullmatch(entry.base_name):
-                    yield pattern, entry.path[len(base) + 1 :], len(below) - 1, modified_ms(entry), entry.size
+def _one_row_each(opened: DataFrame, root: str) -> DataFrame:
+    about = "is_folder", "depth", "timestamp_millis(modified_ms) AS modified_at", "size_bytes", "sink_log"
+    entries = opened.selectExpr("pattern", "depth", "sink_log", "inline(entries)")
+    return entries.selectExpr("pattern", f"substr(uri, {len(root) + 2}) AS path", *about)
 
-    folders = visit_store(patterns.select("pattern"), root, resolve_folders, _FOLDERS)
-    files = visit_store(spread(folders), root, list_folder, _FILES)
-    return files.withColumn("modified_at", F.timestamp_millis("modified_at"))
+
+def is_visible() -> Column:
+    """Spark passes over a ``path`` with a hidden name, and over a file that Hadoop is still copying."""
+    return F.expr("left(substring_index(path, '/', -1), 1) NOT IN ('_', '.') AND NOT endswith(path, '._COPYING_')")
 
 
 def list_everything(spark: SparkSession, root: str) -> DataFrame:
     """``path, modified_at, size_bytes`` of all files below a folder, hidden ones too."""
+    return walk(spark, ["*"], root, F.lit(True)).where("NOT is_folder").select("path", "modified_at", "size_bytes")
+
 
-    def top_entries(store: FileSystem, base: str, _: int) -> Iterator[tuple]:
-        for top in _entries(store, base):
-            for entry in [top] if top.is_file else _entries(store, top.path):
-                yield (templates.escape(entry.path[len(base) + 1 :]),)
+def look_up(paths: DataFrame, root: str) -> DataFrame:
+    """What each distinct literal ``path`` holds, or the file that it names: :func:`walk` with it as ``pattern``."""
+    probes = _at(spread(paths.select("path")), root).withColumn("entries", _entries(paths.sparkSession, root))
+    opened = probes.selectExpr("path AS pattern", "0 AS depth", "string(NULL) AS sink_log", "entries")
+    return _one_row_each(opened, root)
 
-    tops = visit_store(spark.range(1, numPartitions=1), root, top_entries, "pattern string")
-    return list_patterns(tops, root, recursive=True, hidden=True).drop("pattern", "depth")
+
+def named_files(paths: DataFrame, root: str) -> DataFrame:
+    """``path, modified_at, size_bytes, sink_log`` for those of the distinct values of ``path`` that are files now."""
+    files = look_up(paths, root).where("path = pattern")
+    beside = F.regexp_replace("path", r"[^/]+\z", SINK_LOG)
+    sink_log = F.when(store_calls(paths.sparkSession, root).exists, beside).alias("sink_log")
+    return _at(files, root, beside).select("path", "modified_at", "size_bytes", sink_log)
 
 
 def still_stored(paths: DataFrame, root: str) -> DataFrame:
     """Those of the distinct values of ``path`` that are files now."""
+    return look_up(paths, root).where("path = pattern").select("path")
 
-    def probe(store: FileSystem, base: str, path: str) -> Iterator[tuple]:
-        if store.get_file_info(f"{base}/{path}").is_file:
-            yield (path,)
 
-    return visit_store(spread(paths.select("path")), root, probe, "path string")
+def read_lines(paths: DataFrame, root: str) -> DataFrame:
+    """Each ``line`` of small text files, including the hidden ones that Spark will not open."""
+    text = store_calls(paths.sparkSession, root).content.cast("string")
+    return _at(spread(paths.select("path")), root).select(F.explode(F.split(text, "\n")).alias("line"))
 
 
 def count_lines(paths: DataFrame, root: str) -> DataFrame:
@@ -146,38 +256,3 @@ def count_lines(paths: DataFrame, root: str) -> DataFrame:
         yield path, lines + (last != b"\n")
 
     return visit_store(spread(paths.select("path")), root, count, "path string, n_lines long")
-
-
-def modified_ms(entry: FileInfo) -> int:
-    return entry.mtime_ns // 1_000_000
-
-
-def _is_visible(segments: list[str]) -> bool:
-    """Spark passes over hidden names, and over files that Hadoop is still copying."""
-    return not any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in segments)
-
-
-def _entries(store: FileSystem, folder: str, recursive: bool = False) -> list[FileInfo]:
-    try:
-        return store.get_file_info(FileSelector(folder or "/", allow_not_found=True, recursive=recursive))
-    except NotADirectoryError:
-        return []
-
-
-def _matching_entries(store: FileSystem, folder: str, name: str) -> list[FileInfo]:
-    if templates.is_literal(name):
-        entry = store.get_file_info(f"{folder}/{name}")
-        return [] if entry.type == FileType.NotFound else [entry]
-    regex = re.compile(templates.to_regex(name))
-    return [entry for entry in _entries(store, folder) if regex.fullmatch(entry.base_name)]
-
-
-def _matching_folders(store: FileSystem, base: str, segments: list[str]) -> list[str]:
-    folders = [base]
-    for name in filter(None, segments):
-        if templates.is_literal(name):
-            folders = [f"{folder}/{name}" for folder in folders]
-        else:
-            matches = (entry for folder in folders for entry in _matching_entries(store, folder, name))
-            folders = [entry.path for entry in matches if not entry.is_file]
-    return folders

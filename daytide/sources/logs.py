@@ -2,129 +2,161 @@
 
 from __future__ import annotations
 
-import io
-import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from itertools import zip_longest
 
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from daytide.functions.paths import logged_path, parent_folders
+from daytide.functions.paths import file_name, logged_path
 from daytide.plans import templates
 from daytide.session import empty_frame, never_broadcast
+from daytide.sources import listing
 from daytide.sources.files import FileSource
-from daytide.sources.listing import SINK_LOG, text_frame, visit_store
-from daytide.sources.storage import Folder
+from daytide.sources.manifests import logged_file
+from daytide.sources.storage import Folder, Journal
 
-_LOG_NAME = re.compile(r"(\d+)(?:\.compact)?")
+_LOG_NAME = r"(\d+)(?:\.compact)?"
 _ENTRY = "path string, timestamp long, batchId long"
+_SPAN = pa.schema([("batch_id", pa.int64()), ("after", pa.list_(pa.int64())), ("through", pa.list_(pa.int64()))])
 
 
 class Checkpoint:
-    """A read-only view of the checkpoint of a stream over one :class:`FileSource`.
+    """The checkpoint of a stream over one :class:`FileSource`. Spark's own files in it are only read.
 
     Each of Spark's sources in that stream numbers the groups of files that it hands out. A position
-    in the checkpoint is the list of those offsets, with -1 for a source that has taken nothing.
+    in the checkpoint is the list of those offsets, with -1 for a source that has taken nothing. Spark
+    remembers every file, but the positions only of its last batches; :meth:`index_batches` keeps them all.
     """
 
     def __init__(self, spark: SparkSession, path: str, source: FileSource) -> None:
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        entry = logged_path(F.col("path"), Folder(spark, source.root).uri).alias("path")
-        self._columns = entry, F.timestamp_millis("timestamp").alias("modified_at")
-        # A stream may have recorded files that it then pruned unread.
-        self._was_read = source.admits(F.col("path"))
+        self._spark, self._source, self._folder = spark, source, Folder(spark, path)
+        self._index = Journal(self._folder, "batches")
 
     def require(self) -> None:
         if not self._folder.exists("metadata"):
             raise ValueError(f"{self._folder.uri} is not the checkpoint of a stream that has run.")
 
-    def position_after(self, batch_id: int) -> list[int]:
-        """How far the batches up to and including ``batch_id`` reach."""
-        lines = self._folder.read(f"offsets/{batch_id}").splitlines()[2:] if batch_id >= 0 else []
+    def position_after(self, batch_id: int) -> list[int] | None:
+        """How far the batches up to and including ``batch_id`` reach; ``None`` if that is no longer known."""
+        if batch_id < 0:
+            return []
+        if not self._folder.exists(f"offsets/{batch_id}"):
+            return (self._index.get(batch_id) or {}).get("through")
+        lines = self._folder.read(f"offsets/{batch_id}").splitlines()[2:]
         return [int(found[1]) if (found := re.search(r'"logOffset":(\d+)', line)) else -1 for line in lines]
 
     def last_begun_batch(self) -> int:
-        return self._last_batch("offsets")
+        return max(self._logged("offsets"), default=-1)
+
+    def last_committed_batch(self) -> int:
+        return max(self._logged("commits"), default=-1)
 
     def committed_position(self) -> list[int]:
         """How far the rows are safely in the output."""
-        return self.position_after(self._last_batch("commits"))
-
-    def _last_batch(self, log: str) -> int:
-        return max((int(name) for name in self._folder.names(log) if name.isdigit()), default=-1)
+        return self.position_after(self.last_committed_batch())
+
+    def recorded_position(self) -> list[int]:
+        """How far the stream is bound to get, once it has finished what it began."""
+        sources = range(max(self._logged("sources"), default=-1) + 1)
+        return [max(self._logged(f"sources/{source}"), default=-1) for source in sources]
+
+    def batch_times(self, batch_id: int) -> tuple[int, int] | None:
+        """When a recent batch was begun and committed, in milliseconds."""
+        logs = f"offsets/{batch_id}", f"commits/{batch_id}"
+        return tuple(map(self._folder.modified_ms, logs)) if all(map(self._folder.exists, logs)) else None
+
+    def _logged(self, log: str) -> dict[int, str]:
+        return {int(match[1]): name for name in self._folder.names(log) if (match := re.fullmatch(_LOG_NAME, name))}
+
+    def index_batches(self) -> None:
+        """Note where each batch begins and ends, before Spark forgets it."""
+        for span in self._unindexed():
+            self._index.add(span["batch_id"], span)
+
+    def _unindexed(self) -> list[dict]:
+        indexed = self._index.last()
+        return [
+            {"batch_id": batch_id, "after": self.position_after(batch_id - 1), "through": self.position_after(batch_id)}
+            for batch_id in sorted(self._logged("offsets"))
+            if batch_id > indexed
+        ]
+
+    def entries(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """``batch_id, path, modified_at`` of the files of a range of committed batches, by default all.
+
+        It is refused if a batch in it is no longer known, as in a long stream that another program ran.
+        """
+        last = self.last_committed_batch() if last is None else min(last, self.last_committed_batch())
+        recent = self._spark.createDataFrame(pa.Table.from_pylist(self._unindexed(), _SPAN))
+        spans = self._index.read(self._spark, from_arrow_schema(_SPAN), first, last).unionAll(recent).distinct()
+        spans = spans.dropna().where(F.col("batch_id").between(first, last))
+        if (n_lost := len(range(max(first, 0), last + 1)) - spans.count()) > 0:
+            raise ValueError(f"The checkpoint no longer tells {n_lost} of the batches {first} to {last} apart.")
+
+        # A span covers a few offsets of each source. Listing them turns the range join into an equal one.
+        bounds = spans.selectExpr("batch_id", "after", "posexplode(through) AS (source, high)")
+        bounds = bounds.withColumn("low", F.expr("coalesce(get(after, source), -1) + 1")).where("low <= high")
+        offsets = bounds.selectExpr("batch_id", "source", "explode(sequence(low, high)) AS batchId")
+        ends = ([], []) if first > last else (self.position_after(first - 1) or [], self.position_after(last))
+        return self._as_files(self._between(*ends).join(offsets, ["source", "batchId"]), "batch_id")
 
     def batch_files(self, batch_id: int) -> DataFrame:
         return self.files(self.position_after(batch_id - 1), self.position_after(batch_id))
 
-    def entries(self) -> DataFrame:
-        """``batch_id, path, modified_at`` of the files of all committed batches.
-
-        Spark remembers every file, but where batches end only for the last hundred or so. The files
-        of older batches count as part of :meth:`oldest_known_batch`.
-        """
-        batch_ids = range(self.oldest_known_batch(), self._last_batch("commits") + 1)
-        ends = {batch_id: self.position_after(batch_id) for batch_id in batch_ids}
-        logs = [empty_frame(self._spark, _ENTRY).withColumn("batch_id", F.lit(0).cast("long"))]
-        for source, last in enumerate(self.committed_position()):
-            if last >= 0:
-                batch = F.coalesce(*(F.when(F.col("batchId") <= end[source], number) for number, end in ends.items()))
-                logs.append(self._entries(f"sources/{source}", -1, last).withColumn("batch_id", batch))
-        return reduce(DataFrame.unionAll, logs).select("batch_id", *self._columns).where(self._was_read)
-
-    def oldest_known_batch(self) -> int:
-        return min((int(name) for name in self._folder.names("offsets") if name.isdigit()), default=0)
-
     def files(self, after: Sequence[int], through: Sequence[int]) -> DataFrame:
         """``path, modified_at`` of the files recorded between two positions, empty ones included."""
+        return self._as_files(self._between(after, through))
+
+    def _as_files(self, entries: DataFrame, *others: str) -> DataFrame:
+        root = Folder(self._spark, self._source.root).uri
+        files = entries.select(*others, logged_file(root).alias("file"), F.col("path").contains("?").alias("chosen"))
+        files = files.select("*", logged_path(F.col("file.uri"), root).alias("path"), "file.modified_at")
+        # A stream that lists for itself may have recorded files that it then pruned unread.
+        return files.where(F.col("chosen") | self._source.admits(F.col("path"))).drop("file", "chosen")
+
+    def _between(self, after: Sequence[int], through: Sequence[int]) -> DataFrame:
         ranges = enumerate(zip_longest(after, through, fillvalue=-1))
-        entries = [self._entries(f"sources/{source}", low, high) for source, (low, high) in ranges if low < high]
-        recorded = reduce(DataFrame.unionAll, entries) if entries else empty_frame(self._spark, _ENTRY)
-        return recorded.select(*self._columns).where(self._was_read)
+        entries = [self._entries(source, low, high) for source, (low, high) in ranges if low < high]
+        return reduce(DataFrame.unionAll, entries) if entries else empty_frame(self._spark, f"{_ENTRY}, source int")
 
-    def _entries(self, log: str, after: int, through: int) -> DataFrame:
-        names = {int(match[1]): name for name in self._folder.names(log) if (match := _LOG_NAME.fullmatch(name))}
+    def _entries(self, source: int, after: int, through: int) -> DataFrame:
+        names = self._logged(log := f"sources/{source}")
         # A compacted log repeats all entries before it, and those logs may be gone.
         compacted = [offset for offset, name in names.items() if name.endswith(".compact")]
         first = max([after + 1, *(offset for offset in compacted if offset <= through)])
         needed = range(first, through + 1) if first in names else [max(compacted)]
         paths = [templates.escape(f"{self._folder.uri}/{log}/{names[offset]}") for offset in needed]
-        return self._spark.read.schema(_ENTRY).json(paths).where(f"batchId > {after} AND batchId <= {through}")
+        entries = self._spark.read.schema(_ENTRY).json(paths).where(f"batchId > {after} AND batchId <= {through}")
+        return entries.withColumn("source", F.lit(source))
 
 
-def without_uncommitted(files: DataFrame, source: FileSource, at: datetime) -> DataFrame:
-    """Drop the files that lie below a streaming sink's commit log but are not named in it."""
-    spark = files.sparkSession
-    if not (logs := source.sink_logs(spark, at)):
-        return files
-    sinks = text_frame(spark, "folder", [log.removesuffix(SINK_LOG).rstrip("/") for log in logs])
-    above = files.select("path", F.explode(parent_folders(F.col("path"))).alias("folder"))
-    guarded = above.join(sinks, "folder", "left_semi")
-    uncommitted = guarded.join(never_broadcast(_committed_paths(spark, source, logs)), "path", "left_anti")
-    return files.join(never_broadcast(uncommitted), "path", "left_anti")
+def without_uncommitted(files: DataFrame, root: str) -> DataFrame:
+    """Drop the files that have a ``sink_log`` but are not named in it."""
+    logs = files.select(F.col("sink_log").alias("path")).dropna().distinct()
+    committed = files.dropna(subset="sink_log").join(never_broadcast(committed_paths(logs, root)), "path", "left_semi")
+    return files.where(F.isnull("sink_log")).unionByName(committed)
 
 
 def sink_log_paths(spark: SparkSession, source: FileSource, at: datetime) -> DataFrame:
     """The ``path`` of each file that streaming sinks have committed in the window's folders."""
-    return _committed_paths(spark, source, source.sink_logs(spark, at))
+    logs = listing.text_frame(spark, "path", source.sink_logs(spark, at))
+    return committed_paths(logs, Folder(spark, source.root).uri)
 
 
-def _committed_paths(spark: SparkSession, source: FileSource, logs: Sequence[str]) -> DataFrame:
-    """Spark's readers refuse to look inside a sink's log, so tasks read it themselves."""
+def committed_paths(logs: DataFrame, root: str, through: int | None = None) -> DataFrame:
+    """The ``path`` of each file that the commit logs at ``path`` name, by default in all their batches.
 
-    def committed(store: FileSystem, base: str, folder: str) -> Iterator[tuple]:
-        entries = store.get_file_info(FileSelector(f"{base}/{folder}"))
-        logs = {int(match[1]): entry for entry in entries if (match := _LOG_NAME.fullmatch(entry.base_name))}
-        since = max((number for number, entry in logs.items() if entry.extension == "compact"), default=0)
-        for entry in (entry for number, entry in logs.items() if number >= since):
-            with io.TextIOWrapper(store.open_input_stream(entry.path), encoding="utf-8") as lines:
-                records = (json.loads(line) for line in lines if line.startswith("{"))
-                yield from ((record["path"],) for record in records if record["action"] == "add")
-
-    root, folders = Folder(spark, source.root).uri, text_frame(spark, "folder", logs)
-    return visit_store(folders, root, committed, "uri string").select(logged_path(F.col("uri"), root).alias("path"))
+    Spark's readers refuse to look inside such a log. Its last compacted version repeats all before it.
+    """
+    number = F.regexp_extract(file_name("path"), rf"\A{_LOG_NAME}\z", 1).try_cast("long")
+    versions = listing.look_up(logs, root).where(number.isNotNull() if through is None else number <= through)
+    since = F.max(F.when(F.col("path").endswith(".compact"), number).otherwise(0)).over(Window.partitionBy("pattern"))
+    lines = listing.read_lines(versions.withColumn("since", since).where(number >= F.col("since")), root)
+    entries = lines.select(F.json_tuple("line", "path", "action").alias("uri", "action"))
+    return entries.where(F.col("action") == "add").select(logged_path(F.col("uri"), root).alias("path"))

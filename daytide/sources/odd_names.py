@@ -4,6 +4,7 @@ When Spark's file source builds a batch, it adds the batch's whole list of files
 such name in it. Planning then takes time in proportion to files times odd names, and rows are
 repeated unless files are looked up recursively. A stream is therefore the union of two sources: one
 that never sees an odd name, and one that sees nothing else and always looks files up recursively.
+Two sources cannot share a cap, an age limit or a set of names, so a stream with any of these has only one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 import string
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytide.plans import templates
@@ -38,6 +39,10 @@ _PLAIN = f"[!{_members(_SIGNS)}]"
 _PLAIN_RUN = _up_to(_PLAIN * _BLOCK, _BLOCK) + _up_to(_PLAIN, _BLOCK - 1)
 
 
+def is_odd(text: Column) -> Column:
+    return text.rlike(f"[{_members(_SIGNS)}]")
+
+
 def split_by_name(
     root: str, glob: str, patterns: Iterable[str], options: ReaderOptions
 ) -> list[tuple[str, dict[str, str]]]:
@@ -45,6 +50,8 @@ def split_by_name(
     plain = glob, {"pathglobfilter": _plain_names(options.name_filter)}
     if not options.flag(READ_ODD_NAMES, True):
         return [plain]
+    if options.selects_files:
+        return [(glob, {})]
     if options.flag("recursiveFileLookup"):
         return [plain, (glob, {"pathglobfilter": f"{{{','.join(_odd_variants(options.name_filter))}}}"})]
     return [plain, (join_patterns(root, _odd_files(patterns)), {"recursivefilelookup": "true"})]
@@ -94,9 +101,9 @@ def _odd_files(patterns: Iterable[str]) -> list[str]:
     return sorted(found)
 
 
-def refuse_odd_folders(scan: DataFrame) -> DataFrame:
-    """Fail a scan that cannot look up recursively on a file below an odd folder, as it would repeat rows."""
+def refuse_odd_paths(scan: DataFrame) -> DataFrame:
+    """Fail a scan that cannot look up recursively on a file with an odd path, as it would repeat rows."""
     uri = F.col("_metadata.file_path")
-    is_odd = uri.contains("*") | (uri.contains("%") & uri.rlike("%(3F|5B|5C|5D|7B|7D)"))
-    refusal = F.concat(F.lit("Spark would repeat this batch, as a folder name has glob characters: "), uri)
-    return scan.where(F.assert_true(~is_odd, refusal).isNull())
+    has_sign = uri.contains("*") | (uri.contains("%") & uri.rlike("%(3F|5B|5C|5D|7B|7D)"))
+    refusal = F.concat(F.lit("Spark would repeat this batch, as a path has glob characters: "), uri)
+    return scan.where(F.assert_true(~has_sign, refusal).isNull())

@@ -20,11 +20,15 @@ read, and each trigger lists the window once instead of twice. It is fixed for a
 WITH_FILE_OFFSET = "withFileOffset"
 """Our own option: give each row a ``file_offset``, where in its file the part starts that one task read."""
 
+RECORDS_FIELD = "recordsField"
+"""Our own JSON option: each file is one document, and its records are the elements of the list of this name."""
+
 CLEANUP_MODES = ("off", "delete", "archive")
 
 # Spark's defaults for the age limit and for how many unread files it keeps between listings.
 _DEFAULT_AGE = "7d"
 _DEFAULT_CACHED_FILES = 10_000
+_CHOICE_OF_FILES = ("maxfilespertrigger", "maxbytespertrigger", "latestfirst", "filenameonly", "pathglobfilter")
 _SECONDS_PER_UNIT = {"us": 1e-6, "ms": 1e-3, "": 1e-3, "s": 1, "m": 60, "min": 60, "h": 3_600, "d": 86_400}
 
 
@@ -56,9 +60,17 @@ class ReaderOptions(dict):
             raise ValueError(f"maxFileAge must be a duration such as 7d or 12h, not {given!r}.")
         return timedelta(seconds=int(match[1]) * _SECONDS_PER_UNIT[match[2]])
 
+    @property
+    def max_files(self) -> int | None:
+        return int(self.text("maxFilesPerTrigger", "0")) or None
+
+    @property
+    def max_bytes(self) -> int | None:
+        return int(self.text("maxBytesPerTrigger", "0")) or None
+
     @property
     def is_capped(self) -> bool:
-        return bool(self.text("maxFilesPerTrigger") or self.text("maxBytesPerTrigger"))
+        return bool(self.max_files or self.max_bytes)
 
     @property
     def age_limit(self) -> timedelta | None:
@@ -72,6 +84,11 @@ class ReaderOptions(dict):
         has_age = self.text("maxFileAge", NO_AGE_LIMIT) != NO_AGE_LIMIT
         return self.is_capped or has_age or self.flag("fileNameOnly")
 
+    @property
+    def needs_own_lookup(self) -> bool:
+        """Whether Spark's source must list the folders itself, to clean them up or to find partitions."""
+        return self.cleanup != "off" or bool(self.text("basePath"))
+
     @property
     def name_filter(self) -> str:
         # Spark takes names like "_a=b" for partition folders; as files they are hidden like any other.
@@ -94,6 +111,8 @@ class ReaderOptions(dict):
         """Point out settings under which a stream passes over files without a word."""
         if self.flag("fileNameOnly"):
             warnings.warn("With fileNameOnly, a new file that reuses a name is never read: its data is lost.")
+        if not self.flag(READ_ODD_NAMES, True):
+            warnings.warn("With readOddNames off, a file with a glob character in its name is never read.")
         if self.flag("latestFirst"):
             warnings.warn("With latestFirst, new rows advance a watermark and the backlog may arrive too late.")
         elif span > self.max_age:
@@ -102,6 +121,10 @@ class ReaderOptions(dict):
     def for_reader(self) -> dict[str, str]:
         return {**self, "pathglobfilter": self.name_filter}
 
+    def for_chosen_files(self) -> dict[str, str]:
+        """For a stream over files that were chosen elsewhere, which must take all that it is shown."""
+        return {key: value for key, value in self.items() if key not in _CHOICE_OF_FILES}
+
     def for_stream(self) -> dict[str, str]:
         """As :meth:`for_reader`, caching whole batches, so that only the last batch can be short."""
         cap = int(self.text("maxFilesPerTrigger", "1"))

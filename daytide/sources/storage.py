@@ -1,7 +1,8 @@
 """Access to the file system.
 
 :class:`Folder` handles the few small control files of a job through Hadoop, as Spark does. Work
-that grows with the number of files runs in tasks, which reach the store with :func:`open_store`.
+that grows with the number of files runs in tasks: through :mod:`.hadoop`, or with :func:`open_store`
+where Python has to see a file's bytes.
 """
 
 from __future__ import annotations
@@ -18,9 +19,13 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from daytide.session import work_folder
+from daytide.plans.templates import escape
+from daytide.session import empty_frame, shared_folder
+
+RECORDS_PER_PAGE = 1_000
 
 
 class Folder:
@@ -87,6 +92,8 @@ class Folder:
         Hadoop's rename refuses an existing target, except on a local disk, where a hard link does.
         """
         if not self.uri.startswith("file:"):
+            if self.exists(name):
+                return False
             try:
                 self.create(name, text)
             except (OSError, Py4JJavaError):
@@ -109,27 +116,96 @@ class Folder:
         """The bytes of all files below an entry."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def modified_ms(self, name: str) -> int:
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
     def latest(self, subfolder: str) -> dict | None:
         """The last document given to :meth:`publish`, if any."""
-        names = self.names(subfolder)
-        return json.loads(self.read(f"{subfolder}/{names[-1]}")) if names else None
+        journal = Journal(self, subfolder)
+        return journal.get(journal.last())
 
     def publish(self, subfolder: str, document: dict) -> None:
         """Add the next version of a small JSON document."""
-        names = self.names(subfolder)
-        version = int(names[-1].partition(".")[0]) + 1 if names else 0
-        self.create(f"{subfolder}/{version:010d}.json", json.dumps(document))
+        journal = Journal(self, subfolder)
+        while not journal.add(journal.last() + 1, document):
+            continue
+
+
+class Journal:
+    """Numbered JSON records, each written once. They lie in pages, so that finding the last stays cheap."""
+
+    def __init__(self, folder: Folder, name: str) -> None:
+        self._folder, self._name = folder, name
+
+    def _page(self, page: int) -> str:
+        return f"{self._name}/page-{page:07d}" if page else self._name
+
+    def _file(self, number: int) -> str:
+        return f"{self._page(number // RECORDS_PER_PAGE)}/{number:010d}.json"
+
+    def _pages(self, names: list[str]) -> list[int]:
+        return [0, *(int(name.removeprefix("page-")) for name in names if name.startswith("page-"))]
+
+    def last(self) -> int:
+        """The highest number, or -1."""
+        top = self._folder.names(self._name)
+        for page in reversed(self._pages(top)):
+            names = self._folder.names(self._page(page)) if page else top
+            if numbers := [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]:
+                return numbers[-1]
+        return -1
+
+    def __contains__(self, number: int) -> bool:
+        return number >= 0 and self._folder.exists(self._file(number))
+
+    def get(self, number: int) -> dict | None:
+        return json.loads(self._folder.read(self._file(number))) if number in self else None
+
+    def add(self, number: int, record: dict) -> bool:
+        """Write a record unless its number is taken, and say whether it was written."""
+        return self._folder.claim(self._file(number), json.dumps(record))
+
+    def read(self, spark: SparkSession, schema: StructType | str, first: int = 0, last: int | None = None) -> DataFrame:
+        """The records of the pages that hold the numbers from ``first`` to ``last``."""
+        pages = [
+            self._page(page)
+            for page in self._pages(self._folder.names(self._name))
+            if first // RECORDS_PER_PAGE <= page and (last is None or page * RECORDS_PER_PAGE <= last)
+        ]
+        filled = (page for page in pages if any(name.endswith(".json") for name in self._folder.names(page)))
+        globs = [escape(f"{self._folder.uri}/{page}") + "/*.json" for page in filled]
+        return spark.read.schema(schema).json(globs) if globs else empty_frame(spark, schema)
+
+
+class Scratch(Folder):
+    """A new folder, by default inside the shared one. A ``with`` block removes it with its content."""
+
+    def __init__(self, spark: SparkSession, inside: str | None = None, name: str | None = None) -> None:
+        super().__init__(spark, f"{inside or shared_folder(spark)}/{name or f'scratch-{uuid.uuid4().hex}'}")
+        if name and self.exists():
+            raise FileExistsError(f"{self.uri} was not made here, so it cannot be a scratch folder.")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self, name: str = "") -> None:
+        self._fs.delete(self._at(name), True)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Store a step that is only needed until the folder is removed."""
+        frame.write.parquet(table := f"{self.uri}/{attempt_id()}")
+        return frame.sparkSession.read.schema(frame.schema).parquet(escape(table))
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder inside the shared one, and remove it with its content when the block ends."""
-    folder = Folder(spark, work_folder(spark, "scratch"))
-    folder._fs.mkdirs(folder._at(""))
-    try:
+    with Scratch(spark) as folder:
+        folder._fs.mkdirs(folder._at(""))
         yield folder.uri
-    finally:
-        folder._fs.delete(folder._at(""), True)
 
 
 def attempt_id() -> str:

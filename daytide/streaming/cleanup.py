@@ -109,7 +109,7 @@ class CleaningIngest:
         def remove(store: FileSystem, base: str, path: str, logged_ms: int) -> Iterator[tuple]:
             entry = store.get_file_info(f"{base}/{path}")
             # On HDFS, Arrow gives whole seconds where Spark logged milliseconds.
-            if not entry.is_file or listing.modified_ms(entry) not in (logged_ms, logged_ms - logged_ms % 1000):
+            if not entry.is_file or entry.mtime_ns // 1_000_000 not in (logged_ms, logged_ms - logged_ms % 1000):
                 return
             if archive is None:
                 store.delete_file(entry.path)

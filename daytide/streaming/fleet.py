@@ -30,9 +30,9 @@ from daytide.session import empty_frame, materialize, never_broadcast
 from daytide.sinks.tables import BatchTables
 from daytide.sinks.writers import DAMAGED, LEDGER, TableSink
 from daytide.sources.files import FileSource
-from daytide.sources.listing import Listing, list_patterns, spread
+from daytide.sources.listing import Listing, list_patterns
 from daytide.sources.storage import Folder, attempt_id
-from daytide.streaming.picked import PickedWriter, in_slices
+from daytide.streaming.picked import PickedWriter
 
 _LEDGER_SCHEMA = (
     "feed_id long, path string, path_date date, modified_at timestamp, size_bytes long, n_rows long, run_at timestamp"
@@ -141,7 +141,7 @@ class FeedIngest:
         days = materialize(
             window_days(usable_feeds(self.feeds), F.lit(at)).select("pattern", "feed_id", "path_date", *_SHAPE)
         )
-        found = list_patterns(spread(days.select("pattern").distinct()), Folder(self.spark, self.root).uri)
+        found = list_patterns(self.spark, days.select("pattern").distinct(), Folder(self.spark, self.root).uri)
         # One wildcard pattern can list most files, so they should not be shuffled by it.
         if days.count() <= _MAX_BROADCAST_DAYS:
             entries = found.join(F.broadcast(days), "pattern")
@@ -187,7 +187,7 @@ class FeedIngest:
             options, files = self.reader_options.get(file_format.lower(), {}), entries.drop(*_SHAPE)
             source = FileSource(self.root, FixedPaths(), file_format, schema, options)
             writer = PickedWriter(self.spark, source, self._sink(name), files.schema, ["feed_id"], quarantine=True)
-            writer.write(unread.next_batch_ids.get(name, 0), in_slices(files), at)
+            writer.write(unread.next_batch_ids.get(name, 0), files, at)
             return {}
         except (PySparkException, Py4JJavaError, ValueError) as error:
             if not _is_a_feeds_fault(error):

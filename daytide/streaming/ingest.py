@@ -1,39 +1,47 @@
 """Follow a rolling window of folders and write each file's rows once.
 
-The stream is Spark's own file source over a glob of the current window. When the window moves, the
-query is started again with the new glob on the same checkpoint. The checkpoint remembers files by
-path, so the days that stay in the window are not read again, and aggregates and watermarks go on.
+The stream always reads through Spark's own file source. Mostly a :class:`Relay` chooses its files, so that one
+cap, one age limit and the folders' commit logs hold for all of them, and the window moves while the query runs.
 
-That source cannot apply one cap, age limit or set of names to all files, nor see a sink's commit log.
-A source that needs any of these is fed through a :class:`Relay` instead, at the cost of one more copy.
+Where a single run has nothing to choose, the source is instead given a glob of the window and lists it itself,
+which saves a few small jobs. The checkpoint remembers files by path, so the next run can have another glob. A relay
+takes such a checkpoint over as soon as one is needed.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 import time
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import takewhile
 
+from pyspark import InheritableThread
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daytide.clock import Clock, utc, utc_now
 from daytide.session import settings, stream_defaults
+from daytide.sinks.dated import DatedFolderSink
 from daytide.sinks.writers import LEDGER, ROWS, FolderSink, TableSink
 from daytide.sources.files import UNCOMMITTED_REFUSAL, FileSource
 from daytide.sources.listing import SLOW_LISTING_MS
 from daytide.sources.logs import Checkpoint
 from daytide.sources.options import NO_AGE_LIMIT
-from daytide.sources.storage import Folder
+from daytide.streaming.admission import Admission
+from daytide.streaming.metrics import BatchMetrics, MetricsRecorder
 from daytide.streaming.relay import Relay
 
 _ONE_WRITER = {"spark.sql.streaming.stopActiveRunOnRestart": "false"}
-_NO_SECOND_TRIGGER = "36500 days"
+# A query that only watches manifests looks again this soon when it has found nothing.
+_MANIFEST_PAUSE = {"spark.sql.streaming.pollingDelay": "50ms"}
+_AT_ONCE, _NO_SECOND_TRIGGER = "0 seconds", "36500 days"
 _STATUS_SECONDS = 0.02
 # Spark keeps the last hundred reports of a query, so they are fetched before that many can pass.
 _REPORT_SECONDS = 2.0
@@ -58,7 +66,8 @@ class IngestJob:
 
     ``transform`` gets one DataFrame for each source. If a source has file columns, its rows also
     carry ``run_at``, the time on ``clock`` at which they were taken. All progress is in the
-    checkpoint, so a new job object, in a new process, goes on where the last one ended.
+    checkpoint, so a new job object, in a new process, goes on where the last one ended. It may have
+    a wider schema, and another cap or age limit. ``metrics`` is a table for figures about each batch.
     """
 
     spark: SparkSession
@@ -67,6 +76,7 @@ class IngestJob:
     checkpoint: str
     transform: Callable[..., DataFrame] | None = None
     clock: Clock = utc_now
+    metrics: BatchMetrics | None = None
     sources: tuple[FileSource, ...] = field(init=False, repr=False)
     _prepared: bool = field(default=False, init=False, repr=False)
 
@@ -78,6 +88,8 @@ class IngestJob:
             raise ValueError("Several sources need a transform that combines them.")
         if len(self.sources) > 1 and isinstance(self.sink, TableSink) and self.sink.ledger:
             raise ValueError("A ledger can only be kept for a single source.")
+        if self.metrics and isinstance(self.sink, (TableSink, DatedFolderSink)):
+            raise ValueError("Metrics need a FolderSink with one folder. A TableSink's split can write such figures.")
 
     def run(self, window_at: datetime | None = None) -> list[BatchProgress]:
         """Take all that is new in the current window (or that of ``window_at``), then stop.
@@ -85,124 +97,101 @@ class IngestJob:
         Nothing new makes no batch. A batch that an earlier run recorded but did not finish is done
         first, on the same files, even if their days have left the window.
         """
-        window_at = window_at or self.clock()
-        for relay in self.relays.values():
-            relay.admit(window_at)
-        return self._drain(window_at)
-
-    def _drain(self, window_at: datetime) -> list[BatchProgress]:
-        query = self.start(window_at, availableNow=True)
-        reports, batches = _Reports(query, listed_since=utc_now()), []
-        try:
-            while not query.awaitTermination(_REPORT_SECONDS):
-                batches += reports.fetch()
-        finally:
-            query.stop()
-        return batches + reports.fetch()
+        relays = self.relays(window_at := window_at or self.clock())
+        trigger = {"processingTime": _AT_ONCE} if relays else {"availableNow": True}
+        with RunningQuery(self, relays, window_at, trigger) as running:
+            batches = running.deliver(window_at) if relays else running.await_end()
+        return batches + running.report()
 
     def step(self) -> list[BatchProgress]:
         """As :meth:`run`, but stop after one batch, so that a cap on files bounds the whole run."""
-        for relay in self.relays.values():
-            relay.admit_batch()
-        query = self.start(self.clock(), processingTime=_NO_SECOND_TRIGGER)
-        try:
-            while not (query.status["message"].startswith("Waiting") or query.awaitTermination(_STATUS_SECONDS)):
-                continue
-        finally:
-            query.stop()
-        return _Reports(query).fetch()
+        relays = self.relays(now := self.clock())
+        with RunningQuery(self, relays, now, {"processingTime": _AT_ONCE if relays else _NO_SECOND_TRIGGER}) as running:
+            batches = running.deliver(now, single=True) if relays else running.await_pause()
+        return batches + running.report()
 
     def backfill(self, days: int) -> list[BatchProgress]:
         """Run once over a wider window, to recover the days that an outage skipped.
 
-        The age limit is lifted, or it would hide those days. That also makes the source recall
-        every path that it ever took, so nothing is taken twice.
+        The age limit is lifted, or it would hide those days. The job recalls every path that it ever
+        took from them, so nothing is taken twice.
         """
         wider = [source.with_window(days=days).with_options(maxFileAge=NO_AGE_LIMIT) for source in self.sources]
         return replace(self, source=wider).run()
 
     def follow(
         self,
-        interval: str = "1 second",
+        interval: str | None = "1 second",
         drain: bool = True,
         on_rollover: Callable[[datetime, datetime], None] | None = None,
     ) -> Follower:
-        """Keep running, looking for new files every ``interval``. Use it in a ``with`` block."""
+        """Keep running, and poll every ``interval``, or with ``None`` only when asked. Use it in a ``with`` block."""
         return Follower(self, interval, drain, on_rollover)
 
     def output(self, name: str = ROWS) -> DataFrame:
         """What the sink holds; for a :class:`TableSink`, one of its tables."""
         if isinstance(self.sink, FolderSink):
-            return self.sink.read(self.spark, self._plan(F.current_timestamp()).schema)
+            return self.sink.read(self.spark, self._shape().schema)
         if name not in self.sink.tables(self.spark):
-            self._prepare(self._plan(F.current_timestamp()))
+            self._prepare(self._shape())
         return self.sink.read(self.spark, name)
 
     def ledger(self) -> DataFrame:
         return self.output(LEDGER)
 
-    @cached_property
-    def relays(self) -> dict[int, Relay]:
-        """The sources, by their place, that are fed through a relay. A checkpoint stays with its first choice."""
-        checkpoint = Folder(self.spark, self.checkpoint)
-        is_new = not checkpoint.names("offsets")
-
-        def needs_relay(source: FileSource) -> bool:
-            return source.options.cleanup == "off" and (source.options.selects_files or self._has_sink_logs(source))
-
-        return {
-            place: Relay(self.spark, source, f"{checkpoint.uri}/relays/{place}", self.clock)
-            for place, source in enumerate(self.sources)
-            if checkpoint.exists(f"relays/{place}") or (is_new and needs_relay(source))
-        }
-
-    def _has_sink_logs(self, source: FileSource) -> bool:
-        return bool(source.sink_logs(self.spark, self.clock()))
-
-    def refuse_unseen_sink_logs(self) -> None:
-        """Raise if a sink has begun to write where a source without a relay reads."""
-        if any(self._has_sink_logs(source) for place, source in enumerate(self.sources) if place not in self.relays):
-            raise ValueError(UNCOMMITTED_REFUSAL)
-
     @cached_property
     def recorded(self) -> Checkpoint:
         """The checkpoint's own record of the first source's files."""
-        if 0 in self.relays:
-            return self.relays[0].recorded(self.checkpoint)
         return Checkpoint(self.spark, self.checkpoint, self.sources[0])
 
-    def globs(self, at: datetime) -> list[str]:
-        return [source.glob(self.spark, at) for source in self.sources]
+    def past_files(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """``batch_id, path, modified_at`` and the scheme's columns for a range of batches, however old."""
+        return self.recorded.entries(first, last).withColumns(self.sources[0].scheme.columns(F.col("path")))
+
+    def pending(self) -> DataFrame:
+        """``path, modified_at, size_bytes`` of the first source's files that a run would take now."""
+        home = Relay.home(self.spark, self.checkpoint, 0)
+        files = Admission(self.spark, self.sources[0], home.uri).pending(self.clock())
+        if home.exists():
+            return files
+        return files.join(self.recorded.files([], self.recorded.committed_position()), "path", "left_anti")
 
-    def start(self, window_at: datetime, **trigger: object) -> StreamingQuery:
-        """Start a query on one window. It fails if the checkpoint has a writer already."""
-        started, bounded = self.clock(), "availableNow" in trigger
-        now = F.lit(started) if bounded else F.current_timestamp() + F.lit(started - utc_now())
-        writer = self._writer(self._plan(now, window_at), (lambda: started) if bounded else self.clock)
-        with settings(self.spark, stream_defaults(self.spark), required=_ONE_WRITER):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+    def relays(self, window_at: datetime, following: bool = False) -> dict[int, Relay]:
+        """The sources, by their place, that need a relay for the next run. One that has had a relay keeps it.
 
-    def _plan(self, now: Column, at: datetime | None = None) -> DataFrame:
-        """The transformed stream for the window of ``at``; without one, an empty frame of its shape."""
-        frames = []
+        A follower needs them all, as a sink may begin to write to its folders at any moment.
+        """
+        relays = {}
         for place, source in enumerate(self.sources):
-            if at is None:
-                rows = source.read_files(self.spark, [])
-            else:
-                rows = self.relays[place].stream() if place in self.relays else source.stream(self.spark, at)
-            frames.append(rows.withColumn("run_at", now) if source.file_columns else rows)
+            options, has_one = source.options, Relay.home(self.spark, self.checkpoint, place).exists()
+            chooses = options.selects_files or options.age_limit or source.inventory or source.scheme.is_table
+            if options.needs_own_lookup:
+                if has_one or source.inventory:
+                    raise ValueError("With cleanSource or basePath, a stream must list for itself from its start.")
+            elif has_one or following or chooses or source.sink_logs(self.spark, window_at):
+                relays[place] = Relay(self.spark, source, self.checkpoint, place, self.clock)
+        return relays
+
+    def shaped(self, frames: Sequence[DataFrame], run_at: Column) -> DataFrame:
+        """What the sink gets for these rows of the sources."""
+        pairs = zip(self.sources, frames)
+        frames = [rows.withColumn("run_at", run_at) if source.file_columns else rows for source, rows in pairs]
         return self.transform(*frames) if self.transform else frames[0]
 
-    def _writer(self, rows: DataFrame, clock: Clock) -> DataStreamWriter:
-        sink = self.sink
+    def _shape(self) -> DataFrame:
+        return self.shaped([source.read_files(self.spark, []) for source in self.sources], F.current_timestamp())
+
+    def writer(self, rows: DataFrame, clock: Clock) -> DataStreamWriter:
+        sink, writer = self.sink, rows.writeStream.option("checkpointLocation", self.checkpoint)
         if isinstance(sink, TableSink):
-            return rows.writeStream.outputMode(sink.output_mode).foreachBatch(self._batch_writer(rows, clock))
-        writer = rows.writeStream.format(sink.format).options(**sink.all_options()).option("path", sink.path)
+            return writer.outputMode(sink.output_mode).foreachBatch(self._batch_writer(rows, clock))
+        sink = sink.for_run(self.spark, self.checkpoint, self.recorded.last_committed_batch() + 1, clock())
+        writer = writer.format(sink.format).options(**sink.all_options()).option("path", sink.path)
         return writer.partitionBy(*sink.partition_by) if sink.partition_by else writer
 
     def _prepare(self, rows: DataFrame) -> None:
         if not self._prepared:
-            self.sink.prepare(self.spark, rows.schema, self._batch_files(None).schema)
+            self.sink.prepare(self.spark, rows.schema, self._batch_files(None).schema if self.sink.ledger else None)
             self._prepared = True
 
     def _batch_writer(self, stream: DataFrame, clock: Clock) -> Callable[[DataFrame, int], None]:
@@ -222,104 +211,241 @@ class IngestJob:
         return files.withColumns(self.sources[0].scheme.columns(F.col("path")))
 
 
+class RunningQuery:
+    """A job's query, from its start to the end of a ``with`` block. It fails if the checkpoint has a writer already.
+
+    Sources without a relay list the window of ``window_at``. A follower passes ``ending``, which it sets to
+    stop between two batches. Without it, all rows get the same ``run_at``.
+    """
+
+    def __init__(
+        self,
+        job: IngestJob,
+        relays: dict[int, Relay],
+        window_at: datetime,
+        trigger: dict[str, object],
+        ending: threading.Event | None = None,
+    ) -> None:
+        self._job, self._relays, self._ending = job, list(relays.values()), ending or threading.Event()
+        self.lists_itself = [source for place, source in enumerate(job.sources) if place not in relays]
+        started = job.clock()
+        run_at = F.current_timestamp() + F.lit(started - utc_now()) if ending else F.lit(started)
+        self._recorder = job.metrics and MetricsRecorder(job.spark, job.metrics, job.sink, started)
+        with ExitStack() as undo:
+            for relay in self._relays:
+                undo.callback(relay.close)
+            frames = [
+                relays[place].open() if place in relays else source.stream(job.spark, window_at)
+                for place, source in enumerate(job.sources)
+            ]
+            rows = job.shaped(frames, run_at)
+            if self._recorder:
+                rows = self._recorder.observe(rows, job.recorded)
+                job.spark.streams.addListener(self._recorder)
+                undo.callback(job.spark.streams.removeListener, self._recorder)
+            job.recorded.index_batches()
+            writer = job.writer(rows, job.clock if ending else lambda: started).trigger(**trigger)
+            with settings(job.spark, stream_defaults(job.spark) | _MANIFEST_PAUSE, required=_ONE_WRITER):
+                self.query: StreamingQuery = writer.start()
+            undo.callback(self._keep_records)
+            undo.callback(self.query.stop)
+            self._undo = undo.pop_all()
+        self._last_report, self._has_settled = None, False
+        # A query that stops by itself lists once, before its first trigger, where Spark does not time it.
+        self._listed_since = utc_now() if "availableNow" in trigger else None
+
+    def __enter__(self) -> RunningQuery:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.stop()
+
+    def stop(self) -> None:
+        self._undo.close()
+
+    def deliver(self, window_at: datetime, single: bool = False) -> list[BatchProgress]:
+        """Poll the relays, and have the query write all that they admit, or one batch of it."""
+        queues, written = {relay: relay.admission.batches(window_at, single) for relay in self._relays}, []
+        if self._recorder:
+            self._recorder.polled_at = self._job.clock()
+        while not self._ending.is_set():
+            due = {relay: batch for relay, queue in queues.items() if (batch := next(queue, None))}
+            # All entries are made before any is shown, so that the sources mostly share a batch.
+            for relay, entries in [(relay, relay.entries(batch)) for relay, batch in due.items()]:
+                relay.show(entries)
+            if not (due and self.settle()):
+                break
+            written += self.report(sum(relay.listing_ms for relay in due))
+            for relay, batch in due.items():
+                relay.finish(batch)
+        # Even with nothing new, the query may be redoing a batch from before its relay.
+        if self._relays and not self._has_settled:
+            self.settle()
+        return written
+
+    def settle(self) -> bool:
+        """Wait until all that the sources can see now is written. False if the query was stopped instead."""
+        # The first wait can end on a trigger that began before this call; the second cannot.
+        self.query.processAllAvailable()
+        self.query.processAllAvailable()
+        self._has_settled = True
+        return self.query.isActive
+
+    def await_end(self) -> list[BatchProgress]:
+        written = []
+        while not self.query.awaitTermination(_REPORT_SECONDS):
+            written += self.report()
+        return written
+
+    def await_pause(self) -> list[BatchProgress]:
+        while not (self.query.status["message"].startswith("Waiting") or self.query.awaitTermination(_STATUS_SECONDS)):
+            continue
+        return self.report()
+
+    def report(self, polled_ms: int = 0) -> list[BatchProgress]:
+        """Log and return the batches that have ended since the last call, and log idle listings that were slow."""
+        batches = []
+        for trigger in self._new_triggers():
+            listing_ms = trigger["durationMs"].get("latestOffset", 0)
+            if self._listed_since:
+                waited, self._listed_since = utc(trigger["timestamp"]) - self._listed_since, None
+                listing_ms += max(waited // timedelta(milliseconds=1), 0)
+            if "addBatch" in trigger["durationMs"]:
+                batches.append(BatchProgress(trigger["batchId"], trigger["numInputRows"], listing_ms + polled_ms))
+                batches[-1].log()
+            elif listing_ms > SLOW_LISTING_MS:
+                log.warning("Found no new file after listing for %d ms.", listing_ms)
+        if batches and self.query.isActive:
+            self._keep_records()
+        return batches
+
+    def _new_triggers(self) -> list[dict]:
+        # Converting a report field by field takes a hundred calls to the JVM, and as JSON one.
+        reports = self.query._jsq.recentProgress()
+        newest_first = (reports[place].json() for place in reversed(range(len(reports))))
+        fresh = list(takewhile(lambda text: text != self._last_report, newest_first))
+        self._last_report = fresh[0] if fresh else self._last_report
+        return [json.loads(text) for text in reversed(fresh)]
+
+    def _keep_records(self) -> None:
+        self._job.recorded.index_batches()
+        if self._recorder:
+            self._recorder.complete(self._job.recorded)
+
+
 class Follower:
-    """A running :class:`IngestJob` that moves its window when the date changes.
+    """A running :class:`IngestJob` that polls in a thread of its own, and moves its window when the date changes.
 
     With ``drain``, whatever the old window still holds is taken before its oldest day is dropped.
     ``on_rollover`` is then called with a time in the old window and one in the new.
     """
 
     def __init__(
-        self, job: IngestJob, interval: str, drain: bool, on_rollover: Callable[[datetime, datetime], None] | None
+        self,
+        job: IngestJob,
+        interval: str | None,
+        drain: bool,
+        on_rollover: Callable[[datetime, datetime], None] | None,
     ) -> None:
-        self._job = job
-        self._interval = interval
-        self._drain = drain
-        self._on_rollover = on_rollover
+        self._job, self._interval, self._drain, self._on_rollover = job, interval, drain, on_rollover
+        triggers = getattr(job.spark._jvm, "org.apache.spark.sql.streaming.Trigger")
+        self._seconds = interval and triggers.ProcessingTime(interval).intervalMs() / 1000
+        self._polling = threading.RLock()
+
+    @property
+    def query(self) -> StreamingQuery:
+        return self._running.query
 
     def __enter__(self) -> Follower:
-        self._open(self._job.clock())
+        self._ending, self._failure = threading.Event(), None
+        self._window_at = self._job.clock()
+        self._positions = self._positions_at(self._window_at)
+        self._open(self._window_at)
+        self._poller = InheritableThread(target=self._keep_polling, session=self._job.spark, daemon=True)
+        self._poller.start()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._stop()
-
-    def _stop(self) -> None:
+        self._ending.set()
         self.query.stop()
-        self._reports.fetch()
+        self._poller.join()
+        self._close()
 
     def _open(self, at: datetime) -> None:
-        self._opened_at, self._globs = at, self._job.globs(at)
-        self.query = self._job.start(at, processingTime=self._interval)
-        self._reports, self._checked = _Reports(self.query), time.monotonic()
+        job, relays = self._job, self._job.relays(at, following=True)
+        interval = _AT_ONCE if len(relays) == len(job.sources) else self._interval or _AT_ONCE
+        self._running = RunningQuery(job, relays, at, {"processingTime": interval}, self._ending)
+        self._opened_at = at
+
+    def _positions_at(self, at: datetime) -> list[object]:
+        return [source.scheme.position(at) for source in self._job.sources]
+
+    def _close(self) -> None:
+        self._running.stop()
+        self._running.report()
+
+    def _keep_polling(self) -> None:
+        pause = 0.0
+        while self._interval and not self._ending.wait(pause):
+            due = time.monotonic() + self._seconds
+            with self._polling:
+                try:
+                    self.roll()
+                except Exception as error:
+                    log.error("The follower has stopped: %s", error)
+                    self._failure = error
+                    self.query.stop()
+                if not self.query.isActive:
+                    return
+            # Even a slow poll leaves a gap, in which another thread can have its turn.
+            pause = max(due - time.monotonic(), _STATUS_SECONDS)
+
+    def _raise_failure(self) -> None:
+        if failure := self._failure or self.query.exception():
+            raise failure
 
     def roll(self) -> bool:
-        """Move the window if it is due, and say whether it was. Raises if the query has failed.
-
-        Sources with a relay are also polled, so they look for new files as often as this is called.
-        """
-        if failure := self.query.exception():
-            raise failure
-        if time.monotonic() - self._checked >= _REPORT_SECONDS:
-            self._reports.fetch()
-            self._job.refuse_unseen_sink_logs()
-            self._checked = time.monotonic()
-        now = self._job.clock()
-        if has_moved := self._job.globs(now) != self._globs:
-            self._stop()
-            if self._drain:
-                self._job.run(self._opened_at)
-            if self._on_rollover:
-                self._on_rollover(self._opened_at, now)
+        """Poll now, after moving the window if that is due, and say whether it was. Raises if the job has failed."""
+        with self._polling:
+            self._raise_failure()
+            job, now = self._job, self._job.clock()
+            if has_moved := (positions := self._positions_at(now)) != self._positions:
+                self._move(now)
+                self._window_at, self._positions = now, positions
+            if isinstance(job.sink, FolderSink) and job.sink.position(now) != job.sink.position(self._opened_at):
+                self._close()
+                self._open(now)
+            if any(source.sink_logs(job.spark, now) for source in self._running.lists_itself):
+                raise ValueError(UNCOMMITTED_REFUSAL)
+            self._running.deliver(now)
+            self._running.report()
+            return has_moved
+
+    def _move(self, now: datetime) -> None:
+        """Only a source that lists for itself has to be started again, as its glob is fixed."""
+        if needs_restart := bool(self._running.lists_itself):
+            self._close()
+        if self._drain:
+            (self._job.run if needs_restart else self._running.deliver)(self._window_at)
+        if self._on_rollover:
+            self._on_rollover(self._window_at, now)
+        if needs_restart:
             self._open(now)
-        for relay in self._job.relays.values():
-            relay.admit(now)
-        return has_moved
 
     def catch_up(self) -> None:
         """Wait until every file that is stored now has been written."""
-        self.roll()
-        # The first wait can end on a listing that began before this call; the second cannot.
-        self.query.processAllAvailable()
-        self.query.processAllAvailable()
+        with self._polling:
+            self.roll()
+            if self._running.lists_itself:
+                self._running.settle()
 
     def run_until(self, stop: threading.Event, check_seconds: float = 1.0, grace_seconds: float = 60.0) -> None:
-        """Roll over unattended until ``stop`` is set, then give the current batch time to finish."""
-        while self.query.isActive and not stop.wait(check_seconds):
-            self.roll()
+        """Wait until ``stop`` is set or the job fails, then give the current batch time to finish."""
+        while self._poller.is_alive() and not (stop.wait(check_seconds) or self.query.exception()):
+            continue
+        self._ending.set()
         deadline = time.monotonic() + grace_seconds
-        while self.query.isActive and self.query.status["isTriggerActive"] and time.monotonic() < deadline:
+        self._poller.join(grace_seconds)
+        while self._running.lists_itself and self.query.status["isTriggerActive"] and time.monotonic() < deadline:
             time.sleep(_STATUS_SECONDS)
-        if failure := self.query.exception():
-            raise failure
-
-
-class _Reports:
-    """Logs each trigger of a query once: every batch, and every idle poll whose listing was slow.
-
-    A query that stops by itself lists once, before its first trigger, where Spark does not time it.
-    That wait is counted from ``listed_since``.
-    """
-
-    def __init__(self, query: StreamingQuery, listed_since: datetime | None = None) -> None:
-        self._query, self._listed_since = query, listed_since
-        self._seen: set[tuple[str, int]] = set()
-
-    def fetch(self) -> list[BatchProgress]:
-        """The batches that have ended since the last call."""
-        triggers = {(progress.timestamp, progress.batchId): progress for progress in self._query.recentProgress}
-        batches = []
-        for progress in (progress for key, progress in triggers.items() if key not in self._seen):
-            listing_ms = progress.durationMs.get("latestOffset", 0)
-            if self._listed_since:
-                listing_ms += max(
-                    utc(progress.timestamp) - self._listed_since, timedelta(0)
-                ) // timedelta(milliseconds=1)
-                self._listed_since = None
-            if "addBatch" in progress.durationMs:
-                batches.append(BatchProgress(progress.batchId, progress.numInputRows, listing_ms))
-                batches[-1].log()
-            elif listing_ms > SLOW_LISTING_MS:
-                log.warning("Found no new file after listing for %d ms.", listing_ms)
-        self._seen = set(triggers)
-        return batches
+        self._raise_failure()

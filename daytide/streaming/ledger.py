@@ -1,81 +1,31 @@
-"""Incremental ingest in which new files are found by joining a listing with the job's own ledger.
+"""Incremental ingest as a series of batch jobs, without a streaming query.
 
-The ledger is the checkpoint: it is committed in the same step as the rows. One listing is judged
-against one state of the ledger, and the files so chosen are stored, in order, before any is read.
-A job that fails goes on with that plan, even after its days have left the window.
+An :class:`Admission` chooses and records each batch's files. Their rows are committed together with a ledger of
+them. No machine ever holds all paths, and the saved state follows the window, so a job can run indefinitely.
 """
 
 from __future__ import annotations
 
-import logging
 import threading
-import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
-from itertools import groupby
-from operator import itemgetter
+from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytide.clock import Clock, utc, utc_now
-from daytide.functions.paths import file_name
-from daytide.plans import templates
-from daytide.plans.windows import DayWindow
-from daytide.session import empty_frame, never_broadcast
-from daytide.sinks.tables import BatchTables
+from daytide.clock import Clock, utc_now
+from daytide.session import empty_frame
+from daytide.sinks.tables import ConcurrentWriterError
 from daytide.sinks.writers import DAMAGED, LEDGER, ROWS, TableSink
 from daytide.sources.files import SINK_CLEANUP_REFUSAL, FileSource
 from daytide.sources.listing import Listing
-from daytide.sources.logs import Checkpoint, sink_log_paths, without_uncommitted
-from daytide.sources.storage import Folder, attempt_id
-from daytide.streaming.picked import PickedWriter, stored_slices
-
-CommitLog = Callable[[datetime], DataFrame]
+from daytide.sources.logs import Checkpoint, sink_log_paths
+from daytide.sources.storage import Folder
+from daytide.streaming.admission import Admission, Admitted, CommitLog
+from daytide.streaming.picked import GONE, PickedWriter
 
 _ENTRY = "path string, modified_at timestamp, size_bytes long"
-_ADOPTED = "adopted"
-
-log = logging.getLogger(__name__)
-
-
-def unread_files(
-    listing: DataFrame, ledger: DataFrame, max_age: timedelta | None = None, name_only: bool = False
-) -> DataFrame:
-    """The listed files that the ledger lacks, by path or by name, and that are not too old.
-
-    Age is measured from the newest file in the ledger. An entry that is too old itself is
-    forgotten, so a fresh rewrite of a very old file counts as new.
-    """
-    if max_age is not None:
-        newest = ledger.agg(F.max(F.unix_micros("modified_at"))).first()[0]
-        if newest is not None:
-            recent = F.unix_micros("modified_at") >= newest - max_age // timedelta(microseconds=1)
-            listing, ledger = listing.where(recent), ledger.where(recent)
-    identity = file_name("path") if name_only else F.col("path")
-    return listing.join(ledger.select(identity.alias("taken")), identity == F.col("taken"), "left_anti")
-
-
-def cut_batches(slices: Iterable[pa.Table], cap: int | None, by_bytes: bool) -> Iterator[tuple[int, pa.Table]]:
-    """Number the runs of files that fit the cap, from 0. A batch may go on over several slices.
-
-    Each has at least one file, or a large one would block all others.
-    """
-    number, used, is_empty = 0, 0, True
-    for files in slices:
-        totals = np.cumsum(files["size_bytes"].to_numpy() if by_bytes else np.ones(len(files), np.int64))
-        start = 0
-        while start < len(files):
-            before = totals[start - 1] if start else 0
-            stop = len(files) if cap is None else int(np.searchsorted(totals, before + cap - used, "right"))
-            if (stop := max(stop, start + is_empty)) > start:
-                yield number, files[start:stop]
-                start, used, is_empty = stop, used + totals[stop - 1] - before, False
-            if start < len(files):
-                number, used, is_empty = number + 1, 0, True
 
 
 @dataclass
@@ -85,8 +35,9 @@ class LedgerIngest:
     In a folder where a streaming sink keeps its commit log, only committed files are taken. A
     ``commit_log``, which gives the paths committed by a time, decides for all folders instead.
     With ``quarantine``, a damaged file is recorded in the table ``damaged`` and costs no other file
-    its rows; without, it fails the job. ``on_listing`` is told of every listing, idle ones too,
-    and ``on_commit`` is called after every batch.
+    its rows; without, it fails the job. A file that vanishes before it is read is marked ``gone`` in
+    the ledger, unless ``ignoreMissingFiles`` is false. ``on_listing`` is told of every listing, idle
+    ones too, and ``on_commit`` is called after every batch.
     """
 
     spark: SparkSession
@@ -102,36 +53,35 @@ class LedgerIngest:
         self.source.declared_schema()
         if self.source.options.cleanup != "off":
             raise ValueError(SINK_CLEANUP_REFUSAL if self.commit_log else "cleanSource only works in an IngestJob.")
-        self.source.options.warn_of_losses(self.source.scheme.span())
-        self.sink = replace(self.sink, ledger=True)
-        self._entry = empty_frame(self.spark, _ENTRY).withColumns(self.source.scheme.columns(F.col("path"))).schema
-        self._writer = PickedWriter(self.spark, self.source, self.sink, self._entry, quarantine=self.quarantine)
-        self._tables, self._folder = self.sink.tables(self.spark), Folder(self.spark, self.sink.root)
-        self._adopted = BatchTables(self.spark, f"{self._folder.uri}/_adopted")
+        self.sink, state = replace(self.sink, ledger=True), f"{Folder(self.spark, self.sink.root).uri}/_admission"
+        entry = self._entries(empty_frame(self.spark, _ENTRY)).schema
+        self._writer = PickedWriter(self.spark, self.source, self.sink, entry, quarantine=self.quarantine)
+        self._tables = self.sink.tables(self.spark)
+        self._admission = Admission(self.spark, self.source, state, self.clock, self.commit_log, self.on_listing)
+        # Tables that another kind of job began are continued from their ledger.
+        if self._admission.is_new and (next_batch := self._tables.next_batch_id()):
+            self._admission.adopt(LEDGER, self.ledger(), next_batch)
+
+    def record(self) -> Admitted | None:
+        """Choose the next batch without reading it. The next step or run, of any process, begins with it."""
+        return next(self._admission.batches(self.clock(), single=True), None)
 
     def step(self) -> int:
         """Take one batch, and return how many files it had. None makes no batch."""
-        return self._resume(max_batches=1) or self._poll(self.clock(), max_batches=1)[0]
+        return sum(map(self._take, self._admission.batches(self.clock(), single=True)))
 
     def run(self, window_at: datetime | None = None) -> int:
         """Take all new files of the current window (or that of ``window_at``), and return their number.
 
         Capped with ``latestFirst``, the window is listed before each batch, so that arrivals go first.
         """
-        options, window_at = self.source.options, window_at or self.clock()
-        overtaking = options.is_capped and options.flag("latestFirst")
-        total = self._resume()
-        while True:
-            taken, waiting = self._poll(window_at, max_batches=1 if overtaking else None)
-            total += taken
-            if not waiting:
-                return total
+        return sum(map(self._take, self._admission.batches(window_at or self.clock())))
 
     def follow(self, stop: threading.Event, seconds: float = 1.0, drain: bool = True) -> None:
         """Poll until ``stop`` is set. With ``drain``, a window that has moved is polled once more first."""
         scheme, before = self.source.scheme, self.clock()
         while True:
-            if scheme.patterns(now := self.clock()) != scheme.patterns(before) and drain:
+            if scheme.position(now := self.clock()) != scheme.position(before) and drain:
                 self.run(before)
             self.run(before := now)
             if stop.wait(seconds):
@@ -142,11 +92,10 @@ class LedgerIngest:
 
         Its checkpoint is only read, once. It may have listed any folders below the source's root.
         """
-        if _ADOPTED not in self._adopted or not self._adopted.next_batch_id():
+        if not self._admission.has_adopted(origin := Folder(self.spark, checkpoint).uri):
             old = Checkpoint(self.spark, checkpoint, self.source)
             old.require()
-            finished = old.files([], old.committed_position())
-            self._adopted.append(**{_ADOPTED: finished.withColumns(self.source.scheme.columns(F.col("path")))})
+            self._admission.adopt(origin, old.files([], old.committed_position()))
 
     def output(self, name: str = ROWS) -> DataFrame:
         return self._tables.read(name)
@@ -154,95 +103,41 @@ class LedgerIngest:
     def ledger(self) -> DataFrame:
         return self.output(LEDGER)
 
-    def outcomes(self) -> DataFrame:
-        """The ledger of a job with a quarantine, with each file's ``status``, ingested or damaged, and ``error``."""
-        outcomes = self.ledger().join(
-            self.output(DAMAGED).select("batch_id", "path", "error"), ["batch_id", "path"], "left"
-        )
-        return outcomes.withColumn("status", F.when(F.col("error").isNull(), "ingested").otherwise("damaged"))
-
-    def _poll(self, window_at: datetime, max_batches: int | None) -> tuple[int, int]:
-        """List, plan and write. Returns the number of files taken, and of those still waiting."""
-        at, options, first_batch = self.clock(), self.source.options, self._tables.next_batch_id()
-        # Logs are looked for after the listing, so a file is never listed without the log beside it.
-        started, listed = time.monotonic(), self.source.files(self.spark, window_at).drop("depth").persist()
-        try:
-            n_listed, listing_ms = listed.count(), round(1000 * (time.monotonic() - started))
-            taken = self._taken(window_at)
-            unread = unread_files(
-                self._committed(listed, window_at), taken, options.age_limit, options.flag("fileNameOnly")
-            )
-            plan = None if not n_listed or unread.isEmpty() else self._plan(unread, first_batch, max_batches, at)
-        finally:
-            listed.unpersist()
-        n_new = plan["n_files"] if plan else 0
-        listing = Listing.report(at, n_listed, n_new, listing_ms)
-        if self.on_listing:
-            self.on_listing(listing)
-        n_taken = self._carry_out(plan, first_batch) if plan else 0
-        return n_taken, n_new - n_taken
+    def pending(self) -> DataFrame:
+        """``path, modified_at, size_bytes`` of the files that a run would take now."""
+        return self._admission.pending(self.clock())
 
-    def _committed(self, listed: DataFrame, window_at: datetime) -> DataFrame:
-        if self.commit_log:
-            return listed.join(never_broadcast(self.commit_log(window_at)), "path", "left_semi")
-        return without_uncommitted(listed, self.source, window_at)
+    def remembered(self) -> DataFrame:
+        """The files that a restart would recognise as taken. Unlike the ledger, these follow the window."""
+        return self._admission.remembered()
 
-    def _taken(self, at: datetime) -> DataFrame:
-        """Unless names or ages are compared, only entries of the window's own days can matter."""
-        scheme, options = self.source.scheme, self.source.options
-        taken = self.ledger()
-        if _ADOPTED in self._adopted:
-            taken = taken.unionByName(self._adopted.read(_ADOPTED), allowMissingColumns=True)
-        if not isinstance(scheme, DayWindow) or options.age_limit or options.flag("fileNameOnly"):
-            return taken
-        if len(templates.token_places(scheme.template)) < len(templates.DATE_TOKENS):
-            return taken
-        return taken.where(F.col("path_date") >= scheme.dates(at)[0])
-
-    def _plan(self, unread: DataFrame, first_batch: int, max_batches: int | None, at: datetime) -> dict:
-        """Store the chosen files, sorted once over the whole cluster if they are to be cut into batches."""
-        options, name = self.source.options, f"_plans/{attempt_id()}"
-        if options.is_capped:
-            unread = unread.orderBy(["modified_at", "path"], ascending=not options.flag("latestFirst"))
-        unread.select(self._entry.names).write.parquet(f"{self._folder.uri}/{name}")
-        cap = options.text("maxFilesPerTrigger") or options.text("maxBytesPerTrigger")
-        plan = {
-            "files": name,
-            "n_files": self.spark.read.schema(self._entry).parquet(
-                templates.escape(f"{self._folder.uri}/{name}")
-            ).count(),
-            "first_batch": first_batch,
-            "max_batches": max_batches if cap else 1,
-            "cap": cap and int(cap),
-            "by_bytes": bool(options.text("maxBytesPerTrigger")),
-            "at": at.isoformat(),
-        }
-        self._folder.publish("_plan", plan)
-        return plan
-
-    def _resume(self, max_batches: int | None = None) -> int:
-        """Go on with the last plan, if a failure or a bounded step left some of it undone."""
-        plan, next_batch = self._folder.latest("_plan"), self._tables.next_batch_id()
-        if not plan or next_batch - plan["first_batch"] >= (plan["max_batches"] or plan["n_files"]):
-            return 0
-        if n_files := self._carry_out(plan, next_batch, max_batches):
-            log.info("Took %d files that an earlier run had chosen.", n_files)
-        return n_files
-
-    def _carry_out(self, plan: dict, next_batch: int, max_batches: int | None = None) -> int:
-        """Write the plan's batches from ``next_batch`` on, and return their number of files."""
-        slices = stored_slices(self.spark, f"{self._folder.uri}/{plan['files']}", self._entry)
-        n_files, n_done = 0, next_batch - plan["first_batch"]
-        for number, parts in groupby(cut_batches(slices, plan["cap"], plan["by_bytes"]), itemgetter(0)):
-            if number == plan["max_batches"] or number - n_done == max_batches:
-                return n_files
-            if number >= n_done:
-                n_files += self._writer.write(plan["first_batch"] + number, map(itemgetter(1), parts), utc(plan["at"]))
-                if self.on_commit:
-                    self.on_commit()
-        if plan["max_batches"] is None:
-            self._folder.publish("_plan", {**plan, "max_batches": number + 1})
-        return n_files
+    def outcomes(self) -> DataFrame:
+        """The ledger with each file's ``status``: ingested or gone, or with a quarantine damaged, and its ``error``."""
+        outcomes, status = self.ledger(), F.when(F.col(GONE), "gone")
+        if DAMAGED in self._tables:
+            errors = self.output(DAMAGED).select("batch_id", "path", "error")
+            outcomes = outcomes.join(errors, ["batch_id", "path"], "left")
+            status = status.when(F.col("error").isNotNull(), "damaged")
+        return outcomes.withColumn("status", status.otherwise("ingested"))
+
+    def past_files(self, first: int, last: int) -> DataFrame:
+        """The files of a range of batches, as they were recorded, with their ``batch_id``."""
+        files = self.ledger().where(F.col("batch_id").between(first, last))
+        return self._entries(files.select("batch_id", "path", "modified_at", "size_bytes"))
+
+    def _entries(self, files: DataFrame) -> DataFrame:
+        return files.withColumns(self.source.scheme.columns(F.col("path")))
+
+    def _take(self, batch: Admitted) -> int:
+        """A batch may be in the tables already, if the job stopped between committing it and noting that."""
+        if batch.id >= self._tables.next_batch_id():
+            self._writer.write(batch.id, self._entries(batch.files), batch.at, batch.n_files)
+        elif not batch.files.join(self.past_files(batch.id, batch.id), "path", "left_anti").isEmpty():
+            raise ConcurrentWriterError(f"Another job has committed other files as batch {batch.id}.")
+        self._admission.finish(batch)
+        if self.on_commit:
+            self.on_commit()
+        return batch.n_files
 
 
 def commit_table(commits: DataFrame) -> CommitLog:

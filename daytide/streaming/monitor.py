@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daytide.clock import utc
-from daytide.functions.times import utc_midnight
-from daytide.plans.windows import FixedPaths
+from daytide.clock import parse_zone, utc
+from daytide.functions.times import utc_date, utc_midnight
+from daytide.plans.windows import DayWindow, FixedPaths
 from daytide.sinks.tables import BatchTables
 from daytide.sources.listing import SLOW_LISTING_MS, Listing
 from daytide.sources.storage import Folder
@@ -40,6 +40,24 @@ def batch_metrics(ledger: DataFrame, progress: Sequence[BatchProgress]) -> DataF
     return timings.join(batch_summary(ledger), "batch_id", "left").fillna(0, ["n_files", "n_rows"])
 
 
+def batches_with_totals(ledger: DataFrame, rows: DataFrame, **counted: Column) -> DataFrame:
+    """Each batch's files and ``run_at``, with how many of all rows met each condition once that run was drained."""
+    runs = rows.groupBy("run_at").agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    batches = batch_summary(ledger).join(ledger.select("batch_id", "run_at").distinct(), "batch_id")
+    # There is one row for each batch and run here, so one task can add them up.
+    so_far = Window.partitionBy(F.lit(0)).orderBy("run_at")
+    totals = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)) for name in counted}
+    together = batches.unionByName(runs, allowMissingColumns=True).withColumns(totals).dropna(subset="batch_id")
+    return together.select("batch_id", "run_at", "n_files", "oldest", "newest", *counted)
+
+
+def with_origin(ledger: DataFrame, window: DayWindow) -> DataFrame:
+    """Add ``via``: whether a file was in the ``window`` of its run, or came from the ``inventory`` alone."""
+    today = utc_date(F.from_utc_timestamp("run_at", str(parse_zone(window.time_zone))))
+    was_listed = F.datediff(today, "path_date").between(0, window.days - 1)
+    return ledger.withColumn("via", F.when(was_listed, "window").otherwise("inventory"))
+
+
 def arrival_report(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Whether each file came ``on_time``, ``late`` (after its UTC day ended), or was ``missed``.
 
@@ -91,6 +109,26 @@ class WatchedIngest:
         return runs.join(taken, "run_at", "left").fillna(0, ["n_files", "n_rows"])
 
 
+@dataclass
+class MemoryWatch:
+    """A ledger job that logs after each run how many paths its saved state holds, to show that it stays bounded."""
+
+    job: LedgerIngest
+    log_root: str
+
+    def run(self) -> None:
+        at = self.job.clock()
+        replace(self.job, clock=lambda: at).run()
+        size = self.job.remembered().agg(F.lit(at).alias("run_at"), F.count_distinct("path").alias("n_remembered"))
+        BatchTables(self.job.spark, self.log_root).append(runs=size)
+
+    def runs(self) -> DataFrame:
+        """For each run, idle or not, the files and rows that it took and the paths that it left remembered."""
+        taken = self.job.ledger().groupBy("run_at").agg(F.count("*").alias("n_new"), F.sum("n_rows").alias("n_rows"))
+        runs = BatchTables(self.job.spark, self.log_root).read("runs").join(taken, "run_at", "left")
+        return runs.fillna(0, ["n_new", "n_rows"]).select("run_at", "n_new", "n_rows", "n_remembered")
+
+
 @dataclass
 class CappedIngest:
     """A job with a ledger that may take only one batch for each poll, however long its backlog.

@@ -1,67 +1,124 @@
-"""Write the rows of files that a join has picked, where no glob can say which ones are wanted.
+"""Read and write the rows of files that a join has picked, where no glob can say which ones are wanted.
 
-Spark plans a scan from a list of paths in memory, so it is handed a bounded slice at a time. The
-slices of one batch are committed together, and their size never shows in a result.
+Spark plans a scan from a list of paths in memory, so it is handed a bounded slice at a time. Only those paths
+reach the driver. The slices of one batch are committed together, and their size never shows in a result.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
-from itertools import chain
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyarrow import parquet
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daytide.operators.ordering import with_places
 from daytide.plans.templates import escape
-from daytide.session import empty_frame, work_folder
+from daytide.session import empty_frame, never_broadcast
 from daytide.sinks.writers import ERROR, TableSink
-from daytide.sources.damage import damaged_files
+from daytide.sources.damage import NO_LONGER_THERE, damaged_files
 from daytide.sources.files import FileSource
-from daytide.sources.listing import text_frame
-from daytide.sources.storage import Folder, attempt_id, open_store, scratch_folder
+from daytide.sources.listing import still_stored, text_frame
+from daytide.sources.storage import Folder, Scratch, attempt_id
 
 FILES_PER_SLICE = 100_000
+GONE = "gone"
+
+Consumer = Callable[[DataFrame, DataFrame], None]
 
 log = logging.getLogger(__name__)
 
 
-def stored_slices(spark: SparkSession, folder: str, schema: StructType) -> Iterator[pa.Table]:
-    """The entries of a Parquet table in their stored order, with at most one slice in memory."""
-    table, types = Folder(spark, folder), to_arrow_schema(schema)
-    store, base = open_store(table.uri)
-    held = types.empty_table()
-    for name in (name for name in table.names() if name.endswith(".parquet")):
-        with parquet.ParquetFile(store.open_input_file(f"{base}/{name}"), coerce_int96_timestamp_unit="us") as part:
-            for entries in part.iter_batches(FILES_PER_SLICE):
-                if len(held) + len(entries) > FILES_PER_SLICE:
-                    yield held
-                    held = types.empty_table()
-                held = pa.concat_tables([held, pa.table(entries).cast(types)])
-    if held:
-        yield held
+def in_slices(entries: DataFrame, scratch: Scratch | None = None) -> Iterator[DataFrame]:
+    """All entries, a slice at a time. Those of one path are in the same slice, so that it is read once."""
+    spark = entries.sparkSession
+    scratch, name = scratch or Scratch(spark), attempt_id()
+    sliced = with_places(entries, ["path"], scratch.keep).withColumn("slice", F.expr(f"place div {FILES_PER_SLICE}"))
+    sliced.write.partitionBy("slice").parquet(f"{scratch.uri}/{name}")
+    for part in (part for part in scratch.names(name) if part.startswith("slice=")):
+        yield spark.read.schema(entries.schema).parquet(escape(f"{scratch.uri}/{name}/{part}"))
 
 
-def in_slices(entries: DataFrame) -> Iterator[pa.Table]:
-    """All entries, a slice at a time. Those of one path follow each other, so that it is read once."""
-    folder = work_folder(entries.sparkSession, "entries")
-    entries.repartition("path").sortWithinPartitions("path").write.parquet(folder)
-    return stored_slices(entries.sparkSession, folder, entries.schema)
+class PickedFiles:
+    """Reads each file of a table of entries once. Its rows come for each of its entries, with that entry's ``tags``.
 
+    A file that has vanished gives no rows and is marked ``gone``, unless ``ignoreMissingFiles`` is false. With
+    ``quarantine``, a damaged file gives none either, and both kinds get an ``error``.
+    """
 
-class PickedWriter:
-    """Appends batches of files to a sink. A batch comes as slices of entries with the columns ``schema``.
+    def __init__(self, source: FileSource, tags: Sequence[str] = (), quarantine: bool = False) -> None:
+        self._tags, self._quarantine = tags, quarantine
+        self._may_vanish = quarantine or source.options.flag("ignoreMissingFiles", True)
+        # Spark would pass over a missing file without saying which.
+        self._source = source.with_options(ignoreMissingFiles=False)
 
-    A file is read once. Its rows are written for each of its entries, with that entry's ``tags``. With
-    ``quarantine``, files that are damaged or gone give no rows and are recorded with their error.
-    """
+    def shapes(self, entries: DataFrame) -> tuple[StructType, StructType]:
+        """The columns of the rows and of the files that a consumer gets."""
+        return tuple(frame.schema for frame in self._scan(entries, [], {}))
+
+    def feed(self, consume: Consumer, entries: DataFrame, n_entries: int) -> None:
+        """Call ``consume(rows, files)``, and again without the files that made it fail. It must be safe to repeat."""
+        if n_entries <= FILES_PER_SLICE:
+            return self._despite_faults(consume, entries)
+        spark, staged = entries.sparkSession, []
+        with Scratch(spark) as scratch:
+
+            def stage(rows: DataFrame, files: DataFrame) -> None:
+                # An attempt that fails halfway may leave files, so each has a folder of its own.
+                attempt = f"{scratch.uri}/{attempt_id()}"
+                rows.write.parquet(f"{attempt}/rows")
+                files.write.parquet(f"{attempt}/files")
+                staged.append(escape(attempt))
+
+            def gathered(name: str, schema: StructType) -> DataFrame:
+                return spark.read.schema(schema).parquet(*(f"{attempt}/{name}" for attempt in staged))
+
+            for some in in_slices(entries, scratch):
+                self._despite_faults(stage, some)
+            consume(*map(gathered, ("rows", "files"), self.shapes(entries)))
+
+    def _despite_faults(self, consume: Consumer, entries: DataFrame) -> None:
+        """Files are examined only after a failure. One that none of them explains is raised."""
+        paths, errors = sorted(set(entries.select("path").toArrow()["path"].to_pylist())), {}
+        while True:
+            try:
+                return consume(*self._scan(entries, paths, errors))
+            except (PySparkException, Py4JJavaError):
+                if not (found := self._faults(text_frame(entries.sparkSession, "path", paths))):
+                    raise
+            log.warning("%d files are gone or cannot be read, and are set aside, such as %s.", len(found), min(found))
+            paths, errors = [path for path in paths if path not in found], errors | found
+
+    def _faults(self, paths: DataFrame) -> dict[str, str]:
+        if self._may_vanish:
+            stored = still_stored(paths, Folder(paths.sparkSession, self._source.root).uri)
+            if gone := paths.join(never_broadcast(stored), "path", "left_anti").toArrow()["path"].to_pylist():
+                return dict.fromkeys(gone, NO_LONGER_THERE)
+        return dict(damaged_files(paths, self._source).collect()) if self._quarantine else {}
+
+    def _scan(self, entries: DataFrame, paths: list[str], errors: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+        spark = entries.sparkSession
+        if errors:
+            faults = spark.createDataFrame(pa.table({"path": list(errors), ERROR: list(errors.values())}))
+            files = entries.join(faults, "path", "left").select(*entries.columns, ERROR)
+        else:
+            files = entries.withColumn(ERROR, F.lit(None).cast("string"))
+        files = files.withColumn(GONE, F.col(ERROR).eqNullSafe(NO_LONGER_THERE))
+        rows, files = self._source.read_files(spark, paths), files if self._quarantine else files.drop(ERROR)
+        if not self._tags:
+            return rows, files
+        # A slice of entries is small by construction, so its rows need no shuffle to meet them.
+        tags = F.broadcast(entries.select("path", *self._tags))
+        return rows.withColumnsRenamed({tag: f"record_{tag}" for tag in self._tags}).join(tags, "path"), files
+
+
+class PickedWriter:
+    """Appends batches of :class:`PickedFiles` to a sink. Their entries have the columns ``schema``."""
 
     def __init__(
         self,
@@ -72,13 +129,12 @@ class PickedWriter:
         tags: Sequence[str] = (),
         quarantine: bool = False,
     ) -> None:
-        self._spark, self._source, self._sink, self._schema = spark, source, sink, schema
-        self._tags, self._quarantine = tags, quarantine
-        rows, files = self._read(to_arrow_schema(schema).empty_table())
-        sink.prepare(spark, rows.withColumn("run_at", F.current_timestamp()).schema, files.schema)
+        self._sink, self._files = sink, PickedFiles(source, tags, quarantine)
+        rows, files = self._files.shapes(empty_frame(spark, schema))
+        sink.prepare(spark, empty_frame(spark, rows).withColumn("run_at", F.current_timestamp()).schema, files)
 
-    def write(self, batch_id: int, slices: Iterable[pa.Table], at: datetime) -> int:
-        """Commit one batch and return its number of entries. Without any, there is no batch.
+    def write(self, batch_id: int, entries: DataFrame, at: datetime, n_entries: int | None = None) -> int:
+        """Commit a stored table of entries as one batch, and return their number. Without any, there is no batch.
 
         ``batch_id`` must have been the next one when the entries were picked; a rival's commit fails it.
         """
@@ -86,54 +142,6 @@ class PickedWriter:
         def commit(rows: DataFrame, files: DataFrame) -> None:
             self._sink.write(batch_id, at, rows.withColumn("run_at", F.lit(at)), files, first_time=True)
 
-        slices = iter(slices)
-        if (first := next(slices, None)) is None:
-            return 0
-        if (second := next(slices, None)) is None:
-            self._despite_damage(first, commit)
-            return len(first)
-
-        n_entries, staged = 0, []
-        with scratch_folder(self._spark) as folder:
-
-            def stage(rows: DataFrame, files: DataFrame) -> None:
-                # An attempt that fails halfway may leave files, so each has a folder of its own.
-                attempt = f"{folder}/{attempt_id()}"
-                rows.write.parquet(f"{attempt}/rows")
-                files.write.parquet(f"{attempt}/files")
-                staged.append(escape(attempt))
-
-            def gathered(name: str, like: DataFrame) -> DataFrame:
-                return self._spark.read.schema(like.schema).parquet(*(f"{attempt}/{name}" for attempt in staged))
-
-            for entries in chain([first, second], slices):
-                self._despite_damage(entries, stage)
-                n_entries += len(entries)
-            commit(*map(gathered, ("rows", "files"), self._read(first[:0])))
+        if n_entries := entries.count() if n_entries is None else n_entries:
+            self._files.feed(commit, entries, n_entries)
         return n_entries
-
-    def _despite_damage(self, entries: pa.Table, write: Callable[[DataFrame, DataFrame], None]) -> None:
-        """Files are examined only after a failure. One that none of them explains is raised."""
-        try:
-            return write(*self._read(entries))
-        except (PySparkException, Py4JJavaError):
-            paths = text_frame(self._spark, "path", entries["path"].unique().to_pylist())
-            if not self._quarantine or not (damaged := damaged_files(paths, self._source).toArrow()):
-                raise
-        log.warning("%d files cannot be read and are set aside, such as %s.", len(damaged), damaged["path"][0])
-        write(*self._read(entries, damaged))
-
-    def _read(self, entries: pa.Table, damaged: pa.Table | None = None) -> tuple[DataFrame, DataFrame]:
-        """The rows of a slice, and its entries."""
-        spark, errors = self._spark, dict(zip(*damaged.to_pydict().values())) if damaged else {}
-        paths, schema = entries["path"].to_pylist(), self._schema
-        if self._quarantine:
-            entries = entries.append_column(ERROR, pa.array(map(errors.get, paths), pa.string()))
-            schema = StructType([*schema]).add(ERROR, "string")
-        files = spark.createDataFrame(entries, schema) if entries else empty_frame(spark, schema)
-        rows = self._source.read_files(spark, [path for path in dict.fromkeys(paths) if path not in errors])
-        if not self._tags:
-            return rows, files
-        # A slice of entries is small by construction, so its rows need no shuffle to meet them.
-        tags = F.broadcast(files.select("path", *self._tags))
-        return rows.withColumnsRenamed({tag: f"record_{tag}" for tag in self._tags}).join(tags, "path"), files

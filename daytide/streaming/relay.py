@@ -1,106 +1,75 @@
-"""Feed a streaming query with exactly the files that a ledger job admits.
+"""Feed a streaming query with exactly the files that an :class:`Admission` chooses.
 
-The ledger job stages each batch as Parquet. Once it is committed, a small ticket names its parts.
-The stream's source is the folder of tickets, one for each trigger, so its batches are the ledger's
-and any stateful query can follow. Tasks read the parts as Arrow batches.
+Each batch is named in a :class:`Manifest`, and Spark's own file source reads the files where they lie. The next
+batch is named only when the query has committed this one, so a cap holds, and any stateful query can follow.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
-from datetime import datetime
-
-import pyarrow as pa
-from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from daytide.clock import Clock
-from daytide.plans.templates import escape
-from daytide.session import quoted
-from daytide.sinks.tables import BatchTables
-from daytide.sinks.writers import LEDGER, ROWS, TableSink
 from daytide.sources.files import FileSource
-from daytide.sources.listing import spread
+from daytide.sources.listing import Listing
 from daytide.sources.logs import Checkpoint
-from daytide.sources.options import NO_AGE_LIMIT
-from daytide.sources.storage import Folder, open_store
-from daytide.streaming.ledger import LedgerIngest
+from daytide.sources.manifests import Manifest, copies_folder, entries_of
+from daytide.sources.options import READ_ODD_NAMES
+from daytide.sources.storage import Folder, Scratch
+from daytide.streaming.admission import Admission, Admitted
 
-_TICKETS = "tickets"
+_OWN_LISTING = "own listing"
 
 
 class Relay:
-    """All of its state is in ``folder``. Staged rows are not needed once the stream has committed them."""
-
-    def __init__(self, spark: SparkSession, source: FileSource, folder: str, clock: Clock) -> None:
-        self._spark, self._source, self._folder = spark, source, Folder(spark, folder)
-        # Tickets name the batches' own folders, so compaction need not copy their rows.
-        sink = TableSink(self._folder.uri, merge={ROWS: lambda rows: rows.limit(0)})
-        self._job = LedgerIngest(spark, replace(source, file_columns=True), sink, clock=clock, on_commit=self._announce)
-        self._announce()
-
-    def admit(self, window_at: datetime) -> None:
-        self._job.run(window_at)
-
-    def admit_batch(self) -> None:
-        self._job.step()
-
-    def _announce(self) -> None:
-        """Give a ticket to each committed batch that has none, as a crash may have come between the two."""
-        for batch_id, attempt in self._job.sink.tables(self._spark).commits().items():
-            if not self._folder.exists(ticket := f"{_TICKETS}/{batch_id:012d}"):
-                batch = f"{ROWS}/batch_id={batch_id}/attempt={attempt}"
-                parts = [f"{batch}/{name}\n" for name in self._folder.names(batch) if name.endswith(".parquet")]
-                self._folder.create(ticket, "".join(parts))
-
-    def stream(self) -> DataFrame:
-        """The source's rows, in the columns that its own stream would have."""
-        shape = self._source.read_files(self._spark, [])
-        staged = self._job.source.read_files(self._spark, []).schema[: len(shape.columns)]
-        root, types = self._folder.uri, to_arrow_schema(staged)
-
-        def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, base = open_store(root)
-            for name in (name for batch in batches for name in batch["value"].to_pylist()):
-                with parquet.ParquetFile(
-                    store.open_input_file(f"{base}/{name}"), coerce_int96_timestamp_unit="us"
-                ) as part:
-                    yield from (rows.select(types.names).cast(types) for rows in part.iter_batches(10_000))
-
-        reader = self._spark.readStream.options(maxFilesPerTrigger=1, maxFileAge=NO_AGE_LIMIT)
-        parts = spread(reader.text(f"{escape(root)}/{_TICKETS}/*"))
-        return parts.mapInArrow(read_parts, staged).select(*map(quoted, staged.names)).toDF(*shape.columns)
-
-    def recorded(self, checkpoint: str) -> Checkpoint:
-        return self.checkpoint_of(self._spark, self._source, checkpoint, self._folder.uri)
+    """The relay of the source at ``place`` in a stream, with all of its state below the checkpoint.
+
+    If the stream has listed for itself so far, the relay takes over: what Spark's sources have recorded counts as
+    taken, and they stay in the query, so that its state and an unfinished batch carry on.
+    """
+
+    def __init__(self, spark: SparkSession, source: FileSource, checkpoint: str, place: int, clock: Clock) -> None:
+        self._spark, self._source = spark, source
+        self._home, self._root = self.home(spark, checkpoint, place), Folder(spark, source.root).uri
+        if self._home.exists("tickets"):
+            raise ValueError(f"{checkpoint} holds staged rows, which this version cannot go on from.")
+        self.admission = Admission(spark, source, self._home.uri, clock, on_listing=self._note)
+        self.listing_ms = 0
+        self._manifests: list[Manifest] = []
+        self._copies: Scratch | None = None
+        if self.admission.is_new and (position := (old := Checkpoint(spark, checkpoint, source)).recorded_position()):
+            self.admission.adopt(_OWN_LISTING, old.files([], position).where(source.scheme.covers(F.col("path"))))
+        self.admission.begin()
 
     @staticmethod
-    def checkpoint_of(spark: SparkSession, source: FileSource, checkpoint: str, folder: str) -> Checkpoint:
-        """The record of a stream whose first source is the relay in ``folder``."""
-        return _RelayedCheckpoint(spark, checkpoint, source, BatchTables(spark, folder))
-
-
-class _RelayedCheckpoint(Checkpoint):
-    """A position counts tickets, and so the ledger's batches. Files come with their ``n_rows``."""
-
-    def __init__(self, spark: SparkSession, path: str, source: FileSource, tables: BatchTables) -> None:
-        super().__init__(spark, path, source)
-        self._tables = tables
-
-    def files(self, after: Sequence[int], through: Sequence[int]) -> DataFrame:
-        low, high = (position[0] if position else -1 for position in (after, through))
-        return (
-            self._tables.read(LEDGER)
-            .where(F.col("batch_id").between(low + 1, high))
-            .select("path", "modified_at", "n_rows")
-        )
-
-    def entries(self) -> DataFrame:
-        done = self._tables.read(LEDGER, before=[*self.committed_position(), -1][0] + 1)
-        return done.select("batch_id", "path", "modified_at")
-
-    def oldest_known_batch(self) -> int:
-        return 0
+    def home(spark: SparkSession, checkpoint: str, place: int) -> Folder:
+        return Folder(spark, f"{checkpoint}/relays/{place}")
+
+    def _note(self, listing: Listing) -> None:
+        self.listing_ms = listing.listing_ms
+
+    def open(self) -> DataFrame:
+        """The source's rows, for one run of the query. It must be followed by :meth:`close`."""
+        had_two_sources = self.admission.has_adopted(_OWN_LISTING) and self._source.options.flag(READ_ODD_NAMES, True)
+        self._manifests = [Manifest(self._spark, self._home.uri) for _ in range(1 + had_two_sources)]
+        return self._source.stream_manifests(self._spark, [manifest.uri for manifest in self._manifests])
+
+    def entries(self, batch: Admitted) -> list[str]:
+        # Copies that an earlier run made for this batch are used, but not removed.
+        is_own = not self._home.exists(name := copies_folder(batch.id))
+        self._copies = Scratch(self._spark, self._home.uri, name) if is_own else None
+        return entries_of(batch.files, self._root, batch.id, self._home)
+
+    def show(self, entries: list[str]) -> None:
+        self._manifests[0].show(entries)
+
+    def finish(self, batch: Admitted) -> None:
+        """The query has committed the batch, and need not look through its entries on every trigger."""
+        self.show([])
+        self.admission.finish(batch)
+        if self._copies:
+            self._copies.remove()
+
+    def close(self) -> None:
+        while self._manifests:
+            self._manifests.pop().remove()

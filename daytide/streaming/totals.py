@@ -1,4 +1,4 @@
-"""Aggregates over sign-ins whose state outlives window moves and restarts.
+"""Aggregates whose state outlives window moves and restarts.
 
 The jobs aggregate within each task before they shuffle, so one busy tenant is no bottleneck.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daytide.clock import Clock, utc_now
 from daytide.functions.paths import tenant_of
-from daytide.sinks.writers import ROWS, FolderSink, TableSink
+from daytide.sinks.writers import ROWS, Batch, FolderSink, TableSink
 from daytide.sources.files import FileSource
 from daytide.streaming.ingest import IngestJob
 
@@ -73,6 +73,20 @@ def totals_by_batch(job: IngestJob) -> DataFrame:
     return batches.join(changes, "batch_id", "left").fillna(0, ["rows", "accounts"]).select(*batches.columns, *totals)
 
 
+def asset_totals_job(
+    spark: SparkSession, source: FileSource, output: str, checkpoint: str, clock: Clock = utc_now
+) -> IngestJob:
+    """Keep each asset's number of changes and highest version. A batch writes those it touched, with its time."""
+
+    def total_by_asset(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("asset_id").agg(F.count("*").alias("n_changes"), F.max("version").alias("top_version"))
+
+    def stamped(batch: Batch) -> dict[str, DataFrame]:
+        return {ROWS: batch.rows.select(F.lit(batch.at).alias("polled_at"), "*")}
+
+    return IngestJob(spark, source, TableSink(output, stamped, output_mode="update"), checkpoint, total_by_asset, clock)
+
+
 def hourly_counts_job(
     spark: SparkSession,
     source: FileSource,

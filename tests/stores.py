@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
@@ -37,6 +38,18 @@ def values(rows: DataFrame, column: str = "id") -> list:
     return sorted(rows.select(column).toArrow().column(0).to_pylist(), key=lambda value: (value is None, value))
 
 
+def batches(job) -> list[list[int]]:
+    """The sorted ids of each batch that a job has written to its table."""
+    found = defaultdict(list)
+    for batch_id, number in sorted(job.output().select("batch_id", "id").collect()):
+        found[batch_id].append(number)
+    return list(found.values())
+
+
+def crash(*_: object, **__: object) -> None:
+    raise RuntimeError("A crash made up for the test.")
+
+
 def write_catalog(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     """A catalog with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)

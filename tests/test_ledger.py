@@ -2,28 +2,27 @@
 
 import gzip
 import logging
+import random
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daytide import FolderSink, IngestJob, LedgerIngest, TableSink, dated_files
 from daytide.clock import utc_now
 from daytide.operators.replay import replay_checkpoint
+from daytide.session import settings
 from daytide.sinks.tables import BatchTables
 from daytide.sources import listing
 from daytide.sources.storage import Folder
 from daytide.streaming import picked
-from daytide.streaming.ledger import cut_batches
+from daytide.streaming.admission import Admission
 from daytide.streaming.monitor import ListingLog
 from tests.compare import bag, tuples
-from tests.stores import NOON, TEMPLATE, frame, table, values
+from tests.stores import NOON, TEMPLATE, batches, frame, table, values
 
 pytestmark = pytest.mark.filterwarnings("ignore:With (latestFirst|fileNameOnly)")
 
@@ -33,21 +32,21 @@ def make_job(spark, landing, split=None, job_options=(), **options):
     return LedgerIngest(spark, landing.source(**options), sink, clock=landing.clock, **dict(job_options))
 
 
-def batches(job):
-    return [
-        list(ids) for _, ids in sorted(tuples(job.output().groupBy("batch_id").agg(F.sort_array(F.collect_list("id")))))
-    ]
-
-
-@given(st.lists(st.integers(0, 9), max_size=30), st.integers(1, 12), st.integers(1, 7))
-def test_batches_are_cut_alike_whatever_the_slices(sizes, cap, slice_size):
-    expected, used = [], None
-    for size in sizes:
+@pytest.mark.parametrize("seed", range(2))
+def test_batches_are_cut_alike_whatever_the_partitions(spark, landing, seed):
+    draw = random.Random(seed)
+    sizes, cap, expected, used = draw.choices([0, 0, *range(10), 25], k=24), draw.randint(12, 24), [], None
+    for number, size in enumerate(sizes):
+        landing.put(f"logs/a/2024/03/01/{number:02d}", " " * size, NOON + timedelta(seconds=number // 3))
         fits = used is not None and used + size <= cap
         used = used + size if fits else size
         expected.append(expected[-1] + (not fits) if expected else 0)
-    slices = (pa.table({"size_bytes": sizes[at : at + slice_size]}) for at in range(0, len(sizes), slice_size))
-    assert [number for number, files in cut_batches(slices, cap, by_bytes=True) for _ in range(len(files))] == expected
+    admission, found = Admission(spark, landing.source(maxBytesPerTrigger=cap), landing.checkpoint), {}
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        for batch in admission.batches(NOON):
+            found |= dict.fromkeys(values(batch.files, "path"), batch.id)
+            admission.finish(batch)
+    assert [batch_id for _, batch_id in sorted(found.items())] == expected
 
 
 @pytest.mark.parametrize("slice_size", [1, 2, picked.FILES_PER_SLICE])
@@ -225,4 +224,4 @@ def test_a_relay_keeps_nested_values_and_times(spark, landing):
     )
     job = IngestJob(spark, source, FolderSink(landing.output), landing.checkpoint, clock=landing.clock)
     job.run()
-    assert job.relays and bag(job.output()) == bag(frame(spark, schema, rows))
+    assert job.relays(NOON) and bag(job.output()) == bag(frame(spark, schema, rows))

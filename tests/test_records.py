@@ -1,7 +1,9 @@
 """Strict parsing, quarantines and the merged timeline. The broken lines here are made up."""
 
+import gzip
 import json
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -66,6 +68,17 @@ def test_files_are_projected_onto_the_declared_schema(spark, landing, far_sessio
     assert bag(rows) == bag([*expected, (None,) * 5])
 
 
+def test_the_records_of_a_wrapping_document_are_numbered_and_typed_one_by_one(spark, landing):
+    elements = [WHOLE, "{'id': 'none', 'status': 7, 'actor': 3}", "null", '{"ID": 5, "time": "2024-03-01T12:00:00"}']
+    for name, inside in {"f[1].json.gz": ",\n".join(elements), "empty.json.gz": ""}.items():
+        landing.put(path := f"audit/a/2024/03/01/{name}", "")
+        Path(landing.root, path).write_bytes(gzip.compress(f'{{"page": 1, "Re.cords": [\n{inside}\n]}}'.encode()))
+    rows = AUDIT.source(landing.root).with_options(recordsField="Re.cords").read(spark, NOON)
+    assert bag(rows.select("record_no", "id", "time", "actor.name", "status")) == bag(
+        [(1, 12, NOON, "a", 200), (2, None, None, None, 7), (3, *[None] * 4), (4, *[None] * 4)]
+    )
+
+
 def test_a_time_needs_its_zone(spark, far_session_zone):
     noon = ["2024-03-01T12:00:00Z", "2024-03-01T14:00:00.000+02:00", "2024-03-01T06:30-0530", "2024-03-01T13:00:00+01"]
     unreadable = [

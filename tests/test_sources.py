@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from daytide import CustomPaths, FileSource, FolderSink, IngestJob, TableSink, dated_files, utc
+from daytide import NO_AGE_LIMIT, CustomPaths, FileSource, FolderSink, IngestJob, TableSink, dated_files, utc
 from daytide.operators.volume import daily_volumes, file_volumes, zone_volumes
 from daytide.sources.globs import join_patterns, may_overlap
 from tests.compare import bag, tuples
-from tests.stores import NOON, TEMPLATE, frame, table, values
+from tests.stores import NOON, TEMPLATE, Landing, frame, table, values
 
 PLAIN_NAMES = ("plain", "with space", "100%", "%41", "a+b", "k=v", "größe-接続", "n" * 200)
 ODD_NAMES = ("a[1]", "b[2]", "{x,y}", "why?", "st*r")
@@ -29,6 +29,8 @@ def assert_all_ways_find(spark, landing, source, paths):
     assert values(source.files(spark, NOON), "path") == sorted(paths)
     assert values(source.read(spark, NOON), "path") == sorted(paths)
     assert values(streamed(spark, landing, source), "path") == sorted(paths)
+    by_glob = source.with_options(maxFileAge=NO_AGE_LIMIT)
+    assert values(streamed(spark, Landing(landing.folder / "by-glob"), by_glob), "path") == sorted(paths)
 
 
 def test_a_batch_read_takes_the_days_up_to_the_given_date_and_infers_the_schema(spark, landing):
@@ -75,17 +77,19 @@ def test_an_empty_file_with_an_odd_name_repeats_nothing(spark, landing):
 def test_odd_names_can_be_left_out(spark, landing):
     landing.put_ids("03/01", "odd[1]", 1)
     landing.put_ids("03/01", "plain", 2)
-    assert values(streamed(spark, landing, landing.source(readOddNames=False))) == [2]
+    with pytest.warns(UserWarning, match="never read"):
+        assert values(streamed(spark, landing, landing.source(readOddNames=False))) == [2]
 
 
-@pytest.mark.parametrize("sink_type", [FolderSink, TableSink])
-def test_no_folder_name_stops_a_stream_or_repeats_a_row(spark, landing, sink_type):
+@pytest.mark.parametrize(("sink_type", "age"), [(FolderSink, None), (TableSink, None), (TableSink, NO_AGE_LIMIT)])
+def test_no_folder_name_stops_a_stream_or_repeats_a_row(spark, landing, sink_type, age):
+    source = landing.source(maxFileAge=age)
     for number, day in enumerate(("02/29", "03/01")):
         landing.put_ids(day, "f", number)
         landing.put_ids(day, "f", 10 + number, tenant="t[1]")
         landing.put_ids(day, "g[1]", 20 + number, tenant="t[1]")
         landing.put_ids(day, f"hour={number}/f", 99)
-        job = IngestJob(spark, landing.source(), sink_type(landing.output), landing.checkpoint, clock=landing.clock)
+        job = IngestJob(spark, source, sink_type(landing.output), landing.checkpoint, clock=landing.clock)
         job.run()
     assert values(job.output()) == values(landing.source().read(spark, NOON)) == [0, 1, 10, 11, 20, 21]
 
