@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, TimestampType
 
 from daytide.functions.times import iso_instant
+from daytide.session import quoted
 
 _STRING_LITERAL = r"""(")([^"\\]*+(?:\\.[^"\\]*+)*+")|(')([^'\\]*+(?:\\.[^'\\]*+)*+')"""
 _JSON_TYPE_BY_FIRST_LETTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_NEXT_NUMBER = rf"""\G(?<before>(?:[^"'0-9-]++|{_STRING_LITERAL})*+)(?<number>-?[0-9][-+.0-9eE]*+)"""
+# How Spark spells a list, an object, or a number that may have been written otherwise.
+_NOT_FROM_TEXT = r"""\A(?:[\[{]|(?:-?[0-9]++\.[0-9]++(?:E-?[0-9]++)?|0|"-?Infinity")\z)"""
+_MARK = "\ue000"
 _MISFIT = "_misfit"
 
 
@@ -39,32 +44,82 @@ def evaluated_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _one_object(line: Column, shape: DataType, options: Mapping[str, str] | None) -> Column:
-    # On its own, Spark's parser ignores whatever follows the first value, unpacks lists, and takes
-    # bad syntax in a nested field for a wrong type. So the line must first pass as one of exactly two
-    # elements of a well-formed list.
-    options = {"allowNonNumericNumbers": "false", **(options or {}), "mode": "PERMISSIVE"}
-    pair = F.concat(F.lit("["), line, F.lit(",{}]"))
-    is_object = (line.startswith("{") | line.rlike(r"\A\s*+\{")) & (F.json_array_length(pair) == 2)
-    return F.when(is_object, F.get(F.from_json(pair, ArrayType(shape), options), 0))
+def _parsed_pair(line: Column, shape: DataType, options: Mapping[str, str] | None = None) -> Column:
+    """On its own, Spark's parser ignores whatever follows the first value, and unpacks lists.
+
+    So the line is parsed as the first of two elements, in a document whose end must be reached.
+    """
+    fixed = {"mode": "PERMISSIVE", "columnnameofcorruptrecord": _MISFIT}
+    document = StructType().add("_pair", ArrayType(shape)).add("_end", "boolean").add(_MISFIT, "string")
+    text = F.concat(F.lit('{"_pair":['), line, F.lit(',{}],"_end":true}'))
+    parsed = F.from_json(text, document, {"allownonnumericnumbers": "false", **(options or {}), **fixed})
+    return F.when(line.startswith("{") | line.rlike(r"\A\s*+\{"), parsed)
+
+
+def _one_object(line: Column, pair: Column) -> Column:
+    """The parser reports bad syntax in a nested field like a wrong type. Only then is the syntax checked apart."""
+    is_clean = pair[_MISFIT].isNull() & pair["_end"] & (F.size(pair["_pair"]) == 2)
+    is_well_formed = F.json_array_length(F.concat(F.lit("["), line, F.lit(",{}]"))) == 2
+    return F.when(is_clean | is_well_formed, F.get(pair["_pair"], 0))
+
+
+def json_object(line: Column, shape: StructType | MapType) -> Column:
+    """The fields of a line that is exactly one JSON object, else null. Numbers in text fields are spelled anew."""
+    return F.transform(F.array(_parsed_pair(line, shape)), lambda pair: _one_object(line, pair))[0]
 
 
-def json_object(line: Column, schema: StructType, options: Mapping[str, str] | None = None) -> Column:
-    """A struct for a line that is exactly one JSON object (single quotes allowed), else null.
+def with_json_record(lines: DataFrame, schema: StructType, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``record``: a struct if ``line`` is exactly one JSON object (single quotes allowed), else null.
 
-    A field of the wrong type is null and leaves the others intact. A text field takes any other
-    value as JSON in its usual spelling, so 12.50 gives "12.5". Top-level timestamps stay text here;
-    :func:`json_columns` reads them.
+    A field of the wrong type is null and leaves the others intact. A text field takes any other value
+    as JSON, with numbers as they are written, so 12.50 gives "12.50". A line that fits the schema is
+    parsed once. Top-level timestamps stay text here; :func:`json_columns` reads them.
     """
-    as_text = [
-        StructField(field.name, StringType()) if field.dataType == TimestampType() else field
-        for field in schema
-    ]
-    return _one_object(line, StructType(as_text), options)
+    line = F.col("line")
+    shape = StructType(
+        [StructField(field.name, StringType()) if field.dataType == TimestampType() else field for field in schema]
+    )
+    parsed = lines.withColumn("_own", _parsed_pair(line, shape, options))
+    parsed = parsed.withColumn("_own", _one_object(line, F.col("_own")))
+    if may_be_respelled := _may_be_respelled("_own", schema):
+        # Spark spells a number anew when it reads it as text, but not one that has been put in quotes.
+        in_quotes = F.regexp_replace(line, _NEXT_NUMBER, f'${{before}}"{_MARK}${{number}}{_MARK}"')
+        marked = F.when(F.expr(may_be_respelled), F.get(_parsed_pair(in_quotes, shape, options)["_pair"], 0))
+        restored = F.expr(f"if(_marked IS NULL, _own, {_restored('_own', '_marked', schema)})")
+        parsed = parsed.withColumn("_marked", marked).withColumn("_own", restored)
+    return evaluated_once(parsed, "record", F.col("_own")).drop("_own", "_marked")
+
+
+def _may_be_respelled(value: str, kind: DataType) -> str:
+    """SQL for whether a text in a value could stem from a number, a list or an object; empty if it has none."""
+    if isinstance(kind, StructType):
+        fields = (_may_be_respelled(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return " OR ".join(filter(None, fields))
+    if isinstance(kind, MapType):
+        return _may_be_respelled(f"map_values({value})", ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        return (own := _may_be_respelled("own", kind.elementType)) and f"exists({value}, own -> {own})"
+    begins_like_one = f"(ascii({value}) <= {ord('9')} OR ascii({value}) IN ({ord('[')}, {ord('{')}))"
+    return f"({begins_like_one} AND {value} RLIKE r'{_NOT_FROM_TEXT}')" if isinstance(kind, StringType) else ""
+
+
+def _restored(own: str, marked: str, kind: DataType) -> str:
+    """SQL for a value with its texts taken from the same value, parsed with quoted and marked numbers."""
+    if not _may_be_respelled(own, kind):
+        return own
+    if isinstance(kind, StringType):
+        return f"""regexp_replace({marked}, '"?{_MARK}([-+.0-9eE]+){_MARK}"?', '$1')"""
+    if isinstance(kind, MapType):
+        return f"map_zip_with({own}, {marked}, (key, own, marked) -> {_restored('own', 'marked', kind.valueType)})"
+    if isinstance(kind, ArrayType):
+        return f"zip_with({own}, {marked}, (own, marked) -> {_restored('own', 'marked', kind.elementType)})"
+    kinds = {quoted(field.name): field.dataType for field in kind}
+    fields = ", ".join(f"{_restored(f'{own}.{name}', f'{marked}.{name}', kinds[name])} AS {name}" for name in kinds)
+    return f"if({own} IS NULL, NULL, struct({fields}))"
 
 
 def json_columns(record: Column, schema: StructType) -> list[Column]:
-    """The typed columns of a :func:`json_object`. Times must carry ``Z`` or an offset."""
+    """The typed columns of a record of :func:`with_json_record`. Times must carry ``Z`` or an offset."""
     values = {field.name: record[field.name] for field in schema}
     values |= {field.name: iso_instant(values[field.name]) for field in schema if field.dataType == TimestampType()}
     return [value.alias(name) for name, value in values.items()]
@@ -74,7 +129,7 @@ def json_field_types(line: Column) -> Column:
     """``(field, json_type)`` for each top-level name of a JSON object; the last value counts."""
     # Parsed as text, "1" and 1 look alike, so every string first gets a leading "s".
     marked = F.regexp_replace(line, _STRING_LITERAL, "$1$3s$2$4")
-    entries = F.map_entries(_one_object(marked, MapType(StringType(), StringType()), None))
+    entries = F.map_entries(json_object(marked, MapType(StringType(), StringType())))
     names = F.create_map(*[F.lit(text) for pair in _JSON_TYPE_BY_FIRST_LETTER.items() for text in pair])
 
     def describe(entry: Column) -> Column:

@@ -253,7 +253,7 @@ class FileSource:
             names = [name for name in scan.columns if name != "_file"]
             return scan.select(*map(quoted, names), *file_columns).toDF(*map(output_name, names), *about_file)
         lines = (scan if wrapper else scan.where(~records.is_blank(F.col("line")))).select("line", *file_columns)
-        parsed = records.evaluated_once(lines, "record", records.json_object(F.col("line"), schema, self.options))
+        parsed = records.with_json_record(lines, schema, self.options)
         if self.options.text("mode", "").upper() == "DROPMALFORMED":
             parsed = parsed.where(F.col("record").isNotNull())
         fields = records.json_columns(F.col("record"), schema)

@@ -41,8 +41,8 @@ def judge_json(
     null or mistyped, then the same for a ``typed`` field that has a value of the wrong type.
     """
     line, record = F.col(_RAW_LINE), F.col("record")
-    lines = lines.withColumnRenamed("line", _RAW_LINE).where(~records.is_blank(line))
-    parsed = records.evaluated_once(lines, "record", records.json_object(line, schema))
+    parsed = records.with_json_record(lines.where(~records.is_blank(F.col("line"))), schema)
+    parsed = parsed.withColumnRenamed("line", _RAW_LINE)
     values = dict(zip(schema.names, records.json_columns(record, schema)))
     as_text = records.json_object(line, StructType([StructField(name, StringType()) for name in typed]))
 
@@ -51,9 +51,9 @@ def judge_json(
         reason = reason.when(values[name].isNull(), f"bad_{name}")
     for name in typed:
         reason = reason.when(values[name].isNull() & as_text[name].isNotNull(), f"bad_{name}")
-    taken = {*lines.columns, "reason", "batch_id"}
+    others = [name for name in lines.columns if name != "line"]
+    taken = {*others, _RAW_LINE, "reason", "batch_id"}
     fields = [value.alias(f"record_{name}" if name in taken else name) for name, value in values.items()]
-    others = [name for name in lines.columns if name != _RAW_LINE]
     return parsed.select(*fields, *others, reason.alias("reason"), F.when(reason.isNotNull(), line).alias(_RAW_LINE))
 
 

@@ -29,6 +29,10 @@ def parsed(spark, lines, expression):
     return dict(tuples(rows.select("line", expression(F.col("line")))))
 
 
+def json_records(spark, lines, schema):
+    return dict(tuples(records.with_json_record(frame(spark, "line string", zip(lines)), schema)))
+
+
 def test_only_one_whole_object_is_an_object(spark):
     cut_off = [WHOLE[:length] for length in range(len(WHOLE))]
     others = [
@@ -46,8 +50,8 @@ def test_only_one_whole_object_is_an_object(spark):
     objects = [WHOLE, WHOLE.replace('"', "'"), " {} ", '{"id":"x","actor":3,"tags":{}}']
     lines = [*cut_off, *others, WHOLE.replace('"x",null', '"x",nll'), *objects]
     for schema in (AUDIT.schema, "id long", "tags array<int>, actor struct<name: int>"):
-        found = parsed(spark, lines, lambda line: records.json_object(line, as_schema(schema)).isNotNull())
-        assert {line for line, is_object in found.items() if is_object} == set(objects)
+        found = json_records(spark, lines, as_schema(schema))
+        assert {line for line, record in found.items() if record is not None} == set(objects)
     found = parsed(spark, lines, lambda line: records.json_field_types(line).isNotNull())
     assert {line for line, is_object in found.items() if is_object} == set(objects)
 
@@ -68,6 +72,18 @@ def test_files_are_projected_onto_the_declared_schema(spark, landing, far_sessio
     assert bag(rows) == bag([*expected, (None,) * 5])
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    schema = as_schema("a string, n double, s struct<`b.c`: string, k: int>, l array<string>, m map<string, string>")
+    expected = {
+        '{"a": 12.50, "n": 12.50}': ("12.50", 12.5, None, None, None),
+        """{'a': '"x": 1.50', "s": {"b.c": 1e3, "k": 7}, "n": "x"}""": ('"x": 1.50', None, ("1e3", 7), None, None),
+        '{"l": [-0, "1.50", null, 1E999], "a": "\\" 2.0"}': ('" 2.0', None, None, ("-0", "1.50", None, "1E999"), None),
+        '{"a": {"k": [0.10, "2", true]}, "m": {"7": 2.00}}': ('{"k":[0.10,"2",true]}', *[None] * 3, (("7", "2.00"),)),
+        '{"a": 12.50': None,
+    }
+    assert json_records(spark, expected, schema) == expected
+
+
 def test_the_records_of_a_wrapping_document_are_numbered_and_typed_one_by_one(spark, landing):
     elements = [WHOLE, "{'id': 'none', 'status': 7, 'actor': 3}", "null", '{"ID": 5, "time": "2024-03-01T12:00:00"}']
     for name, inside in {"f[1].json.gz": ",\n".join(elements), "empty.json.gz": ""}.items():

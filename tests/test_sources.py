@@ -46,7 +46,7 @@ def test_hints_fix_types_and_add_absent_fields(spark, landing):
         TEMPLATE, "json", root=landing.root, options={"oneObjectPerLine": True, "mode": "DROPMALFORMED"}
     )
     rows = source.read(spark, NOON, hints="time string, region string")
-    assert tuples(rows.select("extra", "time", "region")) == [((1,), "12.5", None)]
+    assert tuples(rows.select("extra", "time", "region")) == [((1,), "12.50", None)]
 
 
 @pytest.mark.parametrize("schema", ["id long", None])
