@@ -8,6 +8,7 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from daytide.operators import (
     capacity,
     coverage,
     drift,
+    folders,
     history,
     lateness,
     loads,
@@ -31,14 +33,17 @@ from daytide.operators import (
     volume,
 )
 from daytide.plans import feeds
+from daytide.plans.templates import DATE_TOKENS
 from daytide.plans.windows import DEFAULT_DAYS, DEFAULT_TIME_ZONE
+from daytide.sinks.dated import DatedFolderSink
 from daytide.sinks.tables import BatchTables, DayTable
-from daytide.sinks.writers import LEDGER, FolderSink, TableSink
+from daytide.sinks.writers import DAMAGED, LEDGER, FolderSink, TableSink
 from daytide.sources.files import FileSource, dated_files
 from daytide.streaming import bursts, flow_join, sessions
 from daytide.streaming.fleet import FeedIngest
 from daytide.streaming.ingest import IngestJob
 from daytide.streaming.ledger import LedgerIngest, committed_ingest
+from daytide.streaming.metrics import BatchMetrics
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     report.__name__: report
@@ -112,6 +117,10 @@ def _source(args: argparse.Namespace) -> FileSource:
     )
 
 
+def _with_inventory(args: argparse.Namespace) -> FileSource:
+    return replace(_source(args), inventory=args.inventory and (lambda: _session().read.parquet(args.inventory)))
+
+
 def _emit(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -127,13 +136,17 @@ def _stop_request() -> threading.Event:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    source = _source(args)
+    source = _with_inventory(args)
     if args.ledger:
         sink = TableSink(args.output, ledger=True)
     else:
-        sink = FolderSink(args.output, args.output_format, args.partition_by)
-    job = IngestJob(_session(), source, sink, args.checkpoint, clock=_clock(args))
-    if args.backfill is not None:
+        kind = DatedFolderSink if any(token in args.output for token in DATE_TOKENS) else FolderSink
+        sink = kind(args.output, args.output_format, args.partition_by)
+    metrics = args.metrics and BatchMetrics(args.metrics, dict(args.figure))
+    job = IngestJob(_session(), source, sink, args.checkpoint, clock=_clock(args), metrics=metrics)
+    if args.pending:
+        job.pending().show(truncate=False)
+    elif args.backfill is not None:
         job.backfill(args.backfill)
     elif args.follow:
         with job.follow(args.follow) as follower:
@@ -148,7 +161,7 @@ def _ingest_committed(args: argparse.Namespace) -> None:
 
 
 def _ingest_by_ledger(args: argparse.Namespace) -> None:
-    source = _source(args)
+    source = _with_inventory(args)
     job = LedgerIngest(_session(), source, TableSink(args.output), clock=_clock(args), quarantine=args.quarantine)
     if args.adopt:
         job.adopt(args.adopt)
@@ -184,10 +197,24 @@ def _replay(args: argparse.Namespace) -> None:
     replayed.gone.show(truncate=False)
 
 
+def _repair(args: argparse.Namespace) -> None:
+    source, sink = _source(args), TableSink(args.output, ledger=True)
+    if LEDGER not in (tables := sink.tables(_session())):
+        raise ValueError(f"{args.output} is not the output of an ingest with a ledger.")
+    if args.checkpoint:
+        job = IngestJob(_session(), source, sink, args.checkpoint, clock=_clock(args))
+    else:
+        job = LedgerIngest(_session(), source, sink, clock=_clock(args), quarantine=DAMAGED in tables)
+    log.info("Repaired %d batches.", len(replay.repair_batches(job, args.first, args.last)))
+
+
 def _scan(args: argparse.Namespace) -> None:
     source = _source(args)
     spark, at = _session(), _clock(args)()
-    _emit(source.files(spark, at) if args.files else source.read(spark, at), args.output)
+    if args.folders:
+        _emit(folders.folder_totals(spark, source, at), args.output)
+    else:
+        _emit(source.files(spark, at) if args.files else source.read(spark, at), args.output)
 
 
 def _feeds(args: argparse.Namespace) -> None:
@@ -241,13 +268,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="daytide", description="Read the last few days of dated folders.")
     commands = parser.add_subparsers(required=True)
 
-    ingest = commands.add_parser("ingest", parents=[window], help="write each new file's rows once")
-    ingest.add_argument("--output", required=True)
+    listed = argparse.ArgumentParser(add_help=False)
+    listed.add_argument(
+        "--inventory", metavar="TABLE", help="Parquet with the path of more files, below the template's plain folders"
+    )
+
+    ingest = commands.add_parser("ingest", parents=[window, listed], help="write each new file's rows once")
+    ingest.add_argument("--output", required=True, help="a folder, or a template for a new one each day")
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--output-format", default="parquet")
     ingest.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
     ingest.add_argument("--ledger", action="store_true", help="write Parquet tables of the rows and of the files")
+    ingest.add_argument("--metrics", metavar="FOLDER", help="keep a table of figures about each batch")
+    ingest.add_argument("--figure", type=_pair, action="append", default=[], help="one more of them: name=SQL")
     mode = ingest.add_mutually_exclusive_group()
+    mode.add_argument("--pending", action="store_true", help="only show the files that a run would take")
     mode.add_argument("--follow", metavar="INTERVAL", help="keep running, such as every '1 second'")
     mode.add_argument("--backfill", type=int, metavar="DAYS", help="run once over a wider window")
     ingest.set_defaults(command=_ingest)
@@ -256,7 +291,7 @@ def _parser() -> argparse.ArgumentParser:
     tabled.add_argument("--output", required=True, help="the folder for the tables of rows and of files")
     tabled.add_argument("--follow", type=float, metavar="SECONDS", help="keep running, with this pause between polls")
 
-    ledger = commands.add_parser("ledger", parents=[tabled], help="ingest by a distributed listing and a ledger")
+    ledger = commands.add_parser("ledger", parents=[tabled, listed], help="ingest by batch jobs and a ledger")
     ledger.add_argument("--quarantine", action="store_true", help="set damaged files aside instead of failing")
     ledger.add_argument("--adopt", metavar="CHECKPOINT", help="pass over what this stopped stream has finished")
     ledger.set_defaults(command=_ingest_by_ledger)
@@ -284,8 +319,17 @@ def _parser() -> argparse.ArgumentParser:
     again.add_argument("--output", required=True, help="a new folder")
     again.set_defaults(command=_replay)
 
+    mend = commands.add_parser("repair", parents=[window], help="rewrite past batches from their files, in place")
+    mend.add_argument("--output", required=True, help="the tables that `ingest --ledger` or `ledger` wrote")
+    mend.add_argument("--checkpoint", help="the checkpoint, if they are those of `ingest`")
+    mend.add_argument("--first", type=int, required=True, metavar="BATCH")
+    mend.add_argument("--last", type=int, required=True, metavar="BATCH")
+    mend.set_defaults(command=_repair)
+
     scan = commands.add_parser("scan", parents=[window], help="show or copy what a window holds now")
-    scan.add_argument("--files", action="store_true", help="list the files instead of reading them")
+    instead = scan.add_mutually_exclusive_group()
+    instead.add_argument("--files", action="store_true", help="list the files instead of reading them")
+    instead.add_argument("--folders", action="store_true", help="count the files in and below each folder")
     scan.add_argument("--output", help="a new Parquet folder; without it, the first rows are shown")
     scan.set_defaults(command=_scan)
 

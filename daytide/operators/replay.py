@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from daytide.clock import utc_now
 from daytide.functions.paths import is_hidden
 from daytide.session import materialize
-from daytide.sinks.tables import TableWriter
-from daytide.sinks.writers import Batch, TableSink
+from daytide.sinks.tables import BatchTables, TableWriter
+from daytide.sinks.writers import ERROR, LEDGER, Batch, TableSink
 from daytide.sources.files import FileSource
 from daytide.sources.listing import still_stored
 from daytide.sources.logs import Checkpoint
 from daytide.sources.storage import Folder, Scratch
 from daytide.streaming.ingest import IngestJob
 from daytide.streaming.ledger import LedgerIngest
-from daytide.streaming.picked import PickedFiles, PickedWriter
+from daytide.streaming.picked import GONE, PickedFiles, PickedWriter
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +83,8 @@ def repair_batches(job: IngestJob | LedgerIngest, first: int, last: int) -> rang
 
     The batches keep their numbers, however old they are, and no other file is read. Readers see all of the
     range change at once, so a repair that was stopped has changed nothing and is simply run again. The job may
-    go on meanwhile. A file that is gone fails the repair, since the output may be the last copy of its rows.
-    Returns the batches that were repaired, which are those of the range that exist.
+    go on meanwhile, and may have a wider schema than it had. A file that can no longer be read fails the repair,
+    unless the ledger shows that it never gave a row. Returns those batches of the range that exist.
     """
     if first > last:
         raise ValueError(f"The range starts with batch {first} but ends with batch {last}.")
@@ -93,15 +93,19 @@ def repair_batches(job: IngestJob | LedgerIngest, first: int, last: int) -> rang
         raise ValueError("Only a job that appends one source to a TableSink can be repaired in place.")
     if is_stream and Folder(job.spark, job.checkpoint).exists("state"):
         raise ValueError("A stateful query's batches depend on each other; replay them into a new table instead.")
+    if is_stream:
+        job.declare_tables()
     tables, at = job.sink.tables(job.spark), job.clock()
-    picked = PickedFiles(job.source.with_options(ignoreMissingFiles=False))
+    picked = PickedFiles(job.source.with_options(ignoreMissingFiles=True), quarantine=not is_stream and job.quarantine)
     newest = job.recorded.last_committed_batch() if is_stream else tables.next_batch_id() - 1
     if not (batch_ids := range(max(first, 0), min(last, newest) + 1)):
         return batch_ids
 
     def rewrite(batch_id: int, write: TableWriter, rows: DataFrame, files: DataFrame) -> None:
+        if not (unread := files.where(F.isnotnull(ERROR) if ERROR in files.columns else F.col(GONE))).isEmpty():
+            _refuse_losses(unread, tables, batch_id)
         rows = job.shaped([rows], F.lit(at)) if is_stream else rows.withColumn("run_at", F.lit(at))
-        job.sink.fill(write, Batch(batch_id, at, rows, tables), files)
+        job.sink.fill(write, Batch(batch_id, at, rows, tables), files.drop(GONE) if is_stream else files)
 
     with Scratch(job.spark) as scratch, tables.repair(batch_ids[0], batch_ids[-1]) as writer_of:
         entries = scratch.keep(job.past_files(batch_ids[0], batch_ids[-1]).orderBy("batch_id"))
@@ -110,3 +114,12 @@ def repair_batches(job: IngestJob | LedgerIngest, first: int, last: int) -> rang
             own = entries.where(F.col("batch_id") == batch_id).drop("batch_id")
             picked.feed(partial(rewrite, batch_id, writer_of(batch_id)), own, sizes.get(batch_id, 0))
     return batch_ids
+
+
+def _refuse_losses(unread: DataFrame, tables: BatchTables, batch_id: int) -> None:
+    """The output may hold the last copy of a file's rows."""
+    if LEDGER in tables:
+        without_rows = tables.read(LEDGER).where((F.col("batch_id") == batch_id) & (F.col("n_rows") == 0))
+        unread = unread.join(without_rows, "path", "left_anti")
+    if lost := unread.select("path").first():
+        raise ValueError(f"A repair of batch {batch_id} would lose the rows of {lost.path}, which cannot be read.")

@@ -133,7 +133,7 @@ class IngestJob:
         if isinstance(self.sink, FolderSink):
             return self.sink.read(self.spark, self._shape().schema)
         if name not in self.sink.tables(self.spark):
-            self._prepare(self._shape())
+            self.declare_tables()
         return self.sink.read(self.spark, name)
 
     def ledger(self) -> DataFrame:
@@ -189,15 +189,17 @@ class IngestJob:
         writer = writer.format(sink.format).options(**sink.all_options()).option("path", sink.path)
         return writer.partitionBy(*sink.partition_by) if sink.partition_by else writer
 
-    def _prepare(self, rows: DataFrame) -> None:
+    def declare_tables(self, rows: DataFrame | None = None) -> None:
+        """Record the columns that this job gives the tables of its :class:`TableSink`."""
         if not self._prepared:
+            rows = self._shape() if rows is None else rows
             self.sink.prepare(self.spark, rows.schema, self._batch_files(None).schema if self.sink.ledger else None)
             self._prepared = True
 
     def _batch_writer(self, stream: DataFrame, clock: Clock) -> Callable[[DataFrame, int], None]:
         if self.sink.tables(self.spark).next_batch_id() > self.recorded.last_begun_batch() + 1:
             raise ValueError(f"{self.sink.root} holds batches of another checkpoint, which this one would replace.")
-        self._prepare(stream)
+        self.declare_tables(stream)
 
         def write(rows: DataFrame, batch_id: int) -> None:
             at = clock()

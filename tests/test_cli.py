@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from daytide import TableSink, session
+from daytide import BatchMetrics, TableSink, session
 from daytide.cli import main
 from daytide.sinks.tables import DayTable
 from daytide.sources.catalog import SCHEMAS
@@ -24,6 +24,23 @@ def test_ingest_then_backfill(spark, landing):
     assert values(spark.read.parquet(landing.output)) == [1, 2]
 
 
+def test_an_inventory_metrics_and_a_repair(spark, landing, capsys):
+    window = [f"{landing.root}/{TEMPLATE}", "--format", "json", "--schema", "id long", "--at", "2024-03-01"]
+    inventory, metrics, tables = (str(landing.folder / name) for name in ("inventory", "metrics", "tables"))
+    old = landing.put_ids("01/01", "old", 1)
+    frame(spark, "path string", [(old.removeprefix("logs/"),)]).write.parquet(inventory)
+    ingest = ["ingest", *window, "--inventory", inventory, "--output", landing.output]
+    main([*ingest, "--checkpoint", landing.checkpoint, "--pending"])
+    assert "2024/01/01/old" in capsys.readouterr().out
+    main([*ingest, "--checkpoint", landing.checkpoint, "--metrics", metrics, "--figure", "ones=count_if(id = 1)"])
+    assert values(BatchMetrics(metrics).read(spark), "ones") == [1]
+
+    main(["ledger", *window, "--inventory", inventory, "--output", tables])
+    landing.put_ids("01/01", "old", 2)
+    main(["repair", *window, "--output", tables, "--first", "0", "--last", "5"])
+    assert values(TableSink(tables).read(spark)) == [2]
+
+
 def test_scan_passes_reader_options(spark, landing, capsys):
     landing.put("20240302/f", "who;n\nmade-up;1\n")
     window = [
@@ -40,6 +57,8 @@ def test_scan_passes_reader_options(spark, landing, capsys):
     assert values(spark.read.parquet(landing.output), "who") == ["made-up"]
     main([*window, "--files"])
     assert "20240302/f" in capsys.readouterr().out
+    main([*window, "--folders"])
+    assert "|20240302|2024-03-02|" in capsys.readouterr().out
 
 
 def test_the_commands_that_write_tables(spark, landing):

@@ -4,7 +4,6 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from daytide import NO_AGE_LIMIT, FolderSink, IngestJob, LedgerIngest, TableSink
 from daytide.operators.replay import repair_batches, replay_checkpoint
@@ -62,7 +61,7 @@ def test_a_repair_replaces_its_whole_range_or_nothing_and_the_job_goes_on(spark,
     assert repair_batches(job, 1, 2) == range(1, 3)
     assert repair_batches(job, 2, 2) == range(2, 3) and not repair_batches(job, 4, 9)
     Path(landing.root, paths[3]).unlink()
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(ValueError, match="would lose the rows"):
         repair_batches(job, 3, 9)
     with pytest.raises(ValueError, match="starts with batch 2"):
         repair_batches(job, 2, 1)
@@ -72,3 +71,16 @@ def test_a_repair_replaces_its_whole_range_or_nothing_and_the_job_goes_on(spark,
     assert batches(job) == [[0], [11, 21], [12, 22], [3], [4]]
     repaired = job.ledger().where(sink.tables(spark).is_repaired())
     assert bag(repaired.select("batch_id", "n_rows")) == bag([(1, 2), (2, 2)])
+
+
+def test_a_repair_recovers_a_dropped_field_and_passes_over_a_file_that_was_always_gone(spark, landing):
+    landing.put("logs/a/2024/03/01/f", '{"id": 1, "dropped": "x"}\n')
+    gone = landing.put_ids("03/01", "gone", 2)
+    job = LedgerIngest(spark, landing.source(), TableSink(landing.output), clock=landing.clock)
+    job.record()
+    Path(landing.root, gone).unlink()
+    job.step()
+    wider = replace(job, source=replace(job.source, schema="id long, dropped string"))
+    repair_batches(wider, 0, 0)
+    assert bag(wider.output().select("id", "dropped")) == bag([(1, "x")])
+    assert values(wider.outcomes(), "status") == ["gone", "ingested"]
