@@ -26,8 +26,8 @@ from daytide.llm.frames import KEY, KEY_SCHEMA, attach, keyed_texts, lookup, sto
 from daytide.llm.words import keys_at, map_texts
 
 WILDCARD = "<*>"
-# A token with a digit, an e-mail address or a URL.
-_VARIABLE = re.compile(rb"[0-9@]|://")
+# A field with a digit, an e-mail address or a URL. Other scripts end a field, as they may use no spaces.
+_VARIABLE, _FIELD = re.compile(rb"[0-9@]|://"), re.compile(rb"[\x00-\x7f]+")
 _HINTS = b"0123456789@/"
 
 
@@ -37,18 +37,24 @@ class TemplateTree:
 
     A template recurs if ``min_documents`` different texts have it, and as many lines of a leaf must
     agree on a token. A line fits its template only if that keeps ``min_similarity`` of its masked tokens.
+    Wildcards and signs alone say nothing about a line, so ``min_worded`` of the tokens must be constant words.
     """
 
     depth: int = 2
     min_documents: int = 5
     min_similarity: float = 0.7
+    min_worded: float = 0.3
 
 
 def masked_tokens(line: bytes) -> list[bytes]:
     tokens = line.split()
     if len(line.translate(None, _HINTS)) == len(line):
         return tokens
-    return [WILDCARD.encode() if _VARIABLE.search(token) else token for token in tokens]
+    return [_FIELD.sub(_masked_field, token) if _VARIABLE.search(token) else token for token in tokens]
+
+
+def _masked_field(field: re.Match) -> bytes:
+    return WILDCARD.encode() if _VARIABLE.search(field[0]) else field[0]
 
 
 @stores_result
@@ -64,7 +70,7 @@ def remove_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     """Add ``clean_text``, without the lines whose template recurs, and their number ``n_removed_lines``.
 
     Such lines go from every document, the first too. Equal texts count as one document, so repeated
-    rows and exact copies never make boilerplate, whatever their ids. Lines without a word stay, a
+    rows and exact copies never make boilerplate, whatever their ids. Lines without a letter stay, a
     null text stays null, and input columns named like the results are replaced.
     """
     removed = boilerplate_lines(docs, tree).groupBy(*KEY).agg(F.collect_set("line_no").alias("lines"))
@@ -160,7 +166,12 @@ def _steps(ranked: DataFrame, tree: TemplateTree) -> DataFrame:
     kept = Window.partitionBy("line", "order").orderBy(F.desc("rank"))
     constant = F.when(F.col("token") != WILDCARD, F.xxhash64("position", "token")).otherwise(0)
     steps = cells.where(F.col("rank").isNotNull()).withColumns(
-        {"n_kept": F.count("*").over(kept), "shape": F.xxhash64("leaf", F.bit_xor(constant).over(kept))}
+        {
+            "n_kept": F.count("*").over(kept),
+            "n_worded": F.count_if(F.col("token").rlike(r"\p{L}")).over(kept),
+            "shape": F.xxhash64("leaf", F.bit_xor(constant).over(kept)),
+        }
     )
-    similar = steps.where(F.col("n_kept") >= tree.min_similarity * F.col("size"))
+    worded = steps.where(F.col("n_worded") >= tree.min_worded * F.col("size"))
+    similar = worded.where(F.col("n_kept") >= tree.min_similarity * F.col("size"))
     return similar.select("line", "documents", "order", "rank", "n_kept", "shape").distinct()

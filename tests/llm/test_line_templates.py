@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from daytide.llm.line_templates import TemplateTree, boilerplate_lines, remove_boilerplate
 from tests.llm.corpora import ODD_ROWS, assert_carried, documents, prose, rows_of, words_of
@@ -24,12 +25,13 @@ def brute_force(texts, tree):
     def templates(tokens):
         own = [counts[cell] if counts[cell] >= tree.min_documents else -math.inf for cell in cells(tokens)]
         steady = [-len(values[cell[:3]]) if count > 0 else count for cell, count in zip(cells(tokens), own)]
-        return {
+        found = {
             tuple(token if rank >= lowest else "<*>" for token, rank in zip(tokens, ranks))
             for ranks in (own, steady)
             for lowest in set(ranks) - {-math.inf}
             if similar(ranks, lowest)
         }
+        return {template for template in found if sum(map(str.isalpha, template)) >= tree.min_worded * len(tokens)}
 
     lines = [tokens for text in set(texts) for tokens in set(map(masked, text.split("\n")))]
     counts = Counter(cell for tokens in lines for cell in cells(tokens))
@@ -87,6 +89,15 @@ def test_a_rare_template_is_found_in_the_leaf_of_a_frequent_one(spark):
     }
 
 
+def test_lines_that_share_only_their_numbers_stay(spark):
+    # Made-up sentences without spaces, and rows of made-up tables.
+    unspaced = ["他在1990年出生于北京。", "这本书共有300页。", "会議は10時に始まります。", "彼女は猫を2匹飼っている。", "今天气温是25度。"]
+    own = [f"{line}\n{n} {n * n}.5 1{n}%\n| {n} | 7{n} |\nrow,{n},x" for n, line in enumerate(unspaced)]
+    rows = [(n, f"Page {n} of 99\n{text}\n第{n}页，共99页") for n, text in enumerate(own)]
+    docs = documents(spark, rows).withColumn("clean_text", F.lit("replaced"))
+    assert {row["doc_id"]: row["clean_text"] for row in rows_of(remove_boilerplate(docs))} == dict(enumerate(own))
+
+
 def test_against_brute_force_with_a_hot_leaf(spark):
     draw, tree = random.Random(0), TemplateTree(depth=1, min_documents=3, min_similarity=0.6)
 
