@@ -4,26 +4,38 @@ Here a word is a run of letters and digits in lower case, and a shingle is two w
 four shingles. Texts have one at every second word and notices at every word, so a text that quotes
 a notice has a window with a Jaccard similarity of at least 1/2 to one of the notice's, even if that
 has only three words. The number of bands is chosen so that such windows almost surely collide.
+
+Each collision votes for where the notice begins. Around the places with enough votes, one sweep over the
+text's shingles gives the exact containment from every start. Only positions and hashes are shuffled, and
+the work grows in proportion to a notice's length, so whole license texts can be notices.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daytide.llm.frames import KEY, attach, key_columns, stored
+from daytide.llm.frames import KEY, attach, key_columns, lookup, stored, stores_result
 from daytide.llm.license_notices import LICENSE_NOTICES
 
-MAX_NOTICE_WORDS = 200_000
+BROADCAST_WORDS = 30_000
+"""Notices with more words in all are shuffled instead of broadcast. No result depends on it."""
+
 _SEPARATORS = r"[^\p{L}\p{N}]+"
 _WINDOW, _STRIDE, _ROWS_PER_BAND = 4, 2, 2
 _MIN_SHARED = 2
+_BLOCK_WORDS = 32
+# A copy with its words in order gets this many times the votes that are asked for.
+_VOTE_MARGIN = 4
+_SHINGLES = [f"s{n}" for n in range(_WINDOW)]
 _MATCHES = "array<struct<start:int,stop:int,license:string,containment:double>>"
-_RIVALS = "array<struct<start:int,stop:int,license:string,containment:double,excess:int>>"
+_SCORE = "struct<fit:long,n_required:int>"
+_RIVALS = f"array<struct<start:int,stop:int,score:{_SCORE},containment:double,names:array<string>>>"
 
 
 def bands_needed(miss_probability: float) -> int:
@@ -40,137 +52,167 @@ def scan_licenses(
     """Add the sorted names of each text's ``licenses``, and the ``matches`` that they come from.
 
     A match is a stretch of words, from ``start`` up to ``stop``, that holds ``min_containment`` of a
-    notice's distinct shingles, and is as short as those allow. Of overlapping matches the one with the
-    highest containment stays, then that with the fewest words more than its notice, then the longer,
-    then the last by name. Both lists are empty for a null or empty text. Repeated rows and null ids
-    are judged like any other; input columns named like the results are replaced.
+    notice's distinct shingles and all that it marks with « and », and is at most a quarter and four words
+    longer. Of overlapping matches, the one stays that holds the most shingles, less those missing or out of place
+    and the words in excess; then the one with more marked shingles. Licenses that still tie are reported
+    together, as ``ambiguous(A, B)``, over the shorter stretch.
 
-    The notices are broadcast, so together they may have at most ``MAX_NOTICE_WORDS``.
+    A stretch ends with the last shingle that it does not hold earlier. Both lists are empty for a null or empty
+    text. Repeated rows and null ids are judged like any other; input columns named like the results are replaced.
     """
-    sizes = [len(re.findall(r"[^\W_]+", notice)) for _, notice in notices]
-    if not sizes or min(sizes) <= _MIN_SHARED or sum(sizes) > MAX_NOTICE_WORDS:
-        raise ValueError(f"Give notices of at least three words each, and at most {MAX_NOTICE_WORDS} in all")
-    bands, reach = bands_needed(miss_probability), 2 * max(sizes) + _WINDOW
-    known = stored(_notice_table(docs.sparkSession, notices), "notices")
-    vocabulary = [row[0] for row in known.select(F.explode("shingles")).distinct().collect()]
-
-    windows = stored(_text_windows(docs, vocabulary, reach), "license-windows")
-    retrieved = _banded(windows, bands).join(F.broadcast(_notice_bands(known, bands)), "band")
-    # The two windows tell where the notice would begin, and many of them tell the same.
-    begin = F.col("at") - F.col("offset")
-    slack = (F.col("n_words") / 4).cast("int") + _WINDOW
-    first = F.greatest(begin - slack, F.col("context_start"))
-    stretch = F.slice("context", first - F.col("context_start") + 1, begin + F.col("n_words") + slack - first)
-    candidates = retrieved.select(*KEY, "notice", first.alias("first"), stretch.alias("words")).distinct()
-
-    sized = known.withColumn("n_words", F.size("words")).drop("words")
-    verified = _verified(candidates.join(F.broadcast(sized), "notice"), min_containment)
-    joined, found = attach(docs, _best_matches(verified))
+    if not notices or min(map(_n_words, notices)) <= _MIN_SHARED:
+        raise ValueError("Give notices of at least three words each")
+    joined, found = attach(docs, _matches(docs, notices, min_containment, bands_needed(miss_probability)))
     matches = F.coalesce(F.col(found)["matches"], F.array().cast(_MATCHES))
-    return (
-        joined.withColumns({"licenses": F.array_sort(F.array_distinct(matches["license"])), "matches": matches})
-        .drop(found)
-    )
+    names = F.array_sort(F.array_distinct(matches["license"]))
+    return joined.withColumns({"licenses": names, "matches": matches}).drop(found)
 
 
-def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(F.col(text).cast("string")), _SEPARATORS), "")
+def _n_words(notice: tuple[str, str]) -> int:
+    return len(re.findall(r"[^\W_]+", notice[1]))
 
 
-def _shingle(at: Column) -> Column:
-    """The hash of the two ``words`` from a position; null past the last."""
-    return F.when(at + 1 < F.size("words"), F.xxhash64(F.get("words", at), F.get("words", at + 1)))
+@stores_result
+def _matches(docs: DataFrame, notices: Sequence[tuple[str, str]], min_containment: float, bands: int) -> DataFrame:
+    known = stored(_notice_table(docs.sparkSession, notices), "notices")
+    sizes = "notice", "n_words", "n_shingles", "slack"
+    shingles = known.select("*", F.posexplode("shingles").alias("place", "shingle")).drop("words", "shingles")
+    shingles = shingles.withColumn("required", F.array_contains("required", F.col("shingle")))
+    windows = _with_windows(docs.select(*key_columns(), _words(F.col("text")).alias("words")), _STRIDE).drop("words")
+    if are_few := sum(map(_n_words, notices)) <= BROADCAST_WORDS:
+        # A window without a shingle of any notice is of no use, and one with a single such needs no signature.
+        vocabulary = ", ".join(f"{row.shingle}L" for row in shingles.select("shingle").distinct().collect())
+        shared = F.expr(" + ".join(f"if({name} IN ({vocabulary}), 1, 0)" for name in _SHINGLES))
+        windows = stored(windows.withColumn("shared", shared).where(F.col("shared") > 0), "license-windows")
+    else:
+        windows = stored(windows.withColumn("shared", F.lit(_WINDOW)), "license-windows")
 
+    def join(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+        return rows.join(F.broadcast(table), on) if are_few else lookup(rows, table.hint("merge"), on, KEY)
 
-def _all_shingles() -> Column:
-    return F.array_compact(F.transform("words", lambda _, at: _shingle(at)))
+    offsets = _banded(_with_windows(known, 1), bands).select("band", *sizes, F.col("at").alias("offset"))
+    signed = _banded(windows.where(F.col("shared") >= _MIN_SHARED), bands).select(*KEY, "at", "band")
+    blocks = _voted_blocks(join(signed, offsets, ["band"]), min_containment)
+    nearby = windows.withColumn("block", F.floor(F.col("at") / _BLOCK_WORDS)).join(blocks, [*KEY, "block"])
+    placed = nearby.select(*KEY, "notice", "at", F.posexplode(F.array(_SHINGLES)).alias("shift", "shingle"))
+    placed = placed.withColumn("at", F.col("at") + F.col("shift")).drop("shift")
+    hits = join(placed, shingles, ["notice", "shingle"]).distinct()
+    return _best_matches(_best_starts(_verified(hits, min_containment)))
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text.cast("string")), _SEPARATORS), "")
+
+
+def _shingle(words: Column, at: Column) -> Column:
+    """The hash of the two words from a position; null past the last."""
+    return F.when(at + 1 < F.size(words), F.xxhash64(F.get(words, at), F.get(words, at + 1)))
 
 
 def _with_windows(worded: DataFrame, stride: int) -> DataFrame:
     """A row for each window: where it is ``at``, and its shingles ``s0``, ``s1`` and so on."""
     last = F.greatest(F.size("words") - _WINDOW + stride - 2, F.lit(0))
     placed = worded.withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
-    return placed.withColumns({f"s{n}": _shingle(F.col("at") + n) for n in range(_WINDOW)})
-
-
-def _text_windows(docs: DataFrame, vocabulary: list[int], reach: int) -> DataFrame:
-    """The windows that can be similar enough to a notice's, each with the words within ``reach``.
-
-    That takes two shingles of some notice, so the others need no signature.
-    """
-    windows = _with_windows(docs.select(*key_columns(), _words("text").alias("words")), _STRIDE)
-    shared = sum(F.when(F.col(f"s{n}").isin(vocabulary), 1).otherwise(0) for n in range(_WINDOW))
-    start = F.greatest(F.col("at") - reach, F.lit(0))
-    context = {"context_start": start, "context": F.slice("words", start + 1, 2 * reach)}
-    return windows.where(shared >= _MIN_SHARED).withColumns(context).drop("words")
+    return placed.withColumns({name: _shingle(F.col("words"), F.col("at") + n) for n, name in enumerate(_SHINGLES)})
 
 
 def _banded(windows: DataFrame, bands: int) -> DataFrame:
     """A row for each band of each window, with the hash of the band's minima."""
 
     def minimum(row: int) -> Column:
-        shingles = (F.col(f"s{n}") for n in range(_WINDOW))
-        return F.least(*(F.when(shingle.isNotNull(), F.xxhash64("band", F.lit(row), shingle)) for shingle in shingles))
+        return F.least(*(F.when(F.isnotnull(name), F.xxhash64("band", F.lit(row), name)) for name in _SHINGLES))
 
-    numbered = windows.withColumn("band", F.explode(F.lit(list(range(bands)))))
+    numbered = windows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     return numbered.withColumn("band", F.xxhash64(*map(minimum, range(_ROWS_PER_BAND))))
 
 
 def _notice_table(spark: SparkSession, notices: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(notice).alias("text")) for name, notice in notices))
-    table = spark.range(1, numPartitions=1).select(F.posexplode(rows).alias("notice", "row")).select("notice", "row.*")
-    return (
-        table.select("notice", "license", _words("text").alias("words"))
-        .withColumn("shingles", F.array_distinct(_all_shingles()))
+    """Each notice's ``words``, its distinct ``shingles`` in order, and the marked ones that are ``required``."""
+
+    def shingles_of(words: Column) -> Column:
+        return F.array_compact(F.transform(words, lambda _, at: _shingle(words, at)))
+
+    rows = F.from_json(F.lit(json.dumps(list(notices))), "array<array<string>>")
+    table = spark.range(1, numPartitions=1).select(F.posexplode(rows).alias("notice", "row"))
+    marked = F.transform(F.regexp_extract_all(F.col("row")[1], F.lit("«([^»]*)»")), _words)
+    required = F.array_distinct(F.flatten(F.transform(marked, shingles_of)))
+    table = table.withColumns({"license": F.col("row")[0], "words": _words(F.col("row")[1]), "required": required})
+    table = table.withColumn("shingles", F.array_distinct(shingles_of(F.col("words"))))
+    sizes = {f"n_{name}": F.size(name) for name in ("words", "shingles", "required")}
+    return table.withColumns({**sizes, "slack": F.floor(F.size("words") / 4) + _WINDOW}).drop("row")
+
+
+def _voted_blocks(collisions: DataFrame, min_containment: float) -> DataFrame:
+    """The blocks of each text in which a notice may lie. Votes for beginnings within its slack count together."""
+    begin = F.col("at") - F.col("offset")
+    lanes = collisions.groupBy(*KEY, "notice", "n_shingles", F.floor(begin / F.col("slack")).alias("lane")).agg(
+        F.count_distinct("at").alias("votes"),
+        F.min(begin - F.col("slack") - _WINDOW).alias("first"),
+        F.max(begin + F.col("slack") + F.col("n_words")).alias("last"),
     )
+    pooled = F.sum("votes").over(Window.partitionBy(*KEY, "notice").orderBy("lane").rangeBetween(-1, 1))
+    # At a containment of c, a share of 2c - 1 of a copy's windows still have three of their four shingles.
+    needed = F.floor(F.col("n_shingles") * (2 * min_containment - 1) / _STRIDE / _VOTE_MARGIN)
+    block = F.explode(F.sequence(F.floor(F.col("first") / _BLOCK_WORDS), F.floor(F.col("last") / _BLOCK_WORDS)))
+    voted = lanes.withColumn("votes", pooled).where(F.col("votes") >= needed)
+    return voted.select(*KEY, "notice", block.alias("block")).distinct()
 
 
-def _notice_bands(known: DataFrame, bands: int) -> DataFrame:
-    windows = _banded(_with_windows(known, 1), bands)
-    return windows.select("band", "notice", F.col("at").alias("offset"), F.size("words").alias("n_words"))
-
-
-def _verified(candidates: DataFrame, min_containment: float) -> DataFrame:
-    """The candidates that hold enough of their notice, cut down to the shortest stretches that hold as much."""
-
-    def length_from(shingle: Column, at: Column) -> Column:
-        rest = F.slice("own", at + 1, F.size("own"))
-        # An intersection is in the order of first occurrence, so its last shingle completes the stretch.
-        held = F.array_intersect(rest, "shingles")
-        length = F.array_position(rest, F.try_element_at(held, F.lit(-1))).cast("int") + 1
-        return F.when(F.array_contains("shingles", shingle) & (F.size(held) == F.col("n_held")), length)
-
-    shingled = candidates.withColumn("own", _all_shingles())
-    counted = shingled.withColumn("n_held", F.size(F.array_intersect("own", "shingles")))
-    enough = counted.withColumn("containment", F.col("n_held") / F.size("shingles"))
-    enough = enough.where(F.col("containment") >= min_containment)
-    stretches = enough.withColumn("lengths", F.transform("own", length_from))
-    stretches = stretches.select("*", F.posexplode("lengths").alias("at", "length"))
-    match = F.struct(
-        (F.col("first") + F.col("at")).alias("start"),
-        (F.col("first") + F.col("at") + F.col("length")).alias("stop"),
-        "license",
-        "containment",
-        # A notice that is pieced together from two neighbours has many more words than its own.
-        F.greatest(F.col("length") - F.col("n_words"), F.lit(0)).alias("excess"),
+def _verified(hits: DataFrame, min_containment: float) -> DataFrame:
+    """The match, if any, that starts at each place where a text has a shingle of a notice.
+
+    A hit counts for the starts from which it is within reach and the first of its kind. Adding up where
+    those ranges open and close gives the number of distinct shingles from every start.
+    """
+    before = F.lag("at", default=-1).over(Window.partitionBy(*KEY, "notice", "shingle").orderBy("at"))
+    opens = F.greatest(before + 1, F.col("at") + 2 - F.col("n_words") - F.col("slack"))
+    hits = hits.repartition(*KEY, "notice").withColumn("opens", opens)
+    events = hits.withColumn("change", F.explode(F.array(F.lit(1), F.lit(-1))))
+    is_start = F.col("change") < 0
+    order = F.when(is_start, F.col("at")).otherwise(F.col("opens")), is_start
+    earlier = Window.partitionBy(*KEY, "notice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    swept = events.withColumns(
+        {
+            "held": F.sum("change").over(earlier),
+            "held_required": F.sum(F.when(F.col("required"), F.col("change")).otherwise(0)).over(earlier),
+            "stop": F.max("at").over(earlier) + 2,
+        }
     )
-    return stretches.where(F.col("length") == F.array_min("lengths")).select(*KEY, match.alias("match"))
+    containment, missing = F.col("held") / F.col("n_shingles"), F.col("n_shingles") - F.col("held")
+    excess = F.greatest(F.col("stop") - F.col("at") - F.col("n_words"), F.lit(0))
+    # A match that begins with a late shingle of its notice has borrowed it from the text before.
+    displaced = F.greatest(F.col("place") - missing, F.lit(0))
+    score = F.struct((F.col("held") - missing - excess - displaced).alias("fit"), "n_required").alias("score")
+    about = score, containment.alias("containment"), F.array("license").alias("names")
+    enough = swept.where(is_start & (containment >= min_containment) & (F.col("held_required") == F.col("n_required")))
+    return enough.select(*KEY, "notice", F.struct(F.col("at").alias("start"), "stop", *about).alias("match"))
+
+
+def _best_starts(matches: DataFrame) -> DataFrame:
+    """A start that a later one of the same notice improves on would only push a neighbouring notice aside."""
+    best = F.max_by("match", F.struct("match.score", "match.start")).alias("match")
+    starts = matches.groupBy(*KEY, "notice", "match.stop").agg(best)
+    starts = starts.withColumn("next", F.lead("match").over(Window.partitionBy(*KEY, "notice").orderBy("match.start")))
+    return starts.where("next IS NULL OR next.start >= match.stop OR next.score < match.score")
 
 
 def _best_matches(verified: DataFrame) -> DataFrame:
     """Walk through each document's matches in order, and keep the better of any two that overlap."""
 
-    def merit(match: Column) -> Column:
-        length = match["stop"] - match["start"]
-        parts = match["containment"], -match["excess"], length, match["license"]
-        return F.struct(*(part.alias(name) for part, name in zip(parts, "abcd")))
-
     def add(kept: Column, match: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
+        shorter = F.when(match["stop"] - match["start"] < last["stop"] - last["start"], match).otherwise(last)
+        tied = shorter.withField("names", F.array_union(last["names"], match["names"]))
+        better = F.when(match["score"] > last["score"], match).otherwise(tied)
         apart = F.when(last.isNull() | (last["stop"] <= match["start"]), F.array_append(kept, match))
-        replaced = F.array_append(F.slice(kept, 1, F.size(kept) - 1), match)
-        return apart.when(merit(match) > merit(last), replaced).otherwise(kept)
+        replaced = F.array_append(F.slice(kept, 1, F.size(kept) - 1), better)
+        return apart.when(match["score"] >= last["score"], replaced).otherwise(kept)
+
+    def reported(match: Column) -> Column:
+        together = F.format_string("ambiguous(%s)", F.array_join(F.sort_array(match["names"]), ", "))
+        name = F.when(F.size(match["names"]) > 1, together).otherwise(match["names"][0])
+        fields = {"start": match["start"], "stop": match["stop"], "license": name, "containment": match["containment"]}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
 
-    in_order = verified.groupBy(*KEY).agg(F.array_sort(F.collect_set("match")).alias("matches"))
-    best = F.aggregate("matches", F.array().cast(_RIVALS), add)
-    return in_order.withColumn("matches", F.transform(best, lambda match: match.dropFields("excess")))
+    in_order = verified.groupBy(*KEY).agg(F.sort_array(F.collect_list("match")).alias("matches"))
+    return in_order.withColumn("matches", F.transform(F.aggregate("matches", F.array().cast(_RIVALS), add), reported))

@@ -1,9 +1,12 @@
+import random
 import re
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from daytide.llm.license_notices import LICENSE_NOTICES
+from daytide.llm import licenses
+from daytide.llm.license_notices import LICENSE_NOTICES, read_notices
 from daytide.llm.licenses import bands_needed, scan_licenses
 from tests.llm.corpora import ODD_ROWS, assert_carried, documents, prose, rows_of
 
@@ -50,19 +53,83 @@ def test_adjacent_notices_that_share_words_are_both_found(spark):
     assert [tuple(match.values()) for match in found["matches"]] == [(0, 8, "Apache-2.0", 1), (8, 13, "MIT", 1)]
 
 
+def needed_words(notice):
+    """All of a notice's words, unless it ends with shingles that it has had before."""
+    shingles = list(pairwise(re.findall(r"\w+", notice.lower())))
+    return max(map(shingles.index, shingles)) + 2
+
+
 def test_any_two_notices_in_a_row_keep_their_own_words(spark):
+    """All pairs of the usual wordings, and each of the others beside its closest relative."""
+    rare = r"SPDX|\.org|\A«CC |Generic|Unported|CC \S+ [23]|Library|Documentation"
+    usual = [(name, notice) for name, notice in LICENSE_NOTICES if not re.search(rare, notice) and len(notice) < 200]
     rows, expected = [], {}
-    for n, ((name, notice), (next_name, next_notice)) in enumerate(product(LICENSE_NOTICES, repeat=2)):
-        rows.append((n, text := f"{notice}. {next_notice}."))
-        middle, end = (len(re.findall(r"\w+", part)) for part in (notice, text))
-        expected[n] = [(0, middle, name, 1), (middle, end, next_name, 1)]
+    pairs = *product(usual, repeat=2), *pairwise(LICENSE_NOTICES)
+    for n, ((name, notice), (next_name, next_notice)) in enumerate(pairs):
+        rows.append((n, f"{notice}. {next_notice}."))
+        middle = len(re.findall(r"\w+", notice))
+        expected[n] = [(0, needed_words(notice), name, 1), (middle, middle + needed_words(next_notice), next_name, 1)]
     found = rows_of(scan_licenses(documents(spark, rows)))
     assert {row["doc_id"]: [tuple(match.values()) for match in row["matches"]] for row in found} == expected
 
 
+def test_relatives_of_a_license_are_told_apart(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation{}".format
+    expected = {
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["CC-BY-NC-SA-4.0"],
+        "(CC BY-NC-ND 3.0)": ["CC-BY-NC-ND-3.0"],
+        "Licensed under CC BY-XY-SA 4.0": [],
+        gnu("", "; either version 1, or any later"): ["GPL-1.0"],
+        gnu("Lesser ", "; version 2.1"): ["LGPL-2.1"],
+        gnu("", "; either version 9"): ["GPL"],
+        "made available under the terms of the Eclipse Public License 1.0": ["EPL-1.0"],
+        "Licensed under the Apache License, Version 1.0": [],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+    }
+    found = rows_of(scan_licenses(documents(spark, list(enumerate(expected)))))
+    assert {row["text"]: row["licenses"] for row in found} == expected
+
+
+def brute_force(text, notices):
+    """The highest containment of each notice in any stretch that is short enough, if it suffices."""
+    words, best = text.split(), {}
+    for name, notice in notices:
+        own, reach = set(pairwise(notice.split())), len(notice.split()) * 5 // 4 + 4
+        best[name] = max(len(own & set(pairwise(words[at : at + reach]))) for at in range(len(words))) / len(own)
+    return {name: containment for name, containment in best.items() if containment >= 0.8}
+
+
+@pytest.mark.parametrize("broadcast_words", [licenses.BROADCAST_WORDS, 0])
+def test_edited_copies_of_long_and_short_notices_against_brute_force(spark, tmp_path, monkeypatch, broadcast_words):
+    monkeypatch.setattr(licenses, "BROADCAST_WORDS", broadcast_words)
+    for size in (12, 60, 1500):
+        (tmp_path / f"made-up-{size}.txt").write_text(prose(size, size))
+    draw, notices = random.Random(0), read_notices(str(tmp_path))
+
+    def edited(notice, rate):
+        words = notice.split()
+        return " ".join(draw.choice(["", "x", f"x {word}"]) if draw.random() < rate else word for word in words)
+
+    copies = [edited(notice, percent / 100) for _, notice in notices for percent in range(0, 20, 2)]
+    rows = [(n, f"{prose(-n - 99, n, 'bb')} {copy} {prose(n, 9, 'bb')}") for n, copy in enumerate(copies)]
+    found = rows_of(scan_licenses(documents(spark, rows), notices).orderBy("doc_id"))
+    expected = [brute_force(text, notices) for _, text in rows]
+    assert [{match["license"] for match in row["matches"]} for row in found] == list(map(set, expected))
+    for row, best in zip(found, expected):
+        assert all(0.8 <= match["containment"] <= best[match["license"]] for match in row["matches"])
+    assert 10 < sum(map(len, expected)) < len(rows)
+
+
+def test_a_tie_is_reported_as_ambiguous(spark):
+    notices = [(name, f"{prose(1, 20)} {name}") for name in ("B", "A")]
+    assert rows_of(scan_licenses(documents(spark, [(1, prose(1, 20))]), notices))[0]["licenses"] == ["ambiguous(A, B)"]
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, *[(None, f"{prose(1, 20_000)} all rights reserved")] * 2]
-    scanned = scan_licenses(documents(spark, rows, clashing=True))
+    scanned = scan_licenses(documents(spark, rows, clashing=True).withColumn("licenses", F.lit("replaced")))
     assert_carried(found := rows_of(scanned), rows)
     assert sorted(row["licenses"] for row in found) == [[]] * len(ODD_ROWS) + [["Proprietary"]] * 2
 
