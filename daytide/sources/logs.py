@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from datetime import datetime
@@ -19,15 +20,17 @@ from daytide.session import empty_frame, never_broadcast
 from daytide.sources import listing
 from daytide.sources.files import FileSource
 from daytide.sources.manifests import logged_file
-from daytide.sources.storage import Folder, Journal
+from daytide.sources.storage import Folder, Journal, attempt_id
 
 _LOG_NAME = r"(\d+)(?:\.compact)?"
 _ENTRY = "path string, timestamp long, batchId long"
+_SOURCE_ENTRY = f"{_ENTRY}, source int"
+_HISTORY = "history"
 _SPAN = pa.schema([("batch_id", pa.int64()), ("after", pa.list_(pa.int64())), ("through", pa.list_(pa.int64()))])
 
 
 class Checkpoint:
-    """The checkpoint of a stream over one :class:`FileSource`. Spark's own files in it are only read.
+    """The checkpoint of a stream over one :class:`FileSource`. None of Spark's own files in it is ever changed.
 
     Each of Spark's sources in that stream numbers the groups of files that it hands out. A position
     in the checkpoint is the list of those offsets, with -1 for a source that has taken nothing. Spark
@@ -42,6 +45,9 @@ class Checkpoint:
         if not self._folder.exists("metadata"):
             raise ValueError(f"{self._folder.uri} is not the checkpoint of a stream that has run.")
 
+    def query_id(self) -> str:
+        return json.loads(self._folder.read("metadata"))["id"]
+
     def position_after(self, batch_id: int) -> list[int] | None:
         """How far the batches up to and including ``batch_id`` reach; ``None`` if that is no longer known."""
         if batch_id < 0:
@@ -87,6 +93,38 @@ class Checkpoint:
             if batch_id > indexed
         ]
 
+    def log_bytes(self) -> int:
+        """How much Spark loads into the driver at each start, and writes again every few batches."""
+        logs = (f"sources/{source}" for source in self._logged("sources"))
+        return sum(self._folder.size(f"{log}/{last}.compact") for log in logs for last in self._compactions(log)[-1:])
+
+    def _compactions(self, log: str) -> list[int]:
+        return sorted(offset for offset, name in self._logged(log).items() if name.endswith(".compact"))
+
+    def shorten_logs(self) -> None:
+        """Move the record of past files into a table, and have Spark's sources go on with empty logs.
+
+        They then know no file, so this is only for a stopped stream whose files are chosen for it, with every
+        batch finished. A log begins at its last compacted version, and an empty one is added here. The stream
+        keeps its state, and passes the added offsets in one batch without rows.
+        """
+        position, history = self.recorded_position(), self._history()
+        table = f"{_HISTORY}/entries/{attempt_id()}"
+        self._between(history["through"], position).write.parquet(f"{self._folder.uri}/{table}")
+        self._folder.publish(_HISTORY, {"through": position, "tables": [*history["tables"], table]})
+        usual = int(self._spark.conf.get("spark.sql.streaming.fileSource.log.compactInterval"))
+        for source, last in enumerate(position):
+            if known := self._compactions(log := f"sources/{source}"):
+                # Spark takes the interval from the last two compacted versions, and it must divide their number.
+                first_interval = known[-1] + 1 if (known[-1] + 1) % usual else usual
+                end = known[-1] + (known[-1] - known[-2] if known[1:] else first_interval)
+                for offset in range(last + 1, end):
+                    self._folder.create(f"{log}/{offset}", "v1")
+                self._folder.create(f"{log}/{end}.compact", "v1")
+
+    def _history(self) -> dict:
+        return self._folder.latest(_HISTORY) or {"through": [], "tables": []}
+
     def entries(self, first: int = 0, last: int | None = None) -> DataFrame:
         """``batch_id, path, modified_at`` of the files of a range of committed batches, by default all.
 
@@ -121,14 +159,20 @@ class Checkpoint:
         return files.where(F.col("chosen") | self._source.admits(F.col("path"))).drop("file", "chosen")
 
     def _between(self, after: Sequence[int], through: Sequence[int]) -> DataFrame:
-        ranges = enumerate(zip_longest(after, through, fillvalue=-1))
-        entries = [self._entries(source, low, high) for source, (low, high) in ranges if low < high]
-        return reduce(DataFrame.unionAll, entries) if entries else empty_frame(self._spark, f"{_ENTRY}, source int")
+        history, entries = self._history(), []
+        tables = [templates.escape(f"{self._folder.uri}/{table}") for table in history["tables"]]
+        for source, (low, high, moved) in enumerate(zip_longest(after, through, history["through"], fillvalue=-1)):
+            if low < min(high, moved):
+                old = self._spark.read.schema(_SOURCE_ENTRY).parquet(*tables)
+                entries.append(old.where(f"source = {source} AND batchId > {low} AND batchId <= {high}"))
+            if max(low, moved) < high:
+                entries.append(self._entries(source, max(low, moved), high))
+        return reduce(DataFrame.unionAll, entries) if entries else empty_frame(self._spark, _SOURCE_ENTRY)
 
     def _entries(self, source: int, after: int, through: int) -> DataFrame:
         names = self._logged(log := f"sources/{source}")
         # A compacted log repeats all entries before it, and those logs may be gone.
-        compacted = [offset for offset, name in names.items() if name.endswith(".compact")]
+        compacted = self._compactions(log)
         first = max([after + 1, *(offset for offset in compacted if offset <= through)])
         needed = range(first, through + 1) if first in names else [max(compacted)]
         paths = [templates.escape(f"{self._folder.uri}/{log}/{names[offset]}") for offset in needed]

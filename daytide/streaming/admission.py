@@ -111,6 +111,11 @@ class Admission:
     def is_new(self) -> bool:
         return self._version < 0
 
+    @property
+    def has_open_batch(self) -> bool:
+        """Whether a batch has been recorded but not finished."""
+        return self._state.plan is not None and self._state.plan.stop is not None
+
     def begin(self) -> None:
         """Save the empty state, so that this is no longer new."""
         self._save()

@@ -68,6 +68,9 @@ class IngestJob:
     carry ``run_at``, the time on ``clock`` at which they were taken. All progress is in the
     checkpoint, so a new job object, in a new process, goes on where the last one ended. It may have
     a wider schema, and another cap or age limit. ``metrics`` is a table for figures about each batch.
+
+    Spark's log of the files that a stream has read only ever grows. Once it exceeds ``max_log_bytes``,
+    it is moved into a table at the next start or rollover, which costs one batch without rows.
     """
 
     spark: SparkSession
@@ -77,6 +80,7 @@ class IngestJob:
     transform: Callable[..., DataFrame] | None = None
     clock: Clock = utc_now
     metrics: BatchMetrics | None = None
+    max_log_bytes: int = 64 << 20
     sources: tuple[FileSource, ...] = field(init=False, repr=False)
     _prepared: bool = field(default=False, init=False, repr=False)
 
@@ -159,19 +163,23 @@ class IngestJob:
     def relays(self, window_at: datetime, following: bool = False) -> dict[int, Relay]:
         """The sources, by their place, that need a relay for the next run. One that has had a relay keeps it.
 
-        A follower needs them all, as a sink may begin to write to its folders at any moment.
+        A follower needs them all, as a sink may begin to write to its folders at any moment. So does a
+        stream with a long log, which can be shortened only when something else remembers the files.
         """
-        relays = {}
+        relays, needs_all = {}, following or self.has_long_log()
         for place, source in enumerate(self.sources):
             options, has_one = source.options, Relay.home(self.spark, self.checkpoint, place).exists()
             chooses = options.selects_files or options.age_limit or source.inventory or source.scheme.is_table
             if options.needs_own_lookup:
                 if has_one or source.inventory:
                     raise ValueError("With cleanSource or basePath, a stream must list for itself from its start.")
-            elif has_one or following or chooses or source.sink_logs(self.spark, window_at):
+            elif has_one or needs_all or chooses or source.sink_logs(self.spark, window_at):
                 relays[place] = Relay(self.spark, source, self.checkpoint, place, self.clock)
         return relays
 
+    def has_long_log(self) -> bool:
+        return self.recorded.log_bytes() > self.max_log_bytes
+
     def shaped(self, frames: Sequence[DataFrame], run_at: Column) -> DataFrame:
         """What the sink gets for these rows of the sources."""
         pairs = zip(self.sources, frames)
@@ -245,7 +253,8 @@ class RunningQuery:
                 rows = self._recorder.observe(rows, job.recorded)
                 job.spark.streams.addListener(self._recorder)
                 undo.callback(job.spark.streams.removeListener, self._recorder)
-            job.recorded.index_batches()
+            self._tidy_checkpoint()
+            self._has_own_work = bool(relays) and job.recorded.committed_position() != job.recorded.recorded_position()
             writer = job.writer(rows, job.clock if ending else lambda: started).trigger(**trigger)
             with settings(job.spark, stream_defaults(job.spark) | _MANIFEST_PAUSE, required=_ONE_WRITER):
                 self.query: StreamingQuery = writer.start()
@@ -256,6 +265,15 @@ class RunningQuery:
         # A query that stops by itself lists once, before its first trigger, where Spark does not time it.
         self._listed_since = utc_now() if "availableNow" in trigger else None
 
+    def _tidy_checkpoint(self) -> None:
+        job, recorded = self._job, self._job.recorded
+        recorded.index_batches()
+        if self.lists_itself or any(relay.admission.has_open_batch for relay in self._relays):
+            return
+        if job.has_long_log() and recorded.committed_position() == recorded.recorded_position():
+            if not any(query.id == recorded.query_id() for query in job.spark.streams.active):
+                recorded.shorten_logs()
+
     def __enter__(self) -> RunningQuery:
         return self
 
@@ -270,6 +288,9 @@ class RunningQuery:
         queues, written = {relay: relay.admission.batches(window_at, single) for relay in self._relays}, []
         if self._recorder:
             self._recorder.polled_at = self._job.clock()
+        # What the query has begun on its own, such as a batch from before its relay, is no part of the next batch.
+        if self._relays and not self._has_settled and self._has_own_work:
+            self.settle()
         while not self._ending.is_set():
             due = {relay: batch for relay, queue in queues.items() if (batch := next(queue, None))}
             # All entries are made before any is shown, so that the sources mostly share a batch.
@@ -280,7 +301,7 @@ class RunningQuery:
             written += self.report(sum(relay.listing_ms for relay in due))
             for relay, batch in due.items():
                 relay.finish(batch)
-        # Even with nothing new, the query may be redoing a batch from before its relay.
+        # Even with nothing new, a query that cannot start should say so.
         if self._relays and not self._has_settled:
             self.settle()
         return written
@@ -414,7 +435,9 @@ class Follower:
             if has_moved := (positions := self._positions_at(now)) != self._positions:
                 self._move(now)
                 self._window_at, self._positions = now, positions
-            if isinstance(job.sink, FolderSink) and job.sink.position(now) != job.sink.position(self._opened_at):
+            sink = job.sink
+            has_new_folder = isinstance(sink, FolderSink) and sink.position(now) != sink.position(self._opened_at)
+            if has_new_folder or (has_moved and job.has_long_log()):
                 self._close()
                 self._open(now)
             if any(source.sink_logs(job.spark, now) for source in self._running.lists_itself):

@@ -145,3 +145,17 @@ def test_a_dated_sink_repeats_no_batch_when_a_crash_meets_a_new_day(spark, landi
                     commit.unlink()
         by_day = [values(spark.read.parquet(f"{landing.output}/2024-03-0{day}")) for day in (2, 3, 4)]
         assert by_day == [[0], [1], [2, 3]] and values(job.output()) == [0, 1, 2, 3]
+
+
+def test_a_long_log_is_handed_over_without_losing_state_batches_or_the_memory_of_files(spark, landing):
+    sink = TableSink(landing.output, output_mode="update")
+    job = make_job(spark, landing, lambda rows: rows.agg(F.sum("id").alias("id")), sink, maxFileAge=NO_AGE_LIMIT)
+    job, paths = replace(job, max_log_bytes=len("v1")), []
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": 2}):
+        for number in range(4):
+            paths.append(landing.put_ids("03/01", f"f{number}", 2**number))
+            job.run()
+    assert batches(job) == [[1], [3], [3], [7], [15]]
+    assert bag(job.past_files().select("batch_id", "path")) == bag(list(zip((0, 1, 3, 4), paths)))
+    log = Path(landing.checkpoint, "sources", "0", "5.compact").read_text()
+    assert [path for path in paths if path in log] == paths[2:]
