@@ -34,8 +34,7 @@ _BLOCK_WORDS = 32
 _VOTE_MARGIN = 4
 _SHINGLES = [f"s{n}" for n in range(_WINDOW)]
 _MATCHES = "array<struct<start:int,stop:int,license:string,containment:double>>"
-_SCORE = "struct<fit:long,n_required:int>"
-_RIVALS = f"array<struct<start:int,stop:int,score:{_SCORE},containment:double,names:array<string>>>"
+_FIELDS = ("start", "stop", "license", "containment")
 
 
 def bands_needed(miss_probability: float) -> int:
@@ -97,7 +96,7 @@ def _matches(docs: DataFrame, notices: Sequence[tuple[str, str]], min_containmen
     placed = nearby.select(*KEY, "notice", "at", F.posexplode(F.array(_SHINGLES)).alias("shift", "shingle"))
     placed = placed.withColumn("at", F.col("at") + F.col("shift")).drop("shift")
     hits = join(placed, shingles, ["notice", "shingle"]).distinct()
-    return _best_matches(_best_starts(_verified(hits, min_containment)))
+    return _best_matches(_verified(hits, min_containment))
 
 
 def _words(text: Column) -> Column:
@@ -183,36 +182,34 @@ def _verified(hits: DataFrame, min_containment: float) -> DataFrame:
     # A match that begins with a late shingle of its notice has borrowed it from the text before.
     displaced = F.greatest(F.col("place") - missing, F.lit(0))
     score = F.struct((F.col("held") - missing - excess - displaced).alias("fit"), "n_required").alias("score")
-    about = score, containment.alias("containment"), F.array("license").alias("names")
     enough = swept.where(is_start & (containment >= min_containment) & (F.col("held_required") == F.col("n_required")))
-    return enough.select(*KEY, "notice", F.struct(F.col("at").alias("start"), "stop", *about).alias("match"))
+    return enough.select(*KEY, score, F.col("at").alias("start"), "stop", "license", containment.alias("containment"))
 
 
-def _best_starts(matches: DataFrame) -> DataFrame:
-    """A start that a later one of the same notice improves on would only push a neighbouring notice aside."""
-    best = F.max_by("match", F.struct("match.score", "match.start")).alias("match")
-    starts = matches.groupBy(*KEY, "notice", "match.stop").agg(best)
-    starts = starts.withColumn("next", F.lead("match").over(Window.partitionBy(*KEY, "notice").orderBy("match.start")))
-    return starts.where("next IS NULL OR next.start >= match.stop OR next.score < match.score")
+def _best_matches(matches: DataFrame) -> DataFrame:
+    """In each run of overlapping matches, go from the best to the worst and keep those that still have room."""
+    in_order = Window.partitionBy(*KEY).orderBy("start")
+    reached = F.max("stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    runs = matches.withColumn("begins_run", F.col("start") >= F.coalesce(reached, F.lit(0)))
+    runs = runs.withColumn("run", F.count_if("begins_run").over(in_order))
+    rival = F.struct("score", (F.col("start") - F.col("stop")).alias("brevity"), *_FIELDS)
+    runs = runs.groupBy(*KEY, "run").agg(F.sort_array(F.collect_list(rival), asc=False).alias("rivals"))
 
-
-def _best_matches(verified: DataFrame) -> DataFrame:
-    """Walk through each document's matches in order, and keep the better of any two that overlap."""
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["stop"]) & (b["start"] < a["stop"])
 
     def add(kept: Column, match: Column) -> Column:
-        last = F.try_element_at(kept, F.lit(-1))
-        shorter = F.when(match["stop"] - match["start"] < last["stop"] - last["start"], match).otherwise(last)
-        tied = shorter.withField("names", F.array_union(last["names"], match["names"]))
-        better = F.when(match["score"] > last["score"], match).otherwise(tied)
-        apart = F.when(last.isNull() | (last["stop"] <= match["start"]), F.array_append(kept, match))
-        replaced = F.array_append(F.slice(kept, 1, F.size(kept) - 1), better)
-        return apart.when(match["score"] >= last["score"], replaced).otherwise(kept)
+        return F.when(F.exists(kept, lambda other: overlap(match, other)), kept).otherwise(F.array_append(kept, match))
 
     def reported(match: Column) -> Column:
-        together = F.format_string("ambiguous(%s)", F.array_join(F.sort_array(match["names"]), ", "))
-        name = F.when(F.size(match["names"]) > 1, together).otherwise(match["names"][0])
-        fields = {"start": match["start"], "stop": match["stop"], "license": name, "containment": match["containment"]}
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
+        def could_replace(rival: Column) -> Column:
+            in_its_way = F.filter("best", lambda kept: overlap(kept, rival))
+            return (rival["score"] == match["score"]) & (in_its_way == F.array(match))
+
+        names = F.sort_array(F.array_distinct(F.filter("rivals", could_replace)["license"]))
+        name = F.when(F.size(names) > 1, F.format_string("ambiguous(%s)", F.array_join(names, ", ")))
+        return match.withField("license", name.otherwise(match["license"])).dropFields("score", "brevity")
 
-    in_order = verified.groupBy(*KEY).agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    return in_order.withColumn("matches", F.transform(F.aggregate("matches", F.array().cast(_RIVALS), add), reported))
+    best = runs.withColumn("best", F.aggregate("rivals", F.slice("rivals", 1, 1), add))
+    best = best.withColumn("best", F.transform("best", reported))
+    return best.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("best"))).alias("matches"))
