@@ -1,4 +1,4 @@
-"""Operators that prepare a text corpus for training: filtering, deduplication, tokenizing and packing.
+"""Operators that prepare a text corpus for training: filtering, deduplication, packing, mining and manifests.
 
 Unless it says otherwise, an operator takes a DataFrame with an integer ``doc_id`` and a string
 ``text``, and all of them treat odd input alike:

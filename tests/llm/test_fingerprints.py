@@ -1,6 +1,9 @@
+import string
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daytide.llm.fingerprints import MAX_CHUNKS, edit_distance, fingerprint_of, likeness, likeness_of, with_fingerprints
 from tests.llm.corpora import ODD_ROWS, assert_carried, documents, prose, rows_of
@@ -48,8 +51,30 @@ def test_the_last_byte_counts():
     assert len({fingerprint_of((text + end).encode()) for end in "abcdefgh"}) == 8
 
 
+def signature_byte_by_byte(text, block):
+    odd, alphabet = 0x9E3779B97F4A7C15, string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
+    signature, chunk = "", 0
+    for at in range(len(text)):
+        rolled = int.from_bytes(text[max(at - 6, 0) : at + 1].rjust(7, b"\0"), "little") * odd % 2**64
+        rolled = (rolled ^ rolled >> 29) * odd % 2**64
+        rolled ^= rolled >> 32
+        chunk += rolled
+        if rolled % block == block - 1 or at == len(text) - 1:
+            signature, chunk = signature + alphabet[chunk * odd % 2**64 >> 58], 0
+    return signature
+
+
+@pytest.mark.parametrize("n_words", [0, 1, 30, 400])
+def test_fingerprints_equal_those_made_byte_by_byte(n_words):
+    text, block = prose(n_words, n_words, "cc").encode(), 2
+    while len(signature_byte_by_byte(text, block)) > MAX_CHUNKS:
+        block *= 2
+    signatures = (signature_byte_by_byte(text, block << level) for level in range(3))
+    assert fingerprint_of(text) == ":".join([str(block), *signatures])
+
+
 def test_odd_rows(spark):
-    found = rows_of(with_fingerprints(documents(spark, ODD_ROWS, clashing=True)))
+    found = rows_of(with_fingerprints(documents(spark, ODD_ROWS, clashing=True).withColumn("fingerprint", F.lit(0))))
     assert_carried(found, ODD_ROWS)
     assert all(row["fingerprint"] == fingerprint_of((row["text"] or "").encode()) for row in found)
     assert rows_of(with_fingerprints(documents(spark, []))) == []

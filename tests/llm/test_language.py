@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,30 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
     held_out = rows_of(found.where("held_out").select("lang", "lang_pred"))
     assert 200 < len(held_out) < 300
     assert sum(row["lang"] == row["lang_pred"] for row in held_out) >= 0.99 * len(held_out)
+
+
+def shares_byte_by_byte(network, text):
+    data, weights, totals = list(text.encode()), network.weights, 0
+    padded = data + [256] * (network.window + network.reach)
+    for start in range(0, len(data), network.window):
+        grams = (padded[at : at + network.reach] for at in range(start, start + network.window))
+        responses = [weights["embedding"][gram].ravel() @ weights["filters"] for gram in grams]
+        features = np.maximum(np.max(responses, axis=0) + weights["filter_bias"], 0)
+        odds = np.exp((features @ weights["output"] + weights["output_bias"]).astype(float))
+        n_letters = sum(byte > 127 or chr(byte).isalpha() for byte in data[start : start + network.window])
+        totals = totals + n_letters * odds / odds.sum()
+    return totals / totals.sum()
+
+
+def test_batched_predictions_equal_a_pass_byte_by_byte(model):
+    texts = ["k", prose(1, 3, "cc") + " 12" * 40, *(f"{prose(n, 30 - n)} {prose(n, n, 'bb')}" for n in range(5, 25, 4))]
+    for text, found in zip(texts, model.predict(pa.array(map(str.encode, texts))).to_pylist(), strict=True):
+        shares = shares_byte_by_byte(model.network, text)
+        assert found == {"lang_pred": model.languages[shares.argmax()], "score": pytest.approx(shares.max(), abs=1e-4)}
+
+
+def test_of_tied_languages_the_first_wins():
+    undecided = ByteNetwork(2)
+    undecided.weights["output"][:] = 0
+    found = language.LanguageModel(("aa", "bb"), undecided).predict(pa.array([b"text"]))
+    assert found.to_pylist() == [{"lang_pred": "aa", "score": 0.5}]

@@ -100,7 +100,7 @@ def test_a_hot_group_among_documents_with_a_common_passage(spark):
 
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 99)), (2, prose(2, 100))]
-    docs = documents(spark, rows, clashing=True)
+    docs = documents(spark, rows, clashing=True).selectExpr("*", "'old' AS component_id")
     assert_carried(found := rows_of(near_duplicate_groups(docs)), rows)
     assert [(row["text"], row["component_id"]) for row in found if not row["kept"]] == [(prose(1, 60), 1)]
     kept = rows_of(drop_near_duplicates(docs))

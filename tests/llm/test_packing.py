@@ -61,6 +61,25 @@ def test_the_islands_beat_best_fit_decreasing(spark):
     assert 60 <= count_sequences(found, 1000) <= greedy - 3
 
 
+def fewest_bins(lengths, capacity, loads=()):
+    """Tries each piece in every bin so far and in a new one."""
+    if not lengths:
+        return len(loads)
+    choices = {tuple(sorted((*loads[:at], load + lengths[0], *loads[at + 1 :]))) for at, load in enumerate((*loads, 0))}
+    return min(fewest_bins(lengths[1:], capacity, own) for own in choices if own[-1] <= capacity)
+
+
+def test_small_pools_against_trying_everything():
+    """The search is a heuristic: it mostly finds the fewest bins, and otherwise needs one more."""
+    search, draw, spare_bins = packing.Search(), np.random.default_rng(0), []
+    hard = [[15, 15, 20, 20, 25, 30, 35, 40], [30, 30, 30, 30, 40, 40]]
+    for lengths in (*hard, *np.sort(draw.integers(15, 60, (20, 8))).tolist()):
+        island = Island(np.array(lengths, np.int32), 100, [0])
+        population = island.evolve(island.founders(search.population), search.population, search.generations)
+        spare_bins.append(min(len(set(own)) for own in population) - fewest_bins(lengths, 100))
+    assert set(spare_bins) <= {0, 1} and spare_bins.count(0) >= 0.9 * len(spare_bins)
+
+
 def test_odd_rows_in_several_pools(spark):
     rows = [*ODD_ROWS, *((n, "a " * n) for n in range(60, 68)), *[(1, "tie")] * 40]
     pieces = packing.cut_pieces(documents(spark, rows, clashing=True), WORDS, capacity=64)

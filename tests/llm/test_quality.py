@@ -1,3 +1,9 @@
+import random
+import re
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from daytide.llm import quality, queries
 from daytide.llm.quality_sql import TEXT_STATISTICS
 from tests.compare import assert_same, duck
@@ -43,6 +49,26 @@ def test_lines_go_by_their_frequency_on_one_host(spark):
     )
 
 
+def test_verdicts_against_brute_force_with_a_hot_host(spark):
+    def normalised(line):
+        return re.sub(r"\d", "0", re.sub("[ ,]", "", line.lower()))
+
+    def line():
+        text = f"{prose(int(draw.expovariate(0.03)), 6)}{draw.choice(['', ','])} {draw.randrange(10)}"
+        return draw.choice([text, text.upper()])
+
+    draw, hosts = random.Random(0), ["hot"] * 150 + [None] * 5 + [f"small{n // 4}" for n in range(80)]
+    rows = [(n, "\n".join(line() for _ in range(draw.randint(1, 12))), None, host) for n, host in enumerate(hosts)]
+    holders = Counter((host, own) for _, text, _, host in rows for own in set(map(normalised, text.split("\n"))))
+    frequent = {key for key, n in holders.items() if n > 20 or (n >= 3 and n > hosts.count(key[0]) / 2)}
+    found = rows_of(quality.apply_quality_rules(documents(spark, rows).withColumn("kept", F.lit("replaced"))))
+    for row in found:
+        clean = "\n".join(own for own in row["text"].split("\n") if (row["source"], normalised(own)) not in frequent)
+        has_enough = len(clean.split()) >= max(10, len(row["text"].split()) / 2)
+        assert (row["clean_text"], row["kept"]) == (clean, has_enough and not row["base_failed"])
+    assert len(found) == len(rows) and {row["kept"] for row in found if not row["base_failed"]} == {True, False}
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, *[(1, prose(1, 20))] * 30]
     found = rows_of(quality.apply_quality_rules(documents(spark, rows, clashing=True)))

@@ -66,7 +66,7 @@ def test_the_threshold_and_the_white_space(spark):
 
 def test_odd_and_periodic_rows(spark):
     rows = [*ODD_ROWS, (1, "a " * 35), (2, "b " * 36), (3, "c d e " * 400), (4, f"{prose(4, 50)} x {prose(4, 50)}")]
-    found = rows_of(remove_repeats(documents(spark, rows, clashing=True)))
+    found = rows_of(remove_repeats(documents(spark, rows, clashing=True).selectExpr("*", "'old' AS n_removed")))
     assert_carried(found, rows)
     assert_brute_force(found, rows, 35)
     assert {row["doc_id"] for row in found if row["n_removed"]} == {2, 3, 4, 907}
