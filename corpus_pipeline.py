@@ -4,6 +4,8 @@ Each stage reads all that the one before it kept, from a Parquet table in the sh
 failure never costs more than one stage. All but the last return the columns that they were given.
 A stage that changes a text updates its ``n_chars``, and drops a document that it leaves no word.
 Null and empty texts go in the first stage and repeated rows in the third; an empty table stays empty.
+A very long text is read whole, and cut only into the last stage's pieces. Of near copies the least id stays,
+and of equal ids one row. Other columns pass through unchanged, whatever their names.
 
     spark-submit corpus_pipeline.py FOLDER_WITH_DOCUMENTS OUTPUT
 """
