@@ -1,13 +1,15 @@
 """Groups of near-duplicate documents, by banded MinHash with star-shaped candidate edges.
 
 Documents with equal shingle sets become one node first, so exact copies cost nothing further. In
-each bucket of each band, every node is paired only with the bucket's least node: n members give
-n - 1 candidates. These are confirmed on the full sets and joined into components.
+each bucket of each band, every node is paired only with the bucket's smallest set, which has
+the least of its own beside what they share: n members give n - 1 candidates. These are confirmed on the
+full sets and joined into components.
 
 A star can miss two members that resemble each other but not its centre. So wherever a bucket still
-spans several components, each member outside the largest becomes a centre too. These stars are
-checked block by block inside tasks, which give out only the links that join two components. No
-bucket is capped or passed over.
+spans several components, each member outside the largest becomes a centre too, unless too few
+of its shingles occur in any other component. That spares texts which only share a long passage. The
+other stars are checked block by block inside tasks, which give out only the links that join two
+components. No bucket is capped or passed over.
 """
 
 from __future__ import annotations
@@ -61,6 +63,9 @@ class Similarity:
     def sizes_allow(self, a: Column | np.ndarray, b: Column | np.ndarray) -> Column | np.ndarray:
         return (100 * a >= self.percent * b) & (100 * b >= self.percent * a)
 
+    def overlap_suffices(self, common: Column, a: Column, b: Column) -> Column:
+        return 100 * common >= self.percent * (a + b - common)
+
     def fewest_equal_bins(self) -> float:
         """A linked pair has fewer far more rarely than it misses all bands."""
         bins, share = self.bands * BINS_PER_BAND, self.percent / 100
@@ -132,7 +137,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, component`` for the nodes that are linked with another."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"))
     members = stored(lookup(members, buckets.where(F.col("size") > 1).drop("size"), ["bucket"], ["node"]), "members")
     candidates = nodes.join(members.select("node").distinct(), "node").select("node", "n_shingles", "bands", "rank.*")
     candidates = candidates.join(texts, list(KEY)).dropDuplicates(list(KEY)).select(
@@ -140,7 +145,10 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     )
     candidates = stored(candidates, "candidates")
 
-    stars = members.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
+    sized = members.join(candidates.select("node", "n_shingles"), "node").groupBy("bucket")
+    centres = sized.agg(F.min(F.struct("n_shingles", "node"))["node"].alias("centre"))
+    stars = lookup(members, centres, ["bucket"], ["node"])
+    stars = stars.where(F.col("node") != F.col("centre")).select("node", "centre").distinct()
     components = stored(_connected(_confirmed(stars, candidates.select("node", "text"), similarity)), "components")
     placed = (
         members.join(components, "node", "left")
@@ -203,6 +211,7 @@ def _missed_links(members: DataFrame, candidates: DataFrame, similarity: Similar
     cores = mixed.where(F.col("n_parts") > 1).select("bucket", F.col("largest.component").alias("core"))
     around = lookup(members, cores, ["bucket"], ["node"]).drop("bucket").distinct()
     around = stored(around.join(candidates.select("node", "n_shingles"), "node"), "around-cores")
+    around = stored(_able_to_link(around, candidates, similarity), "linkable")
 
     is_outside = F.col("component") != F.col("core")
     sizes = around.groupBy("core").agg(
@@ -229,6 +238,29 @@ def _missed_links(members: DataFrame, candidates: DataFrame, similarity: Similar
     return stored(tiled.mapInArrow(lambda batches: _joining_links(batches, similarity), _LINKS), "missed-links")
 
 
+def _able_to_link(around: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the nodes that cannot be linked with any other component around their core.
+
+    At best, a node shares all shingles that its component has in common with others, and does so with
+    the smallest set there. Hashes that collide only make that look better, so no link is lost.
+    """
+
+    def shingle_rows(batch: pa.RecordBatch) -> dict[str, object]:
+        sets = list(hashed_shingles(batch["text"], similarity.shingle_words))
+        owners = np.repeat(batch["component"].to_numpy(), [len(hashes) for hashes in sets])
+        return {"component": owners, "shingle": np.concatenate(sets).view(np.int64)}
+
+    texts = around.select("node", "component").distinct().join(candidates, "node").select("component", "text")
+    held = map_texts(texts, shingle_rows, "component long, shingle long").distinct()
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("component"))
+    counted = held.selectExpr("component", "1 AS n").unionAll(holders.where("n = 1").selectExpr("component", "-1"))
+    shared = counted.groupBy("component").agg(F.sum("n").alias("n_shared"))
+    smallest = around.groupBy("core").agg(F.min("n_shingles").alias("smallest"))
+    bounded = lookup(lookup(around, shared, ["component"], ["node"]), smallest, ["core"], ["node"])
+    may_link = similarity.overlap_suffices(F.least("n_shared", "n_shingles"), F.col("n_shingles"), F.col("smallest"))
+    return bounded.where(may_link).select(around.columns)
+
+
 def _joining_links(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Sketches rule out most members, and the full sets decide on the others.
 

@@ -98,6 +98,23 @@ def test_a_hot_group_among_documents_with_a_common_passage(spark):
     assert groups(near_duplicate_groups(documents(spark, rows))) == brute_force(rows, 5)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    """Those with few words of their own are linked through the shortest. The others reach no tile."""
+    able_to_link, outsiders = near_duplicates._able_to_link, []
+
+    def counted(around, *others):
+        remaining = able_to_link(around, *others)
+        for own in (around, remaining):
+            outsiders.append(own.where("component != core").select("node").distinct().count())
+        return remaining
+
+    monkeypatch.setattr(near_duplicates, "_able_to_link", counted)
+    sizes = [60] * 150 + list(range(20, 35))
+    rows = [(n, " ".join([prose(0, 300), *(f"w{n}-{at}" for at in range(size))])) for n, size in enumerate(sizes)]
+    assert groups(near_duplicate_groups(documents(spark, rows))) == brute_force(rows, 5)
+    assert outsiders[0] > 140 and outsiders[1] <= 15
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 99)), (2, prose(2, 100))]
     docs = documents(spark, rows, clashing=True).selectExpr("*", "'old' AS component_id")
