@@ -99,6 +99,8 @@ def stream_defaults(spark: SparkSession) -> dict[str, object]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Idle polls are reported too, unless they follow each other faster than a slow listing could.
         "spark.sql.streaming.noDataProgressEventInterval": "2s",
+        # A query that has found nothing in its manifests looks again this soon. Object stores charge for each look.
+        "spark.sql.streaming.pollingDelay": "25ms" if on_one_machine(spark) else "500ms",
     }
     if on_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = task_slots(spark)

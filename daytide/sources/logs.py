@@ -72,6 +72,12 @@ class Checkpoint:
         sources = range(max(self._logged("sources"), default=-1) + 1)
         return [max(self._logged(f"sources/{source}"), default=-1) for source in sources]
 
+    def ends_with(self, entry: str) -> bool:
+        """Whether one of the sources has last recorded this entry of a manifest."""
+        name = json.loads(entry)["path"].rpartition("/")[2]
+        logs = {log: self._logged(log) for log in (f"sources/{source}" for source in self._logged("sources"))}
+        return any(f'/{name}"' in self._folder.read(f"{log}/{own[max(own)]}") for log, own in logs.items() if own)
+
     def batch_times(self, batch_id: int) -> tuple[int, int] | None:
         """When a recent batch was begun and committed, in milliseconds."""
         logs = f"offsets/{batch_id}", f"commits/{batch_id}"

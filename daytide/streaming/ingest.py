@@ -19,7 +19,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import cached_property
-from itertools import takewhile
+from itertools import takewhile, zip_longest
 
 from pyspark import InheritableThread
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,8 +39,6 @@ from daytide.streaming.metrics import BatchMetrics, MetricsRecorder
 from daytide.streaming.relay import Relay
 
 _ONE_WRITER = {"spark.sql.streaming.stopActiveRunOnRestart": "false"}
-# A query that only watches manifests looks again this soon when it has found nothing.
-_MANIFEST_PAUSE = {"spark.sql.streaming.pollingDelay": "50ms"}
 _AT_ONCE, _NO_SECOND_TRIGGER = "0 seconds", "36500 days"
 _STATUS_SECONDS = 0.02
 # Spark keeps the last hundred reports of a query, so they are fetched before that many can pass.
@@ -256,7 +254,7 @@ class RunningQuery:
             self._tidy_checkpoint()
             self._has_own_work = bool(relays) and job.recorded.committed_position() != job.recorded.recorded_position()
             writer = job.writer(rows, job.clock if ending else lambda: started).trigger(**trigger)
-            with settings(job.spark, stream_defaults(job.spark) | _MANIFEST_PAUSE, required=_ONE_WRITER):
+            with settings(job.spark, stream_defaults(job.spark), required=_ONE_WRITER):
                 self.query: StreamingQuery = writer.start()
             undo.callback(self._keep_records)
             undo.callback(self.query.stop)
@@ -294,9 +292,7 @@ class RunningQuery:
         while not self._ending.is_set():
             due = {relay: batch for relay, queue in queues.items() if (batch := next(queue, None))}
             # All entries are made before any is shown, so that the sources mostly share a batch.
-            for relay, entries in [(relay, relay.entries(batch)) for relay, batch in due.items()]:
-                relay.show(entries)
-            if not (due and self.settle()):
+            if not (due and self._write({relay: relay.entries(batch) for relay, batch in due.items()})):
                 break
             written += self.report(sum(relay.listing_ms for relay in due))
             for relay, batch in due.items():
@@ -306,6 +302,20 @@ class RunningQuery:
             self.settle()
         return written
 
+    def _write(self, entries: dict[Relay, list[str]]) -> bool:
+        """Show the query its next files, and say whether it has committed them before it was stopped."""
+        recorded = self._job.recorded
+        before = recorded.recorded_position()
+        for relay, own in entries.items():
+            relay.show(own)
+        if not self.settle():
+            return False
+        # Spark takes a manifest that it fails to open for an empty one. Files shown again are in its log already.
+        n_moved = sum(old < new for old, new in zip_longest(before, recorded.recorded_position(), fillvalue=-1))
+        if n_moved < len(entries) and not all(recorded.ends_with(own[0]) for own in entries.values()):
+            raise RuntimeError("The query has not taken the files that it was shown. They stay pending.")
+        return True
+
     def settle(self) -> bool:
         """Wait until all that the sources can see now is written. False if the query was stopped instead."""
         # The first wait can end on a trigger that began before this call; the second cannot.

@@ -20,9 +20,10 @@ from daytide.session import empty_frame, tune_session
 from daytide.sources.storage import Folder, attempt_id
 
 RUNS_PER_MERGE = 8
+FILES_PER_TASK = 1_000_000
 
 _ENTRY = "path string, modified_at timestamp, size_bytes long, place long, total long"
-_FILES_PER_TASK = 1_000_000
+_ORDER = ("modified_at", "path")
 _RUNS, _EXPIRED = "runs", "expired"
 # The day of a path without one. It sorts after all dates, and so it never expires.
 _UNDATED = "undated"
@@ -78,7 +79,8 @@ class Runs:
         day = F.coalesce(self._scheme.day_of(F.col("path")).cast("string"), F.lit(_UNDATED))
         days = "array_join(sort_array(collect_set(day)), ' ') AS days"
         figures = days, "count(*) AS n_files", "max(unix_millis(modified_at)) AS newest_ms"
-        entries = entries.coalesce(1 + at_most // _FILES_PER_TASK).withColumn("day", day)
+        entries, n_tasks = entries.withColumn("day", day), -(-at_most // FILES_PER_TASK)
+        entries = entries.repartitionByRange(n_tasks, "day", *_ORDER) if n_tasks > 1 else entries.coalesce(1)
         entries.observe(seen, *map(F.expr, figures)).write.partitionBy("day").parquet(f"{self._folder.uri}/{folder}")
         found = seen.get
         return Run(folder, found["days"].split(), found["n_files"], found["newest_ms"], tier)

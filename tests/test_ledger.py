@@ -18,7 +18,7 @@ from daytide.session import settings
 from daytide.sinks.tables import BatchTables
 from daytide.sources import listing
 from daytide.sources.storage import Folder
-from daytide.streaming import picked
+from daytide.streaming import memory, picked
 from daytide.streaming.admission import Admission
 from daytide.streaming.monitor import ListingLog
 from tests.compare import bag, tuples
@@ -33,7 +33,8 @@ def make_job(spark, landing, split=None, job_options=(), **options):
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_batches_are_cut_alike_whatever_the_partitions(spark, landing, seed):
+def test_batches_are_cut_alike_whatever_the_partitions(spark, landing, monkeypatch, seed):
+    monkeypatch.setattr(memory, "FILES_PER_TASK", 5 + 100 * seed)
     draw = random.Random(seed)
     sizes, cap, expected, used = draw.choices([0, 0, *range(10), 25], k=24), draw.randint(12, 24), [], None
     for number, size in enumerate(sizes):

@@ -113,6 +113,14 @@ def test_a_crash_around_a_batch_loses_and_repeats_nothing(spark, landing, monkey
     assert batches(job) == [[1, 2], [3]]
 
 
+def test_a_batch_that_spark_never_saw_is_not_counted_as_written(spark, landing, monkeypatch):
+    path, job = landing.put_ids("03/01", "f", 1), make_job(spark, landing)
+    monkeypatch.setattr(Relay, "show", lambda *_: None)
+    with pytest.raises(RuntimeError, match="stay pending"):
+        job.run()
+    assert values(job.pending(), "path") == [path]
+
+
 def test_one_query_outlives_a_sinks_first_commit_and_midnight(spark, landing):
     stage = f"{landing.root}/stage/{{YYYY}}{{MM}}{{DD}}"
     producer = make_job(spark, landing, sink=DatedFolderSink(stage, "json"), maxFileAge=NO_AGE_LIMIT)
