@@ -32,6 +32,7 @@ def local_session(name: str = "daytide", cpus: int = 8, memory: str = "8g", task
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cpus)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.cache.maxEntries", 1_000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
