@@ -46,7 +46,7 @@ class Windows:
     capacity: int = 1024
     n_open: int = 128
     max_padding: int = 4
-    fan_in: int = 64
+    fan_in: int = 8
 
     def __post_init__(self) -> None:
         if self.capacity < 1 or self.n_open < 1 or self.max_padding < 0 or self.fan_in < 2:
@@ -184,18 +184,20 @@ def pack_online(
 
     def merge(leftovers: DataFrame, first: int, last: int) -> DataFrame:
         """The packers from ``first`` to ``last`` hand on to new ones, which are numbered after them."""
-        is_final = last - first < windows.fan_in
+        n_heirs = (last - first) // windows.fan_in + 1
 
         def pack_leftovers(rows: pa.Table) -> pa.Table:
             packer = Packer(windows, rows["packer"][0].as_py(), with_ids)
             rows = rows.sort_by([("length", "descending"), *((name, "ascending") for name in Piece._fields)])
             for fields in zip(*(rows[name].to_pylist() for name in Piece._fields)):
                 packer.add(Piece(*fields))
-            (packer.finish if is_final else packer.hand_on)()
+            (packer.finish if n_heirs == 1 else packer.hand_on)()
             return pa.table(packer.take())
 
         heir = F.floor((F.col("packer") - first) / windows.fan_in) + last + 1
-        return leftovers.withColumn("packer", heir).groupBy("packer").applyInArrow(pack_leftovers, schema)
+        # Leftovers are small in bytes, so Spark would otherwise merge all heirs into one task.
+        apart = leftovers.withColumn("packer", heir).repartition(n_heirs, "packer")
+        return apart.groupBy("packer").applyInArrow(pack_leftovers, schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     is_left_over = F.col("sequence_id").isNull()
