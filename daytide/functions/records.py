@@ -72,8 +72,8 @@ def with_json_record(lines: DataFrame, schema: StructType, options: Mapping[str,
     """Add ``record``: a struct if ``line`` is exactly one JSON object (single quotes allowed), else null.
 
     A field of the wrong type is null and leaves the others intact. A text field takes any other value
-    as JSON, with numbers as they are written, so 12.50 gives "12.50". A line that fits the schema is
-    parsed once. Top-level timestamps stay text here; :func:`json_columns` reads them.
+    as JSON, with numbers as they are written, so 12.50 gives "12.50". Only a line in which one of these
+    may have happened is parsed again. Top-level timestamps stay text here; :func:`json_columns` reads them.
     """
     line = F.col("line")
     shape = StructType(

@@ -7,6 +7,7 @@ finished, even after its days have left the window. The driver sees only counts
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
@@ -33,6 +34,8 @@ CommitLog = Callable[[datetime], DataFrame]
 _FILE = ["path", "modified_at", "size_bytes"]
 _NEW_FILES = "count_if(is_new) AS n_files", "sum(size_bytes) FILTER (WHERE is_new) AS n_bytes"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Admitted:
@@ -56,6 +59,7 @@ class _Plan:
 
 @dataclass(frozen=True)
 class _State:
+    root: str
     next_batch: int = 0
     memory: Memory = field(default_factory=Memory)
     plan: _Plan | None = None
@@ -88,8 +92,11 @@ class Admission:
         folder, self._store = Folder(self.spark, self.root), Folder(self.spark, self.source.root)
         self._store.warn_of_unreadable_names()
         self._states, self._runs = Journal(folder, "states"), Runs(self.spark, folder, self.source.scheme)
-        self._version, self._state, self._listed_position = -1, _State(), None
+        self._version, self._state = -1, _State(self._store.uri)
+        self._listed_position, self._n_too_old = None, 0
         self._load(self._states.last())
+        if self._state.root != self._store.uri:
+            raise ValueError(f"This job remembers paths below {self._state.root}. Keep that root for a new template.")
 
     def _load(self, version: int) -> None:
         if version != self._version:
@@ -202,8 +209,8 @@ class Admission:
         with Scratch(self.spark, self.root) as scratch:
             judged = self._judged(window_at, memory, scratch.keep).persist()
             try:
-                figures = "count(*)", "any(is_new AND sink_log IS NOT NULL)", *_NEW_FILES
-                n_listed, has_logs, n_new, n_bytes = judged.selectExpr(*figures).first()
+                figures = "count(*)", "count_if(is_too_old)", "any(is_new AND sink_log IS NOT NULL)", *_NEW_FILES
+                n_listed, n_too_old, has_logs, n_new, n_bytes = judged.selectExpr(*figures).first()
                 new = judged.where("is_new")
                 if n_new and (has_logs or self.commit_log):
                     new = scratch.keep(self._committed(new, window_at))
@@ -213,6 +220,9 @@ class Admission:
             finally:
                 judged.unpersist()
         self._save(memory=memory.with_run(plan.run) if plan else memory, plan=plan)
+        if n_too_old > self._n_too_old:
+            log.warning("%d files in the window are never read, as maxFileAge makes them too old.", n_too_old)
+        self._n_too_old = n_too_old
         if self.on_listing:
             self.on_listing(listing)
         return plan is not None and plan.run.n_files < n_new
@@ -226,9 +236,13 @@ class Admission:
         return self._listed
 
     def _judged(self, window_at: datetime, memory: Memory, keep: Keep) -> DataFrame:
-        """The window's files and the inventory's, each with ``is_new``: neither taken nor too old."""
-        source, options = self.source, self.source.options
-        files, taken = self._listing(window_at, keep), self._runs.taken(memory, options.age_limit)
+        """The window's files and the inventory's, each with ``is_new``: neither taken nor too old.
+
+        Where days bound the memory, its old entries are read too. ``is_too_old`` then marks what is being lost.
+        """
+        source, options, is_bounded = self.source, self.source.options, memory.first_day > str(date.min)
+        files = self._listing(window_at, keep)
+        taken = self._runs.taken(memory, None if is_bounded else options.age_limit)
         if source.inventory:
             # Most of an inventory was taken long ago. The store is asked only about the rest.
             named = source.inventory().select("path").where(is_visible()).distinct().join(taken, "path", "left_anti")
@@ -236,12 +250,16 @@ class Admission:
             files = files.groupBy("path").agg(*(F.max(name).alias(name) for name in files.columns[1:]))
 
         identity = file_name("path") if options.flag("fileNameOnly") else F.col("path")
-        known, is_new = taken.select(identity.alias("known")).distinct(), F.isnull("known")
+        known = taken.groupBy(identity.alias("known")).agg(F.expr("max(unix_millis(modified_at)) AS known_ms"))
+        is_new, is_too_old = F.isnull("known"), F.lit(False)
         if (oldest_ms := memory.oldest_ms(options.age_limit)) is not None:
-            is_new &= F.unix_millis("modified_at") >= oldest_ms
+            is_recent = f"unix_millis(modified_at) >= {oldest_ms}"
+            is_new = F.expr(f"{is_recent} AND (known IS NULL OR known_ms < {oldest_ms})")
+            is_too_old = F.expr(f"{is_bounded} AND known IS NULL AND NOT {is_recent}")
         if not options.flag(READ_ODD_NAMES, True):
             is_new &= ~is_odd(file_name("path"))
-        return files.join(known, identity == F.col("known"), "left").select(*files.columns, is_new.alias("is_new"))
+        joined = files.join(known, identity == F.col("known"), "left")
+        return joined.select(*files.columns, is_new.alias("is_new"), is_too_old.alias("is_too_old"))
 
     def _committed(self, files: DataFrame, window_at: datetime) -> DataFrame:
         if self.commit_log:

@@ -200,8 +200,9 @@ def test_custom_paths_may_change_vanish_and_return(spark, landing):
 
 
 @pytest.mark.parametrize(("drain", "ids"), [(True, [1, 2, 3]), (False, [1, 3])])
-def test_a_follower_drains_the_old_window_before_it_rolls(spark, landing, drain, ids):
-    job, moves = make_job(spark, landing), []
+@pytest.mark.parametrize("lists_itself", [False, True])
+def test_a_follower_drains_the_old_window_before_it_rolls(spark, landing, drain, ids, lists_itself):
+    job, moves = make_job(spark, landing, landing.source(basePath=landing.root if lists_itself else None)), []
     landing.put_ids("02/29", "seen", 1)
     with job.follow("36500 days", drain, lambda *times: moves.append(times)) as follower:
         eventually(lambda: follower.query.lastProgress)

@@ -48,6 +48,16 @@ def test_a_poll_reads_no_expired_day_yet_keeps_the_default_age_limit(spark, land
     assert admit(spark, landing) == [] and landing.paths(landing.checkpoint) == stored
 
 
+def test_files_lost_to_the_age_limit_are_warned_of_and_a_new_root_is_refused(spark, landing, caplog):
+    landing.put_ids("03/01", "taken-though-old", modified=NOON - timedelta(days=8))
+    landing.put_ids("03/01", "newest")
+    admit(spark, landing)
+    landing.put_ids("03/01", "too-old", modified=NOON - timedelta(days=8))
+    assert admit(spark, landing) == [] and "1 files in the window are never read" in caplog.text
+    with pytest.raises(ValueError, match="Keep that root"):
+        Admission(spark, replace(landing.source(), root=f"{landing.root}/logs"), landing.checkpoint)
+
+
 def test_forgotten_days_are_recalled_for_a_wider_window_even_after_a_stop_at_midnight(spark, landing, monkeypatch):
     landing.put_ids("02/29", "taken")
     admit(spark, landing)

@@ -139,6 +139,16 @@ def test_one_query_outlives_a_sinks_first_commit_and_midnight(spark, landing):
     assert batches(consumer) == [[1], [2]]
 
 
+def test_a_follower_moves_its_dated_sink_at_that_sinks_midnight(spark, landing):
+    sink = DatedFolderSink(landing.output + "/{YYYY}{MM}{DD}", time_zone="+06:00")
+    with make_job(spark, landing, sink=sink).follow(interval=None) as follower:
+        for hour in (17, 18):
+            landing.set_time(f"2024-03-01 {hour}:00")
+            landing.put_ids("03/01", f"f{hour}", hour)
+            follower.catch_up()
+    assert [values(spark.read.parquet(f"{landing.output}/2024030{day}")) for day in (1, 2)] == [[17], [18]]
+
+
 def test_a_dated_sink_repeats_no_batch_when_a_crash_meets_a_new_day(spark, landing):
     sink = DatedFolderSink(landing.output + "/{YYYY}-{MM}-{DD}", time_zone="+13:00")
     job = make_job(spark, landing, sink=sink, maxFileAge=NO_AGE_LIMIT)
