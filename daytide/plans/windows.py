@@ -35,6 +35,10 @@ class PathScheme:
         """A value that changes whenever the window moves."""
         return None if self.is_table else self.patterns(at)
 
+    def folder(self) -> str:
+        """The deepest folder known to hold all that the scheme can list; empty for the root."""
+        return ""
+
     def covers(self, path: Column) -> Column:
         """False for a path that the scheme cannot list at any time."""
         return F.lit(True)
@@ -72,6 +76,9 @@ class DatedScheme(PathScheme):
     def depth(self) -> int | None:
         return templates.common_depth([self.template])
 
+    def folder(self) -> str:
+        return templates.literal_folder(self.template)
+
     def covers(self, path: Column) -> Column:
         return path_date(path, self._any_hour, descend=True).isNotNull()
 

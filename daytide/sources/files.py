@@ -92,8 +92,14 @@ class FileSource:
         return globs.source_glob(Folder(spark, self.root), self.scheme.patterns(at))
 
     def sink_logs(self, spark: SparkSession, at: Moment) -> list[str]:
-        """The commit logs, relative to the root, that streaming file sinks keep in the window's folders."""
-        return Folder(spark, self.root).folders_matching(f"{self.glob(spark, at)}/{SINK_LOG}")
+        """The commit logs, relative to the root, that streaming file sinks keep in or above the window's folders."""
+        inner = Folder(spark, self.root).folders_matching(f"{self.glob(spark, at)}/{SINK_LOG}")
+        return [*inner, outer] if (outer := self.outer_log(spark)) else inner
+
+    def outer_log(self, spark: SparkSession) -> str | None:
+        """The commit log of a sink whose partitions are the window's folders. It lies above them all."""
+        log = f"{self.scheme.folder()}/{SINK_LOG}".lstrip("/")
+        return log if Folder(spark, self.root).exists(log) else None
 
     def admits(self, path: Column, skip: int = 0) -> Column:
         """Drop what Spark lists but a pattern does not: hidden files, and subfolders unless asked for.
@@ -144,7 +150,7 @@ class FileSource:
         schema, root, at = self.declared_schema(), Folder(spark, self.root), at or utc_now()
         glob = self.glob(spark, at)
         self.options.warn_of_losses(self.scheme.span())
-        if root.folders_matching(f"{glob}/{SINK_LOG}"):
+        if self.sink_logs(spark, at):
             raise ValueError(SINK_CLEANUP_REFUSAL if self.options.cleanup != "off" else UNCOMMITTED_REFUSAL)
 
         # To Spark, a file that is pruned unread is taken: it would use a cap, age others and be cleaned up.

@@ -212,7 +212,7 @@ class Admission:
                 figures = "count(*)", "count_if(is_too_old)", "any(is_new AND sink_log IS NOT NULL)", *_NEW_FILES
                 n_listed, n_too_old, has_logs, n_new, n_bytes = judged.selectExpr(*figures).first()
                 new = judged.where("is_new")
-                if n_new and (has_logs or self.commit_log):
+                if n_new and (has_logs or self.commit_log or self.source.outer_log(self.spark)):
                     new = scratch.keep(self._committed(new, window_at))
                     n_new, n_bytes = new.selectExpr(*_NEW_FILES).first()
                 listing = Listing.report(at, n_listed, n_new, round(1000 * (time.monotonic() - started)))
@@ -264,6 +264,8 @@ class Admission:
     def _committed(self, files: DataFrame, window_at: datetime) -> DataFrame:
         if self.commit_log:
             return files.join(never_broadcast(self.commit_log(window_at)), "path", "left_semi")
+        if outer_log := self.source.outer_log(self.spark):
+            files = files.fillna(outer_log, "sink_log")
         return without_uncommitted(files, self._store.uri)
 
     def _plan(

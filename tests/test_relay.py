@@ -139,6 +139,16 @@ def test_one_query_outlives_a_sinks_first_commit_and_midnight(spark, landing):
     assert batches(consumer) == [[1], [2]]
 
 
+def test_the_log_above_a_sinks_daily_partitions_counts_too(spark, landing):
+    landing.put_ids("02/29", "f", 1), landing.put_ids("03/01", "f", 2)
+    make_job(spark, landing, sink=FolderSink(f"{landing.root}/out", "json", ["path_date"])).run()
+    landing.put("out/path_date=2024-03-01/part-of-a-failed-task.json", '{"id": 99}\n')
+    source = landing.source(maxFileAge=NO_AGE_LIMIT).with_window(template="out/path_date={YYYY}-{MM}-{DD}")
+    consumer = replace(make_job(spark, landing), source=source, checkpoint=f"{landing.checkpoint}-consumer")
+    consumer.run()
+    assert batches(consumer) == [[1, 2]]
+
+
 def test_a_follower_moves_its_dated_sink_at_that_sinks_midnight(spark, landing):
     sink = DatedFolderSink(landing.output + "/{YYYY}{MM}{DD}", time_zone="+06:00")
     with make_job(spark, landing, sink=sink).follow(interval=None) as follower:
