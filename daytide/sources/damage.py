@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from os.path import splitext
 
 import pyarrow as pa
 from pyarrow import orc, parquet
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daytide.sources.files import FileSource
-from daytide.sources.listing import spread, visit_store
-from daytide.sources.storage import Folder
+from daytide.sources.hadoop import store_calls
+from daytide.sources.listing import spread, with_uri
+from daytide.sources.storage import Folder, open_store
 
 NO_LONGER_THERE = "The file no longer exists."
+MAX_FETCHED_BYTES = 1 << 27
+"""Hadoop fetches a file of up to this size whole. Arrow streams a larger one, and needs its own access to the store."""
 
 _READ_BYTES = 1 << 20
+# Arrow's codecs by file suffix. Hadoop frames LZ4 and Snappy in its own way, so those files cannot be judged here.
+_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
+_Opener = Callable[[], pa.NativeFile]
 
 
 def damaged_files(paths: DataFrame, source: FileSource) -> DataFrame:
@@ -24,37 +33,51 @@ def damaged_files(paths: DataFrame, source: FileSource) -> DataFrame:
     Parquet and ORC files are decoded, and other formats decompressed. An empty file is sound. A
     store that does not deliver the bytes raises its error, since the file may be fine.
     """
-    file_format = source.format.lower()
-
-    def examine(store: FileSystem, base: str, path: str) -> Iterator[tuple]:
-        entry = store.get_file_info(f"{base}/{path}")
-        if not entry.is_file:
-            yield path, NO_LONGER_THERE
-        elif entry.size:
-            try:
-                _decode(store, entry.path, file_format)
-            except (pa.ArrowInvalid, OSError) as error:
-                _read_through(store, entry.path, compression=None)
-                yield path, str(error)
-
-    root = Folder(paths.sparkSession, source.root).uri
-    return visit_store(spread(paths.select("path")), root, examine, "path string, error string")
-
-
-def _decode(store: FileSystem, path: str, file_format: str) -> None:
-    if file_format not in ("parquet", "orc"):
-        return _read_through(store, path, compression="detect")
-    with store.open_input_file(path) as file:
-        if file_format == "parquet":
-            for _ in parquet.ParquetFile(file).iter_batches():
-                continue
-        else:
-            stripes = orc.ORCFile(file)
-            for number in range(stripes.nstripes):
-                stripes.read_stripe(number)
-
-
-def _read_through(store: FileSystem, path: str, compression: str | None) -> None:
-    with store.open_input_stream(path, compression=compression) as stream:
-        while stream.read(_READ_BYTES):
+    file_format, root = source.format.lower(), Folder(paths.sparkSession, source.root).uri
+    calls = store_calls(paths.sparkSession, root)
+
+    def error_of(path: str, size: int | None, content: pa.BinaryScalar) -> str | None:
+        if not size:
+            return NO_LONGER_THERE if size is None else None
+        if content.is_valid:
+            return _decoding_error(partial(pa.BufferReader, content.as_buffer()), path, file_format)
+        store, base = open_store(root)
+        return _decoding_error(partial(store.open_input_file, f"{base}/{path}"), path, file_format)
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            errors = map(error_of, batch["path"].to_pylist(), batch["size"].to_pylist(), batch["content"])
+            yield pa.record_batch([batch["path"], pa.array(list(errors), pa.string())], names=["path", "error"])
+
+    files = with_uri(spread(paths.select("path")), root).withColumn("found", F.when(calls.exists, calls.entries))
+    files = files.withColumn("size", F.expr("get(filter(found, entry -> entry.uri = uri), 0).size_bytes"))
+    content = F.when(F.col("size").between(1, MAX_FETCHED_BYTES), calls.content).alias("content")
+    return files.select("path", "size", content).mapInArrow(examine, "path string, error string").dropna()
+
+
+def _decoding_error(open_file: _Opener, path: str, file_format: str) -> str | None:
+    try:
+        with open_file() as file:
+            _decode(file, path, file_format)
+    except (pa.ArrowInvalid, OSError) as error:
+        with open_file() as file:
+            _read_through(file)
+        return str(error)
+    return None
+
+
+def _decode(file: pa.NativeFile, path: str, file_format: str) -> None:
+    if file_format == "parquet":
+        for _ in parquet.ParquetFile(file).iter_batches():
             continue
+    elif file_format == "orc":
+        stripes = orc.ORCFile(file)
+        for number in range(stripes.nstripes):
+            stripes.read_stripe(number)
+    elif codec := _CODECS.get(splitext(path)[1]):
+        _read_through(pa.CompressedInputStream(file, codec))
+
+
+def _read_through(stream: pa.NativeFile) -> None:
+    while stream.read(_READ_BYTES):
+        continue

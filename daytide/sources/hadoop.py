@@ -24,7 +24,12 @@ _PATH, _STATUS, _FILE_SYSTEM, _CHECKSUMMED, _FILE_UTIL = (
 
 def store_calls(spark: SparkSession, uri: str) -> StoreCalls:
     """The calls for the store that holds a qualified ``uri``. Like Hadoop, this reads a store's settings once."""
-    return _for_store(spark, re.match(r"[^:]+:(?://[^/]*)?", uri).group())
+    return _for_store(spark, store_address(uri))
+
+
+def store_address(uri: str) -> str:
+    """The scheme and authority of a qualified ``uri``, which name its store."""
+    return re.match(r"[^:]+:(?://[^/]*)?", uri).group()
 
 
 @lru_cache(maxsize=16)
@@ -33,7 +38,7 @@ def _for_store(spark: SparkSession, address: str) -> StoreCalls:
 
 
 class StoreCalls:
-    """Each column acts on the literal, unescaped address in the row's column ``uri``."""
+    """Each column acts on the literal, unescaped address in the row's column ``uri``, and some on ``target`` too."""
 
     def __init__(self, spark: SparkSession, address: str) -> None:
         self._jvm = spark._jvm
@@ -41,16 +46,20 @@ class StoreCalls:
         shared = getattr(self._jvm, _SHARED_CONFIGURATION).broadcast(spark._jsc.sc(), settings)
         shared = self._expression("Literal").fromObject(shared, self._type("org.apache.spark.broadcast.Broadcast"))
         self._settings = self._call(self._call(shared, "value", _SHARED_CONFIGURATION), "value", _CONFIGURATION)
-        self._path = self._path_in("uri")
+        store = getattr(self._jvm, _PATH)(f"{address}/").getFileSystem(settings)
+        self._is_checksummed = self._class(_CHECKSUMMED).isInstance(store)
+        self._path, self._target = self._path_in("uri"), self._path_in("target")
         self._store = self._store_of(self._path)
-        # A local disk would hide every file that is named like one of Hadoop's checksums.
-        if self._class(_CHECKSUMMED).isInstance(getattr(self._jvm, _PATH)(f"{address}/").getFileSystem(settings)):
-            self._store = self._call(self._store_of(self._path, _CHECKSUMMED), "getRawFileSystem", _FILE_SYSTEM)
+        self._copies: dict[StoreCalls, Column] = {}
 
     @cached_property
     def exists(self) -> Column:
         return self._column(self._call(self._store, "exists", "boolean", self._path))
 
+    @cached_property
+    def target_exists(self) -> Column:
+        return self._column(self._call(self._store, "exists", "boolean", self._target))
+
     @cached_property
     def entries(self) -> Column:
         """``uri, is_folder, modified_ms, size_bytes`` of what a folder holds, or of a file itself. It must exist."""
@@ -70,24 +79,59 @@ class StoreCalls:
     @cached_property
     def content(self) -> Column:
         """All bytes of a file."""
-        stream = self._call(self._store, "open", "java.io.InputStream", self._path)
-        closing = self._new("org.apache.commons.io.input.AutoCloseInputStream", stream)
-        return self._column(self._call(closing, "readAllBytes", "binary"))
+        return self._column(self._call(self._opened(self._path), "readAllBytes", "binary"))
+
+    @cached_property
+    def line_count(self) -> Column:
+        """The lines of a file of any size, which end as they do for Spark's text reader."""
+        text = self._new("java.io.InputStreamReader", self._opened(self._path))
+        lines = self._call(self._new("java.io.BufferedReader", text), "lines", "java.util.stream.Stream")
+        return self._column(self._call(lines, "count", "long"))
+
+    @cached_property
+    def equals_target(self) -> Column:
+        """Whether two files of any size have the same SHA-256."""
+        ours, theirs = (
+            self._column(self._static("org.apache.commons.codec.digest.DigestUtils", "sha256", "binary", stream))
+            for stream in map(self._opened, (self._path, self._target))
+        )
+        return ours == theirs
+
+    @cached_property
+    def deleted(self) -> Column:
+        """Deletes one file, never a folder with content, and says whether that worked."""
+        return self._column(self._call(self._store, "delete", "boolean", self._path, self._literal(False, "boolean")))
 
     @cached_property
-    def copied(self) -> Column:
-        """Copies a file to the address in the column ``target``, on any store, and gives true."""
-        target = self._path_in("target")
-        move, overwrite = self._literal(False, "boolean"), self._literal(True, "boolean")
-        ends = self._store, self._path, self._store_of(target), target
-        return self._column(self._static(_FILE_UTIL, "copy", "boolean", *ends, move, overwrite, self._settings))
+    def moved(self) -> Column:
+        """Renames a file to ``target``, on the same store, and says whether that worked."""
+        made = self._call(self._store, "mkdirs", "boolean", self._call(self._target, "getParent", _PATH))
+        return self._column(made) & self._column(self._call(self._store, "rename", "boolean", self._path, self._target))
+
+    def copied_to(self, other: StoreCalls) -> Column:
+        """Copies a file to ``target``, on the ``other`` store, and gives true."""
+        if other not in self._copies:
+            move, overwrite = self._literal(False, "boolean"), self._literal(True, "boolean")
+            ends = self._store, self._path, other._store_of(self._target), self._target
+            copy = self._static(_FILE_UTIL, "copy", "boolean", *ends, move, overwrite, self._settings)
+            self._copies[other] = self._column(copy)
+        return self._copies[other]
+
+    def _opened(self, path: JavaObject) -> JavaObject:
+        """A stream that closes itself once it has been read to the end."""
+        stream = self._call(self._store, "open", "java.io.InputStream", path)
+        return self._new("org.apache.commons.io.input.AutoCloseInputStream", stream)
 
     def _path_in(self, column: str) -> JavaObject:
         text = getattr(self._jvm, "org.apache.spark.sql.catalyst.analysis.UnresolvedAttribute").quoted(column)
         return self._new(_PATH, self._call(text, "toString", _STRING))
 
-    def _store_of(self, path: JavaObject, kind: str = _FILE_SYSTEM) -> JavaObject:
-        return self._call(path, "getFileSystem", kind, self._settings)
+    def _store_of(self, path: JavaObject) -> JavaObject:
+        if not self._is_checksummed:
+            return self._call(path, "getFileSystem", _FILE_SYSTEM, self._settings)
+        # A local disk would hide every file that is named like one of Hadoop's checksums, and write such files.
+        store = self._call(path, "getFileSystem", _CHECKSUMMED, self._settings)
+        return self._call(store, "getRawFileSystem", _FILE_SYSTEM)
 
     # Calls are marked as nullable and as not deterministic, so that the optimizer neither repeats nor moves them.
     def _call(self, target: JavaObject, method: str, returns: str, *arguments: JavaObject) -> JavaObject:

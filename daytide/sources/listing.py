@@ -7,38 +7,31 @@ lists more than single folders, however lopsided the tree is, and no machine hol
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daytide.functions.paths import file_name
 from daytide.plans import templates
-from daytide.session import Keep, as_schema, materialize, task_slots
+from daytide.session import Keep, materialize, task_slots
 from daytide.sources.hadoop import store_calls
-from daytide.sources.storage import open_store
 
 SINK_LOG = "_spark_metadata"
 SLOW_LISTING_MS = 2_000
 ROUTES_PER_LISTING = 10_000
 """About this many patterns that lead through one folder share a listing of it. No result depends on it."""
 
-_ROWS_PER_BATCH = 10_000
-_READ_BYTES = 1 << 20
 # A route is a pattern as steps: go ``into`` a literal subfolder, and on with each entry that fits. The literal
 # ``tail`` comes after the last step.
 _STEP = pa.struct([("into", pa.string()), ("head", pa.string()), ("regex", pa.string())])
 _ROUTE = pa.schema([("pattern", pa.string()), ("steps", pa.list_(_STEP)), ("tail", pa.string())])
 
-StoreVisitor = Callable[..., Iterable[tuple]]
-
 log = logging.getLogger(__name__)
 
 
@@ -60,20 +53,6 @@ class Listing:
         return cls(polled_at, n_listed, n_new, listing_ms, is_slow)
 
 
-def visit_store(rows: DataFrame, root: str, visit: StoreVisitor, schema: str) -> DataFrame:
-    """Call ``visit(store, base, *row)`` for each row in tasks, and gather the tuples it yields."""
-    arrow_schema = to_arrow_schema(as_schema(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = open_store(root)
-        inputs = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        results = (result for row in inputs for result in visit(store, base, *row))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
-
-    return rows.mapInArrow(run, schema)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows that each cost a slow storage call out over all task slots.
 
@@ -118,7 +97,7 @@ def walk(
     """
     matches = _matches(spark, patterns, root).where(file_name("path") != SINK_LOG)
     is_file = F.expr("NOT entry.is_folder AND tail = ''")
-    opened = _at(matches, root).select(
+    opened = with_uri(matches, root).select(
         "pattern", F.when(is_file, F.array("entry")).otherwise(_entries(spark, root)).alias("entries")
     )
     # A log is found by the same call as the files beside it, so none of them is ever seen without it.
@@ -129,7 +108,7 @@ def walk(
 
     levels = [keep(_one_row_each(opened, root))]
     while not (folders := levels[-1].where(F.col("is_folder") & descend)).isEmpty():
-        folders = _at(spread(folders.selectExpr("pattern", "path", "depth + 1 AS depth", "sink_log")), root)
+        folders = with_uri(spread(folders.selectExpr("pattern", "path", "depth + 1 AS depth", "sink_log")), root)
         levels.append(keep(_one_row_each(folders.withColumn("entries", _entries(spark, root)), root)))
     return reduce(DataFrame.unionAll, levels)
 
@@ -177,7 +156,7 @@ def _matches(spark: SparkSession, patterns: DataFrame | Sequence[str], root: str
         lane = f"pmod(xxhash64(pattern), {1 + n_routes // ROUTES_PER_LISTING}) AS lane"
         rows = rows.selectExpr(f"substr(concat(reached, {step}.into), 2) AS path", lane, "pattern", "steps", "tail")
         folders = rows.repartition(slots, "path", "lane").groupBy("path", "lane")
-        folders = _at(folders.agg(F.expr("collect_list(struct(pattern, steps, tail)) AS routes")), root)
+        folders = with_uri(folders.agg(F.expr("collect_list(struct(pattern, steps, tail)) AS routes")), root)
         inside = folders.select("uri", "routes", F.explode(_entries(spark, root)).alias("entry"))
         rows = (
             inside.where("entry.uri != uri")
@@ -194,7 +173,8 @@ def _whole(regex: str) -> str:
     return rf"(?s)\A(?:{regex})\z"
 
 
-def _at(rows: DataFrame, root: str, path: Column | str = "path") -> DataFrame:
+def with_uri(rows: DataFrame, root: str, path: Column | str = "path") -> DataFrame:
+    """Add the ``uri`` on which the calls of :mod:`.hadoop` act."""
     return rows.withColumn("uri", F.concat(F.lit(f"{root}/"), path))
 
 
@@ -221,7 +201,7 @@ def list_everything(spark: SparkSession, root: str) -> DataFrame:
 
 def look_up(paths: DataFrame, root: str) -> DataFrame:
     """What each distinct literal ``path`` holds, or the file that it names: :func:`walk` with it as ``pattern``."""
-    probes = _at(spread(paths.select("path")), root).withColumn("entries", _entries(paths.sparkSession, root))
+    probes = with_uri(spread(paths.select("path")), root).withColumn("entries", _entries(paths.sparkSession, root))
     opened = probes.selectExpr("path AS pattern", "0 AS depth", "string(NULL) AS sink_log", "entries")
     return _one_row_each(opened, root)
 
@@ -231,7 +211,7 @@ def named_files(paths: DataFrame, root: str) -> DataFrame:
     files = look_up(paths, root).where("path = pattern")
     beside = F.regexp_replace("path", r"[^/]+\z", SINK_LOG)
     sink_log = F.when(store_calls(paths.sparkSession, root).exists, beside).alias("sink_log")
-    return _at(files, root, beside).select("path", "modified_at", "size_bytes", sink_log)
+    return with_uri(files, root, beside).select("path", "modified_at", "size_bytes", sink_log)
 
 
 def still_stored(paths: DataFrame, root: str) -> DataFrame:
@@ -242,17 +222,10 @@ def still_stored(paths: DataFrame, root: str) -> DataFrame:
 def read_lines(paths: DataFrame, root: str) -> DataFrame:
     """Each ``line`` of small text files, including the hidden ones that Spark will not open."""
     text = store_calls(paths.sparkSession, root).content.cast("string")
-    return _at(spread(paths.select("path")), root).select(F.explode(F.split(text, "\n")).alias("line"))
+    return with_uri(spread(paths.select("path")), root).select(F.explode(F.split(text, "\n")).alias("line"))
 
 
 def count_lines(paths: DataFrame, root: str) -> DataFrame:
     """``path, n_lines`` for text files, including the hidden ones that Spark will not open."""
-
-    def count(store: FileSystem, base: str, path: str) -> Iterator[tuple]:
-        lines, last = 0, b"\n"
-        with store.open_input_stream(f"{base}/{path}", compression=None) as stream:
-            while block := stream.read(_READ_BYTES):
-                lines, last = lines + block.count(b"\n"), block[-1:]
-        yield path, lines + (last != b"\n")
-
-    return visit_store(spread(paths.select("path")), root, count, "path string, n_lines long")
+    n_lines = store_calls(paths.sparkSession, root).line_count
+    return with_uri(spread(paths.select("path")), root).select("path", n_lines.alias("n_lines"))

@@ -79,7 +79,7 @@ def entries_of(files: DataFrame, root: str, batch_id: int, home: Folder) -> list
         entries.append(json.dumps({"path": address, "modificationTime": _FIRST_STAMP + batch_id, **_OTHER_FIELDS}))
     if copies and not home.exists(complete := f"{copies_folder(batch_id)}/_complete"):
         spark, calls = files.sparkSession, store_calls(files.sparkSession, root)
-        copied = F.when(calls.exists, calls.copied).alias("copied")
+        copied = F.when(calls.exists, calls.copied_to(store_calls(spark, home.uri))).alias("copied")
         spread(spark.createDataFrame(pa.Table.from_pylist(copies))).select(copied).write.save(None, "noop", "append")
         home.create(complete)
     return entries

@@ -2,7 +2,7 @@
 
 :class:`Folder` handles the few small control files of a job through Hadoop, as Spark does. Work
 that grows with the number of files runs in tasks: through :mod:`.hadoop`, or with :func:`open_store`
-where Python has to see a file's bytes.
+where Python has to see the bytes of a very large file.
 """
 
 from __future__ import annotations

@@ -1,54 +1,41 @@
 """Delete or archive source files once their batch is committed.
 
 Spark's own ``cleanSource`` option works one batch behind, so a job that stops always leaves files.
-The cleanup here is complete when the job ends, and runs on the executors. Because it destroys
-data, it only works on a :class:`WorkingCopy`: files that this process put there itself.
+The cleanup here is complete when the job ends, and runs in the executors' JVMs, on any store that the session can
+open. Because it destroys data, it only works on a :class:`WorkingCopy`: files that this process put there itself.
 """
 
 from __future__ import annotations
 
 import re
-import shutil
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.plans import templates
-from daytide.session import materialize, never_broadcast, work_folder
+from daytide.session import materialize, never_broadcast
 from daytide.sinks.writers import with_row_counts
 from daytide.sources import listing
 from daytide.sources.files import SINK_CLEANUP_REFUSAL
-from daytide.sources.storage import Folder, open_store
+from daytide.sources.hadoop import store_address, store_calls
+from daytide.sources.storage import Folder, Scratch
 from daytide.streaming.ingest import IngestJob
 
 _PROGRESS = "cleaned"
 
 
 class WorkingCopy:
-    """A private copy of a store, in a new folder. ``paths`` lists the files that were copied."""
+    """A private copy of a store, in a new folder ``inside`` another, by default the shared one.
 
-    def __init__(self, spark: SparkSession, store: str) -> None:
-        origin = Folder(spark, store).uri
-        root = self.root = Folder(spark, work_folder(spark, "working-copy")).uri
-        opened = []
-
-        def copy(source: FileSystem, base: str, path: str) -> Iterator[tuple]:
-            if not opened:
-                opened.extend(open_store(root))
-            target, target_base = opened
-            target.create_dir(f"{target_base}/{path}".rpartition("/")[0])
-            with (
-                source.open_input_stream(f"{base}/{path}", compression=None) as original,
-                target.open_output_stream(f"{target_base}/{path}", compression=None) as duplicate,
-            ):
-                shutil.copyfileobj(original, duplicate)
-            yield (path,)
+    ``paths`` lists the files that were copied.
+    """
 
-        files = listing.spread(listing.list_everything(spark, origin).select("path"))
-        self.paths: DataFrame = materialize(listing.visit_store(files, origin, copy, "path string"))
+    def __init__(self, spark: SparkSession, store: str, inside: str | None = None) -> None:
+        origin, self.root = Folder(spark, store).uri, Scratch(spark, inside).uri
+        files = listing.with_uri(listing.spread(listing.list_everything(spark, origin).select("path")), origin)
+        copied = store_calls(spark, origin).copied_to(store_calls(spark, self.root))
+        self.paths: DataFrame = materialize(_with_target(files, self.root).where(copied).select("path"))
 
 
 @dataclass
@@ -73,6 +60,8 @@ class CleaningIngest:
         if self.mode == "archive" and not self.archive_root:
             raise ValueError("Archiving needs an archive root.")
         self.archive_root = Folder(spark, self.archive_root).uri if self.mode == "archive" else None
+        if self.archive_root and store_address(self.archive_root) != store_address(self.copy.root):
+            raise ValueError("The archive root must be on the same file system as the working copy.")
         if self.archive_root and self._source_reaches(self.archive_root):
             raise ValueError("The source's template matches the archive root; archived files would be read again.")
 
@@ -98,35 +87,36 @@ class CleaningIngest:
             self.clean()
 
     def clean(self) -> int:
-        """Clean up after the committed batches, and return the number of files. It is safe to repeat."""
+        """Clean up after the committed batches, and return the number of files. It is safe to repeat.
+
+        If the store refuses a file, this raises, and the next call tries these batches again.
+        """
         checkpoint, recorded = Folder(self.job.spark, self.job.checkpoint), self.job.recorded
         done = (checkpoint.latest(_PROGRESS) or {"position": []})["position"]
         committed = recorded.committed_position()
         if committed == done:
             return 0
-        archive = open_store(self.archive_root)[1] if self.archive_root else None
-
-        def remove(store: FileSystem, base: str, path: str, logged_ms: int) -> Iterator[tuple]:
-            entry = store.get_file_info(f"{base}/{path}")
-            # On HDFS, Arrow gives whole seconds where Spark logged milliseconds.
-            if not entry.is_file or entry.mtime_ns // 1_000_000 not in (logged_ms, logged_ms - logged_ms % 1000):
-                return
-            if archive is None:
-                store.delete_file(entry.path)
-            elif not (archived := store.get_file_info(f"{archive}/{path}")).is_file:
-                store.create_dir(archived.path.rpartition("/")[0])
-                store.move(entry.path, archived.path)
-            elif _same_content(store, entry.path, archived.path):
-                store.delete_file(entry.path)
-            else:
-                return
-            yield (path,)
-
-        ingested = recorded.files(done, committed).join(never_broadcast(self.copy.paths), "path", "left_semi")
-        files = listing.spread(ingested.select("path", F.unix_millis("modified_at").alias("logged_ms")))
-        cleaned = listing.visit_store(files, self.copy.root, remove, "path string").count()
+        removals = self._removals(recorded.files(done, committed))
+        n_cleaned, refused = removals.selectExpr("count_if(is_gone)", "min(path) FILTER (WHERE NOT is_gone)").first()
+        if refused is not None:
+            raise OSError(f"Could not {self.mode} some files of {self.copy.root}, such as {refused}.")
         checkpoint.publish(_PROGRESS, {"position": committed})
-        return cleaned
+        return n_cleaned
+
+    def _removals(self, ingested: DataFrame) -> DataFrame:
+        """Computing this removes the copy's unchanged files. ``is_gone`` is null where the archive has another."""
+        calls = store_calls(self.job.spark, self.copy.root)
+        own = ingested.join(never_broadcast(self.copy.paths), "path", "left_semi")
+        files = listing.spread(own.select("path", F.unix_millis("modified_at").alias("logged_ms")))
+        files = listing.with_uri(files, self.copy.root).withColumn("found", F.when(calls.exists, calls.entries))
+        unchanged = files.where("exists(found, entry -> entry.uri = uri AND entry.modified_ms = logged_ms)")
+        # A second attempt of the same task may have been quicker.
+        is_gone = calls.deleted | ~calls.exists
+        if self.archive_root:
+            unchanged = _with_target(unchanged, self.archive_root)
+            # An object store moves by copying, so a task that died in between leaves both files.
+            is_gone = F.when(~calls.target_exists, calls.moved | ~calls.exists).when(calls.equals_target, is_gone)
+        return unchanged.select("path", is_gone.alias("is_gone"))
 
     def places(self) -> DataFrame:
         """Where each file of the copy is now: its ``place`` is source, archive or deleted."""
@@ -151,10 +141,5 @@ class CleaningIngest:
         return source.unionAll(archive).select("path", "place", "n_lines")
 
 
-def _same_content(store: FileSystem, first: str, second: str) -> bool:
-    """An object store moves by copying, so a task that died in between leaves both files."""
-    with store.open_input_stream(first, compression=None) as a, store.open_input_stream(second, compression=None) as b:
-        while (block := a.read(1 << 20)) == b.read(1 << 20):
-            if not block:
-                return True
-    return False
+def _with_target(files: DataFrame, root: str) -> DataFrame:
+    return files.withColumn("target", F.concat(F.lit(f"{root}/"), "path"))

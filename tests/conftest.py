@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -31,6 +32,15 @@ def landing(tmp_path: Path) -> Landing:
     return Landing(tmp_path)
 
 
+@pytest.fixture
+def mounted(spark: SparkSession, landing: Landing):
+    """The address of the landing's folder in a mount table, which nothing but this session knows."""
+    table = f"test{uuid.uuid4().hex}"
+    spark.conf.set(link := f"fs.viewfs.mounttable.{table}.link./all", f"file:{landing.folder}")
+    yield f"viewfs://{table}/all"
+    spark.conf.unset(link)
+
+
 @pytest.fixture
 def far_session_zone(spark: SparkSession):
     """Run a test in a session whose date differs from UTC's for most of the day."""

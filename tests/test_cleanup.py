@@ -9,9 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from daytide import FolderSink, IngestJob
+from daytide.sources.hadoop import StoreCalls
+from daytide.sources.listing import count_lines
+from daytide.streaming import cleanup
 from daytide.streaming.cleanup import CleaningIngest, WorkingCopy
 from tests.compare import bag
-from tests.stores import values
+from tests.stores import frame, values
 
 
 @pytest.fixture
@@ -31,7 +34,7 @@ def job_on(spark, landing, copy, transform=None):
     return IngestJob(spark, source, FolderSink(landing.output), landing.checkpoint, transform, landing.clock)
 
 
-def mounted(uri):
+def on_disk(uri):
     return uri.removeprefix("file:")
 
 
@@ -41,7 +44,7 @@ def test_exactly_the_ingested_files_are_deleted_and_only_from_the_copy(spark, la
     cleaning = CleaningIngest(copy, job_on(spark, landing, copy))
     cleaning.run()
     assert values(cleaning.job.output()) == [1, 1, 2]
-    assert landing.paths(mounted(copy.root)) == sorted(kept)
+    assert landing.paths(on_disk(copy.root)) == sorted(kept)
     expected = [*zip(taken, ["deleted"] * 3, (2, 0, 1)), *((path, "source", 0) for path in kept)]
     assert bag(cleaning.row_counts()) == bag(expected)
     assert landing.paths() == sorted(taken + kept)
@@ -64,36 +67,35 @@ def test_nothing_goes_before_its_commit_and_a_restart_finishes_the_cleanup(spark
     failing = job_on(spark, landing, copy, lambda rows: rows.where(F.assert_true(F.col("id") != 2).isNull()))
     with pytest.raises(StreamingQueryException):
         CleaningIngest(copy, failing).run()
-    assert landing.paths(mounted(copy.root)) == sorted(taken + kept)
+    assert landing.paths(on_disk(copy.root)) == sorted(taken + kept)
 
     job_on(spark, landing, copy).run()
-    Path(mounted(copy.root), taken[2]).write_text('{"id": 3}\n')
+    Path(on_disk(copy.root), taken[2]).write_text('{"id": 3}\n')
     restarted = CleaningIngest(copy, job_on(spark, landing, copy))
     restarted.run()
-    assert landing.paths(mounted(copy.root)) == sorted([*kept, taken[2]])
+    assert landing.paths(on_disk(copy.root)) == sorted([*kept, taken[2]])
     assert restarted.clean() == 0
 
 
 @pytest.mark.parametrize("mode", ["delete", "archive"])
 def test_tasks_that_are_lost_after_their_work_can_be_run_again(spark, landing, files, monkeypatch, mode):
-    frame_type = type(spark.range(1))
-    map_in_arrow = frame_type.mapInArrow
+    def work_and_vanish(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("A lost executor, made up for the test.")
 
-    def lose_first_attempt(frame, work, schema):
-        def work_and_vanish(batches):
-            yield from work(batches)
-            if TaskContext.get().attemptNumber() == 0:
-                raise RuntimeError("executor lost")
+    def lose_first_attempt(rows):
+        return rows.mapInArrow(work_and_vanish, rows.schema)
 
-        return map_in_arrow(frame, work_and_vanish, schema)
-
-    monkeypatch.setattr(frame_type, "mapInArrow", lose_first_attempt)
+    materialize, removals = cleanup.materialize, CleaningIngest._removals
+    monkeypatch.setattr(cleanup, "materialize", lambda rows: materialize(lose_first_attempt(rows)))
+    monkeypatch.setattr(CleaningIngest, "_removals", lambda *given: lose_first_attempt(removals(*given)))
     taken, kept = files
     copy, archive = WorkingCopy(spark, landing.root), str(landing.folder / "archive")
     cleaning = CleaningIngest(copy, job_on(spark, landing, copy), mode, archive)
     cleaning.run()
     assert values(cleaning.job.output()) == [1, 1, 2] and values(copy.paths, "path") == sorted(taken + kept)
-    assert landing.paths(mounted(copy.root)) == sorted(kept)
+    assert landing.paths(on_disk(copy.root)) == sorted(kept)
     assert landing.paths(archive) == (sorted(taken) if mode == "archive" else [])
 
 
@@ -104,11 +106,44 @@ def test_a_move_that_was_cut_short_is_finished_but_no_other_archived_file_is_rep
     (archive / half_moved).write_text('{"id": 1}\n')
     (archive / clashing).write_text('{"id": 7}\n')
     CleaningIngest(copy, job_on(spark, landing, copy), "archive", str(archive)).run()
-    assert landing.paths(mounted(copy.root)) == [clashing]
+    assert landing.paths(on_disk(copy.root)) == [clashing]
     assert (archive / clashing).read_text() == '{"id": 7}\n'
 
 
-def test_unsafe_cleanups_are_refused(spark, landing):
+@pytest.mark.parametrize("mode", ["delete", "archive"])
+def test_a_store_that_only_hadoop_can_open_is_cleaned(spark, landing, files, mounted, mode):
+    taken, kept = files
+    copy = WorkingCopy(spark, f"{mounted}/store", inside=f"{mounted}/work")
+    cleaning = CleaningIngest(copy, job_on(spark, landing, copy), mode, f"{mounted}/archive")
+    cleaning.run()
+    place = "archive" if mode == "archive" else "deleted"
+    expected = [*zip(taken, [place] * 3, (2, 0, 1)), *((path, "source", 0) for path in kept)]
+    assert copy.root.startswith("viewfs:") and bag(cleaning.row_counts()) == bag(expected)
+    for path in taken:
+        assert not Path(copy.root.replace(mounted, str(landing.folder)), path).exists()
+        assert (landing.folder / "archive" / path).exists() == (mode == "archive")
+    assert landing.paths() == sorted(taken + kept)
+
+
+def test_a_refused_removal_is_raised_and_tried_again(spark, landing, monkeypatch):
+    path = landing.put_ids("03/01", "f", 1)
+    copy = WorkingCopy(spark, landing.root)
+    cleaning = CleaningIngest(copy, job_on(spark, landing, copy))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match=path):
+        patch.setattr(StoreCalls, "deleted", property(lambda calls: F.lit(False)))
+        cleaning.run()
+    assert cleaning.clean() == 1 and landing.paths(on_disk(copy.root)) == []
+
+
+def test_lines_are_counted_as_sparks_text_reader_counts_them(spark, landing):
+    texts = {"none": "", "open": "a\né", "closed": "a\n\n", "returns": "a\r\nb\rc", "long": "x" * 3_000_000 + "\ny"}
+    for name, text in texts.items():
+        landing.put(name, text)
+    counted = count_lines(frame(spark, "path string", zip(texts)), f"file:{landing.root}")
+    assert bag(counted) == bag([(name, spark.read.text(f"{landing.root}/{name}").count()) for name in texts])
+
+
+def test_unsafe_cleanups_are_refused(spark, landing, mounted):
     landing.put_ids("03/01", "_spark_metadata/0")
     copy = WorkingCopy(spark, landing.root)
     job = job_on(spark, landing, copy)
@@ -118,6 +153,8 @@ def test_unsafe_cleanups_are_refused(spark, landing):
     CleaningIngest(copy, job, "archive", f"{copy.root}/archive")
     with pytest.raises(ValueError, match="needs an archive root"):
         CleaningIngest(copy, job, "archive")
+    with pytest.raises(ValueError, match="same file system"):
+        CleaningIngest(copy, job, "archive", f"{mounted}/archive")
     with pytest.raises(ValueError, match="working copy"):
         CleaningIngest(copy, replace(job, source=landing.source()))
     with pytest.raises(ValueError, match="streaming sink"):

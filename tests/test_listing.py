@@ -1,7 +1,6 @@
 """Listing on the executors: any store that the session can open, deep trees and large tables of rules."""
 
 import random
-import uuid
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -15,15 +14,6 @@ from tests.compare import bag
 from tests.stores import NOON, batches, frame, values
 
 
-@pytest.fixture
-def mounted(spark, landing):
-    """The address of the landing's folder in a mount table, which nothing but this session knows."""
-    table = f"test{uuid.uuid4().hex}"
-    spark.conf.set(link := f"fs.viewfs.mounttable.{table}.link./all", f"file:{landing.folder}")
-    yield f"viewfs://{table}/all"
-    spark.conf.unset(link)
-
-
 @pytest.mark.parametrize("kind", ["stream", "ledger"])
 def test_caps_and_commit_logs_work_on_a_store_that_only_hadoop_can_open(spark, landing, mounted, kind):
     empty, odd = landing.put_ids("02/29", "empty"), landing.put_ids("02/29", "odd [1]%", 1)
