@@ -1,8 +1,8 @@
 """Ingest every feed of a settings table in one job.
 
 A stream for each feed would list shared folders and read shared files many times over. Here all
-windows are listed in one pass, progress is an anti join with a ledger of ``(feed_id, path)``, and
-feeds with the same format and schema share one scan and one table.
+windows are listed in one pass, progress is an anti join with the open days of a ledger of ``(feed_id, path)``,
+and feeds with the same format and schema share one scan and one table.
 """
 
 from __future__ import annotations
@@ -19,19 +19,19 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.clock import Clock, utc_now
 from daytide.plans.feeds import check_feeds, is_usable, usable_feeds, window_days
 from daytide.plans.templates import escape
 from daytide.plans.windows import FixedPaths
-from daytide.session import empty_frame, materialize, never_broadcast
+from daytide.session import Keep, empty_frame, never_broadcast
 from daytide.sinks.tables import BatchTables
 from daytide.sinks.writers import DAMAGED, LEDGER, TableSink
 from daytide.sources.files import FileSource
 from daytide.sources.listing import Listing, list_patterns
-from daytide.sources.storage import Folder, attempt_id
+from daytide.sources.storage import Folder, Scratch, attempt_id
 from daytide.streaming.picked import PickedWriter
 
 _LEDGER_SCHEMA = (
@@ -39,12 +39,16 @@ _LEDGER_SCHEMA = (
 )
 _ENTRY = ["feed_id", "path"]
 _SHAPE = ["file_format", "schema_ddl"]
+_ABOUT = ["path_date", "modified_at", "size_bytes"]
+_FIRST_DAY = "unix_date(coalesce(min(path_date), DATE '9999-12-31'))"
 _DAMAGED_SCHEMA = "feed_id long, path string, error string, run_at timestamp"
 _SHAPES_AT_ONCE = 8
 _MAX_BROADCAST_DAYS = 100_000
 _LANES = 64
 _PLAN = "_plan"
 _UNREADABLE = "unreadable"
+# In a template with a line feed for each token: a token whose place in a path can shift, after a wildcard or a choice.
+_SHIFTING_DATE = r"[*}][^/]*\n|\{[^}]*[/{\n]"
 # Spark's names for a format, schema or file content that does not fit a feed's settings.
 _UNFIT_SETTINGS = re.compile(
     "DATA_SOURCE_NOT_FOUND|Failed to find data source|UNSUPPORTED_DATA_TYPE_FOR_DATASOURCE|COLUMN_ALREADY_EXISTS"
@@ -57,17 +61,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Unread:
-    """Entries that no ledger held, and the batch that came next in each ledger at that moment."""
+    """Entries that no ledger held, and the batch that came next in each ledger at that moment.
+
+    ``is_open`` selects the rows of a ledger that any of these entries can match.
+    """
 
     entries: DataFrame
     next_batch_ids: Mapping[str, int]
+    is_open: Column
 
 
 @dataclass
 class FeedIngest:
     """Templates are relative to ``root``. ``reader_options`` maps a file format to its options.
 
-    Caps and cleanup settings of the feeds are not applied.
+    Caps and cleanup settings of the feeds are not applied. Any setting may change between two runs. A run looks up
+    only those days in the ledger that the longest window reaches, so its work does not grow with the history. Only
+    a feed whose template has changed, or can give one path several dates, is looked up under all days.
     """
 
     spark: SparkSession
@@ -86,21 +96,25 @@ class FeedIngest:
         was one. Any other error, such as a failed write, is raised. The next run then takes what
         this one left, even if its days have expired by then.
         """
-        at, started = self.clock(), time.monotonic()
-        listed = materialize(self._listed(at))
-        listing_ms = round(1000 * (time.monotonic() - started))
-        unread = self._unread(self._with_unfinished(listed))
-        shapes = unread.entries.groupBy(*_SHAPE).agg(F.collect_set("feed_id"), F.count("*")).collect()
-        listing = Listing.report(at, listed.count(), sum(shape[-1] for shape in shapes), listing_ms)
-        if self.on_listing:
-            self.on_listing(listing)
-        if shapes:
-            self._record_plan(unread.entries)
-        with ThreadPoolExecutor(_SHAPES_AT_ONCE) as pool:
-            outcomes = pool.map(lambda shape: self._ingest(unread, *shape[:-1], at), shapes)
-            failures = {feed_id: reason for outcome in outcomes for feed_id, reason in outcome.items()}
+        at, output = self.clock(), Folder(self.spark, self.output)
+        before, plan = output.latest(_PLAN) or {}, Scratch(self.spark, output.uri, f"plans/{attempt_id()}")
+        state = {"templates": self._templates(before)}
+        with Scratch(self.spark) as scratch:
+            try:
+                unread, shapes = self._poll(at, {**before, **state}, plan.keep, scratch.keep)
+            except BaseException:
+                plan.remove()
+                raise
+            # From here on the plan outlives a failure, for the next run to finish.
+            if shapes:
+                output.publish(_PLAN, {**state, "entries": f"{plan.uri[len(output.uri) + 1 :]}/{plan.names()[0]}"})
+            with ThreadPoolExecutor(_SHAPES_AT_ONCE) as pool:
+                outcomes = pool.map(lambda shape: self._ingest(unread, *shape[:-1], at, scratch.keep), shapes)
+                failures = {feed_id: reason for outcome in outcomes for feed_id, reason in outcome.items()}
         self._report(failures, at)
-        self._close_plan()
+        if shapes or state != before:
+            output.publish(_PLAN, state)
+        plan.remove()
 
     def failed(self) -> bool:
         """Whether the last run left the files of a usable feed unread."""
@@ -137,13 +151,41 @@ class FeedIngest:
     def _tables(self) -> dict[str, BatchTables]:
         return {name: self._sink(name).tables(self.spark) for name in Folder(self.spark, self.output).names("records")}
 
-    def _listed(self, at: datetime) -> DataFrame:
-        days = materialize(
-            window_days(usable_feeds(self.feeds), F.lit(at)).select("pattern", "feed_id", "path_date", *_SHAPE)
-        )
+    def _templates(self, before: dict) -> dict[str, int | None]:
+        """For each feed that was ever usable, a hash of its template; none if a path's date cannot be relied on."""
+        masked = F.regexp_replace("template", r"\{(YYYY|MM|DD)\}", "\n")
+        steady = F.when(~masked.rlike(_SHIFTING_DATE), F.xxhash64("template"))
+        now = dict(usable_feeds(self.feeds).select(F.col("feed_id").cast("string"), steady).collect())
+        if (known := before.get("templates")) is None:
+            known = {str(feed_id): None for (feed_id,) in self.ledger().select("feed_id").distinct().collect()}
+        return known | {feed: own if known.get(feed, own) == own else None for feed, own in now.items()}
+
+    def _poll(self, at: datetime, state: dict, keep_plan: Keep, keep: Keep) -> tuple[_Unread, list[Row]]:
+        """Store the unread entries, and give each shape among them with its feeds and its number of entries."""
+        started = time.monotonic()
+        days = keep(window_days(usable_feeds(self.feeds), F.lit(at)).select("pattern", "feed_id", "path_date", *_SHAPE))
+        n_days, first_day = days.selectExpr("count(*)", _FIRST_DAY).first()
+        entries = listed = self._listed(days, n_days).persist()
+        try:
+            n_listed, listing_ms = listed.count(), round(1000 * (time.monotonic() - started))
+            if (planned := self._unfinished(state)) is not None:
+                entries = listed.unionByName(planned.join(never_broadcast(listed), _ENTRY, "left_anti"))
+                first_day = min(first_day, planned.selectExpr(_FIRST_DAY).first()[0])
+            unsteady = [int(feed) for feed, template in state["templates"].items() if template is None]
+            is_open = (F.col("path_date") >= F.date_from_unix_date(F.lit(first_day))) | F.col("feed_id").isin(unsteady)
+            unread = self._unread(entries, is_open, keep_plan)
+        finally:
+            listed.unpersist()
+        shapes = unread.entries.groupBy(*_SHAPE).agg(F.collect_set("feed_id"), F.count("*")).collect()
+        listing = Listing.report(at, n_listed, sum(shape[-1] for shape in shapes), listing_ms)
+        if self.on_listing:
+            self.on_listing(listing)
+        return unread, shapes
+
+    def _listed(self, days: DataFrame, n_days: int) -> DataFrame:
         found = list_patterns(self.spark, days.select("pattern").distinct(), Folder(self.spark, self.root).uri)
         # One wildcard pattern can list most files, so they should not be shuffled by it.
-        if days.count() <= _MAX_BROADCAST_DAYS:
+        if n_days <= _MAX_BROADCAST_DAYS:
             entries = found.join(F.broadcast(days), "pattern")
         else:
             lanes = days.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
@@ -151,35 +193,21 @@ class FeedIngest:
                 never_broadcast(found.withColumn("lane", F.pmod(F.hash("path"), _LANES)))
                 .join(lanes, ["pattern", "lane"])
             )
-        return (
-            entries.groupBy(*_ENTRY, *_SHAPE)
-            .agg(*[F.min(name).alias(name) for name in ("path_date", "modified_at", "size_bytes")])
-        )
-
-    def _record_plan(self, entries: DataFrame) -> None:
-        output, table = Folder(self.spark, self.output), f"plans/{attempt_id()}"
-        entries.write.parquet(f"{output.uri}/{table}")
-        output.publish(_PLAN, {"entries": table})
-
-    def _close_plan(self) -> None:
-        if (output := Folder(self.spark, self.output)).latest(_PLAN):
-            output.publish(_PLAN, {})
-
-    def _with_unfinished(self, listed: DataFrame) -> DataFrame:
-        """Add the files of a run that failed, for the feeds that are still usable and with their present shape."""
-        output = Folder(self.spark, self.output)
-        if not (plan := output.latest(_PLAN)):
-            return listed
-        planned = self.spark.read.schema(listed.schema).parquet(escape(f"{output.uri}/{plan['entries']}"))
-        unlisted = planned.drop(*_SHAPE).join(listed, _ENTRY, "left_anti")
-        return listed.unionByName(unlisted.join(usable_feeds(self.feeds).select("feed_id", *_SHAPE), "feed_id"))
-
-    def _unread(self, entries: DataFrame) -> _Unread:
+        return entries.groupBy(*_ENTRY, *_SHAPE).agg(*[F.min(name).alias(name) for name in _ABOUT])
+
+    def _unfinished(self, state: dict) -> DataFrame | None:
+        """The entries of a run that failed, for the feeds that are still usable and with their present shape."""
+        if "entries" not in state:
+            return None
+        planned = self.spark.read.parquet(escape(f"{Folder(self.spark, self.output).uri}/{state['entries']}"))
+        return planned.drop(*_SHAPE).join(usable_feeds(self.feeds).select("feed_id", *_SHAPE), "feed_id")
+
+    def _unread(self, entries: DataFrame, is_open: Column, keep: Keep) -> _Unread:
         next_batch_ids = {name: tables.next_batch_id() for name, tables in self._tables().items()}
-        return _Unread(materialize(entries.join(self.ledger(), _ENTRY, "left_anti")), next_batch_ids)
+        return _Unread(keep(entries.join(self.ledger().where(is_open), _ENTRY, "left_anti")), next_batch_ids, is_open)
 
     def _ingest(
-        self, unread: _Unread, file_format: str, schema: str, feed_ids: Sequence[int], at: datetime
+        self, unread: _Unread, file_format: str, schema: str, feed_ids: Sequence[int], at: datetime, keep: Keep
     ) -> dict[int, str]:
         """Ingest feeds of one shape together. On an error, halve them until its cause stands alone."""
         entries, name = unread.entries.where(F.col("feed_id").isin(*feed_ids)), _shape_name(file_format, schema)
@@ -197,7 +225,7 @@ class FeedIngest:
                 return {feed_ids[0]: f"{_UNREADABLE}: {error}"}
         failures, half = {}, len(feed_ids) // 2
         for some in (feed_ids[:half], feed_ids[half:]):
-            failures |= self._ingest(self._unread(entries), file_format, schema, some, at)
+            failures |= self._ingest(self._unread(entries, unread.is_open, keep), file_format, schema, some, at, keep)
         return failures
 
     def _report(self, failures: Mapping[int, str], at: datetime) -> None:

@@ -106,6 +106,39 @@ def test_a_failed_run_is_finished_after_its_day_expired(spark, landing, monkeypa
     assert values(job.records(1)) == [1, 2, 3] and values(job.records(2)) == [2, 3]
 
 
+def test_a_run_looks_up_only_open_days_and_leaves_no_plan(spark, landing, monkeypatch):
+    looked_up, unread = [], FeedIngest._unread
+
+    def watched(job, entries, is_open, keep):
+        looked_up.append(job.ledger().where(is_open))
+        return unread(job, entries, is_open, keep)
+
+    monkeypatch.setattr(FeedIngest, "_unread", watched)
+    old, recent = landing.put_ids("02/29", "f", 1), landing.put_ids("03/01", "f", 2)
+    make_job(spark, landing, [(1, TEMPLATE, "json", "id long")]).run()
+    landing.set_time("2024-03-02 12:00")
+    make_job(spark, landing, [(1, TEMPLATE, "json", "id long")]).run()
+    assert values(looked_up[-1], "path") == [recent]
+
+    widened = make_job(spark, landing, [(1, TEMPLATE, "json", "id long", "30")])
+    widened.run()
+    assert values(looked_up[-1], "path") == [old, recent] and values(widened.records(1)) == [1, 2]
+    assert landing.paths(f"{landing.output}/plans") == []
+
+
+def test_a_file_that_gets_a_second_date_is_still_read_once(spark, landing):
+    landing.put("ranges/20240101-20240301/f", '{"id": 1}')
+    landing.put("swapped/2024/01/03/f", '{"id": 2}')
+    ranges = (1, "ranges/*{YYYY}{MM}{DD}*", "json", "id long", "3")
+    landing.set_time("2024-01-03 12:00")
+    make_job(spark, landing, [ranges, (2, "swapped/{YYYY}/{MM}/{DD}", "json", "id long")]).run()
+    landing.set_time("2024-03-01 12:00")
+    listings, job = [], make_job(spark, landing, [ranges, (2, "swapped/{YYYY}/{DD}/{MM}", "json", "id long")])
+    job.on_listing = listings.append
+    job.run()
+    assert (listings[0].n_listed, listings[0].n_new) == (2, 0) and values(job.ledger(), "feed_id") == [1, 2]
+
+
 def test_many_feed_days_are_joined_without_a_broadcast(spark, landing, monkeypatch):
     monkeypatch.setattr(fleet, "_MAX_BROADCAST_DAYS", 0)
     landing.put_ids("03/01", "f", 1)
