@@ -225,7 +225,7 @@ def _feeds(args: argparse.Namespace) -> None:
     spark = _session()
     job = FeedIngest(spark, spark.read.parquet(args.feeds), args.root, args.output, options, _clock(args))
     started = job.clock()
-    job.run()
+    (job.step if args.capped else job.run)()
     job.skipped().show(truncate=80)
     job.damaged().where(F.col("run_at") >= F.lit(started)).show(truncate=80)
     if job.failed():
@@ -335,6 +335,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fleet = commands.add_parser("feeds", parents=[timed], help="ingest every feed of a settings table")
     fleet.add_argument("feeds", help="a Parquet table of feeds")
+    fleet.add_argument("--capped", action="store_true", help="take only each feed's max_files oldest files")
     fleet.add_argument("--root", required=True, help="the folder that the feeds' templates start from")
     fleet.add_argument("--output", required=True)
     fleet.add_argument("--option", type=_pair, action="append", default=[], help="such as csv.header=true")

@@ -11,26 +11,31 @@ import hashlib
 import logging
 import re
 import time
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
+from itertools import accumulate
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytide.clock import Clock, utc_now
-from daytide.plans.feeds import check_feeds, is_usable, usable_feeds, window_days
-from daytide.plans.templates import escape
+from daytide.operators.ordering import with_places
+from daytide.plans.feeds import check_feeds, file_cap, is_usable, window_days
+from daytide.plans.templates import DATE_TOKENS, escape, literal_folder
 from daytide.plans.windows import FixedPaths
 from daytide.session import Keep, empty_frame, never_broadcast
 from daytide.sinks.tables import BatchTables
 from daytide.sinks.writers import DAMAGED, LEDGER, TableSink
 from daytide.sources.files import FileSource
-from daytide.sources.listing import Listing, list_patterns
+from daytide.sources.listing import SINK_LOG, Listing, list_patterns
+from daytide.sources.logs import without_uncommitted
 from daytide.sources.storage import Folder, Scratch, attempt_id
 from daytide.streaming.picked import PickedWriter
 
@@ -39,8 +44,7 @@ _LEDGER_SCHEMA = (
 )
 _ENTRY = ["feed_id", "path"]
 _SHAPE = ["file_format", "schema_ddl"]
-_ABOUT = ["path_date", "modified_at", "size_bytes"]
-_FIRST_DAY = "unix_date(coalesce(min(path_date), DATE '9999-12-31'))"
+_ABOUT = ["path_date", "modified_at", "size_bytes", "sink_log"]
 _DAMAGED_SCHEMA = "feed_id long, path string, error string, run_at timestamp"
 _SHAPES_AT_ONCE = 8
 _MAX_BROADCAST_DAYS = 100_000
@@ -59,6 +63,22 @@ _UNFIT_SETTINGS = re.compile(
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Feed:
+    """A usable feed and its window in one run."""
+
+    id: int
+    template: str
+    max_files: int | None
+    n_days: int
+    first_day: date
+
+    @property
+    def gives_one_date(self) -> bool:
+        """Whether its template can list a path for one day only."""
+        return not re.search(_SHIFTING_DATE, re.sub("|".join(map(re.escape, DATE_TOKENS)), "\n", self.template))
+
+
 @dataclass(frozen=True)
 class _Unread:
     """Entries that no ledger held, and the batch that came next in each ledger at that moment.
@@ -75,9 +95,10 @@ class _Unread:
 class FeedIngest:
     """Templates are relative to ``root``. ``reader_options`` maps a file format to its options.
 
-    Caps and cleanup settings of the feeds are not applied. Any setting may change between two runs. A run looks up
-    only those days in the ledger that the longest window reaches, so its work does not grow with the history. Only
-    a feed whose template has changed, or can give one path several dates, is looked up under all days.
+    Any setting may change between two runs. A run looks up only those days in the ledger that the longest window
+    reaches, so its work does not grow with the history. Only a feed whose template has changed, or can give one path
+    several dates, is looked up under all days. Where a streaming sink keeps its commit log in a feed's day folder, or
+    above them all, only committed files are taken. The feeds' cleanup settings are not applied.
     """
 
     spark: SparkSession
@@ -96,24 +117,36 @@ class FeedIngest:
         was one. Any other error, such as a failed write, is raised. The next run then takes what
         this one left, even if its days have expired by then.
         """
-        at, output = self.clock(), Folder(self.spark, self.output)
-        before, plan = output.latest(_PLAN) or {}, Scratch(self.spark, output.uri, f"plans/{attempt_id()}")
-        state = {"templates": self._templates(before)}
+        self._take(capped=False)
+
+    def step(self) -> None:
+        """As :meth:`run`, but each feed takes only its ``max_files`` oldest, so that no backlog holds up the others.
+
+        A feed without a valid cap takes all. The files of a failed run always come first, and all at once.
+        """
+        self._take(capped=True)
+
+    def _take(self, capped: bool) -> None:
+        at, output, checked = self.clock(), Folder(self.spark, self.output), check_feeds(self.feeds)
+        before, plan = output.latest(_PLAN) or {}, Scratch(self.spark, output.uri, name := f"plans/{attempt_id()}")
         with Scratch(self.spark) as scratch:
-            try:
-                unread, shapes = self._poll(at, {**before, **state}, plan.keep, scratch.keep)
-            except BaseException:
-                plan.remove()
-                raise
-            # From here on the plan outlives a failure, for the next run to finish.
+            days, feeds = _windows(checked.where(is_usable()), at, scratch.keep)
+            state = {"templates": self._steady_templates(feeds, before.get("templates"))}
+
+            def as_plan(entries: DataFrame) -> DataFrame:
+                entries = _within_caps(scratch.keep(entries), feeds, scratch.keep) if capped else entries
+                return plan.keep(entries.drop("is_redo"))
+
+            unread, shapes = self._poll(at, days, feeds, before | state, as_plan)
             if shapes:
-                output.publish(_PLAN, {**state, "entries": f"{plan.uri[len(output.uri) + 1 :]}/{plan.names()[0]}"})
+                output.publish(_PLAN, {**state, "entries": f"{name}/{plan.names()[0]}"})
             with ThreadPoolExecutor(_SHAPES_AT_ONCE) as pool:
-                outcomes = pool.map(lambda shape: self._ingest(unread, *shape[:-1], at, scratch.keep), shapes)
+                outcomes = pool.map(lambda shape: self._ingest(unread, *shape, at, scratch.keep), shapes)
                 failures = {feed_id: reason for outcome in outcomes for feed_id, reason in outcome.items()}
-        self._report(failures, at)
+        self._report(checked.where(~is_usable()), failures, at)
         if shapes or state != before:
             output.publish(_PLAN, state)
+        # After a failure the plan stays, for the next run to finish.
         plan.remove()
 
     def failed(self) -> bool:
@@ -151,41 +184,44 @@ class FeedIngest:
     def _tables(self) -> dict[str, BatchTables]:
         return {name: self._sink(name).tables(self.spark) for name in Folder(self.spark, self.output).names("records")}
 
-    def _templates(self, before: dict) -> dict[str, int | None]:
-        """For each feed that was ever usable, a hash of its template; none if a path's date cannot be relied on."""
-        masked = F.regexp_replace("template", r"\{(YYYY|MM|DD)\}", "\n")
-        steady = F.when(~masked.rlike(_SHIFTING_DATE), F.xxhash64("template"))
-        now = dict(usable_feeds(self.feeds).select(F.col("feed_id").cast("string"), steady).collect())
-        if (known := before.get("templates")) is None:
+    def _steady_templates(self, feeds: list[_Feed], known: dict | None) -> dict[str, str | None]:
+        """The template of each feed that was ever usable; none once the dates in its ledger cannot be relied on."""
+        if known is None:
             known = {str(feed_id): None for (feed_id,) in self.ledger().select("feed_id").distinct().collect()}
+        now = {str(feed.id): feed.template if feed.gives_one_date else None for feed in feeds}
         return known | {feed: own if known.get(feed, own) == own else None for feed, own in now.items()}
 
-    def _poll(self, at: datetime, state: dict, keep_plan: Keep, keep: Keep) -> tuple[_Unread, list[Row]]:
-        """Store the unread entries, and give each shape among them with its feeds and its number of entries."""
-        started = time.monotonic()
-        days = keep(window_days(usable_feeds(self.feeds), F.lit(at)).select("pattern", "feed_id", "path_date", *_SHAPE))
-        n_days, first_day = days.selectExpr("count(*)", _FIRST_DAY).first()
-        entries = listed = self._listed(days, n_days).persist()
+    def _poll(
+        self, at: datetime, days: DataFrame, feeds: list[_Feed], state: dict, keep: Keep
+    ) -> tuple[_Unread, list[tuple]]:
+        """Store the unread entries, and give each format and schema among them with the ids of its feeds."""
+        started, root = time.monotonic(), Folder(self.spark, self.root)
+        first_day = min((feed.first_day for feed in feeds), default=date.max)
+        listed = self._listed(root, days, feeds).persist()
         try:
-            n_listed, listing_ms = listed.count(), round(1000 * (time.monotonic() - started))
-            if (planned := self._unfinished(state)) is not None:
-                entries = listed.unionByName(planned.join(never_broadcast(listed), _ENTRY, "left_anti"))
-                first_day = min(first_day, planned.selectExpr(_FIRST_DAY).first()[0])
+            n_listed, has_logs = listed.selectExpr("count(*)", "any(sink_log IS NOT NULL)").first()
+            listing_ms = round(1000 * (time.monotonic() - started))
+            entries = without_uncommitted(listed, root.uri) if has_logs else listed
+            entries = entries.drop("sink_log").withColumn("is_redo", F.lit(False))
+            if "entries" in state:
+                planned = self._unfinished(state["entries"], days).withColumn("is_redo", F.lit(True))
+                entries = planned.unionByName(entries.join(planned, _ENTRY, "left_anti"))
+                first_day = min(first_day, planned.agg(F.min("path_date")).first()[0] or date.max)
             unsteady = [int(feed) for feed, template in state["templates"].items() if template is None]
-            is_open = (F.col("path_date") >= F.date_from_unix_date(F.lit(first_day))) | F.col("feed_id").isin(unsteady)
-            unread = self._unread(entries, is_open, keep_plan)
+            is_open = F.expr(f"path_date >= DATE '{first_day}'") | F.col("feed_id").isin(unsteady)
+            unread = self._unread(entries, is_open, keep)
         finally:
             listed.unpersist()
         shapes = unread.entries.groupBy(*_SHAPE).agg(F.collect_set("feed_id"), F.count("*")).collect()
         listing = Listing.report(at, n_listed, sum(shape[-1] for shape in shapes), listing_ms)
         if self.on_listing:
             self.on_listing(listing)
-        return unread, shapes
+        return unread, [shape[:-1] for shape in shapes]
 
-    def _listed(self, days: DataFrame, n_days: int) -> DataFrame:
-        found = list_patterns(self.spark, days.select("pattern").distinct(), Folder(self.spark, self.root).uri)
+    def _listed(self, root: Folder, days: DataFrame, feeds: list[_Feed]) -> DataFrame:
+        found = list_patterns(self.spark, days.select("pattern").distinct(), root.uri)
         # One wildcard pattern can list most files, so they should not be shuffled by it.
-        if n_days <= _MAX_BROADCAST_DAYS:
+        if sum(feed.n_days for feed in feeds) <= _MAX_BROADCAST_DAYS:
             entries = found.join(F.broadcast(days), "pattern")
         else:
             lanes = days.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
@@ -193,14 +229,13 @@ class FeedIngest:
                 never_broadcast(found.withColumn("lane", F.pmod(F.hash("path"), _LANES)))
                 .join(lanes, ["pattern", "lane"])
             )
-        return entries.groupBy(*_ENTRY, *_SHAPE).agg(*[F.min(name).alias(name) for name in _ABOUT])
+        entries = entries.groupBy(*_ENTRY, *_SHAPE).agg(*[F.min(name).alias(name) for name in _ABOUT])
+        return entries.withColumn("sink_log", F.coalesce("sink_log", *_outer_logs(root, feeds)))
 
-    def _unfinished(self, state: dict) -> DataFrame | None:
+    def _unfinished(self, table: str, days: DataFrame) -> DataFrame:
         """The entries of a run that failed, for the feeds that are still usable and with their present shape."""
-        if "entries" not in state:
-            return None
-        planned = self.spark.read.parquet(escape(f"{Folder(self.spark, self.output).uri}/{state['entries']}"))
-        return planned.drop(*_SHAPE).join(usable_feeds(self.feeds).select("feed_id", *_SHAPE), "feed_id")
+        planned = self.spark.read.parquet(escape(f"{Folder(self.spark, self.output).uri}/{table}"))
+        return planned.drop(*_SHAPE).join(days.select("feed_id", *_SHAPE).distinct(), "feed_id")
 
     def _unread(self, entries: DataFrame, is_open: Column, keep: Keep) -> _Unread:
         next_batch_ids = {name: tables.next_batch_id() for name, tables in self._tables().items()}
@@ -228,14 +263,41 @@ class FeedIngest:
             failures |= self._ingest(self._unread(entries, unread.is_open, keep), file_format, schema, some, at, keep)
         return failures
 
-    def _report(self, failures: Mapping[int, str], at: datetime) -> None:
-        unusable = check_feeds(self.feeds).where(~is_usable())
+    def _report(self, unusable: DataFrame, failures: Mapping[int, str], at: datetime) -> None:
         skipped = unusable.select("feed_id", F.array_join("problems", ", ").alias("reason"))
         if failures:
             skipped = skipped.unionAll(self.spark.createDataFrame(list(failures.items()), skipped.schema))
         BatchTables(self.spark, f"{self.output}/runs").append(skipped=skipped.withColumn("run_at", F.lit(at)))
 
 
+def _windows(usable: DataFrame, at: datetime, keep: Keep) -> tuple[DataFrame, list[_Feed]]:
+    """Each feed's days, and a summary of them. They are stored, so that a run sees one version of the settings."""
+    own = ["feed_id", "template", "max_files"]
+    days = window_days(usable.withColumn("max_files", file_cap()), F.lit(at))
+    days = keep(days.select(*own, *_SHAPE, "pattern", "path_date"))
+    feeds = [_Feed(*row) for row in days.groupBy(own).agg(F.count("*"), F.min("path_date")).collect()]
+    return days.drop("template", "max_files"), feeds
+
+
+def _outer_logs(root: Folder, feeds: list[_Feed]) -> list[Column]:
+    """For each commit log that lies above all day folders of some feeds, its path in those feeds' rows."""
+    readers = defaultdict(list)
+    for feed in feeds:
+        readers[f"{literal_folder(feed.template)}/{SINK_LOG}".lstrip("/")].append(feed.id)
+    return [F.when(F.col("feed_id").isin(ids), path) for path, ids in readers.items() if root.exists(path)]
+
+
+def _within_caps(entries: DataFrame, feeds: list[_Feed], keep: Keep) -> DataFrame:
+    """Each feed's first entries. One sort over the cluster ranks them, however many of them one feed has."""
+    if not (counts := dict(sorted(entries.groupBy("feed_id").count().collect()))):
+        return entries
+    caps, starts = {feed.id: feed.max_files for feed in feeds}, accumulate(counts.values(), initial=0)
+    stops = [start + (caps[feed_id] or count) for (feed_id, count), start in zip(counts.items(), starts)]
+    bounds = entries.sparkSession.createDataFrame(pa.table({"feed_id": list(counts), "stop": stops}))
+    placed = with_places(entries, ["feed_id", F.desc("is_redo"), "modified_at", "path"], keep)
+    return placed.join(bounds, "feed_id").where("is_redo OR place < stop").select(entries.columns)
+
+
 def _is_a_feeds_fault(error: Exception) -> bool:
     return isinstance(error, (ValueError, ParseException)) or bool(_UNFIT_SETTINGS.search(str(error)))
 

@@ -1,5 +1,7 @@
 """Ingesting all feeds of a settings table."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import PySparkRuntimeError
 
@@ -11,7 +13,7 @@ from daytide.sources.listing import list_everything
 from daytide.streaming import fleet, picked
 from daytide.streaming.fleet import FeedIngest
 from tests.compare import bag, tuples
-from tests.stores import NOON, TEMPLATE, frame, table, values
+from tests.stores import NOON, TEMPLATE, crash, frame, table, values
 
 
 def make_job(spark, landing, feeds):
@@ -139,6 +141,40 @@ def test_a_file_that_gets_a_second_date_is_still_read_once(spark, landing):
     assert (listings[0].n_listed, listings[0].n_new) == (2, 0) and values(job.ledger(), "feed_id") == [1, 2]
 
 
+def test_a_feed_on_a_sinks_folders_waits_for_each_commit(spark, landing):
+    def commit(log, path):
+        landing.put(log, f'v1\n{{"path":"file://{landing.root}/{path}","action":"add"}}')
+
+    landing.put_ids("02/29", "plain", 1)
+    commit("logs/a/2024/03/01/_spark_metadata/0", landing.put_ids("03/01", "committed", 2))
+    slow = landing.put_ids("03/01", "slow", 4)
+    landing.put("parts/day=20240301/committed", '{"id": 3}')
+    landing.put("parts/day=20240301/orphan", '{"id": 9}')
+    commit("parts/_spark_metadata/0", "parts/day=20240301/committed")
+    feeds = [(1, TEMPLATE, "json", "id long"), (2, "parts/day={YYYY}{MM}{DD}", "json", "id long")]
+    job = make_job(spark, landing, feeds)
+    job.run()
+    assert values(job.records(1)) == [1, 2] and values(job.records(2)) == [3]
+    commit("logs/a/2024/03/01/_spark_metadata/1", slow)
+    job.run()
+    assert values(job.records(1)) == [1, 2, 4] and values(job.records(2)) == [3]
+
+
+def test_a_step_keeps_each_feeds_cap_and_redoes_a_failed_step_first(spark, landing, monkeypatch):
+    for number in (1, 2, 3):
+        landing.put_ids("02/29", f"f{9 - number}", number, modified=NOON + timedelta(minutes=number))
+    feeds = [(feed_id, TEMPLATE, "json", "id long", None, None, cap) for feed_id, cap in enumerate(["1", "2", "bad"])]
+    job = make_job(spark, landing, feeds)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(TableSink, "write", crash)
+        job.step()
+
+    landing.set_time("2024-03-02 12:00")
+    landing.put_ids("03/02", "oldest", 0)
+    job.step()
+    assert [values(job.records(feed_id)) for feed_id in range(3)] == [[1], [1, 2], [0, 1, 2, 3]]
+
+
 def test_many_feed_days_are_joined_without_a_broadcast(spark, landing, monkeypatch):
     monkeypatch.setattr(fleet, "_MAX_BROADCAST_DAYS", 0)
     landing.put_ids("03/01", "f", 1)
