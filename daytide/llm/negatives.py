@@ -1,6 +1,6 @@
 """Mine hard negatives for contrastive training: rows of another label that score almost like a positive.
 
-Anchors are dealt into blocks of a bounded size, and all rows into lanes. A task holds one block, streams
+Anchors are dealt into blocks, and all rows into lanes, both of a bounded size. A task holds one block, streams
 one lane past it in tiles, and keeps only a small heap for each thing that it looks for. Heaps of different
 lanes merge into the heap of all rows. A first pass finds each anchor's positives, and a second the best
 negatives in the window of scores that each positive allows. No pair of rows is ever shuffled or stored.
@@ -24,6 +24,7 @@ from daytide.llm.strassen import inner_products
 from daytide.session import task_slots
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+_MAX_TASKS = 1 << 18
 _FOUND = "anchor long, heap long, found_id long, score long"
 
 
@@ -44,11 +45,21 @@ class Mining:
 
 @dataclass(frozen=True)
 class Tiling:
-    """A task holds about ``block_anchors``, and multiplies tiles of the other two sizes. No result depends on them."""
+    """A task holds about ``block_anchors`` and reads at most about ``lane_rows``. No result depends on these sizes."""
 
     block_anchors: int = 16_384
     tile_anchors: int = 128
     tile_candidates: int = 1_024
+    lane_rows: int = 262_144
+
+    def grid(self, n_anchors: int, n_rows: int, slots: int) -> tuple[int, int]:
+        """The numbers of blocks and of lanes.
+
+        Every lane leaves a heap of its own, so there are only as many as keep the cluster busy, or as keep a task
+        short enough to be done again when its executor is lost.
+        """
+        n_blocks = max(1, -(-n_anchors // self.block_anchors))
+        return n_blocks, max(1, min(slots // n_blocks, n_rows // self.tile_candidates), -(-n_rows // self.lane_rows))
 
 
 class Heaps:
@@ -198,9 +209,7 @@ def mine_hard_negatives(
     # The anchors' numbers are stored before anything uses them, so that a repeated task cannot change them.
     rows = stored(rows.dropna(subset=["id", "label", "vector"]), "vectors")
     n_rows, n_anchors = rows.agg(F.count("*"), F.count("anchor")).first()
-    n_blocks = max(1, -(-n_anchors // tiling.block_anchors))
-    # Every lane leaves a heap of its own, so there are only as many as keep the cluster busy.
-    n_lanes = max(1, min(task_slots(rows.sparkSession) // n_blocks, n_rows // tiling.tile_candidates))
+    n_blocks, n_lanes = tiling.grid(n_anchors, n_rows, task_slots(rows.sparkSession))
 
     def best(anchors: DataFrame, kind: type[_Search], size: int) -> DataFrame:
         grid = _grid(anchors, rows.drop("anchor"), n_blocks, n_lanes)
@@ -227,7 +236,10 @@ def mine_hard_negatives(
 
 
 def _grid(anchors: DataFrame, candidates: DataFrame, n_blocks: int, n_lanes: int) -> DataFrame:
-    """A ``cell`` for each block and lane, in a task of its own: first the block's anchors, then the lane's rows."""
+    """A ``cell`` for each block and lane: first the block's anchors, then the lane's rows.
+
+    Each has a task of its own, until there are more than a stage should have. A task then does several in turn.
+    """
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -238,9 +250,11 @@ def _grid(anchors: DataFrame, candidates: DataFrame, n_blocks: int, n_lanes: int
     anchors = anchors.withColumn("block", one_of(n_blocks, "anchor")).withColumn("lane", every(n_lanes))
     candidates = candidates.withColumn("lane", one_of(n_lanes, "id")).withColumn("block", every(n_blocks))
     cells = anchors.unionByName(candidates, allowMissingColumns=True)
-    cells = cells.withColumn("cell", F.col("block") * n_lanes + F.col("lane")).drop("block", "lane")
+    cells = cells.withColumn("cell", F.col("block").cast("long") * n_lanes + F.col("lane")).drop("block", "lane")
+    n_tasks = min(n_blocks * n_lanes, _MAX_TASKS)
+    cells = cells.repartitionById(n_tasks, (F.col("cell") % n_tasks).cast("int"))
     # Sorted by label, most tiles concern only a few anchors when positives are looked for.
-    return cells.repartitionById(n_blocks * n_lanes, "cell").sortWithinPartitions("cell", F.isnull("anchor"), "label")
+    return cells.sortWithinPartitions("cell", F.isnull("anchor"), "label")
 
 
 def _search(

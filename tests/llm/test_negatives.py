@@ -88,9 +88,11 @@ def test_heaps_of_parts_merge_into_the_heap_of_the_whole():
         (negatives.Mining(), negatives.Tiling()),
         (negatives.Mining(), negatives.Tiling(block_anchors=40, tile_anchors=7, tile_candidates=50)),
         (negatives.Mining(2, 3, 0, 100, scale=2), negatives.Tiling(block_anchors=3)),
+        (negatives.Mining(), negatives.Tiling(block_anchors=14, lane_rows=60)),
     ],
 )
-def test_triplets_equal_brute_force_with_ties_and_odd_rows(spark, mining, tiling):
+def test_triplets_equal_brute_force_with_ties_and_odd_rows(spark, monkeypatch, mining, tiling):
+    monkeypatch.setattr(negatives, "_MAX_TASKS", 23)
     draw = random.Random(1)
     common = [draw.gauss(0.2, 1) for _ in range(40)]
     vectors = (common if n % 3 == 0 else [draw.gauss(0.2, 1) for _ in range(40)] for n in range(300))
@@ -100,6 +102,13 @@ def test_triplets_equal_brute_force_with_ties_and_odd_rows(spark, mining, tiling
     assert {1020, 1040, -1035} < {triplet[0] for triplet in expected}
 
 
+@pytest.mark.parametrize("n_rows", [0, 10**4, 10**7, 10**10])
+def test_no_cell_grows_with_the_table(n_rows):
+    tiling = negatives.Tiling()
+    n_blocks, n_lanes = tiling.grid(n_rows // 100, n_rows, slots=200)
+    assert n_rows // 100 <= n_blocks * tiling.block_anchors and n_rows <= n_lanes * tiling.lane_rows
+
+
 def test_both_ends_of_the_window_count(spark):
     scores = {1: 30, 2: 29, 3: 90, 4: 91}
     rows = [(0, 0, [1 / 256]), (9, 0, [100 / 256]), *((n, 1, [score / 256]) for n, score in scores.items())]
