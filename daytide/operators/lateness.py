@@ -7,7 +7,7 @@ import math
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +18,7 @@ from daytide.functions.times import utc_midnight
 from daytide.plans.windows import DEFAULT_DAYS
 from daytide.session import materialize, save_table, work_folder
 from daytide.sources.catalog import Catalog, dated_uploads, first_uploads
-from daytide.sources.storage import Folder
+from daytide.sources.storage import Folder, Scratch
 from daytide.sources.zones import ASSETS
 
 FIRST_SCORED_DAY = date(2024, 3, 1)
@@ -64,7 +64,10 @@ def train_lateness(files: DataFrame) -> PipelineModel | None:
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / n_files, standardization=False, family="binomial", tol=1e-5
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(ordered))])
+    # A fitted model holds its session, which cannot be sent to tasks once it has observed metrics; a loaded one can.
+    with Scratch(files.sparkSession) as scratch:
+        regression.fit(hasher.transform(ordered)).save(scratch.uri)
+        return PipelineModel([hasher, LogisticRegressionModel.load(scratch.uri)])
 
 
 def score_lateness(model: PipelineModel | None, files: DataFrame) -> DataFrame:

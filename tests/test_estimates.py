@@ -7,6 +7,8 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from daytide import utc
 from daytide.operators import sketches_sql
@@ -144,6 +146,18 @@ def test_lateness_without_training_files_or_without_late_ones(spark, tmp_path):
     assert len(one_sided) == 2 and all(0 <= score < 0.5 for *_, score in one_sided)
 
 
+def test_lateness_is_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    uploads = [
+        (1, "audit/t/2024/02/28/prompt", utc("2024-02-28 12:00"), NOON, 9),
+        (2, "audit/u/2024/02/28/late", NOON, NOON, 9),
+        (3, "audit/t/2024/03/01/a", NOON, NOON, 9),
+        (4, "audit/u/2024/03/01/b", NOON, NOON, 9),
+    ]
+    scores = dict(late_file_model(spark, write_catalog(tmp_path, uploads=uploads)).select("path", "score").collect())
+    assert len(scores) == 2 and scores[uploads[2][1]] < 0.5 < scores[uploads[3][1]]
+
+
 def test_the_area_under_the_curve_counts_ties_as_half(spark):
     chance = random.Random(2)
     rows = [(chance.random() < 0.3, chance.randrange(6) / 5) for _ in range(200)]
