@@ -224,3 +224,16 @@ def test_volumes_count_empty_files_and_absent_days(spark, landing, far_session_z
     assert bag(by_zone.select("time_zone", "path")) == bag([("-11:00", full), ("Asia/Tokyo", empty)])
     with pytest.raises(ValueError, match="at least 1"):
         daily_volumes(spark, source, NOON, [2, 0])
+
+
+@pytest.mark.parametrize("file_format, text", [("json", '{{"id": {}}}\n'), ("csv", "id\n{}\n")])
+def test_inference_reads_each_file_once_however_many_names_are_odd(spark, landing, file_format, text):
+    for number in range(12):
+        landing.put(f"logs/a/2024/03/01/part[{number}]", text.format(number))
+    source = dated_files(TEMPLATE, file_format, root=landing.root, options={"header": True, "inferSchema": True})
+    stores = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    stores.clearStatistics()
+    rows = source.read(spark, NOON)
+    n_read = sum(own.getBytesRead() for own in stores.getAllStatistics())
+    assert 0 < n_read <= 3 * 12 * len(text.format(11))
+    assert values(rows) == list(range(12))
