@@ -4,7 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from daytide import NO_AGE_LIMIT, FolderSink, IngestJob, TableSink, dated_files
 from daytide.sources import manifests, packs
@@ -88,3 +88,12 @@ def test_lines_keep_their_order_in_a_pack(spark, landing):
     job.run()
     expected = [(number + 1, f"{name}{number}\n more") for name in "abc" for number in range(300)]
     assert sorted(tuples(job.output().select("record_no", "message"))) == sorted(expected)
+
+
+def test_many_named_files_are_read_without_spark_looking_each_up(spark, landing):
+    paths = [landing.put_ids("03/01", f"{name}{copy}", 1) for name in NAMES for copy in range(5)]
+    rows = landing.source().read_files(spark, [*paths, paths[0], landing.put_ids("03/01", "_hidden", 2)])
+    assert "MetadataLogFileIndex" in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuples(rows.select("path", "modified_at"))) == [(path, NOON) for path in sorted(paths)]
+    with pytest.raises(PySparkException, match="does not exist"):
+        landing.source().read_files(spark, [*paths, "logs/a/2024/03/01/absent"])
