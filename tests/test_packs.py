@@ -17,7 +17,7 @@ NAMES = ("plain", "with space", "%2F", "a+b", "k=v", "a[1]", "why?", "st*r")
 
 @pytest.fixture(autouse=True)
 def few_are_many(monkeypatch):
-    monkeypatch.setattr(manifests, "MANY_FILES", 2, raising=False)
+    monkeypatch.setattr(manifests, "MANY_FILES", 2)
     monkeypatch.setattr(packs, "FILES_PER_SLICE", 4)
 
 
@@ -97,3 +97,16 @@ def test_many_named_files_are_read_without_spark_looking_each_up(spark, landing)
     assert sorted(tuples(rows.select("path", "modified_at"))) == [(path, NOON) for path in sorted(paths)]
     with pytest.raises(PySparkException, match="does not exist"):
         landing.source().read_files(spark, [*paths, "logs/a/2024/03/01/absent"])
+
+
+def test_no_source_lists_for_itself_beside_a_crowded_one(spark, landing):
+    for number, tenant in enumerate("aaab"):
+        landing.put_ids("03/01", f"part{number}", number, tenant=tenant)
+    source = landing.source(maxFileAge=NO_AGE_LIMIT)
+    sources = [source.with_window(template=TEMPLATE.replace("*", tenant)) for tenant in "ab"]
+    sink = FolderSink(landing.output)
+    job = IngestJob(spark, sources, sink, landing.checkpoint, lambda a, b: a.unionAll(b), landing.clock)
+    assert set(job.relays(NOON)) == {0, 1}
+    job.run()
+    job.run()
+    assert values(job.output()) == [0, 1, 2, 3]
