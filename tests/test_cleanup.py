@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from daytide import FolderSink, IngestJob
-from daytide.sources.hadoop import StoreCalls
+from daytide.sources.hadoop import StoreCalls, store_calls
 from daytide.sources.listing import count_lines
 from daytide.streaming import cleanup
 from daytide.streaming.cleanup import CleaningIngest, WorkingCopy
@@ -159,3 +159,12 @@ def test_unsafe_cleanups_are_refused(spark, landing, mounted):
         CleaningIngest(copy, replace(job, source=landing.source()))
     with pytest.raises(ValueError, match="streaming sink"):
         CleaningIngest(copy, job).run()
+
+
+def test_a_local_working_copy_starts_no_process_for_each_file(spark, landing):
+    paths = [landing.put_ids("03/01", f"part {number}%20[1]", number, tenant=f"t{number % 3}") for number in range(9)]
+    calls, root = store_calls(spark, "file:/"), WorkingCopy(spark, landing.root).root.removeprefix("file:")
+    # Hadoop's copy to a java.io.File is the one that sets no mode.
+    assert "java.io.File" in str(calls.copied_to(calls))
+    assert landing.paths(root) == sorted(paths)
+    assert all(Path(root, path).read_bytes() == Path(landing.root, path).read_bytes() for path in paths)
