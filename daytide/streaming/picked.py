@@ -1,7 +1,7 @@
 """Read and write the rows of files that a join has picked, where no glob can say which ones are wanted.
 
-Spark plans a scan from a list of paths in memory, so it is handed a bounded slice at a time. Only those paths
-reach the driver. The slices of one batch are committed together, and their size never shows in a result.
+Spark plans a scan from a list of paths in memory, so it is handed a bounded slice at a time, which tasks write
+out for it if it is long. The slices of one batch are committed together, and their size never shows in a result.
 """
 
 from __future__ import annotations
@@ -59,12 +59,13 @@ class PickedFiles:
 
     def shapes(self, entries: DataFrame) -> tuple[StructType, StructType]:
         """The columns of the rows and of the files that a consumer gets."""
-        return tuple(frame.schema for frame in self._scan(entries, [], {}))
+        rows = self._source.read_files(entries.sparkSession, [])
+        return tuple(frame.schema for frame in self._tagged(entries, rows, {}))
 
     def feed(self, consume: Consumer, entries: DataFrame, n_entries: int) -> None:
         """Call ``consume(rows, files)``, and again without the files that made it fail. It must be safe to repeat."""
         if n_entries <= FILES_PER_SLICE:
-            return self._despite_faults(consume, entries)
+            return self._despite_faults(consume, entries, n_entries)
         spark, staged = entries.sparkSession, []
         with Scratch(spark) as scratch:
 
@@ -79,20 +80,21 @@ class PickedFiles:
                 return spark.read.schema(schema).parquet(*(f"{attempt}/{name}" for attempt in staged))
 
             for some in in_slices(entries, scratch):
-                self._despite_faults(stage, some)
+                self._despite_faults(stage, some, some.count())
             consume(*map(gathered, ("rows", "files"), self.shapes(entries)))
 
-    def _despite_faults(self, consume: Consumer, entries: DataFrame) -> None:
+    def _despite_faults(self, consume: Consumer, entries: DataFrame, n_entries: int) -> None:
         """Files are examined only after a failure. One that none of them explains is raised."""
-        paths, errors = sorted(set(entries.select("path").toArrow()["path"].to_pylist())), {}
+        paths, errors = entries.select("path"), {}
         while True:
             try:
-                return consume(*self._scan(entries, paths, errors))
+                return consume(*self._tagged(entries, self._source.read_named(paths, n_entries), errors))
             except (PySparkException, Py4JJavaError):
-                if not (found := self._faults(text_frame(entries.sparkSession, "path", paths))):
+                if not (found := self._faults(paths.distinct())):
                     raise
             log.warning("%d files are gone or cannot be read, and are set aside, such as %s.", len(found), min(found))
-            paths, errors = [path for path in paths if path not in found], errors | found
+            errors = errors | found
+            paths = entries.select("path").join(text_frame(entries.sparkSession, "path", [*errors]), "path", "anti")
 
     def _faults(self, paths: DataFrame) -> dict[str, str]:
         if self._may_vanish:
@@ -101,7 +103,7 @@ class PickedFiles:
                 return dict.fromkeys(gone, NO_LONGER_THERE)
         return dict(damaged_files(paths, self._source).collect()) if self._quarantine else {}
 
-    def _scan(self, entries: DataFrame, paths: list[str], errors: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    def _tagged(self, entries: DataFrame, rows: DataFrame, errors: dict[str, str]) -> tuple[DataFrame, DataFrame]:
         spark = entries.sparkSession
         if errors:
             faults = spark.createDataFrame(pa.table({"path": list(errors), ERROR: list(errors.values())}))
@@ -109,7 +111,7 @@ class PickedFiles:
         else:
             files = entries.withColumn(ERROR, F.lit(None).cast("string"))
         files = files.withColumn(GONE, F.col(ERROR).eqNullSafe(NO_LONGER_THERE))
-        rows, files = self._source.read_files(spark, paths), files if self._quarantine else files.drop(ERROR)
+        files = files if self._quarantine else files.drop(ERROR)
         if not self._tags:
             return rows, files
         # A slice of entries is small by construction, so its rows need no shuffle to meet them.

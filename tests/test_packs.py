@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from daytide import NO_AGE_LIMIT, FolderSink, IngestJob, TableSink, dated_files
+from daytide.operators.replay import repair_batches
 from daytide.sources import manifests, packs
 from daytide.streaming.syslog import syslog_job
 from tests.compare import tuples
@@ -99,6 +100,22 @@ def test_many_named_files_are_read_without_spark_looking_each_up(spark, landing)
         landing.source().read_files(spark, [*paths, "logs/a/2024/03/01/absent"])
 
 
+def test_a_repair_of_many_files_collects_only_the_path_of_one_that_is_gone(spark, landing, monkeypatch):
+    paths = [landing.put_ids("03/01", name, number) for number, name in enumerate(NAMES)]
+    empty, job = landing.put_ids("03/01", "empty"), table_job(spark, landing)
+    job.run()
+    landing.put_ids("03/01", NAMES[0], 10, 10)
+    Path(landing.root, empty).unlink()
+    kind, collected = type(job.output()), []
+    to_arrow = kind.toArrow
+    with monkeypatch.context() as patch:
+        patch.setattr(kind, "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+        repair_batches(job, 0, 0)
+    assert [path for table in collected for path in table["path"].to_pylist()] == [empty]
+    expected = [*list(enumerate(paths))[1:], (10, paths[0]), (10, paths[0])]
+    assert sorted(tuples(job.output().select("id", "path"))) == expected
+
+
 def test_no_source_lists_for_itself_beside_a_crowded_one(spark, landing):
     for number, tenant in enumerate("aaab"):
         landing.put_ids("03/01", f"part{number}", number, tenant=tenant)
