@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from daytide import NO_AGE_LIMIT, FolderSink, IngestJob, TableSink, dated_files
+from daytide import NO_AGE_LIMIT, FolderSink, IngestJob, LedgerIngest, TableSink, dated_files
 from daytide.operators.replay import repair_batches
+from daytide.session import settings, task_slots
 from daytide.sources import manifests, packs
 from daytide.streaming.syslog import syslog_job
 from tests.compare import tuples
@@ -127,3 +128,27 @@ def test_no_source_lists_for_itself_beside_a_crowded_one(spark, landing):
     job.run()
     job.run()
     assert values(job.output()) == [0, 1, 2, 3]
+
+
+# Under these, Spark gives each file a task of its own.
+ONE_FILE_A_TASK = {"spark.sql.files.maxPartitionBytes": 1 << 20, "spark.sql.files.openCostInBytes": 1 << 20}
+
+
+def test_the_small_files_of_an_inventory_share_tasks_and_output_files(spark, landing):
+    paths = [landing.put_ids("01/15", f"{name}{copy}", copy) for name in NAMES for copy in range(5)]
+    named = spark.createDataFrame([(path,) for path in paths], "path string")
+    source = replace(landing.source(maxFileAge=NO_AGE_LIMIT), inventory=lambda: named)
+    job = LedgerIngest(spark, source, TableSink(landing.output), clock=landing.clock)
+    with settings(spark, {}, required=ONE_FILE_A_TASK):
+        assert job.run() == len(paths)
+    assert dict(tuples(job.output().groupBy("path").count())) == dict.fromkeys(paths, 1)
+    assert len(job.output().inputFiles()) <= task_slots(spark)
+
+
+def test_large_named_files_keep_their_own_tasks_beside_small_ones(spark, landing):
+    small = [landing.put_ids("03/01", f"small{number}", number) for number in range(20)]
+    large = [landing.put_ids("03/01", f"large{number}", *range(10_000)) for number in range(6)]
+    with settings(spark, {}, required=ONE_FILE_A_TASK):
+        rows = landing.source().read_files(spark, [*small, *large])
+        assert rows.rdd.getNumPartitions() == task_slots(spark) + len(large)
+        assert dict(tuples(rows.groupBy("path").count())) == dict.fromkeys(small, 1) | dict.fromkeys(large, 10_000)
